@@ -27,8 +27,9 @@ def cluster_styles(vectors: DataFrame, clusters: int = 6, seed: int = 1) -> Data
     if points.isEmpty():
         grouped = points.selectExpr("*", "0 AS cluster_no")
     else:
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-6, predictionCol="cluster_no")
-        grouped = kmeans.fit(points).transform(points)
+        # The default block solver fails when there are fewer distinct vectors than clusters.
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-6, solver="row")
+        grouped = kmeans.setPredictionCol("cluster_no").fit(points).transform(points)
     means = grouped.groupBy("cluster_no").agg(
         *(F.expr(f"avg({name}) AS mean_{name}") for name in STYLE_COLUMNS)
     )

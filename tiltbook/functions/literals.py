@@ -3,12 +3,15 @@
 from collections.abc import Iterable
 from datetime import date
 
+# A brace is escaped because Spark would expand ``${name}`` even inside a string.
+_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "{": "\\{"})
+
 
 def literal(value: str | date) -> str:
-    """A string or date literal, with quotes and backslashes escaped."""
+    """A date or string literal that stands for exactly ``value``."""
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"'{value.translate(_ESCAPES)}'"
 
 
 def literals(values: Iterable[str | date]) -> str:

@@ -1,8 +1,8 @@
 """Audit copies of the loaded sub-tables, so that a reported figure can be traced to its source.
 
-A file per copy would mean millions of tiny files, so each report's copies share a folder of CSV
-files. A copy is a header line followed by its data lines, in order and exactly as delivered. Every
-line is led by the portfolio, the sub-table, the copy's name and the row number or ``header``.
+A copy is a header line followed by its data lines, in order and with the cells as delivered. A file
+per copy would mean millions of tiny files, so by default copies share CSV files, and every line is
+led by the portfolio, the report, the sub-table, the copy's name and its row number or ``header``.
 """
 
 from datetime import date
@@ -14,12 +14,14 @@ from tiltbook.functions.csv_text import NULL_TOKENS, csv_line, line_cells
 from tiltbook.functions.literals import literals
 from tiltbook.plans.loading import RunInputs, current_exports, wanted_reports
 from tiltbook.sources.discovery import exports_on
-from tiltbook.sources.sheets import DETAIL, open_sub_tables
+from tiltbook.sources.sheets import DETAIL, LINES_IN_RANGE, RANGE_WIDTH, open_sub_tables
+from tiltbook.storage.csv_files import write_sheets
 from tiltbook.storage.editions import new_edition
 
 COPIED_SUB_TABLES = (DETAIL, "summary")
 
-_LEADING_CELLS = 4
+_COPY = ("portfolio_id", "report", "sub_table", "copy_name")
+_LEADING_CELLS = len(_COPY) + 1
 
 
 def run_check_copies(inputs: RunInputs, as_of: date, check_dir: str) -> DataFrame:
@@ -27,45 +29,54 @@ def run_check_copies(inputs: RunInputs, as_of: date, check_dir: str) -> DataFram
     wanted = wanted_reports(inputs.portfolios.where("enabled"))
     exports = current_exports(wanted, exports_on(inputs.export_files, [as_of]))
     with new_edition(inputs.spark, check_dir) as folder:
-        write_copies(open_sub_tables(exports, COPIED_SUB_TABLES), inputs.portfolios, folder)
+        write_copies(open_sub_tables(exports, COPIED_SUB_TABLES), folder)
     return count_copies(inputs.spark, folder)
 
 
-def write_copies(sheets: DataFrame, portfolios: DataFrame, folder: str) -> None:
+def write_copies(sheets: DataFrame, folder: str, file_per_copy: bool = False) -> None:
     """Write every sheet that has a header, cut to its ranges, whether it fits or not."""
-    suffix = f"if(sub_table = '{DETAIL}', '', concat('_', sub_table))"
-    named = sheets.join(portfolios.select("portfolio_id", "portfolio_prefix"), "portfolio_id")
-    in_range = "slice(lines, start_row + 1, greatest(end_row - start_row, 0))"
-    lines = named.where("size(header) > 0").selectExpr(
-        "* EXCEPT (header, lines)",
-        "greatest(end_col - start_col, 0) AS width",
-        f"concat(portfolio_prefix, '_', report, {suffix}, '.csv') AS copy_name",
-        f"posexplode(array({csv_line('header')}) || {in_range}) AS (pos, line)",
-    )
-    cut = lines.selectExpr("*", f"slice({line_cells('line')}, start_col + 1, width) AS cells")
-    row_no = "if(pos = 0, 'header', string(start_row + pos - 1))"
-    leading = f"array(string(portfolio_id), sub_table, copy_name, {row_no})"
-    padded = cut.selectExpr("*", f"{leading} || cells || array_repeat('', width - size(cells)) AS row")
-    order = ("report", "portfolio_id", "sub_table", "pos")
-    text = padded.selectExpr(*order, f"{csv_line('row')} AS text").sortWithinPartitions(*order)
-    text.select("report", "text").write.partitionBy("report").text(folder)
+    lines = _copy_lines(sheets)
+    if file_per_copy:
+        write_sheets(lines, folder, ["portfolio_id", "copy_name"])
+        return
+    # A copy's lines are made one after the other in one task, so they need no shuffle and no sort.
+    row_no = "if(line_no = 0, 'header', string(start_row + line_no - 1))"
+    leading = ", ".join(f"string({name})" for name in _COPY)
+    led = lines.selectExpr(f"array({leading}, {row_no}) || cells AS cells")
+    led.selectExpr(csv_line("cells")).write.text(folder)
 
 
 def count_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows, columns and null cells of each written copy."""
-    text = spark.read.schema("value string, report string").text(folder, lineSep="\n")
+    """The rows, columns and null cells of each copy in shared files."""
     data = f"slice(cells, {_LEADING_CELLS + 1}, size(cells))"
-    lines = text.selectExpr("report", f"{line_cells('value')} AS cells").selectExpr(
-        "bigint(cells[0]) AS portfolio_id",
-        "report",
-        "cells[1] AS sub_table",
-        "cells[2] AS copy_name",
-        "cells[3] != 'header' AS is_data",
-        f"size(cells) - {_LEADING_CELLS} AS width",
-        f"size(filter({data}, cell -> cell IN ({literals(NULL_TOKENS)}))) AS nulls",
+    lines = (
+        spark.read.text(folder, lineSep="\n")
+        .selectExpr(f"{line_cells('value')} AS cells")
+        .selectExpr(
+            "bigint(cells[0]) AS portfolio_id",
+            "cells[1] AS report",
+            "cells[2] AS sub_table",
+            "cells[3] AS copy_name",
+            "cells[4] != 'header' AS is_data",
+            f"size(cells) - {_LEADING_CELLS} AS width",
+            f"size(filter({data}, cell -> cell IN ({literals(NULL_TOKENS)}))) AS nulls",
+        )
     )
-    return lines.groupBy("portfolio_id", "report", "sub_table", "copy_name").agg(
+    return lines.groupBy(*_COPY).agg(
         F.expr("count_if(is_data) AS row_count"),
         F.expr("max(width) AS column_count"),
         F.expr("sum(if(is_data, nulls, 0)) AS null_cells"),
     )
+
+
+def _copy_lines(sheets: DataFrame) -> DataFrame:
+    suffix = f"if(sub_table = '{DETAIL}', '', concat('_', sub_table))"
+    headed = f"if(size(header) > 0, array({csv_line('header')}) || {LINES_IN_RANGE}, NULL)"
+    lines = sheets.selectExpr(
+        "* EXCEPT (header, lines)",
+        f"{RANGE_WIDTH} AS width",
+        f"concat(portfolio_prefix, '_', report, {suffix}, '.csv') AS copy_name",
+        f"posexplode({headed}) AS (line_no, line)",
+    )
+    padded = f"{line_cells('line')} || array_repeat('', end_col)"
+    return lines.selectExpr("*", f"slice({padded}, start_col + 1, width) AS cells")

@@ -41,7 +41,7 @@ def run_dashboard(
     expected = expected_exports(inputs, as_of, prior_as_of)
     files = exports_on(inputs.export_files, [as_of, prior_as_of])
     sheets = load_sheets(expected, files, COPIED_SUB_TABLES)
-    current = sheets.where(f"as_of = {literal(as_of)}")
+    current = sheets.where(f"enabled AND as_of = {literal(as_of)}")
     loaded = Loaded(inputs, current, Histories.at(spark, history_dir))
     audience = with_benchmark_flag(inputs.portfolios, inputs.benchmark_members)
 
@@ -57,7 +57,7 @@ def run_dashboard(
         _, _, _, *figures = run_together(
             spark,
             lambda: write_comparison(inputs, sheets, as_of, prior_as_of, folder),
-            lambda: write_copies(current, inputs.portfolios.where("enabled"), f"{folder}/check"),
+            lambda: write_copies(current, f"{folder}/check", folder_per_portfolio),
             lambda: write_csv(load_problems(expected, sheets), f"{folder}/load_problems", EXPORT),
             *(partial(write_output, name, folder) for name in OUTPUTS),
         )

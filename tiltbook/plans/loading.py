@@ -1,8 +1,9 @@
 """The steps with which every job on export files begins: find, open and check them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,22 +20,35 @@ from tiltbook.terms import COUNTRY_REPORT, EXPORT
 
 @dataclass(frozen=True)
 class RunInputs:
-    """What a job reads, each in the shape of the table it is named after."""
+    """Where a job's inputs come from. ``read`` gives a table by name, when a job first needs it."""
 
-    portfolios: DataFrame
-    benchmark_members: DataFrame
-    country_codes: DataFrame
-    export_files: DataFrame
+    spark: SparkSession
+    read: Callable[[str], DataFrame]
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "RunInputs":
         """The inputs as they lie in a folder of Parquet tables."""
-        return cls(*(read_table(spark, data_dir, name) for name in cls.__annotations__))
+        return cls(spark, partial(read_table, spark, data_dir))
 
-    @property
-    def spark(self) -> SparkSession:
-        """The session that the inputs belong to."""
-        return self.portfolios.sparkSession
+    @cached_property
+    def portfolios(self) -> DataFrame:
+        """The catalog."""
+        return self.read("portfolios")
+
+    @cached_property
+    def benchmark_members(self) -> DataFrame:
+        """The member lists of the benchmarks."""
+        return self.read("benchmark_members")
+
+    @cached_property
+    def country_codes(self) -> DataFrame:
+        """The country lookup."""
+        return self.read("country_codes")
+
+    @cached_property
+    def export_files(self) -> DataFrame:
+        """The delivered files, one row each."""
+        return self.read("export_files")
 
 
 def wanted_reports(
@@ -64,7 +78,9 @@ def expected_exports(inputs: RunInputs, as_of: date, prior_as_of: date) -> DataF
 
 def current_exports(wanted: DataFrame, files: DataFrame) -> DataFrame:
     """The current file of every wanted catalog entry, with its text."""
-    return with_contents(discover_exports(files, wanted).drop("candidates"), files)
+    found = discover_exports(files, wanted)
+    carried = ("portfolio_prefix", "enabled", "sub_tables")
+    return with_contents(found.select(*EXPORT, "file_path", *carried), files)
 
 
 def load_sheets(wanted: DataFrame, files: DataFrame, names: Sequence[str] = (DETAIL,)) -> DataFrame:

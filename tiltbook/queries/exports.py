@@ -45,7 +45,7 @@ CATALOG_SCAN_SQL = f"SELECT * FROM {file_sql.CATALOG}"
 def report_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current file of each portfolio, date and report."""
     found = discovery.discover_exports(_files(spark, data_dir), _reports(spark, data_dir))
-    return found.drop("sub_tables")
+    return found.select(*EXPORT, "file_path", "candidates")
 
 
 REPORT_DISCOVERY_SQL = f"SELECT * FROM {file_sql.CURRENT_FILES}"

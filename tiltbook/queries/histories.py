@@ -9,8 +9,9 @@ from tiltbook.analytics import drift
 from tiltbook.operators import history
 from tiltbook.plans.histories import Histories
 from tiltbook.plans.publishing import publish_csv
-from tiltbook.queries.holdings import HOLDING_LINES, read_holdings
-from tiltbook.queries.sectors import SECTOR_POSITIONING_SQL, read_positioning
+from tiltbook.queries.holdings import HOLDING_LINES
+from tiltbook.queries.inputs import read_holdings, read_positioning
+from tiltbook.queries.sectors import SECTOR_POSITIONING_SQL
 from tiltbook.queries.sql_parts import EXPOSURES, pct_sum
 from tiltbook.queries.styles import STYLE_EXPOSURE_SNAPSHOT_SQL, style_exposure_snapshot
 from tiltbook.sources.tables import read_table

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiltbook.analytics import sketches
 from tiltbook.functions.cells import as_doubles
 from tiltbook.operators import holdings
+from tiltbook.queries.inputs import read_holdings
 from tiltbook.queries.sql_parts import pct_sum, pcts
 from tiltbook.sources.tables import read_table
 from tiltbook.terms import HOLDINGS_PERCENTS
@@ -17,11 +18,6 @@ HOLDING_LINES = """(
     FROM asset_rows WHERE report = 'specific' AND asset_name NOT LIKE '%Total%')"""
 
 
-def read_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned holdings with exact fractions, as the other operators take them."""
-    return holdings.clean_holdings(read_table(spark, data_dir, "asset_rows"))
-
-
 def holdings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every asset line, with fractions, a sector and its holding status."""
     return as_doubles(read_holdings(spark, data_dir))

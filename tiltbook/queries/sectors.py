@@ -4,21 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiltbook.functions.cells import as_doubles
 from tiltbook.operators import sectors
-from tiltbook.operators.deliveries import latest_delivery
-from tiltbook.queries.holdings import HOLDING_LINES, read_holdings
+from tiltbook.queries.holdings import HOLDING_LINES
+from tiltbook.queries.inputs import read_holdings, read_positioning
 from tiltbook.queries.sql_parts import last_delivered, pct, pcts
 from tiltbook.sources.tables import read_table
-from tiltbook.terms import PORTFOLIO_DATE, SECTOR_PERCENTS
+from tiltbook.terms import SECTOR_PERCENTS
 
 DELIVERED_SECTORS = last_delivered("sector_rows", "portfolio_id, as_of")
 
 
-def read_positioning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sector positioning as last delivered, with exact fractions."""
-    rows = read_table(spark, data_dir, "sector_rows")
-    return sectors.sector_positioning(latest_delivery(rows, PORTFOLIO_DATE))
-
-
 def sector_positioning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolio, benchmark and active exposure by sector, as last delivered."""
     return as_doubles(read_positioning(spark, data_dir))

@@ -8,7 +8,7 @@ from tiltbook.analytics import models
 from tiltbook.analytics.neighbours import nearest_peers
 from tiltbook.operators import styles
 from tiltbook.operators.deliveries import latest_delivery
-from tiltbook.queries.holdings import read_holdings
+from tiltbook.queries.inputs import read_holdings
 from tiltbook.queries.sql_parts import EXPOSURES, last_delivered
 from tiltbook.sources.tables import read_table
 

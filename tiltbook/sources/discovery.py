@@ -26,7 +26,7 @@ def exports_on(files: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 
 def discover_exports(files: DataFrame, reports: DataFrame) -> DataFrame:
-    """The current file of each portfolio, date and report, and how many ``candidates`` it had.
+    """Each catalog entry and date that has a file, with its ``file_path`` and ``candidates`` count.
 
     ``reports`` comes from ``catalog_reports``; if it has an ``as_of`` column, an entry is sought on
     that date only. Of several matching files the greatest path wins.
@@ -37,8 +37,7 @@ def discover_exports(files: DataFrame, reports: DataFrame) -> DataFrame:
         .agg(F.expr("max(file_path) AS file_path"), F.expr("count(*) AS candidates"))
     )
     keys = ["as_of", *_PLACE] if "as_of" in reports.columns else _PLACE
-    matched = current.join(_shuffled(reports), keys)
-    return matched.selectExpr(*EXPORT, "file_path", "candidates", "sub_tables")
+    return current.join(_shuffled(reports), keys)
 
 
 def with_contents(chosen: DataFrame, files: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Inputs that arrive as plain files: the export tree, the country lookup and kept histories."""
+"""Inputs that arrive as plain files: the tree of exports and the country lookup."""
 
 from collections.abc import Sequence
 

@@ -15,6 +15,10 @@ from tiltbook.terms import EXPORT
 
 DETAIL = "detail"
 
+# SQL for a sheet's lines within its row range, and for the width of its column range.
+LINES_IN_RANGE = "slice(lines, start_row + 1, greatest(end_row - start_row, 0))"
+RANGE_WIDTH = "greatest(end_col - start_col, 0)"
+
 
 def open_sub_tables(exports: DataFrame, names: Sequence[str] | None = (DETAIL,)) -> DataFrame:
     """One sheet per export and sub-table, for the given sub-table names or else for all.
@@ -45,8 +49,7 @@ def sheet_rows(sheets: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     ``row_no`` and the positions in ``cells`` are those before any range is applied.
     """
-    in_range = "slice(lines, start_row + 1, greatest(end_row - start_row, 0))"
-    lines = sheets.selectExpr(*keep, "start_row", f"posexplode({in_range}) AS (pos, line)")
+    lines = sheets.selectExpr(*keep, "start_row", f"posexplode({LINES_IN_RANGE}) AS (pos, line)")
     # Cells come out of a generator so that no later filter is pushed down to split the line again.
     return lines.selectExpr(
         *keep, "bigint(start_row + pos) AS row_no", f"explode(array({line_cells('line')})) AS cells"
@@ -55,7 +58,8 @@ def sheet_rows(sheets: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def sheet_cells(sheets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per cell in each sheet's ranges, with its position and its column's header."""
-    rows = sheet_rows(with_header_range(sheets), [*keys, "header", "start_col"])
+    narrowed = sheets.withColumn("header", F.expr(f"slice(header, start_col + 1, {RANGE_WIDTH})"))
+    rows = sheet_rows(narrowed, [*keys, "header", "start_col"])
     columns = rows.selectExpr("* EXCEPT (header)", "posexplode(header) AS (pos, header)")
     return columns.selectExpr(
         *keys,
@@ -66,12 +70,6 @@ def sheet_cells(sheets: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def with_header_range(sheets: DataFrame) -> DataFrame:
-    """Cut each sheet's header down to its column range."""
-    in_range = "slice(header, start_col + 1, greatest(end_col - start_col, 0))"
-    return sheets.withColumn("header", F.expr(in_range))
-
-
 def without_ranges(sheets: DataFrame) -> DataFrame:
     """Widen each sheet to all its rows and columns."""
     return sheets.withColumns(
