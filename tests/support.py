@@ -42,10 +42,8 @@ def make_table(spark: SparkSession, name: str, columns: str, rows: list, **share
 
 
 def values(rows: DataFrame, columns: str) -> list[tuple]:
-    """The named columns as sorted tuples, nulls first and fractions as floats."""
-    chosen = rows.select(*columns.split())
-    plain = (f"double({n}) AS {n}" if kind.startswith("decimal") else n for n, kind in chosen.dtypes)
-    found = map(tuple, chosen.selectExpr(*plain).collect())
+    """The named columns as sorted tuples, nulls first."""
+    found = map(tuple, rows.select(*columns.split()).collect())
     return sorted(found, key=lambda row: [(cell is not None, cell) for cell in row])
 
 

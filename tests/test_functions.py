@@ -60,7 +60,7 @@ def test_days_must_be_written_exactly(read):
 
 def test_numeric_columns_are_not_scaled(spark):
     rows = spark.createDataFrame([("2", 2.0)], "`Weight (%)` string, beta double")
-    scaled = cells.as_doubles(cells.with_fractions(rows, rows.columns))
+    scaled = cells.with_fractions(rows, rows.columns)
     assert tuple(scaled.first()) == (0.02, 2.0)
 
 

@@ -31,7 +31,10 @@ def plan_of(spark, small_dir, capsys):
     "name", [name for name, query in QUERIES.items() if query.__module__.endswith(LAZY_MODULES)]
 )
 def test_nothing_is_forced_through_one_task_python_or_a_broadcast(plan_of, name):
-    assert not re.search("SinglePartition|Cartesian|Broadcast|EvalPython", plan_of(name))
+    plan = plan_of(name)
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython", plan)
+    # The one forced broadcast is of the twenty listed assets per date.
+    assert ("Broadcast" in plan) == (name == "firmwide_contributors")
 
 
 @pytest.mark.parametrize(

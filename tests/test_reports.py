@@ -31,20 +31,22 @@ DAYS = [
 def test_the_total_row_comes_from_cumulative_figures(table):
     columns = "row_label active_pct active_cum"
     rows = table("daily_rows", columns, STATISTICS + DAYS, report=DAILY_CONTRIBUTION_REPORT)
-    assert values(daily.return_decomposition(rows), "month_start active_cum active_pct") == [
+    decomposition = daily.return_decomposition(rows)
+    assert values(decomposition, "month_start active_cum active_pct") == [
         (None, 0.0025, 0.0025),
         (date(2024, 1, 1), 0.003, 0.002),
         (date(2024, 2, 1), 0.0025, -0.0005),
     ]
-    components = dict(values(daily.return_contribution(rows), "component contribution"))
+    components = dict(values(daily.return_contribution(decomposition), "component contribution"))
     assert (len(components), components["Active"], components["World"]) == (7, 0.0025, None)
 
 
 def test_last_means_last_in_the_file(table):
     backwards = STATISTICS + DAYS[::-1]
     rows = table("daily_rows", "row_label active_pct", backwards, report=DAILY_RISK_REPORT)
-    latest = daily.latest_risk_contribution(rows).where("component = 'Active'")
-    assert values(latest, "month_start contribution") == [(date(2024, 1, 1), 0.002)]
+    latest = daily.latest_risk_contribution(daily.risk_decomposition(rows))
+    active = latest.where("component = 'Active'")
+    assert values(active, "month_start contribution") == [(date(2024, 1, 1), 0.002)]
 
 
 def test_drawdown_counts_from_zero_and_finds_its_recovery(table):

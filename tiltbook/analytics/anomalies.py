@@ -39,14 +39,14 @@ def delivery_profiles(
         _lines(asset_rows, "report", "asset_name", "active_weight"),
         _lines(sector_rows, literal(SECTOR_REPORT), "sector", "portfolio_exposure"),
         _lines(country_rows, literal(COUNTRY_REPORT), "asset_id", "weight"),
-        _lines(summary_rows, "report", "row_label", "cell_text"),
+        _lines(summary_rows, "report", "row_label", "if(contains(cell_text, '%'), cell_text, NULL)"),
     ]
     profiles = (
         reduce(DataFrame.unionByName, sources)
         .groupBy(*DELIVERY)
         .agg(
             F.expr("count(*) AS line_count"),
-            F.expr("avg(abs(double(figure))) AS figure_size"),
+            F.expr("avg(abs(figure)) AS figure_size"),
             F.expr("avg(int(figure IS NULL)) AS unreadable_share"),
             F.expr("avg(int(label IS NULL)) AS unlabelled_share"),
         )

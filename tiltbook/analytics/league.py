@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiltbook.functions.aggregates import exact_sum
 from tiltbook.operators.benchmarks import first_benchmark
 from tiltbook.operators.ranking import with_positions
 from tiltbook.operators.scorecard import headline_figures
@@ -26,7 +27,7 @@ def rank_within_benchmark(summary_rows: DataFrame, members: DataFrame) -> DataFr
     medians = (
         placed.where("position IN ((group_size - 1) DIV 2, group_size DIV 2)")
         .groupBy(*league)
-        .agg(F.expr("avg(active_return) AS peer_median"))
+        .agg(F.expr(f"{exact_sum('active_return')} / count(*) AS peer_median"))
     )
     return (
         placed.join(ranks, [*league, "active_return"])
@@ -36,7 +37,7 @@ def rank_within_benchmark(summary_rows: DataFrame, members: DataFrame) -> DataFr
             "benchmark_name",
             "active_return",
             "active_risk",
-            "if(active_risk > 0, double(active_return) / active_risk, NULL) AS return_to_risk",
+            "if(active_risk > 0, active_return / active_risk, NULL) AS return_to_risk",
             "peer_rank",
             "group_size AS peer_count",
             "peer_median",

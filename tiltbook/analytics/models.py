@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.functions.literals import literal, literals
+from tiltbook.operators.deliveries import in_latest_delivery
 from tiltbook.operators.holdings import asset_lines
 from tiltbook.operators.ranking import first_rows
 from tiltbook.operators.scorecard import headline_figures
@@ -47,8 +48,8 @@ def predict_active_risk(vectors: DataFrame, summary_rows: DataFrame, test_from:
     figures = headline_figures(summary_rows).selectExpr(
         *PORTFOLIO_DATE,
         f"if(as_of < {literal(test_from)}, 'train', 'test') AS split",
-        "double(active_share) AS active_share",
-        "double(active_risk) AS active_risk",
+        "active_share",
+        "active_risk",
     )
     known = cut_lineage(figures.where("active_share IS NOT NULL").join(vectors, list(PORTFOLIO_DATE)))
     cases = _with_features(known, *STYLE_COLUMNS, "active_share")
@@ -93,19 +94,20 @@ def predict_sectors(
     return predicted.selectExpr(*shown, f"array({names})[int(prediction)] AS predicted_sector")
 
 
-def implied_style_returns(holdings: DataFrame, delivered: DataFrame, fewest: int = 30) -> DataFrame:
+def implied_style_returns(
+    holdings: DataFrame, style_rows: DataFrame, fewest: int = 30
+) -> DataFrame:
     """The style returns that best explain each date's style contributions, by least squares.
 
     A holding's contribution is modelled as its active weight times the sum of exposure times
-    return. ``delivered`` holds style rows of one delivery per export. Spark sums the normal
-    equations, which leaves one small system per date to solve.
+    return, with the exposures as last delivered. Spark sums the normal equations, which leaves
+    one small system per date to solve.
     """
     asset = [*PORTFOLIO_DATE, "asset_id"]
-    listed = delivered.where(f"report = '{STYLE_REPORT}' AND asset_id IS NOT NULL")
+    delivered = in_latest_delivery(style_rows.where(f"report = '{STYLE_REPORT}'"))
+    listed = delivered.where("asset_id IS NOT NULL")
     exposures = first_rows(listed, asset, "row_no").select(*asset, *STYLE_COLUMNS)
-    weights = holdings.selectExpr(
-        *asset, "double(active_weight) AS weight", "double(style_contrib) AS target"
-    )
+    weights = holdings.selectExpr(*asset, "active_weight AS weight", "style_contrib AS target")
     observations = (
         weights.join(exposures, asset)
         .dropna()

@@ -83,26 +83,27 @@ def _search_blocks(blocks: DataFrame, count: int) -> DataFrame:
         # In id order, the first of several equally near peers is the one with the smallest id.
         block = block.sort_values("portfolio_id")
         ids, own = block["portfolio_id"].to_numpy(), np.arange(len(block))
-        squares = np.zeros((len(block), len(block)))
-        for axis in np.stack(block["point"].to_numpy()).T:
-            squares += np.subtract.outer(axis, axis) ** 2
-        distances = np.sqrt(squares)
-        distances[own, own] = np.inf
+        points = np.stack(block["point"].to_numpy())
+        centred = points - np.median(points, axis=0)
+        # Each row holds the squared distances less a constant, which leaves their order alone.
+        remoteness = centred @ (-2 * centred.T)
+        remoteness += (centred**2).sum(axis=1)
+        remoteness[own, own] = np.inf
 
         wanted = min(count, len(block) - 1)
         peers = np.empty((wanted, len(block)), dtype=int)
-        nearest = np.empty(peers.shape)
         for rank in range(wanted):
-            peers[rank] = distances.argmin(axis=1)
-            nearest[rank] = distances[own, peers[rank]]
-            distances[own, peers[rank]] = np.inf
+            peers[rank] = remoteness.argmin(axis=1)
+            remoteness[own, peers[rank]] = np.inf
+        distances = np.linalg.norm(points[peers] - points, axis=2)
+        order = np.lexsort((peers, distances), axis=0)
         return pd.DataFrame(
             {
                 "portfolio_id": np.tile(ids, wanted),
                 "as_of": block["as_of"].iloc[0],
                 "rank_no": np.repeat(np.arange(1, wanted + 1, dtype=np.int32), len(block)),
-                "peer_id": ids[peers.ravel()],
-                "distance": nearest.ravel(),
+                "peer_id": ids[peers[order, own]].ravel(),
+                "distance": distances[order, own].ravel(),
             }
         )
 

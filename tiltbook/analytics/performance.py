@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiltbook.functions.aggregates import exact
 from tiltbook.functions.cells import with_fractions
 from tiltbook.operators.daily import dated_lines
 from tiltbook.terms import (
@@ -22,7 +23,7 @@ TRADING_DAYS_PER_YEAR = 252
 
 
 def stitched_returns(daily_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One series per portfolio out of its overlapping exports, as doubles.
+    """One series per portfolio out of its overlapping exports.
 
     A day comes from the newest export, and the last line there, in which all ``columns`` can be read.
     """
@@ -30,7 +31,7 @@ def stitched_returns(daily_rows: DataFrame, columns: Sequence[str]) -> DataFrame
     return (
         days.dropna(subset=list(columns))
         .groupBy("portfolio_id", "obs_date")
-        .agg(*(F.expr(f"max_by(double({c}), struct(as_of, row_no)) AS {c}") for c in columns))
+        .agg(*(F.expr(f"max_by({c}, struct(as_of, row_no)) AS {c}") for c in columns))
     )
 
 
@@ -69,9 +70,9 @@ def deepest_drawdown(daily_rows: DataFrame) -> DataFrame:
         .agg(F.expr("max_by(active_cum, row_no) AS level"))
     )
     export = "PARTITION BY portfolio_id, as_of"
-    marked = days.selectExpr(
-        "*", f"greatest(max(level) OVER ({export} ORDER BY obs_date), 0) AS peak"
-    ).selectExpr("*", f"min(struct(level - peak AS fall, obs_date, peak)) OVER ({export}) AS low")
+    peak = f"greatest(max(level) OVER ({export} ORDER BY obs_date), 0)"
+    low = f"min(struct({exact('level - peak')} AS fall, obs_date, peak)) OVER ({export})"
+    marked = days.selectExpr("*", f"{peak} AS peak").selectExpr("*", f"{low} AS low")
     made_good = "obs_date > low.obs_date AND level >= low.peak"
     return (
         marked.groupBy(*PORTFOLIO_DATE, "low")
@@ -92,7 +93,7 @@ def forecast_bias(daily_rows: DataFrame, breach_score: float = 2.0) -> DataFrame
     ``bias`` is the standard deviation of the scores. Above 1, risk was forecast too low.
     """
     lines = dated_lines(daily_rows, DAILY_RETURN_REPORT, DAILY_RISK_REPORT)
-    last = "max_by(double(active_pct), row_no) FILTER (WHERE report = '{}' AND active_pct {})"
+    last = "max_by(active_pct, row_no) FILTER (WHERE report = '{}' AND active_pct {})"
     days = (
         with_fractions(lines, ["active_pct"])
         .groupBy(*PORTFOLIO_DATE, "obs_date")

@@ -14,7 +14,7 @@ def contribution_quantiles(holdings: DataFrame, accuracy: int = 1000) -> DataFra
     Each is one of the values, and its rank is off by at most ``1 / accuracy`` of their number.
     """
     levels = ", ".join(map(str, QUANTILES.values()))
-    estimate = f"percentile_approx(double(specific_contrib), array({levels}), {accuracy})"
+    estimate = f"percentile_approx(specific_contrib, array({levels}), {accuracy})"
     return (
         holdings.groupBy("as_of", "sector")
         .agg(F.expr("count(specific_contrib) AS value_count"), F.expr(f"{estimate} AS estimates"))

@@ -8,19 +8,16 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType
-
-# Holds a percent of eight decimal places exactly, with room left for Spark to widen a sum.
-FRACTION = "DECIMAL(27, 10)"
+from pyspark.sql.types import StringType
 
 _NUMBER_PATTERN = r"^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
 _DAY_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 
 def fraction(cell: str) -> Column:
-    """A percent cell as an exact fraction: ``1.25%`` and ``1.25`` both give 0.0125."""
-    # The appended exponent divides by 100 inside the one cast.
-    return F.expr(f"try_cast(concat(trim(TRAILING '%' FROM trim({cell})), 'E-2') AS {FRACTION})")
+    """A percent cell as a fraction: ``1.25%`` and ``1.25`` both give the double nearest 0.0125."""
+    # The appended exponent divides by 100 without a second rounding. Adding 0 turns -0.0 into 0.0.
+    return F.expr(f"try_cast(concat(trim(TRAILING '%' FROM trim({cell})), 'E-2') AS DOUBLE) + 0")
 
 
 def number(cell: str) -> Column:
@@ -44,9 +41,3 @@ def with_fractions(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn the named percent columns into fractions. Columns that are numeric already stay."""
     text = {field.name for field in rows.schema if isinstance(field.dataType, StringType)}
     return rows.withColumns({name: fraction(f"`{name}`") for name in columns if name in text})
-
-
-def as_doubles(rows: DataFrame) -> DataFrame:
-    """Turn every decimal column into a double, once no more exact arithmetic is needed."""
-    exact = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.expr(f"double(`{name}`)") for name in exact})

@@ -1,5 +1 @@
-"""Report tables as DataFrame transformations over all portfolios and dates at once.
-
-Percent cells become exact decimals and stay so from one operator to the next. Call
-``tiltbook.functions.cells.as_doubles`` on a final result to get plain doubles.
-"""
+"""Report tables as DataFrame transformations over all portfolios and dates at once."""

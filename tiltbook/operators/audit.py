@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltbook.functions.aggregates import total
-from tiltbook.functions.cells import FRACTION, fraction, with_fractions
+from tiltbook.functions.aggregates import exact, exact_sum, total
+from tiltbook.functions.cells import fraction, with_fractions
 from tiltbook.functions.literals import literals
 from tiltbook.operators.daily import dated_lines
 from tiltbook.operators.holdings import TOTAL_MARK, clean_holdings, is_asset_line
@@ -24,8 +24,8 @@ from tiltbook.terms import (
 )
 
 # Differences up to these fractions are put down to rounding in the exports.
-SUBTOTAL_TOLERANCE = "0.0001"
-RETURN_TOLERANCE = "0.0005"
+SUBTOTAL_TOLERANCE = 0.0001
+RETURN_TOLERANCE = 0.0005
 
 _IS_AUDITED = f"""report = '{HOLDINGS_REPORT}'
     OR (report = '{LOTS_REPORT}' AND column_name IN ({literals(LOT_PERCENTS)}))"""
@@ -90,10 +90,11 @@ def reconcile_subtotals(asset_rows: DataFrame) -> DataFrame:
             total("active_contrib", "computed", where="is_asset"),
         )
     )
+    difference = exact("computed - stated")
     return sums.where("has_subtotal").selectExpr(
         "* EXCEPT (has_subtotal)",
-        "computed - stated AS difference",
-        f"abs(computed - stated) > {SUBTOTAL_TOLERANCE} AS is_break",
+        f"{difference} AS difference",
+        f"abs({difference}) > {SUBTOTAL_TOLERANCE} AS is_break",
     )
 
 
@@ -105,7 +106,7 @@ def reconcile_active_return(
     holdings = (
         clean_holdings(asset_rows)
         .groupBy(*keys)
-        .agg(F.expr(f"CAST(sum(active_contrib) AS {FRACTION}) AS from_holdings"))
+        .agg(F.expr(f"{exact_sum('active_contrib')} AS from_holdings"))
     )
     table = headline_figures(summary_rows).selectExpr(*keys, "active_return AS from_return_table")
     days = dated_lines(daily_rows, DAILY_CONTRIBUTION_REPORT)
@@ -113,6 +114,7 @@ def reconcile_active_return(
         *keys, fraction("active_cum").alias("from_daily")
     )
     figures = "array_compact(array(from_holdings, from_return_table, from_daily))"
+    spread = exact("array_max(figures) - array_min(figures)")
     return (
         holdings.join(table, keys, "full")
         .join(daily, keys, "full")
@@ -120,7 +122,7 @@ def reconcile_active_return(
         .where("size(figures) > 0")
         .selectExpr(
             "* EXCEPT (figures)",
-            "if(size(figures) > 1, array_max(figures) - array_min(figures), NULL) AS spread",
+            f"if(size(figures) > 1, {spread}, NULL) AS spread",
         )
         .selectExpr("*", f"coalesce(spread > {RETURN_TOLERANCE}, false) AS is_break")
     )

@@ -17,11 +17,9 @@ def assign_benchmarks(portfolios: DataFrame, members: DataFrame) -> DataFrame:
     return named.join(first_benchmark(members), "portfolio_id")
 
 
-def with_benchmark_flag(portfolios: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``has_benchmark``, which is true for a portfolio that any benchmark lists."""
-    listed = members.selectExpr("portfolio_id", "true AS listed").distinct()
-    flagged = portfolios.join(listed, "portfolio_id", "left")
-    return flagged.selectExpr("* EXCEPT (listed)", "listed IS NOT NULL AS has_benchmark")
+def with_benchmark(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the ``benchmark_name`` of each row's portfolio, or null if no benchmark lists it."""
+    return rows.join(first_benchmark(members).drop("priority"), "portfolio_id", "left")
 
 
 def benchmark_folder(name: str) -> str:

@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltbook.functions.aggregates import total
+from tiltbook.functions.aggregates import exact, total
+from tiltbook.functions.csv_text import csv_line
 from tiltbook.functions.literals import literal, literals
 from tiltbook.operators.ranking import with_positions
 
@@ -93,7 +94,7 @@ def compare_dates(
         .repartition("portfolio_id")
         .groupBy("portfolio_id", "region", "country")
         .agg(total("active_weight", where=now), total("active_weight", "prior", where=before))
-        .selectExpr("*", "active_weight - prior AS weight_change")
+        .selectExpr("*", f"{exact('active_weight - prior')} AS weight_change")
     )
     members = assigned.select("portfolio_id", "benchmark_name").join(
         _gather(changes, ["portfolio_id"], measures), "portfolio_id", "left"
@@ -146,7 +147,7 @@ def sheet_lines(sheets: DataFrame) -> DataFrame:
         "sort_no AS line_no",
         f"array(region, country) || CAST({figures} AS array<string>) AS cells",
     )
-    return header.unionByName(body)
+    return header.unionByName(body).withColumn("line", F.expr(csv_line("cells")))
 
 
 def _gather(rows: DataFrame, table: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -51,20 +51,24 @@ def bottom_contributors(contributions: DataFrame, count: int = LIST_LENGTH) -> D
 
 
 def firmwide_contributors(asset_rows: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
-    """Each date's top and bottom assets, summed over all portfolios with equal weight."""
-    by_portfolio = (
-        stock_lots(asset_rows)
-        .groupBy(*PORTFOLIO_DATE, "asset_id", "asset_name")
-        .agg(total("specific_contrib", "selection"), total("active_contrib", "total_contrib"))
-    )
-    by_asset = by_portfolio.groupBy("as_of", "asset_id").agg(
-        F.expr("max(asset_name) AS asset_name"),
-        F.expr("count(DISTINCT portfolio_id) AS portfolio_count"),
-        total("selection"),
-        total("total_contrib"),
+    """Each date's top and bottom assets, summed over all portfolios with equal weight.
+
+    Holders are counted only for the assets that make a list, so lots are never shuffled in full.
+    """
+    lots, asset = stock_lots(asset_rows), ["as_of", "asset_id"]
+    sums = lots.groupBy(*asset).agg(total("active_contrib", "total_contrib"))
+    # At most 2 * count rows per calendar date, however many portfolios and assets there are.
+    listed = F.broadcast(_both_sides(sums, ["as_of"], ["asset_id"], count))
+    return (
+        lots.join(listed, asset)
+        .groupBy("as_of", "side", "rank_no", "asset_id")
+        .agg(
+            F.expr("max(asset_name) AS asset_name"),
+            F.expr("count(DISTINCT portfolio_id) AS portfolio_count"),
+            total("specific_contrib", "selection"),
+            total("active_contrib", "total_contrib"),
+        )
     )
-    ranked = _both_sides(by_asset, ["as_of"], ["asset_id"], count)
-    return ranked.selectExpr("as_of", "side", "rank_no", "* EXCEPT (as_of, side, rank_no)")
 
 
 def contributor_streaks(

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltbook.functions.aggregates import total
+from tiltbook.functions.aggregates import exact, total
 from tiltbook.functions.cells import with_fractions
 from tiltbook.functions.literals import literal, literals
 from tiltbook.operators.reshape import with_prior_period
@@ -91,7 +91,7 @@ def period_changes(exposure: DataFrame) -> DataFrame:
         "prior_period AS prior_as_of",
         "coalesce(value, 0) AS active_weight",
         "coalesce(prior_value, 0) AS prior_weight",
-        "coalesce(value, 0) - coalesce(prior_value, 0) AS weight_change",
+        f"{exact('coalesce(value, 0) - coalesce(prior_value, 0)')} AS weight_change",
         "movement",
     )
 
@@ -122,18 +122,20 @@ def tree_rollup(country_rows: DataFrame) -> DataFrame:
         "parent_node",
         "concat(if(parent_node = '/', '', parent_node), '/', asset_id) AS node_path",
     )
-    # A blank name under the root has its parent's path, so a line may find only itself below it.
-    below = (
-        _under_each_ancestor(nodes, "row_no")
-        .groupBy(*node)
-        .agg(F.expr("min(row_no) AS first_below"), F.expr("max(row_no) AS last_below"))
-    )
-    is_inner = "coalesce(first_below != row_no OR last_below != row_no, false)"
+    branches = nodes.groupBy(*PORTFOLIO_DATE, "parent_node").count()
+    below = _under_each_ancestor(branches).groupBy(*node).agg(F.expr("sum(count) AS lines_below"))
+    # A blank name under the root has its parent's path, and so is counted below itself.
+    is_inner = "coalesce(lines_below, 0) > int(node_path = parent_node)"
     placed = nodes.join(below, node, "left").selectExpr("*", f"{is_inner} AS is_inner")
+    twigs = (
+        placed.where("NOT is_inner")
+        .groupBy(*PORTFOLIO_DATE, "parent_node")
+        .agg(F.expr("count(*) AS leaves"), total("weight"))
+    )
     leaves = (
-        _under_each_ancestor(placed.where("NOT is_inner"), "weight")
+        _under_each_ancestor(twigs)
         .groupBy(*node)
-        .agg(F.expr("count(*) AS leaves"), total("weight", "summed"))
+        .agg(F.expr("sum(leaves) AS leaves"), total("weight", "summed"))
     )
     return (
         placed.where("is_inner")
@@ -145,13 +147,13 @@ def tree_rollup(country_rows: DataFrame) -> DataFrame:
             "coalesce(leaves, 0) AS leaf_count",
             "coalesce(summed, 0) AS leaf_weight",
             "weight AS stated_weight",
-            "coalesce(summed, 0) - weight AS difference",
+            f"{exact('coalesce(summed, 0) - weight')} AS difference",
         )
     )
 
 
-def _under_each_ancestor(nodes: DataFrame, column: str) -> DataFrame:
+def _under_each_ancestor(branches: DataFrame) -> DataFrame:
     ancestors = """transform(
         split(substring(parent_node, 2), '/'),
         (_, i) -> substring_index(parent_node, '/', i + 2))"""
-    return nodes.selectExpr(*PORTFOLIO_DATE, column, f"explode({ancestors}) AS node_path")
+    return branches.selectExpr("*", f"explode({ancestors}) AS node_path")

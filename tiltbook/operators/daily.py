@@ -18,7 +18,6 @@ from tiltbook.terms import (
 STATISTICS = ("Mean", "Std Dev", "Min", "Max")
 
 _PERIOD = {name: f"{stem}_pct" for name, stem in COMPONENTS.items()}
-_CUMULATIVE = {name: f"{stem}_cum" for name, stem in COMPONENTS.items()}
 _RETURNS = ("benchmark_pct", "managed_pct", "active_pct")
 
 
@@ -70,11 +69,10 @@ def return_decomposition(daily_rows: DataFrame) -> DataFrame:
     return with_fractions(table, ["active_cum", *_PERIOD.values()])
 
 
-def return_contribution(daily_rows: DataFrame) -> DataFrame:
-    """Each component's year-to-date contribution to active return, one row per component."""
-    last = last_line(_month_ends(daily_rows, DAILY_CONTRIBUTION_REPORT))
-    components = unpivot(last, PORTFOLIO_DATE, _CUMULATIVE, "component", "contribution")
-    return with_fractions(components, ["contribution"])
+def return_contribution(decomposition: DataFrame) -> DataFrame:
+    """The total row of a return decomposition, one row per component."""
+    totals = decomposition.where("is_total")
+    return unpivot(totals, PORTFOLIO_DATE, _PERIOD, "component", "contribution")
 
 
 def risk_decomposition(daily_rows: DataFrame) -> DataFrame:
@@ -84,13 +82,11 @@ def risk_decomposition(daily_rows: DataFrame) -> DataFrame:
     return with_fractions(table, _PERIOD.values())
 
 
-def latest_risk_contribution(daily_rows: DataFrame) -> DataFrame:
-    """The last line of the risk decomposition, one row per component."""
-    last = last_line(risk_decomposition(daily_rows))
+def latest_risk_contribution(decomposition: DataFrame) -> DataFrame:
+    """The last line of a risk decomposition, one row per component."""
     keep = [*PORTFOLIO_DATE, "month_start"]
-    return unpivot(last, keep, _PERIOD, "component", "contribution").select(
-        *PORTFOLIO_DATE, "component", "month_start", "contribution"
-    )
+    components = unpivot(last_line(decomposition), keep, _PERIOD, "component", "contribution")
+    return components.select(*PORTFOLIO_DATE, "component", "month_start", "contribution")
 
 
 def return_series(daily_rows: DataFrame) -> DataFrame:

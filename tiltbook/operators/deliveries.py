@@ -23,12 +23,16 @@ def delay_days() -> Column:
     return F.expr(f"{_UTC_DAY_NUMBER} - unix_date(as_of)")
 
 
-def latest_delivery(rows: DataFrame, keys: Sequence[str] = EXPORT) -> DataFrame:
-    """The rows of each export's latest delivery, identical rows once.
+def in_latest_delivery(rows: DataFrame, keys: Sequence[str] = EXPORT) -> DataFrame:
+    """The rows of each export's latest delivery, replayed copies included.
 
     An aggregate and a join do the work of a window here, so that a very large export is spread
     over many tasks.
     """
     latest = rows.groupBy(*keys).agg(F.expr("max(exported_at) AS exported_at"))
-    current = rows.distinct().join(latest, [*keys, "exported_at"], "left_semi")
-    return current.selectExpr(*rows.columns)
+    return rows.join(latest, [*keys, "exported_at"], "left_semi").selectExpr(*rows.columns)
+
+
+def latest_delivery(rows: DataFrame, keys: Sequence[str] = EXPORT) -> DataFrame:
+    """The rows of each export's latest delivery, identical rows once."""
+    return in_latest_delivery(rows.distinct(), keys)

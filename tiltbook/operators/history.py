@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.functions.aggregates import total
-from tiltbook.functions.cells import as_doubles
 from tiltbook.functions.literals import literal, literals
 from tiltbook.functions.months import month_ends
 from tiltbook.operators.reshape import pivoted, unpivot
@@ -35,7 +34,7 @@ def style_entries(snapshot: DataFrame) -> DataFrame:
 def sector_entries(positioning: DataFrame, portfolios: DataFrame) -> DataFrame:
     """The history rows that sector positioning gives, for portfolios that keep such a history."""
     kept = positioning.join(portfolios.where("sector_history"), "portfolio_id", "left_semi")
-    return as_doubles(kept.select(*PORTFOLIO_DATE, "sector", "active_exposure"))
+    return kept.select(*PORTFOLIO_DATE, "sector", "active_exposure")
 
 
 def replace_dates(history: DataFrame, entries: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def patch_sectors(history: DataFrame, holdings: DataFrame, as_of: date) -> DataF
     patch = weights.join(history.where(on_date), list(PORTFOLIO_DATE), "left_semi")
     return replace_dates(
         history.selectExpr("*", "false AS patched"),
-        as_doubles(patch).selectExpr("*", "true AS patched"),
+        patch.selectExpr("*", "true AS patched"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiltbook.functions.aggregates import total
+from tiltbook.functions.aggregates import exact, exact_sum, total
 from tiltbook.functions.cells import with_fractions
 from tiltbook.functions.literals import literal
 from tiltbook.operators.reshape import with_prior_period
@@ -79,7 +79,7 @@ def stock_selection(holdings: DataFrame) -> DataFrame:
         total("specific_contrib", "not_held", where=f"status = '{NOT_HELD}'"),
         total("specific_contrib", "out_of_benchmark", where=f"status = '{OUT_OF_BENCHMARK}'"),
     )
-    return by_status.selectExpr("*", "held + not_held + out_of_benchmark AS grand_total")
+    return by_status.selectExpr("*", f"{exact('held + not_held + out_of_benchmark')} AS grand_total")
 
 
 def attribution_matrix(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
@@ -109,7 +109,8 @@ def turnover(holdings: DataFrame) -> DataFrame:
         .where("weight > 0")
     )
     moves = with_prior_period(weights, ["portfolio_id"], "as_of", ["asset_id"], "weight")
+    traded = exact_sum("abs(coalesce(value, 0) - coalesce(prior_value, 0))")
     return moves.groupBy(*PORTFOLIO_DATE, F.expr("prior_period AS prior_as_of")).agg(
         *(F.expr(f"count_if(movement = '{kind}') AS {kind}") for kind in ("entered", "exited", "kept")),
-        F.expr("double(sum(abs(coalesce(value, 0) - coalesce(prior_value, 0)))) / 2 AS turnover"),
+        F.expr(f"{traded} / 2 AS turnover"),
     )

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiltbook.functions.csv_text import csv_line
 from tiltbook.functions.literals import literal
 
 
@@ -36,6 +37,8 @@ def with_prior_period(
     period, with ``prior_period``, ``value``, ``prior_value`` and a ``movement`` of ``entered``,
     ``exited`` or ``kept``. First periods give nothing. Only the list of periods is sorted.
     """
+    # Stating what the join implies keeps both uses of the rows alike, so Spark computes them once.
+    rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in (*series, period)))
     in_order = f"OVER (PARTITION BY {', '.join(series)} ORDER BY {period})"
     steps = (
         rows.select(*series, period)
@@ -82,4 +85,4 @@ def date_by_label_lines(rows: DataFrame, sheet: Sequence[str], label: str, value
         "unix_date(as_of) AS line_no",
         "array(string(as_of)) || transform(labels, name -> by_label[name]) AS cells",
     )
-    return header.unionByName(body)
+    return header.unionByName(body).withColumn("line", F.expr(csv_line("cells")))

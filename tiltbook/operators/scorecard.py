@@ -56,16 +56,21 @@ def headline_figures(summary_rows: DataFrame) -> DataFrame:
     An effect that a delivered return table does not list is 0; an unreadable one is null.
     """
     lines = summary_rows.where(f"report IN ('{HEADLINE_REPORT}', '{RETURN_TABLE_REPORT}')")
-    parsed = lines.withColumns({"share": fraction("cell_text"), "amount": number("cell_text")})
+    # A failed cast is slow, so the dates and notes on other lines are not even tried.
+    is_share = f"row_label IN ({literals(['Active Share', 'Active Risk', 'Total Active', *EFFECTS])})"
+    figure = F.when(F.expr(is_share), fraction("cell_text")).when(
+        F.expr("row_label = 'Predicted Beta'"), number("cell_text")
+    )
+    parsed = lines.withColumn("figure", figure)
     in_return_table = f"FILTER (WHERE report = '{RETURN_TABLE_REPORT}')"
     figures = parsed.groupBy(*PORTFOLIO_DATE).agg(
         F.expr(f"any(report = '{HEADLINE_REPORT}') AS has_headline"),
-        first_labelled("share", HEADLINE_REPORT, "Active Share", "active_share"),
-        first_labelled("share", HEADLINE_REPORT, "Active Risk", "active_risk"),
-        first_labelled("amount", HEADLINE_REPORT, "Predicted Beta", "predicted_beta"),
-        first_labelled("share", RETURN_TABLE_REPORT, "Total Active", "active_return"),
+        first_labelled("figure", HEADLINE_REPORT, "Active Share", "active_share"),
+        first_labelled("figure", HEADLINE_REPORT, "Active Risk", "active_risk"),
+        first_labelled("figure", HEADLINE_REPORT, "Predicted Beta", "predicted_beta"),
+        first_labelled("figure", RETURN_TABLE_REPORT, "Total Active", "active_return"),
         *(
-            first_labelled("share", RETURN_TABLE_REPORT, label, name)
+            first_labelled("figure", RETURN_TABLE_REPORT, label, name)
             for label, name in EFFECTS.items()
         ),
         *(

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiltbook.functions.aggregates import exact_sum
 from tiltbook.functions.cells import with_fractions
 from tiltbook.operators.factors import INDUSTRY
 from tiltbook.operators.reshape import with_prior_period
@@ -76,5 +77,5 @@ def sector_page(positioning: DataFrame, holdings: DataFrame, factor_rows: DataFr
     return (
         stacked.where("sector IS NOT NULL")
         .groupBy(*PORTFOLIO_DATE, "sector")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in _PAGE_FIGURES))
+        .agg(*(F.expr(f"{exact_sum(name)} AS {name}") for name in _PAGE_FIGURES))
     )

@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiltbook.functions.csv_text import NULL_TOKENS, csv_line, line_cells
+from tiltbook.functions.csv_text import NULL_TOKENS, cell_count, csv_line, line_cells
 from tiltbook.functions.literals import literals
 from tiltbook.plans.loading import RunInputs, current_exports, wanted_reports
 from tiltbook.sources.discovery import exports_on
-from tiltbook.sources.sheets import DETAIL, LINES_IN_RANGE, RANGE_WIDTH, open_sub_tables
+from tiltbook.sources.sheets import DETAIL, in_blocks, open_sub_tables
 from tiltbook.storage.csv_files import write_sheets
 from tiltbook.storage.editions import new_edition
 
@@ -29,21 +29,20 @@ def run_check_copies(inputs: RunInputs, as_of: date, check_dir: str) -> DataFram
     wanted = wanted_reports(inputs.portfolios.where("enabled"))
     exports = current_exports(wanted, exports_on(inputs.export_files, [as_of]))
     with new_edition(inputs.spark, check_dir) as folder:
-        write_copies(open_sub_tables(exports, COPIED_SUB_TABLES), folder)
+        write_copies(in_blocks(open_sub_tables(exports, COPIED_SUB_TABLES)), folder)
     return count_copies(inputs.spark, folder)
 
 
-def write_copies(sheets: DataFrame, folder: str, file_per_copy: bool = False) -> None:
-    """Write every sheet that has a header, cut to its ranges, whether it fits or not."""
-    lines = _copy_lines(sheets)
+def write_copies(blocks: DataFrame, folder: str, file_per_copy: bool = False) -> None:
+    """Write every sub-table that has a header, cut to its ranges, whether it fits or not."""
+    lines = _copy_lines(blocks)
     if file_per_copy:
         write_sheets(lines, folder, ["portfolio_id", "copy_name"])
         return
-    # A copy's lines are made one after the other in one task, so they need no shuffle and no sort.
-    row_no = "if(line_no = 0, 'header', string(start_row + line_no - 1))"
-    leading = ", ".join(f"string({name})" for name in _COPY)
-    led = lines.selectExpr(f"array({leading}, {row_no}) || cells AS cells")
-    led.selectExpr(csv_line("cells")).write.text(folder)
+    # A block's lines are made one after the other in one task, so they need no shuffle and no sort.
+    row_no = "coalesce(string(line_no), 'header')"
+    led = f"concat_ws(',', leading, {row_no}, if(width > 0, line, NULL))"
+    lines.selectExpr(led).write.text(folder)
 
 
 def count_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,14 +68,23 @@ def count_copies(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _copy_lines(sheets: DataFrame) -> DataFrame:
+def _copy_lines(blocks: DataFrame) -> DataFrame:
+    """Each copy's lines, padded and cut to its columns. The header has a null ``line_no``."""
     suffix = f"if(sub_table = '{DETAIL}', '', concat('_', sub_table))"
-    headed = f"if(size(header) > 0, array({csv_line('header')}) || {LINES_IN_RANGE}, NULL)"
-    lines = sheets.selectExpr(
-        "* EXCEPT (header, lines)",
-        f"{RANGE_WIDTH} AS width",
-        f"concat(portfolio_prefix, '_', report, {suffix}, '.csv') AS copy_name",
-        f"posexplode({headed}) AS (line_no, line)",
+    copy_name = f"concat(portfolio_prefix, '_', report, {suffix}, '.csv')"
+    header = f"if(block_no = 0 AND size(header) > 0, {csv_line('header')}, NULL)"
+    named = blocks.selectExpr("*", f"{copy_name} AS copy_name").selectExpr(
+        "*",
+        f"{csv_line('array(string(portfolio_id), report, sub_table, copy_name)')} AS leading",
+        "width = size(header) AS is_uncut",
+    )
+    lines = named.selectExpr("*", f"posexplode(array({header}) || lines) AS (pos, raw)")
+
+    # Most lines only need padding, which is far cheaper than taking them apart.
+    padded = f"concat(raw, repeat(',', width - {cell_count('raw')}))"
+    cells = f"slice({line_cells('raw')} || array_repeat('', start_col + width), start_col + 1, width)"
+    return lines.where("raw IS NOT NULL").selectExpr(
+        "*",
+        "if(pos > 0, start_row + pos - 1, NULL) AS line_no",
+        f"""if(is_uncut AND NOT contains(raw, '"'), {padded}, {csv_line(cells)}) AS line""",
     )
-    padded = f"{line_cells('line')} || array_repeat('', end_col)"
-    return lines.selectExpr("*", f"slice({padded}, start_col + 1, width) AS cells")

@@ -4,9 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiltbook.functions.cells import as_doubles
 from tiltbook.functions.literals import literals
-from tiltbook.operators.benchmarks import assign_benchmarks, benchmark_folder
+from tiltbook.operators.benchmarks import benchmark_folder
 from tiltbook.operators.comparison import (
     MEMBERS_PER_SHEET,
     compare_dates,
@@ -18,11 +17,13 @@ from tiltbook.operators.countries import country_exposure
 from tiltbook.plans.loading import (
     RunInputs,
     fitting_rows,
+    load_blocks,
     load_problems,
-    load_sheets,
+    loaded_files,
     wanted_reports,
 )
 from tiltbook.plans.parallel import run_together
+from tiltbook.sources.binding import FITS
 from tiltbook.sources.discovery import exports_on
 from tiltbook.storage.csv_files import write_csv, write_sheets
 from tiltbook.storage.editions import new_edition
@@ -32,6 +33,7 @@ from tiltbook.terms import COUNTRY_REPORT, EXPORT
 
 RUN_DATE_MARKER = "analysis_date.txt"
 
+_IS_MEMBER = "benchmark_name IS NOT NULL"
 _TABLE_NAME = f"concat('Country_', {benchmark_folder('benchmark_name')}) AS table"
 
 
@@ -39,9 +41,9 @@ def run_country_comparison(
     inputs: RunInputs, as_of: date, prior_as_of: date, report_dir: str
 ) -> DataFrame:
     """Publish one comparison table per benchmark, and return them as read back."""
-    sheets = _load_country_sheets(inputs, as_of, prior_as_of)
+    blocks = _load_country_reports(inputs, as_of, prior_as_of)
     with new_edition(inputs.spark, report_dir) as folder:
-        written = write_comparison(inputs, sheets, as_of, prior_as_of, folder)
+        written = write_comparison(inputs, blocks, as_of, prior_as_of, folder)
         mark_run_date(inputs.spark, folder, as_of)
     return written
 
@@ -54,8 +56,8 @@ def run_comparison_sheets(
     members_per_sheet: int = MEMBERS_PER_SHEET,
 ) -> DataFrame:
     """Publish the comparison with a weight and a change column per member, and return the sheets."""
-    loaded = _load_country_sheets(inputs, as_of, prior_as_of)
-    comparison, left_out = _compare(inputs, loaded, as_of, prior_as_of)
+    blocks = _load_country_reports(inputs, as_of, prior_as_of)
+    comparison, left_out = _compare(inputs, blocks, as_of, prior_as_of)
     sheets = cut_lineage(
         comparison_sheets(cut_lineage(comparison), inputs.portfolios, members_per_sheet)
     )
@@ -71,10 +73,10 @@ def run_comparison_sheets(
 
 
 def write_comparison(
-    inputs: RunInputs, sheets: DataFrame, as_of: date, prior_as_of: date, folder: str
+    inputs: RunInputs, blocks: DataFrame, as_of: date, prior_as_of: date, folder: str
 ) -> DataFrame:
     """Write ``country_comparison`` and ``members_left_out``, and return the former as read back."""
-    comparison, left_out = _compare(inputs, sheets, as_of, prior_as_of)
+    comparison, left_out = _compare(inputs, blocks, as_of, prior_as_of)
     named = comparison.selectExpr("*", _TABLE_NAME)
     order = ["portfolio_id", "sort_no"]
     written, _ = run_together(
@@ -90,23 +92,27 @@ def mark_run_date(spark: SparkSession, folder: str, as_of: date) -> None:
     write_note(spark, f"{folder}/{RUN_DATE_MARKER}", as_of.isoformat())
 
 
-def _load_country_sheets(inputs: RunInputs, as_of: date, prior_as_of: date) -> DataFrame:
-    listed = inputs.portfolios.join(inputs.benchmark_members, "portfolio_id", "left_semi")
-    files = exports_on(inputs.export_files, [as_of, prior_as_of])
-    return load_sheets(wanted_reports(listed, [COUNTRY_REPORT]), files)
+def _load_country_reports(inputs: RunInputs, as_of: date, prior_as_of: date) -> DataFrame:
+    dates = [as_of, prior_as_of]
+    wanted = wanted_reports(inputs.roster.where(_IS_MEMBER), [COUNTRY_REPORT], dates)
+    return load_blocks(wanted, exports_on(inputs.export_files, dates))
 
 
 def _compare(
-    inputs: RunInputs, sheets: DataFrame, as_of: date, prior_as_of: date
+    inputs: RunInputs, blocks: DataFrame, as_of: date, prior_as_of: date
 ) -> tuple[DataFrame, DataFrame]:
     """The comparison of the members with a fitting file on both dates, and why others have none."""
-    assigned = assign_benchmarks(inputs.portfolios, inputs.benchmark_members)
-    needed = assigned.selectExpr(
-        "portfolio_id",
-        f"explode(array({literals(sorted({as_of, prior_as_of}))})) AS as_of",
-        f"'{COUNTRY_REPORT}' AS report",
+    dates = sorted({as_of, prior_as_of})
+    trees = blocks.where(f"report = '{COUNTRY_REPORT}' AND {_IS_MEMBER}")
+    members = (
+        loaded_files(trees)
+        .where(f"status = '{FITS}'")
+        .groupBy("portfolio_id", "benchmark_name")
+        .count()
+        .where(f"count = {len(dates)}")
     )
-    left_out = load_problems(needed, sheets.where(f"report = '{COUNTRY_REPORT}'"))
-    members = assigned.join(left_out, "portfolio_id", "left_anti")
-    exposure = country_exposure(fitting_rows(sheets, "country_rows"), inputs.country_codes)
-    return as_doubles(compare_dates(exposure, members, as_of, prior_as_of)), left_out
+    exposure = country_exposure(fitting_rows(trees, "country_rows"), inputs.country_codes)
+    needed = inputs.roster.where(_IS_MEMBER).selectExpr(
+        "portfolio_id", f"explode(array({literals(dates)})) AS as_of", f"'{COUNTRY_REPORT}' AS report"
+    )
+    return compare_dates(exposure, members, as_of, prior_as_of), load_problems(needed, trees)

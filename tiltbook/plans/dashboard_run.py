@@ -6,17 +6,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltbook.functions.cells import as_doubles
 from tiltbook.functions.literals import literal
-from tiltbook.operators.benchmarks import with_benchmark_flag
 from tiltbook.plans.check_copies import COPIED_SUB_TABLES, write_copies
 from tiltbook.plans.country_run import mark_run_date, write_comparison
 from tiltbook.plans.histories import Histories
-from tiltbook.plans.loading import RunInputs, expected_exports, load_problems, load_sheets
+from tiltbook.plans.loading import RunInputs, expected_exports, load_blocks, load_problems
 from tiltbook.plans.outputs import OUTPUTS, Loaded, due_outputs
 from tiltbook.plans.parallel import run_together
 from tiltbook.sources.discovery import exports_on
-from tiltbook.storage.csv_files import write_csv
+from tiltbook.storage.csv_files import for_small_files, write_csv, write_csv_in_place
 from tiltbook.storage.editions import new_edition
 from tiltbook.terms import EXPORT
 
@@ -40,34 +38,43 @@ def run_dashboard(
     spark = inputs.spark
     expected = expected_exports(inputs, as_of, prior_as_of)
     files = exports_on(inputs.export_files, [as_of, prior_as_of])
-    sheets = load_sheets(expected, files, COPIED_SUB_TABLES)
-    current = sheets.where(f"enabled AND as_of = {literal(as_of)}")
-    loaded = Loaded(inputs, current, Histories.at(spark, history_dir))
-    audience = with_benchmark_flag(inputs.portfolios, inputs.benchmark_members)
+    blocks = load_blocks(expected, files, COPIED_SUB_TABLES)
+    current = blocks.where(f"enabled AND as_of = {literal(as_of)}")
+    roster = inputs.roster.drop("reports_json")
 
-    def write_output(name: str, folder: str) -> DataFrame:
-        output = OUTPUTS[name]
-        recipients = audience.where(output.due).select("portfolio_id", "portfolio_prefix")
-        rows = recipients.join(as_doubles(output.build(loaded)), "portfolio_id")
-        folders = ["portfolio_prefix"] if folder_per_portfolio and output.order else []
-        written = write_csv(rows, f"{folder}/{name}", ["portfolio_id", *output.order], folders)
-        return _control_figures(written, name)
+    def write_tables(folder: str) -> list[DataFrame]:
+        loaded = Loaded(inputs, current, Histories.at(spark, history_dir))
+        write = partial(_write_output, loaded, folder, folder_per_portfolio)
+        return run_together(spark, *(partial(write, name) for name in OUTPUTS))
 
     with new_edition(spark, report_dir) as folder:
-        _, _, _, *figures = run_together(
+        figures, *_ = run_together(
             spark,
-            lambda: write_comparison(inputs, sheets, as_of, prior_as_of, folder),
+            lambda: write_tables(folder),
+            lambda: write_comparison(inputs, blocks, as_of, prior_as_of, folder),
             lambda: write_copies(current, f"{folder}/check", folder_per_portfolio),
-            lambda: write_csv(load_problems(expected, sheets), f"{folder}/load_problems", EXPORT),
-            *(partial(write_output, name, folder) for name in OUTPUTS),
+            lambda: write_csv(load_problems(expected, blocks), f"{folder}/load_problems", EXPORT),
+            lambda: write_csv(roster, f"{folder}/portfolios", ["portfolio_id"]),
         )
-        manifest = _manifest(due_outputs(audience), figures)
+        manifest = _manifest(due_outputs(roster), figures)
         written = write_csv(manifest, f"{folder}/manifest", ["portfolio_id", "output_name"])
         mark_run_date(spark, folder, as_of)
     return written
 
 
-def _control_figures(written: DataFrame, name: str) -> DataFrame:
+def _write_output(loaded: Loaded, folder: str, folder_per_portfolio: bool, name: str) -> DataFrame:
+    """Write one table, and give what each of its written rows adds to the manifest."""
+    output = OUTPUTS[name]
+    rows, path, order = output.build(loaded), f"{folder}/{name}", ["portfolio_id", *output.order]
+    if folder_per_portfolio and output.order:
+        by_prefix = ["portfolio_prefix"]
+        prefixed = rows.join(loaded.portfolios.select("portfolio_id", *by_prefix), "portfolio_id")
+        written = write_csv_in_place(for_small_files(prefixed, by_prefix), path, order, by_prefix)
+    elif output.line_by_line:
+        written = write_csv_in_place(rows, path, order)
+    else:
+        written = write_csv(rows, path, order)
+
     sizes = [f"coalesce(abs({column}), 0)" for column, kind in written.dtypes if kind == "double"]
     return written.selectExpr(
         "portfolio_id",

@@ -20,7 +20,7 @@ from tiltbook.sources.archives import (
     saved_sector_paths,
     saved_sector_rows,
 )
-from tiltbook.storage.csv_files import write_csv, write_sheets
+from tiltbook.storage.csv_files import for_small_files, write_csv, write_csv_in_place, write_sheets
 from tiltbook.storage.editions import new_edition
 from tiltbook.storage.keyed_table import KeyedTable
 from tiltbook.storage.scratch import cut_lineage
@@ -89,11 +89,11 @@ def backfill_styles(inputs: RunInputs, output_dir: str, folder: str = ARCHIVE_FO
     unknown = archived.where(f"NOT ({is_placed})").select("folder", "portfolio_code").distinct()
     lines = own_lines(archived_style_rows(archived.where(is_placed), files))
     rows = cut_lineage(lines.selectExpr(*PORTFOLIO_DATE, "file_path", "row_no", *STYLE_COLUMNS))
-    order = ["as_of", "file_path", "row_no"]
+    dealt, order = for_small_files(rows, ["portfolio_id"]), ["as_of", "file_path", "row_no"]
     with new_edition(inputs.spark, output_dir) as edition:
         run_together(
             inputs.spark,
-            lambda: write_csv(rows, f"{edition}/style_history", order, folders=["portfolio_id"]),
+            lambda: write_csv_in_place(dealt, f"{edition}/style_history", order, ["portfolio_id"]),
             lambda: write_csv(unknown, f"{edition}/unknown_folders", ["folder"]),
         )
     return rows

@@ -6,9 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tiltbook.functions.cells import as_doubles, with_fractions
+from tiltbook.functions.cells import with_fractions
 from tiltbook.operators.audit import unreadable_cells
-from tiltbook.plans.loading import RunInputs, fitting_rows, load_sheets, wanted_reports
+from tiltbook.plans.loading import (
+    RunInputs,
+    fitting_rows,
+    load_blocks,
+    loaded_files,
+    wanted_reports,
+)
 from tiltbook.plans.parallel import run_together
 from tiltbook.sources.binding import FITS
 from tiltbook.sources.discovery import exports_on
@@ -31,17 +37,17 @@ def load_holdings(inputs: RunInputs, table_dir: str, dates: Sequence[date] = ())
     new file has none. A stopped load is completed by running it again.
     """
     files = exports_on(inputs.export_files, dates) if dates else inputs.export_files
-    sheets = load_sheets(wanted_reports(inputs.portfolios, [HOLDINGS_REPORT]), files)
-    rows = fitting_rows(sheets, "asset_rows")
-    typed, rejects = _typed(rows), _rejects(sheets, rows)
+    blocks = load_blocks(wanted_reports(inputs.portfolios, [HOLDINGS_REPORT]), files)
+    loaded, rows = loaded_files(blocks), fitting_rows(blocks, "asset_rows")
+    typed, rejects = _typed(rows), _rejects(loaded, rows)
     tables = LoadedHoldings(
         KeyedTable.shaped_like(typed, f"{table_dir}/holdings", PORTFOLIO_DATE),
         KeyedTable.shaped_like(rejects, f"{table_dir}/quarantine", PORTFOLIO_DATE),
     )
     run_together(
         inputs.spark,
-        lambda: tables.typed.upsert(typed, covering=sheets),
-        lambda: tables.quarantine.upsert(rejects, covering=sheets),
+        lambda: tables.typed.upsert(typed, covering=loaded),
+        lambda: tables.quarantine.upsert(rejects, covering=loaded),
     )
     return tables
 
@@ -49,14 +55,14 @@ def load_holdings(inputs: RunInputs, table_dir: str, dates: Sequence[date] = ())
 def _typed(rows: DataFrame) -> DataFrame:
     filled = " + ".join(f"int({name} IS NOT NULL)" for name in HOLDINGS_PERCENTS)
     parsed = with_fractions(rows.selectExpr("*", f"{filled} AS delivered"), HOLDINGS_PERCENTS)
-    return as_doubles(parsed).selectExpr(
+    return parsed.selectExpr(
         "* EXCEPT (report, exported_at, file_path, delivered)", f"delivered - ({filled}) AS bad_cells"
     )
 
 
-def _rejects(sheets: DataFrame, rows: DataFrame) -> DataFrame:
+def _rejects(loaded: DataFrame, rows: DataFrame) -> DataFrame:
     source = (*PORTFOLIO_DATE, "file_path")
-    files = sheets.where(f"status != '{FITS}'").selectExpr(*source, "status AS problem")
+    files = loaded.where(f"status != '{FITS}'").selectExpr(*source, "status AS problem")
     cells = unreadable_cells(rows, [*source, "report"]).selectExpr(
         "* EXCEPT (report)", "'unreadable_cell' AS problem"
     )

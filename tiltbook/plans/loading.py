@@ -8,11 +8,11 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tiltbook.functions.literals import literal, literals
-from tiltbook.operators.benchmarks import with_benchmark_flag
+from tiltbook.operators.benchmarks import with_benchmark
 from tiltbook.sources.binding import FITS, row_table, with_fit
-from tiltbook.sources.catalog import catalog_reports
+from tiltbook.sources.catalog import NAMING_OPTIONS, catalog_reports
 from tiltbook.sources.discovery import discover_exports, with_contents
-from tiltbook.sources.sheets import DETAIL, open_sub_tables
+from tiltbook.sources.sheets import DETAIL, in_blocks, open_sub_tables
 from tiltbook.sources.tables import read_table
 from tiltbook.storage.scratch import stage
 from tiltbook.terms import COUNTRY_REPORT, EXPORT
@@ -40,6 +40,11 @@ class RunInputs:
         """The member lists of the benchmarks."""
         return self.read("benchmark_members")
 
+    @cached_property
+    def roster(self) -> DataFrame:
+        """The catalog with each portfolio's ``benchmark_name``, or null if it has none."""
+        return with_benchmark(self.portfolios, self.benchmark_members)
+
     @cached_property
     def country_codes(self) -> DataFrame:
         """The country lookup."""
@@ -69,37 +74,42 @@ def expected_exports(inputs: RunInputs, as_of: date, prior_as_of: date) -> DataF
     Enabled portfolios need all their reports on ``as_of``. Members of a benchmark, enabled or
     not, need their country report on both dates.
     """
-    dates = f"""CASE WHEN has_benchmark AND report = '{COUNTRY_REPORT}'
+    dates = f"""CASE WHEN benchmark_name IS NOT NULL AND report = '{COUNTRY_REPORT}'
                      THEN array_distinct(array({literals([as_of, prior_as_of])}))
                      WHEN enabled THEN array({literal(as_of)}) END"""
-    entries = catalog_reports(with_benchmark_flag(inputs.portfolios, inputs.benchmark_members))
-    return entries.selectExpr("*", f"explode({dates}) AS as_of")
+    return catalog_reports(inputs.roster).selectExpr("*", f"explode({dates}) AS as_of")
 
 
 def current_exports(wanted: DataFrame, files: DataFrame) -> DataFrame:
-    """The current file of every wanted catalog entry, with its text."""
+    """The current file of every wanted catalog entry, with its text.
+
+    The portfolio's own columns travel along, so that later steps can filter on them without a join.
+    """
     found = discover_exports(files, wanted)
-    carried = ("portfolio_prefix", "enabled", "sub_tables")
-    return with_contents(found.select(*EXPORT, "file_path", *carried), files)
+    return with_contents(found.drop(*NAMING_OPTIONS, "naming", "folder", "stem"), files)
 
 
-def load_sheets(wanted: DataFrame, files: DataFrame, names: Sequence[str] = (DETAIL,)) -> DataFrame:
+def load_blocks(wanted: DataFrame, files: DataFrame, names: Sequence[str] = (DETAIL,)) -> DataFrame:
     """Open and check the wanted exports once, and stage them by report for the steps that follow."""
     sheets = with_fit(open_sub_tables(current_exports(wanted, files), names))
-    return stage(sheets, "sheets", partition_by=["report"])
+    return stage(in_blocks(sheets), "blocks", partition_by=["report"])
+
+
+def loaded_files(blocks: DataFrame) -> DataFrame:
+    """One row per loaded export, with its ``file_path`` and ``status``."""
+    return blocks.where(f"sub_table = '{DETAIL}' AND block_no = 0")
 
 
-def fitting_rows(sheets: DataFrame, table: str) -> DataFrame:
+def fitting_rows(blocks: DataFrame, table: str) -> DataFrame:
     """The detail rows of the files that fit, in the shape of a row table."""
-    return row_table(sheets.where(f"sub_table = '{DETAIL}' AND status = '{FITS}'"), table)
+    return row_table(blocks.where(f"sub_table = '{DETAIL}' AND status = '{FITS}'"), table)
 
 
-def load_problems(expected: DataFrame, sheets: DataFrame) -> DataFrame:
+def load_problems(expected: DataFrame, blocks: DataFrame) -> DataFrame:
     """The expected exports that gave no rows because their file is missing or does not fit."""
-    found = sheets.where(f"sub_table = '{DETAIL}'").select(*EXPORT, "file_path", "status")
     return (
         expected.select(*EXPORT)
-        .join(found, list(EXPORT), "left")
+        .join(loaded_files(blocks), list(EXPORT), "left")
         .selectExpr(*EXPORT, "coalesce(status, 'missing') AS problem", "file_path")
         .where(f"problem != '{FITS}'")
     )

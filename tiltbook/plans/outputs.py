@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,78 +18,95 @@ from tiltbook.operators import (
 )
 from tiltbook.plans.histories import Histories
 from tiltbook.plans.loading import RunInputs, fitting_rows
+from tiltbook.plans.parallel import run_together
+from tiltbook.storage.scratch import cut_lineage
+
+# Who gets a table, as SQL on the roster. An aggregate portfolio has only a few reports.
+_ALL = "enabled"
+_MANAGED = "enabled AND profile != 'aggregate'"
+_BENCHMARKED = f"{_MANAGED} AND benchmark_name IS NOT NULL"
+_WITH_SECTOR_HISTORY = "enabled AND sector_history"
 
 
 class Loaded:
-    """What a run has loaded: the row tables of its date, the dimensions and the histories."""
+    """The rows of a run's date, already narrowed to the portfolios that get tables from them."""
 
-    def __init__(self, inputs: RunInputs, sheets: DataFrame, histories: Histories):
+    def __init__(self, inputs: RunInputs, blocks: DataFrame, histories: Histories):
         self.portfolios = inputs.portfolios
         self.members = inputs.benchmark_members
         self.histories = histories
-        self.style_rows = fitting_rows(sheets, "style_rows")
-        self.daily_rows = fitting_rows(sheets, "daily_rows")
-        self.factor_rows = fitting_rows(sheets, "factor_rows")
-        self.summary_rows = fitting_rows(sheets, "summary_rows")
-        self.positioning = sectors.sector_positioning(fitting_rows(sheets, "sector_rows"))
-        asset_rows = fitting_rows(sheets, "asset_rows")
+
+        of_all = partial(fitting_rows, blocks.where(_ALL))
+        self.style_rows = of_all("style_rows")
+        self.headline_rows = of_all("summary_rows")
+        self.positioning = sectors.sector_positioning(of_all("sector_rows"))
+
+        of_managed = partial(fitting_rows, blocks.where(_MANAGED))
+        self.summary_rows = of_managed("summary_rows")
+        self.daily_rows = of_managed("daily_rows")
+        self.factor_rows = of_managed("factor_rows")
+        asset_rows = of_managed("asset_rows")
         self.holdings = holdings.clean_holdings(asset_rows)
-        self.contributions = contributors.asset_contributions(asset_rows)
+
+        # Each of these feeds two tables, and is much smaller than the text it comes from.
+        self.returns, self.risks, self.contributions = run_together(
+            inputs.spark,
+            lambda: cut_lineage(daily.return_decomposition(self.daily_rows)),
+            lambda: cut_lineage(daily.risk_decomposition(self.daily_rows)),
+            lambda: cut_lineage(contributors.asset_contributions(asset_rows)),
+        )
 
     def upsert_style_history(self) -> DataFrame:
-        """Merge the run's style exposures into the stored history, and read all of it."""
-        self.histories.styles.upsert(history.style_entries(styles.style_snapshot(self.style_rows)))
-        return self.histories.styles.read()
+        """Merge the run's style exposures into the stored history, and read all its dates."""
+        stored = self.histories.styles
+        stored.upsert(history.style_entries(styles.style_snapshot(self.style_rows)))
+        return stored.read().join(self.portfolios.where(_ALL), "portfolio_id", "left_semi")
 
     def upsert_sector_history(self) -> DataFrame:
-        """Merge the run's sector exposures into the stored history, and read all of it."""
-        self.histories.sectors.upsert(history.sector_entries(self.positioning, self.portfolios))
-        return self.histories.sectors.read()
+        """Merge the run's sector exposures into the stored history, and read all its dates."""
+        stored, keepers = self.histories.sectors, self.portfolios.where(_WITH_SECTOR_HISTORY)
+        stored.upsert(history.sector_entries(self.positioning, keepers))
+        return stored.read().join(keepers, "portfolio_id", "left_semi")
 
 
 @dataclass(frozen=True)
 class Output:
-    """A table, a SQL condition on the portfolios that get it, and the order of a portfolio's rows.
+    """How to build a table, who is ``due`` to get it, and the ``order`` of a portfolio's rows.
 
-    A table without an order has one row per portfolio, and is never split by portfolio.
+    A table without an order has one row per portfolio, and is never split by portfolio. One that
+    is made ``line_by_line`` can be written by the tasks that read its lines, without a shuffle.
     """
 
     build: Callable[[Loaded], DataFrame]
     due: str
     order: Sequence[str] = ()
+    line_by_line: bool = False
 
 
-_ALL = "enabled"
-_MANAGED = "enabled AND profile != 'aggregate'"
+def _lines(build: Callable[[Loaded], DataFrame], due: str, *order: str) -> Output:
+    return Output(build, due, [*order, "row_no"], line_by_line=True)
+
 
 OUTPUTS = {
     "style_history_upsert": Output(Loaded.upsert_style_history, _ALL, ["as_of", "style"]),
     "sector_history_upsert": Output(
-        Loaded.upsert_sector_history, f"{_ALL} AND sector_history", ["as_of", "sector"]
-    ),
-    "asset_exposures": Output(
-        lambda run: styles.asset_exposures(run.style_rows), _ALL, ["report", "row_no"]
+        Loaded.upsert_sector_history, _WITH_SECTOR_HISTORY, ["as_of", "sector"]
     ),
-    "sector_positioning": Output(lambda run: run.positioning, _ALL, ["row_no"]),
+    "asset_exposures": _lines(lambda run: styles.asset_exposures(run.style_rows), _ALL, "report"),
+    "sector_positioning": _lines(lambda run: run.positioning, _ALL),
+    "port_sum": _lines(lambda run: scorecard.headline_lines(run.headline_rows), _ALL),
     "portfolio_scorecard": Output(
-        lambda run: scorecard.scorecards(run.summary_rows, run.portfolios), _ALL
-    ),
-    "port_sum": Output(lambda run: scorecard.headline_lines(run.summary_rows), _ALL, ["row_no"]),
-    "return_decomposition": Output(
-        lambda run: daily.return_decomposition(run.daily_rows), _MANAGED, ["is_total", "row_no"]
+        lambda run: scorecard.scorecards(run.headline_rows, run.portfolios), _ALL
     ),
+    "return_decomposition": Output(lambda run: run.returns, _MANAGED, ["is_total", "row_no"]),
     "return_contribution": Output(
-        lambda run: daily.return_contribution(run.daily_rows), _MANAGED, ["component"]
-    ),
-    "risk_decomposition": Output(
-        lambda run: daily.risk_decomposition(run.daily_rows), _MANAGED, ["row_no"]
+        lambda run: daily.return_contribution(run.returns), _MANAGED, ["component"]
     ),
+    "risk_decomposition": Output(lambda run: run.risks, _MANAGED, ["row_no"]),
     "latest_risk_contribution": Output(
-        lambda run: daily.latest_risk_contribution(run.daily_rows), _MANAGED, ["component"]
-    ),
-    "risk_summary": Output(
-        lambda run: scorecard.risk_summary(run.summary_rows), _MANAGED, ["row_no"]
+        lambda run: daily.latest_risk_contribution(run.risks), _MANAGED, ["component"]
     ),
+    "risk_summary": _lines(lambda run: scorecard.risk_summary(run.summary_rows), _MANAGED),
     "industry_attribution": Output(
         lambda run: factors.industry_attribution(run.factor_rows), _MANAGED, ["row_no"]
     ),
@@ -97,10 +115,10 @@ OUTPUTS = {
     ),
     "country_attribution": Output(
         lambda run: factors.country_attribution(run.factor_rows, run.members),
-        f"{_MANAGED} AND has_benchmark",
+        _BENCHMARKED,
         ["row_no"],
     ),
-    "holdings_clean": Output(lambda run: run.holdings, _MANAGED, ["row_no"]),
+    "holdings_clean": _lines(lambda run: run.holdings, _MANAGED),
     "stock_selection": Output(
         lambda run: holdings.stock_selection(run.holdings).drop("line_count"), _MANAGED, ["sector"]
     ),
@@ -116,18 +134,12 @@ OUTPUTS = {
     "beta_summary": Output(
         lambda run: scorecard.mean_betas(run.daily_rows, run.portfolios), _MANAGED
     ),
-    "return_attribution_series": Output(
-        lambda run: daily.return_series(run.daily_rows), _MANAGED, ["row_no"]
-    ),
+    "return_attribution_series": _lines(lambda run: daily.return_series(run.daily_rows), _MANAGED),
 }
 
 
-def due_outputs(audience: DataFrame) -> DataFrame:
-    """One row per portfolio and output that it is due to get.
-
-    ``audience`` holds the portfolios with their ``has_benchmark`` flag.
-    """
+def due_outputs(roster: DataFrame) -> DataFrame:
+    """One row per portfolio and output that it is due to get."""
     names = ", ".join(f"if({output.due}, '{name}', NULL)" for name, output in OUTPUTS.items())
-    return audience.selectExpr(
-        "portfolio_id", f"explode(array_compact(array({names}))) AS output_name"
-    )
+    due = f"explode(array_compact(array({names}))) AS output_name"
+    return roster.selectExpr("portfolio_id", due)

@@ -4,14 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tiltbook.functions.cells import as_doubles
 from tiltbook.functions.literals import literal
 from tiltbook.operators.scorecard import headline_figures, mean_betas, scorecard_columns
 from tiltbook.plans.loading import (
     RunInputs,
     fitting_rows,
+    load_blocks,
     load_problems,
-    load_sheets,
     wanted_reports,
 )
 from tiltbook.plans.parallel import run_together
@@ -34,12 +33,12 @@ def run_scorecards(inputs: RunInputs, as_of: date, report_dir: str) -> DataFrame
     """
     enabled = inputs.portfolios.where("enabled")
     wanted = wanted_reports(enabled, [HEADLINE_REPORT, RETURN_TABLE_REPORT, BETA_REPORT], [as_of])
-    sheets = load_sheets(wanted, exports_on(inputs.export_files, [as_of]))
+    blocks = load_blocks(wanted, exports_on(inputs.export_files, [as_of]))
 
-    figures = headline_figures(fitting_rows(sheets, "summary_rows"))
+    figures = headline_figures(fitting_rows(blocks, "summary_rows"))
     due = enabled.selectExpr("*", f"{literal(as_of)} AS as_of")
-    cards = as_doubles(scorecard_columns(due.join(figures, list(PORTFOLIO_DATE), "left")))
-    betas = mean_betas(fitting_rows(sheets, "daily_rows"), enabled).join(
+    cards = scorecard_columns(due.join(figures, list(PORTFOLIO_DATE), "left"))
+    betas = mean_betas(fitting_rows(blocks, "daily_rows"), enabled).join(
         enabled.where("profile != 'aggregate'"), "portfolio_id", "left_semi"
     )
 
@@ -48,7 +47,7 @@ def run_scorecards(inputs: RunInputs, as_of: date, report_dir: str) -> DataFrame
             inputs.spark,
             lambda: write_csv(cards, f"{folder}/scorecards", ["portfolio_id"]),
             lambda: write_csv(betas, f"{folder}/betas", ["portfolio_id"]),
-            lambda: write_csv(load_problems(wanted, sheets), f"{folder}/load_problems", EXPORT),
+            lambda: write_csv(load_problems(wanted, blocks), f"{folder}/load_problems", EXPORT),
         )
     return written_cards.drop("as_of").join(
         written_betas.select("portfolio_id", "mean_beta"), "portfolio_id", "left"

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiltbook.analytics.anomalies import delivery_profiles, score_deliveries
-from tiltbook.functions.cells import as_doubles
 from tiltbook.operators import audit
 from tiltbook.queries.holdings import HOLDING_LINES
 from tiltbook.queries.sql_parts import days_of, labelled, pct, pct_sum
@@ -45,7 +44,7 @@ FROM kinds GROUP BY ALL
 
 def subtotal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated sector totals against the asset lines that survive cleaning."""
-    return as_doubles(audit.reconcile_subtotals(read_table(spark, data_dir, "asset_rows")))
+    return audit.reconcile_subtotals(read_table(spark, data_dir, "asset_rows"))
 
 
 SUBTOTAL_RECONCILIATION_SQL = f"""
@@ -67,7 +66,7 @@ def active_return_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """Whether holdings, return table and daily decomposition agree on the year's active return."""
     tables = ("asset_rows", "summary_rows", "daily_rows")
     rows = (read_table(spark, data_dir, table) for table in tables)
-    return as_doubles(audit.reconcile_active_return(*rows))
+    return audit.reconcile_active_return(*rows)
 
 
 ACTIVE_RETURN_RECONCILIATION_SQL = f"""

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiltbook.functions.cells import as_doubles
 from tiltbook.operators import contributors
 from tiltbook.queries.sql_parts import pct_sum
 from tiltbook.sources.tables import read_table
@@ -19,7 +18,7 @@ def _contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One contribution record per asset, portfolio and date, without cash."""
-    return as_doubles(_contributions(spark, data_dir))
+    return _contributions(spark, data_dir)
 
 
 ASSET_CONTRIBUTIONS_SQL = f"""
@@ -46,7 +45,7 @@ def _first_ten(direction: str) -> str:
 
 def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten assets that added most active return, for each portfolio and date."""
-    return as_doubles(contributors.top_contributors(_contributions(spark, data_dir)))
+    return contributors.top_contributors(_contributions(spark, data_dir))
 
 
 TOP_CONTRIBUTORS_SQL = _first_ten("DESC")
@@ -54,7 +53,7 @@ TOP_CONTRIBUTORS_SQL = _first_ten("DESC")
 
 def bottom_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten assets that cost most active return, for each portfolio and date."""
-    return as_doubles(contributors.bottom_contributors(_contributions(spark, data_dir)))
+    return contributors.bottom_contributors(_contributions(spark, data_dir))
 
 
 BOTTOM_CONTRIBUTORS_SQL = _first_ten("ASC")
@@ -62,7 +61,7 @@ BOTTOM_CONTRIBUTORS_SQL = _first_ten("ASC")
 
 def firmwide_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's ten best and ten worst assets over all portfolios."""
-    return as_doubles(contributors.firmwide_contributors(read_table(spark, data_dir, "asset_rows")))
+    return contributors.firmwide_contributors(read_table(spark, data_dir, "asset_rows"))
 
 
 FIRMWIDE_CONTRIBUTORS_SQL = f"""

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiltbook.functions.cells import as_doubles
 from tiltbook.operators import comparison, countries
 from tiltbook.queries.scorecards import BENCHMARK_ASSIGN_SQL, benchmark_assign
 from tiltbook.queries.sql_parts import pct, pct_sum
@@ -44,7 +43,7 @@ def _sort_no(table: str) -> str:
 
 def country_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active weight by region and country."""
-    return as_doubles(_exposure(spark, data_dir))
+    return _exposure(spark, data_dir)
 
 
 COUNTRY_EXPOSURE_SQL = f"""
@@ -55,7 +54,7 @@ SELECT * REPLACE (active_weight::DOUBLE AS active_weight) FROM {_EXACT_EXPOSURE}
 def benchmark_country_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All portfolios of a benchmark on the same regions and countries, for every date."""
     assigned = benchmark_assign(spark, data_dir)
-    return as_doubles(comparison.country_matrix(_exposure(spark, data_dir), assigned))
+    return comparison.country_matrix(_exposure(spark, data_dir), assigned)
 
 
 BENCHMARK_COUNTRY_MATRIX_SQL = f"""
@@ -72,7 +71,7 @@ LEFT JOIN own USING (benchmark_name, portfolio_id, as_of, region, country)
 
 def country_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How country active weights moved from one report date to the next, with entries and exits."""
-    return as_doubles(countries.period_changes(_exposure(spark, data_dir)))
+    return countries.period_changes(_exposure(spark, data_dir))
 
 
 COUNTRY_PERIOD_CHANGE_SQL = f"""
@@ -97,7 +96,7 @@ FULL JOIN (FROM sides WHERE stamp = prior_as_of) o
 def region_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's country table in presentation order, with a subtotal per region."""
     exposure = _exposure(spark, data_dir)
-    return as_doubles(comparison.with_region_subtotals(exposure, PORTFOLIO_DATE, ["active_weight"]))
+    return comparison.with_region_subtotals(exposure, PORTFOLIO_DATE, ["active_weight"])
 
 
 REGION_SUBTOTALS_SQL = f"""
@@ -139,7 +138,7 @@ def comparison_of(members: str, as_of: date, prior_as_of: date) -> str:
 
 def unknown_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes missing from the lookup, with the weight that the reports lose through them."""
-    return as_doubles(countries.unknown_codes(*_tree_and_lookup(spark, data_dir)))
+    return countries.unknown_codes(*_tree_and_lookup(spark, data_dir))
 
 
 UNKNOWN_COUNTRY_CODES_SQL = f"""
@@ -155,7 +154,7 @@ GROUP BY ALL
 
 def country_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf weights rolled up the country tree, beside each stated subtotal."""
-    return as_doubles(countries.tree_rollup(read_table(spark, data_dir, "country_rows")))
+    return countries.tree_rollup(read_table(spark, data_dir, "country_rows"))
 
 
 COUNTRY_TREE_ROLLUP_SQL = f"""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiltbook.analytics import performance
-from tiltbook.functions.cells import as_doubles
 from tiltbook.operators import daily
 from tiltbook.queries.sql_parts import days_of, iso_day, pct, pcts
 from tiltbook.sources.tables import read_table
@@ -44,7 +43,7 @@ def _one_line_per_day(report: str, keys: str, readable: str) -> str:
 
 def return_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end return contributions by component, with a year-to-date total row."""
-    return as_doubles(daily.return_decomposition(_daily_rows(spark, data_dir)))
+    return daily.return_decomposition(_daily_rows(spark, data_dir))
 
 
 RETURN_DECOMPOSITION_SQL = f"""
@@ -59,7 +58,7 @@ FROM {_last_month_end("factors_return_decomp_by_factor")}
 
 def return_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each component's year-to-date contribution to active return."""
-    return as_doubles(daily.return_contribution(_daily_rows(spark, data_dir)))
+    return daily.return_contribution(return_decomposition(spark, data_dir))
 
 
 RETURN_CONTRIBUTION_SQL = f"""
@@ -70,7 +69,7 @@ FROM {_last_month_end("factors_return_decomp_by_factor")}
 
 def risk_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month-end series of forecast active risk and its components."""
-    return as_doubles(daily.risk_decomposition(_daily_rows(spark, data_dir)))
+    return daily.risk_decomposition(_daily_rows(spark, data_dir))
 
 
 RISK_DECOMPOSITION_SQL = f"""
@@ -81,7 +80,7 @@ FROM {_month_ends("factors_risk")}
 
 def latest_risk_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last month's forecast active risk, one row per component."""
-    return as_doubles(daily.latest_risk_contribution(_daily_rows(spark, data_dir)))
+    return daily.latest_risk_contribution(risk_decomposition(spark, data_dir))
 
 
 LATEST_RISK_CONTRIBUTION_SQL = f"""
@@ -106,7 +105,7 @@ FROM {_month_ends("beta", first_row=0)}
 
 def return_attribution_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily benchmark, portfolio and active returns, without the statistics lines."""
-    return as_doubles(daily.return_series(_daily_rows(spark, data_dir)))
+    return daily.return_series(_daily_rows(spark, data_dir))
 
 
 RETURN_ATTRIBUTION_SERIES_SQL = f"""
@@ -152,7 +151,7 @@ WINDOW days AS (PARTITION BY portfolio_id ORDER BY obs_date)
 
 def active_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deepest fall in each export's cumulative active return, and when it was made good."""
-    return as_doubles(performance.deepest_drawdown(_daily_rows(spark, data_dir)))
+    return performance.deepest_drawdown(_daily_rows(spark, data_dir))
 
 
 _LEVEL_DAYS = _one_line_per_day(

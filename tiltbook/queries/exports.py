@@ -96,7 +96,7 @@ WHERE starts_with(f.file_path, 'exports/') AND f.file_path NOT IN (SELECT winner
 
 def report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every current export, with its row number and header."""
-    whole = sheets.without_ranges(sheets.open_sub_tables(_exports(spark, data_dir)))
+    whole = sheets.open_whole(_exports(spark, data_dir), f"sub_tables.{sheets.DETAIL}.skiprows")
     return sheets.sheet_cells(whole, EXPORT)
 
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiltbook.functions.cells import as_doubles
 from tiltbook.operators import factors
 from tiltbook.queries.sql_parts import pct
 from tiltbook.sources.tables import read_table
@@ -24,7 +23,7 @@ def _attribution(group: str, parent_node: str, label: str) -> str:
 
 def industry_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposure, return contribution and risk contribution of each industry sector."""
-    return as_doubles(factors.industry_attribution(read_table(spark, data_dir, "factor_rows")))
+    return factors.industry_attribution(read_table(spark, data_dir, "factor_rows"))
 
 
 INDUSTRY_ATTRIBUTION_SQL = _attribution("industry", "/Industry", "sector")
@@ -32,7 +31,7 @@ INDUSTRY_ATTRIBUTION_SQL = _attribution("industry", "/Industry", "sector")
 
 def style_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposure, return contribution and risk contribution of each style factor."""
-    return as_doubles(factors.style_attribution(read_table(spark, data_dir, "factor_rows")))
+    return factors.style_attribution(read_table(spark, data_dir, "factor_rows"))
 
 
 STYLE_ATTRIBUTION_SQL = _attribution("style", "/Risk Indices", "factor")
@@ -42,7 +41,7 @@ def country_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposure, return contribution and risk contribution of each country, for benchmark members."""
     rows = read_table(spark, data_dir, "factor_rows")
     members = read_table(spark, data_dir, "benchmark_members")
-    return as_doubles(factors.country_attribution(rows, members))
+    return factors.country_attribution(rows, members)
 
 
 COUNTRY_ATTRIBUTION_SQL = f"""

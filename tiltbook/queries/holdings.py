@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiltbook.analytics import sketches
-from tiltbook.functions.cells import as_doubles
 from tiltbook.operators import holdings
 from tiltbook.queries.inputs import read_holdings
 from tiltbook.queries.sql_parts import pct_sum, pcts
@@ -20,7 +19,7 @@ HOLDING_LINES = """(
 
 def holdings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every asset line, with fractions, a sector and its holding status."""
-    return as_doubles(read_holdings(spark, data_dir))
+    return read_holdings(spark, data_dir)
 
 
 HOLDINGS_CLEAN_SQL = f"""
@@ -32,7 +31,7 @@ FROM {HOLDING_LINES}
 
 def stock_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which sectors stock picking added or lost return, by holding status."""
-    return as_doubles(holdings.stock_selection(read_holdings(spark, data_dir)).drop("line_count"))
+    return holdings.stock_selection(read_holdings(spark, data_dir)).drop("line_count")
 
 
 STOCK_SELECTION_WITH_COUNTS_SQL = f"""
@@ -49,7 +48,7 @@ STOCK_SELECTION_SQL = f"SELECT * EXCLUDE (line_count) FROM ({STOCK_SELECTION_WIT
 def attribution_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active weight and each source of active return, by sector."""
     portfolios = read_table(spark, data_dir, "portfolios")
-    return as_doubles(holdings.attribution_matrix(read_holdings(spark, data_dir), portfolios))
+    return holdings.attribution_matrix(read_holdings(spark, data_dir), portfolios)
 
 
 ATTRIBUTION_MATRIX_SQL = f"""

@@ -1,4 +1,4 @@
-"""Cleaned inputs that several queries start from. Their fractions are still exact."""
+"""Cleaned inputs that several queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiltbook.operators.benchmarks import with_benchmark_flag
 from tiltbook.operators.scorecard import headline_lines
 from tiltbook.plans.check_copies import run_check_copies
 from tiltbook.plans.country_run import run_comparison_sheets, run_country_comparison
@@ -38,8 +37,7 @@ BACKFILL_LAST = date(2023, 8, 31)
 
 def report_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tables each portfolio is due to get, so that a catalog change can be seen before a run."""
-    members = read_table(spark, data_dir, "benchmark_members")
-    return due_outputs(with_benchmark_flag(read_table(spark, data_dir, "portfolios"), members))
+    return due_outputs(RunInputs.from_tables(spark, data_dir).roster)
 
 
 _FOR_EVERY_PROFILE = {

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiltbook.analytics.league import rank_within_benchmark
-from tiltbook.functions.cells import as_doubles
 from tiltbook.operators import scorecard
 from tiltbook.operators.benchmarks import assign_benchmarks
 from tiltbook.queries.sql_parts import FIRST_BENCHMARKS, finite, labelled, pct
@@ -12,7 +11,7 @@ from tiltbook.sources.tables import read_table
 
 def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full-span risk of the nine headline sources of return."""
-    return as_doubles(scorecard.risk_summary(read_table(spark, data_dir, "summary_rows")))
+    return scorecard.risk_summary(read_table(spark, data_dir, "summary_rows"))
 
 
 RISK_SUMMARY_SQL = f"""
@@ -26,7 +25,7 @@ WHERE report = 'factors_return_attribution' AND row_label IN {scorecard.HEADLINE
 def portfolio_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active share, active risk, beta and three return effects per portfolio and date."""
     rows = read_table(spark, data_dir, "summary_rows")
-    return as_doubles(scorecard.scorecards(rows, read_table(spark, data_dir, "portfolios")))
+    return scorecard.scorecards(rows, read_table(spark, data_dir, "portfolios"))
 
 
 def scorecards_of(portfolio_dates: str) -> str:
@@ -87,7 +86,7 @@ FROM portfolios JOIN {FIRST_BENCHMARKS} USING (portfolio_id)
 def peer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolios ranked within their benchmark by active return, with return per unit of risk."""
     members = read_table(spark, data_dir, "benchmark_members")
-    return as_doubles(rank_within_benchmark(read_table(spark, data_dir, "summary_rows"), members))
+    return rank_within_benchmark(read_table(spark, data_dir, "summary_rows"), members)
 
 
 PEER_RANKING_SQL = f"""

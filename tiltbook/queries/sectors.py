@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiltbook.functions.cells import as_doubles
 from tiltbook.operators import sectors
 from tiltbook.queries.holdings import HOLDING_LINES
 from tiltbook.queries.inputs import read_holdings, read_positioning
@@ -15,7 +14,7 @@ DELIVERED_SECTORS = last_delivered("sector_rows", "portfolio_id, as_of")
 
 def sector_positioning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolio, benchmark and active exposure by sector, as last delivered."""
-    return as_doubles(read_positioning(spark, data_dir))
+    return read_positioning(spark, data_dir)
 
 
 SECTOR_POSITIONING_SQL = f"""
@@ -25,7 +24,7 @@ SELECT portfolio_id, as_of, row_no, sector, {pcts(SECTOR_PERCENTS)} FROM {DELIVE
 
 def sector_restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each restated sector export changed against the delivery before it."""
-    return as_doubles(sectors.restatement_changes(read_table(spark, data_dir, "sector_rows")))
+    return sectors.restatement_changes(read_table(spark, data_dir, "sector_rows"))
 
 
 SECTOR_RESTATEMENT_DIFF_SQL = f"""
@@ -50,12 +49,11 @@ WHERE change_kind <> 'changed' OR o.exposure IS DISTINCT FROM n.exposure
 
 def sector_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positioning, holdings attribution and industry attribution on one page per portfolio."""
-    page = sectors.sector_page(
+    return sectors.sector_page(
         read_positioning(spark, data_dir),
         read_holdings(spark, data_dir),
         read_table(spark, data_dir, "factor_rows"),
     )
-    return as_doubles(page)
 
 
 SECTOR_DASHBOARD_SQL = f"""

@@ -71,4 +71,5 @@ def active_risk_model(
 
 def implied_style_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The style returns that best explain each date's reported style contributions."""
-    return models.implied_style_returns(read_holdings(spark, data_dir), _delivered(spark, data_dir))
+    style_rows = read_table(spark, data_dir, "style_rows")
+    return models.implied_style_returns(read_holdings(spark, data_dir), style_rows)

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.functions.cells import number, whole_number
-from tiltbook.functions.csv_text import cell_value
 from tiltbook.functions.literals import literal, literals
 from tiltbook.sources.layouts import LAYOUTS, Layout
-from tiltbook.sources.sheets import header_position, sheet_rows
+from tiltbook.sources.sheets import block_rows, header_position
 from tiltbook.sources.tables import COLUMNS
 from tiltbook.terms import EXPORT
 
@@ -36,23 +35,21 @@ def with_fit(sheets: DataFrame) -> DataFrame:
     )
 
 
-def row_table(sheets: DataFrame, table: str) -> DataFrame:
-    """The sheets of the reports that feed ``table``, in that table's shape plus ``file_path``.
+def row_table(blocks: DataFrame, table: str) -> DataFrame:
+    """The lines of the reports that feed ``table``, in that table's shape plus ``file_path``.
 
     Columns are looked up by header once per sheet. A column whose header is absent is null.
     """
     layouts = {report: layout for report, layout in LAYOUTS.items() if layout.table == table}
     positions = {name: found for name in COLUMNS[table] if (found := _positions(layouts, name))}
-    located = sheets.where(f"report IN ({literals(layouts)})").selectExpr(
+    located = blocks.where(f"report IN ({literals(layouts)})").selectExpr(
         "*",
         "modified_at AS exported_at",
         *(f"{_by_report(found, default='-1')} AS {name}" for name, found in positions.items()),
     )
-    rows = sheet_rows(located, [*EXPORT, "exported_at", "file_path", *positions])
-    cells = {
-        name: _CELL_READERS[COLUMNS[table][name]](cell_value(f"get(cells, {name})"))
-        for name in positions
-    }
+    rows = block_rows(located, [*EXPORT, "exported_at", "file_path", *positions])
+    types = COLUMNS[table]
+    cells = {name: _CELL_READERS[types[name]](f"get(cells, {name})") for name in positions}
     return rows.withColumns(cells).selectExpr(*COLUMNS[table], "file_path")
 
 

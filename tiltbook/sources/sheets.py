@@ -1,7 +1,11 @@
-"""Take export files apart, in the task that holds them and without a shuffle.
+"""Take export files apart.
 
 A *sheet* is one row for one table inside a file. It has the table's ``header`` cells, its data
-``lines`` and the range of rows and columns that the catalog asks for.
+``lines`` and the range of rows and columns that the catalog asks for. Finding these is a cheap pass
+in the task that holds the file, and needs no shuffle or window to number the lines.
+
+A *block* is a bounded run of a sheet's lines. The costly work, splitting and typing cells, is done
+on blocks, so the tasks can share even one very large file.
 """
 
 from collections.abc import Sequence
@@ -9,15 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltbook.functions.csv_text import cell_count, cell_value, line_cells, text_lines
+from tiltbook.functions.csv_text import cell_count, line_cells, line_values, text_lines
 from tiltbook.functions.literals import literal, literals
 from tiltbook.terms import EXPORT
 
 DETAIL = "detail"
-
-# SQL for a sheet's lines within its row range, and for the width of its column range.
-LINES_IN_RANGE = "slice(lines, start_row + 1, greatest(end_row - start_row, 0))"
-RANGE_WIDTH = "greatest(end_col - start_col, 0)"
+BLOCK_LINES = 5000
 
 
 def open_sub_tables(exports: DataFrame, names: Sequence[str] | None = (DETAIL,)) -> DataFrame:
@@ -32,53 +33,51 @@ def open_sub_tables(exports: DataFrame, names: Sequence[str] | None = (DETAIL,))
     each = exports.selectExpr("* EXCEPT (sub_tables)", f"explode({wanted}) AS (sub_table, options)")
     return _split_file(each, "options.skiprows").selectExpr(
         "* EXCEPT (options)",
-        _bound("start_row", "size(lines)", default="0"),
-        _bound("end_row", "size(lines)", default="size(lines)"),
-        _bound("start_col", "size(header)", default="0"),
-        _bound("end_col", "size(header)", default="size(header)"),
+        *_range("start_row", "end_row", "size(lines)", "height"),
+        *_range("start_col", "end_col", "size(header)", "width"),
     )
 
 
-def open_whole(files: DataFrame, skiprows: int = 0) -> DataFrame:
-    """One sheet per file, covering all that follows a preamble of ``skiprows`` lines."""
-    return without_ranges(_split_file(files, str(skiprows)))
+def open_whole(files: DataFrame, skiprows: int | str = 0) -> DataFrame:
+    """One sheet per file, with all that follows the preamble. ``skiprows`` may be a SQL expression."""
+    return _split_file(files, str(skiprows)).selectExpr(
+        "*", "0 AS start_row", "size(lines) AS height", "0 AS start_col", "size(header) AS width"
+    )
 
 
-def sheet_rows(sheets: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per line in each sheet's row range: the ``keep`` columns, ``row_no`` and ``cells``.
+def in_blocks(sheets: DataFrame, size: int = BLOCK_LINES) -> DataFrame:
+    """Cut each sheet's row range into blocks. Even an empty sheet has one, with ``block_no`` 0."""
+    lines = f"slice(lines, start_row + done + 1, least({size}, height - done))"
+    starts = f"sequence(0, greatest(height - 1, 0), {size})"
+    blocks = f"transform({starts}, (done, i) -> struct(i, start_row + done, {lines}))"
+    return sheets.selectExpr(
+        "* EXCEPT (lines, start_row, height)", f"inline({blocks}) AS (block_no, start_row, lines)"
+    )
+
+
+def spread(blocks: DataFrame) -> DataFrame:
+    """Deal blocks out evenly. Blocks that are staged in files need not be: scans split those."""
+    return blocks.repartition("file_path", "block_no")
+
+
+def block_rows(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per line: the ``keep`` columns, ``row_no``, and ``cells`` with null for a gap.
 
     ``row_no`` and the positions in ``cells`` are those before any range is applied.
     """
-    lines = sheets.selectExpr(*keep, "start_row", f"posexplode({LINES_IN_RANGE}) AS (pos, line)")
+    lines = blocks.selectExpr(*keep, "start_row", "posexplode(lines) AS (pos, line)")
     # Cells come out of a generator so that no later filter is pushed down to split the line again.
-    return lines.selectExpr(
-        *keep, "bigint(start_row + pos) AS row_no", f"explode(array({line_cells('line')})) AS cells"
-    )
+    cells = f"explode(array({line_values('line')})) AS cells"
+    return lines.selectExpr(*keep, "bigint(start_row + pos) AS row_no", cells)
 
 
-def sheet_cells(sheets: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sheet_cells(sheets: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per cell in each sheet's ranges, with its position and its column's header."""
-    narrowed = sheets.withColumn("header", F.expr(f"slice(header, start_col + 1, {RANGE_WIDTH})"))
-    rows = sheet_rows(narrowed, [*keys, "header", "start_col"])
+    narrowed = sheets.withColumn("header", F.expr("slice(header, start_col + 1, width)"))
+    rows = block_rows(spread(in_blocks(narrowed)), [*keep, "header", "start_col"])
     columns = rows.selectExpr("* EXCEPT (header)", "posexplode(header) AS (pos, header)")
     return columns.selectExpr(
-        *keys,
-        "row_no",
-        "start_col + pos AS col_no",
-        "header",
-        f"{cell_value('get(cells, start_col + pos)')} AS cell",
-    )
-
-
-def without_ranges(sheets: DataFrame) -> DataFrame:
-    """Widen each sheet to all its rows and columns."""
-    return sheets.withColumns(
-        {
-            "start_row": F.lit(0),
-            "end_row": F.size("lines"),
-            "start_col": F.lit(0),
-            "end_col": F.size("header"),
-        }
+        *keep, "row_no", "start_col + pos AS col_no", "header", "get(cells, start_col + pos) AS cell"
     )
 
 
@@ -92,51 +91,48 @@ def ragged_lines(exports: DataFrame) -> DataFrame:
     numbered = exports.selectExpr(
         *EXPORT,
         "file_path",
-        f"{_preamble(f'sub_tables.{DETAIL}.skiprows')} AS skiprows",
-        f"{text_lines('file_text')} AS lines",
+        f"greatest(sub_tables.{DETAIL}.skiprows, 0) AS skiprows",
+        f"explode(array({text_lines('file_text')})) AS lines",
+    )
+    header = f"explode(slice({_body('skiprows')}, 1, 1)) AS header_line"
+    measured = numbered.selectExpr("*", header).selectExpr(
+        "*", f"{cell_count('header_line')} AS cells_expected"
     )
-    headed = numbered.selectExpr("*", f"get({_body('lines', 'skiprows')}, 0) AS header_line")
-    measured = headed.selectExpr("*", f"{cell_count('header_line')} AS cells_expected")
-    lines = measured.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (pos, line_text)")
-    return (
-        lines.where("pos >= skiprows AND line_text != ''")
-        .selectExpr("*", f"{cell_count('line_text')} AS cells_found")
-        .where("cells_found != cells_expected")
-        .selectExpr(
-            *EXPORT,
-            "bigint(pos + 1) AS line_no",
-            "file_path",
-            "if(cells_found > cells_expected, 'too_long', 'too_short') AS problem",
-            "cells_found",
-            "cells_expected",
-            "line_text",
-        )
+    is_ragged = f"i >= skiprows AND line != '' AND {cell_count('line')} != cells_expected"
+    finding = f"struct(i + 1L AS line_no, {cell_count('line')} AS cells_found, line AS line_text)"
+    findings = f"array_compact(transform(lines, (line, i) -> if({is_ragged}, {finding}, NULL)))"
+    return measured.selectExpr("*", f"inline({findings})").selectExpr(
+        *EXPORT,
+        "line_no",
+        "file_path",
+        "if(cells_found > cells_expected, 'too_long', 'too_short') AS problem",
+        "cells_found",
+        "cells_expected",
+        "line_text",
     )
 
 
 def _split_file(files: DataFrame, skiprows: str) -> DataFrame:
     """Replace ``file_text`` by ``header`` and ``lines``; both are empty if there is no header."""
     lines = files.selectExpr("* EXCEPT (file_text)", f"{text_lines('file_text')} AS lines")
-    body = lines.selectExpr(
-        "* EXCEPT (lines)", f"explode(array({_body('lines', _preamble(skiprows))})) AS body"
-    )
+    body = lines.selectExpr("* EXCEPT (lines)", f"explode(array({_body(skiprows)})) AS body")
     headed = body.selectExpr("*", f"coalesce({line_cells('get(body, 0)')}, array()) AS header")
     is_data = f"i > 0 AND {cell_count('line')} <= size(header)"
     return headed.selectExpr("* EXCEPT (body)", f"filter(body, (line, i) -> {is_data}) AS lines")
 
 
-def _preamble(skiprows: str) -> str:
-    return f"greatest({skiprows}, 0)"
-
+def _body(skiprows: str) -> str:
+    """The ``lines`` after the preamble. Empty ones count towards it, and are dropped only after."""
+    skipped = f"least(greatest({skiprows}, 0), size(lines))"
+    return f"array_remove(slice(lines, {skipped} + 1, size(lines)), '')"
 
-def _body(lines: str, skiprows: str) -> str:
-    """Empty lines count towards the preamble, and are dropped only after it."""
-    skipped = f"least({skiprows}, size({lines}))"
-    return f"array_remove(slice({lines}, {skipped} + 1, size({lines})), '')"
 
+def _range(start: str, end: str, length: str, extent: str) -> list[str]:
+    def clipped(option: str, default: str) -> str:
+        given = f"options.{option}"
+        return f"""CASE WHEN {given} < 0 THEN greatest({length} + {given}, 0)
+                        WHEN {given} >= 0 THEN least({given}, {length})
+                        ELSE {default} END"""
 
-def _bound(option: str, length: str, default: str) -> str:
-    given = f"options.{option}"
-    return f"""CASE WHEN {given} < 0 THEN greatest({length} + {given}, 0)
-                    WHEN {given} >= 0 THEN least({given}, {length})
-                    ELSE {default} END AS {option}"""
+    first, beyond = clipped(start, default="0"), clipped(end, default=length)
+    return [f"{first} AS {start}", f"greatest({beyond} - {first}, 0) AS {extent}"]

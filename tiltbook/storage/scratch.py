@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let many readers share one writer's output. Raw lines do not repay a dictionary.
+_STAGING_OPTIONS = {"parquet.block.size": 16 * 2**20, "parquet.enable.dictionary": False}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a single-machine session may fall back on a temporary one."""
@@ -40,5 +43,5 @@ def stage(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Da
     """Compute ``rows`` once into Parquet, so that each later reader scans only what it needs."""
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**_STAGING_OPTIONS).partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tiltbook.functions.csv_text import cell_value
 from tiltbook.plans.parallel import run_together
 from tiltbook.sources.catalog import catalog_reports
 from tiltbook.sources.discovery import discover_exports, unmatched_files, with_contents
-from tiltbook.sources.sheets import open_sub_tables, sheet_rows
+from tiltbook.sources.sheets import block_rows, in_blocks, open_sub_tables, spread
 from tiltbook.storage.keyed_table import KeyedTable
 from tiltbook.streaming.live import LiveTable, for_each_batch
 from tiltbook.terms import EXPORT
@@ -18,7 +17,7 @@ ROWS_SCHEMA = """portfolio_id bigint, as_of date, report string, file_path strin
 
 
 def ingested_rows(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stored detail rows. Each file also has one row without a ``row_no``, even if it is empty."""
+    """The stored detail rows. Every file, even an empty one, also has a row for its ``header``."""
     return KeyedTable(spark, f"{folder}/table", StructType.fromDDL(ROWS_SCHEMA), EXPORT)
 
 
@@ -57,11 +56,9 @@ def _superseding_rows(batch: DataFrame, reports: DataFrame, stored: DataFrame) -
         .where("stored_path IS NULL OR file_path > stored_path")
     )
     source = [*EXPORT, "file_path"]
-    details = sheet_rows(open_sub_tables(with_contents(newer, batch)), [*source, "header"])
-    values = f"transform(header, (_, i) -> {cell_value('get(cells, i)')})"
-    return newer.select(*source).unionByName(
-        details.withColumn("cells", F.expr(values)), allowMissingColumns=True
-    )
+    sheets = open_sub_tables(with_contents(newer, batch))
+    details = block_rows(spread(in_blocks(sheets)), source)
+    return sheets.select(*source, "header").unionByName(details, allowMissingColumns=True)
 
 
 def _tally(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltbook.functions.cells import as_doubles, with_fractions
+from tiltbook.functions.cells import with_fractions
 from tiltbook.operators.deliveries import latest_delivery
 from tiltbook.operators.factors import FACTOR_GROUPS, pair_returns_with_risks
 from tiltbook.operators.holdings import clean_holdings, stock_selection
@@ -15,7 +15,7 @@ from tiltbook.terms import PORTFOLIO_DATE, STYLE_COLUMNS
 
 def live_stock_selection(asset_rows: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep the stock selection table. Its state is one row of sums per portfolio, date and sector."""
-    sums = as_doubles(stock_selection(clean_holdings(asset_rows)))
+    sums = stock_selection(clean_holdings(asset_rows))
     return keep_upserted(sums, [*PORTFOLIO_DATE, "sector"], folder, every)
 
 
@@ -35,7 +35,7 @@ def live_factor_attribution(
     factor_rows: DataFrame, folder: str, every: str | None = None
 ) -> LiveTable:
     """Append each pair of a factor's return and risk once both have arrived, in either order."""
-    pairs = as_doubles(pair_returns_with_risks(factor_rows, *FACTOR_GROUPS, how="inner"))
+    pairs = pair_returns_with_risks(factor_rows, *FACTOR_GROUPS, how="inner")
     table = f"{folder}/table"
     query = checkpointed(pairs, folder, every).format("parquet").start(table)
     return LiveTable(query, lambda: pairs.sparkSession.read.schema(pairs.schema).parquet(table))
@@ -64,6 +64,6 @@ def live_sector_history(
         history.upsert(latest_delivery(touched.unionByName(batch), keys))
 
     kept = sector_rows.join(portfolios.where("sector_history"), "portfolio_id", "left_semi")
-    entries = as_doubles(with_fractions(kept, ["active_exposure"]).select(*start.columns))
+    entries = with_fractions(kept, ["active_exposure"]).select(*start.columns)
     query = for_each_batch(entries, folder, every, merge)
     return LiveTable(query, lambda: history.read().drop("row_no"))
