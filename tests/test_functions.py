@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tiltbook.functions import cells, csv_text
+from tiltbook.functions.aggregates import exact, total
 from tiltbook.functions.headers import clean_header
 from tiltbook.functions.literals import literal
 from tiltbook.functions.months import month_ends
@@ -35,9 +36,9 @@ def either_ansi_mode(spark, request):
 @pytest.mark.usefixtures("either_ansi_mode")
 def test_percent_cells_become_exact_fractions(read):
     expected = {
-        **dict.fromkeys(["1.25%", " 1.25% ", "+1.25%", "1.25", "1.25%%"], Decimal("0.0125")),
-        "-0.00000001%": Decimal("-1e-10"),
-        "123456789012%": Decimal("1234567890.12"),
+        **dict.fromkeys(["1.25%", " 1.25% ", "+1.25%", "1.25", "1.25%%"], 0.0125),
+        "-0.00000001%": -1e-10,
+        "123456789012%": 1234567890.12,
         **dict.fromkeys([None, "", "%", "NaN", "1,25%", "(0.40%)", "1%2", "%1", "1 %", "Infinity"]),
     }
     assert read(cells.fraction("cell"), expected) == expected
@@ -58,6 +59,22 @@ def test_days_must_be_written_exactly(read):
     assert read(cells.day("cell"), expected) == expected
 
 
+def test_sums_equal_decimal_sums_in_any_order(spark):
+    random = Random(0)
+    percents = [Decimal(random.randint(-(10**11), 10**11)).scaleb(-8) for _ in range(20_000)]
+    texts = spark.createDataFrame([(f"{percent:f}%",) for percent in percents], "cell string")
+    for tasks in (1, 7):
+        shares = cells.with_fractions(texts.repartition(tasks), ["cell"])
+        assert shares.agg(total("cell")).first()[0] == float(sum(percents) / 100)
+
+
+def test_differences_are_exact_and_zero_has_no_sign(spark):
+    found = spark.range(1).select(
+        F.expr(exact("0.1D + 0.2D")), F.expr(exact("0.3D - 0.1D - 0.2D")), cells.fraction("'-0.0%'")
+    )
+    assert list(map(str, found.first())) == ["0.3", "0.0", "0.0"]
+
+
 def test_numeric_columns_are_not_scaled(spark):
     rows = spark.createDataFrame([("2", 2.0)], "`Weight (%)` string, beta double")
     scaled = cells.with_fractions(rows, rows.columns)

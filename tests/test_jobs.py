@@ -136,6 +136,26 @@ def test_a_stopped_dashboard_run_is_completed_by_the_next(spark, run, tmp_path,
     ]
 
 
+def test_a_strict_run_lists_its_problems_and_changes_nothing(run, tmp_path):
+    with pytest.raises(dashboard_run.IncompleteExportsError, match="2 problems"):
+        run("dashboard", *DATES, "--histories", str(tmp_path / "histories"), "--strict")
+    assert [path.name for path in tmp_path.glob("out put/*/*")] == ["load_problems"]
+    assert not (tmp_path / "histories").exists()
+
+
+def test_a_repaired_date_shows_in_the_history_charts(run, tmp_path):
+    holdings = f"{header_of('specific')}\n1,Alpha,Mining,1,1,2%\n2,Bravo,Mining,1,1,1%\n"
+    (tmp_path / "in put" / export_path("specific")).write_text(holdings)
+    histories = ["--histories", str(tmp_path / "histories")]
+    run("start-histories", *histories, publishes=False)
+    run("repair-sectors", "--as-of", str(AS_OF), *histories, publishes=False)
+    edition = run("history-charts", *histories)
+    assert csv_files(edition / "sector_history") == [
+        [["Date", "Mining", "Énergie"], [str(PRIOR), "", "0.01"], [str(AS_OF), "0.03", ""]]
+    ]
+    assert records(edition / "style_history", "growth_exp size_exp") == [("0.3", "")]
+
+
 def test_every_enabled_portfolio_gets_a_scorecard(run):
     edition = run("scorecards", "--as-of", str(AS_OF))
     cards = records(edition / "scorecards", "portfolio_code portfolio_name active_share predicted_beta")

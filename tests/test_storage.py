@@ -11,7 +11,7 @@ from tests.support import csv_files, local_path, values
 from tiltbook.storage.csv_files import write_csv
 from tiltbook.storage.editions import current_edition, new_edition, publish_table
 from tiltbook.storage.keyed_table import KeyedTable
-from tiltbook.storage.scratch import shared_root
+from tiltbook.storage.scratch import shared_root, staged
 
 SCHEMA = "key int, value string"
 
@@ -80,6 +80,14 @@ def test_csv_files_are_headed_and_ordered(spark, tmp_path):
         assert lines == sorted(lines, key=lambda line: int(line[0]))
 
 
+def test_staging_removes_its_own_files_even_after_a_failure(spark):
+    with pytest.raises(InterruptedError), staged(spark.range(3)) as rows:
+        folder = local_path(rows.inputFiles()[0]).parent
+        assert rows.count() == 3
+        raise InterruptedError
+    assert folder.parent.exists() and not folder.exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,34 +1,49 @@
 """Flag deliveries that do not look like a portfolio's usual exports.
 
 Each delivery is summed up in a few traits. What is usual is learned per portfolio and report as a
-median and a median absolute deviation, which the odd deliveries themselves hardly move.
+median and an interquartile range, which the odd deliveries themselves hardly move.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiltbook.functions.cells import with_fractions
-from tiltbook.functions.literals import literal
+from tiltbook.functions.aggregates import exact_sum
+from tiltbook.functions.cells import fraction
 from tiltbook.operators.deliveries import DELIVERY, delay_days
-from tiltbook.operators.ranking import first_rows
-from tiltbook.operators.reshape import unpivot
+from tiltbook.storage.scratch import cut_lineage
 from tiltbook.terms import COUNTRY_REPORT, SECTOR_REPORT
 
-# Turns a median absolute deviation into the standard deviation of a normal distribution.
-_MAD_TO_SD = 1.4826
+# The interquartile range of a normal distribution, in standard deviations.
+_NORMAL_IQR = 1.349
 
-# Each trait's smallest spread, so that a very steady export is not flagged for one odd line.
-# Counts and sizes are compared by their logarithms, which makes theirs a relative spread.
-_SMALLEST_SPREAD = {
-    "line_count": "greatest(0.1D, 1 / line_count)",
-    "figure_size": "0.5D",
-    "unreadable_share": "greatest(0.04D, 1 / line_count)",
-    "unlabelled_share": "greatest(0.04D, 1 / line_count)",
-    "delay_days": "3D",
-}
-_RATIO_TRAITS = "trait IN ('line_count', 'figure_size')"
+
+@dataclass(frozen=True)
+class Trait:
+    """A measure of a delivery.
+
+    ``smallest_spread`` keeps a very steady export from being flagged for one odd line. A trait that
+    ``grows_with_portfolio`` is compared by ratio, and only with the portfolio's own deliveries.
+    """
+
+    name: str
+    smallest_spread: str
+    grows_with_portfolio: bool = False
+
+    def level(self, value: str) -> str:
+        """SQL for a value on the scale on which differences are measured."""
+        return f"ln({value} + 1E-10)" if self.grows_with_portfolio else value
+
+
+TRAITS = (
+    Trait("line_count", "greatest(0.1, 1 / line_count)", grows_with_portfolio=True),
+    Trait("figure_size", "0.5", grows_with_portfolio=True),
+    Trait("unreadable_share", "greatest(0.04, 1 / line_count)"),
+    Trait("unlabelled_share", "greatest(0.04, 1 / line_count)"),
+    Trait("delay_days", "3"),
+)
 
 
 def delivery_profiles(
@@ -36,17 +51,17 @@ def delivery_profiles(
 ) -> DataFrame:
     """One row of traits per delivery, judged by each line's label and its main figure."""
     sources = [
-        _lines(asset_rows, "report", "asset_name", "active_weight"),
-        _lines(sector_rows, literal(SECTOR_REPORT), "sector", "portfolio_exposure"),
-        _lines(country_rows, literal(COUNTRY_REPORT), "asset_id", "weight"),
-        _lines(summary_rows, "report", "row_label", "if(contains(cell_text, '%'), cell_text, NULL)"),
+        _lines(asset_rows, "asset_name", "active_weight"),
+        _lines(_of_report(sector_rows, SECTOR_REPORT), "sector", "portfolio_exposure"),
+        _lines(_of_report(country_rows, COUNTRY_REPORT), "asset_id", "weight"),
+        _lines(summary_rows, "row_label", "if(contains(cell_text, '%'), cell_text, NULL)"),
     ]
     profiles = (
         reduce(DataFrame.unionByName, sources)
         .groupBy(*DELIVERY)
         .agg(
             F.expr("count(*) AS line_count"),
-            F.expr("avg(abs(figure)) AS figure_size"),
+            F.expr(f"{exact_sum('abs(figure)')} / nullif(count(figure), 0) AS figure_size"),
             F.expr("avg(int(figure IS NULL)) AS unreadable_share"),
             F.expr("avg(int(label IS NULL)) AS unlabelled_share"),
         )
@@ -55,47 +70,55 @@ def delivery_profiles(
 
 
 def score_deliveries(profiles: DataFrame, limit: float = 5.0, fewest: int = 4) -> DataFrame:
-    """Each delivery's most unusual ``trait``, and how many usual spreads it is off.
+    """Each delivery's most unusual ``trait``, and as its ``score`` how many usual spreads it is off.
 
-    A delivery ``is_suspicious`` if that ``score`` is above ``limit``. A portfolio with fewer than
-    ``fewest`` deliveries of a report has no habits yet: it is held against all portfolios'
-    deliveries of the report, and only in the traits that do not depend on its size.
+    A delivery ``is_suspicious`` if the score is above ``limit``. A portfolio with fewer than
+    ``fewest`` deliveries of a report has no habits yet, and is held against all portfolios.
     """
-    traits = {name: f"double({name})" for name in _SMALLEST_SPREAD}
-    readings = (
-        unpivot(profiles, [*DELIVERY, "line_count"], traits, "trait", "observed")
-        .where("observed IS NOT NULL")
-        .selectExpr("*", f"if({_RATIO_TRAITS}, ln(greatest(observed, 1e-10)), observed) AS level")
-    )
-    firmwide = readings.groupBy("report", "trait").agg(
-        F.expr("percentile_approx(level, 0.5) AS firm_level")
-    )
-    # These windows hold one row per delivery, not per line.
-    own = "OVER (PARTITION BY portfolio_id, report, trait)"
-    smallest = " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in _SMALLEST_SPREAD.items())
-    own_spread = f"if(has_habits, {_MAD_TO_SD} * median(abs(level - usual)) {own}, 0)"
-    scored = (
-        readings.join(firmwide, ["report", "trait"])
-        .selectExpr("*", f"count(*) {own} >= {fewest} AS has_habits", f"median(level) {own} AS habit")
-        .selectExpr("*", "if(has_habits, habit, firm_level) AS usual")
-        .selectExpr("*", f"greatest({own_spread}, CASE trait {smallest} END) AS spread")
-        .where(f"has_habits OR NOT {_RATIO_TRAITS}")
-        .selectExpr("*", "round(abs(level - usual) / spread, 6) AS score")
+    profiles = cut_lineage(profiles)
+    habits = profiles.groupBy("portfolio_id", "report").agg(
+        F.expr(f"count(*) >= {fewest} AS has_habits"), *_quartiles("own")
     )
-    return first_rows(scored, DELIVERY, "score DESC, trait").selectExpr(
-        *DELIVERY,
-        "line_count",
-        "if(has_habits, 'portfolio', 'all portfolios') AS compared_with",
-        "trait",
-        "observed",
-        f"if({_RATIO_TRAITS}, exp(usual), usual) AS expected",
-        "score",
-        f"score > {limit} AS is_suspicious",
+    firmwide = profiles.groupBy("report").agg(*_quartiles("firm"))
+    findings = ", ".join(map(_finding, TRAITS))
+    return (
+        profiles.join(habits.join(firmwide, "report"), ["portfolio_id", "report"])
+        .selectExpr("*", f"greatest({findings}) AS worst")
+        .selectExpr(
+            *DELIVERY,
+            "line_count",
+            "if(has_habits, 'portfolio', 'all portfolios') AS compared_with",
+            "worst.trait",
+            "worst.observed",
+            "worst.expected",
+            "worst.score",
+            f"worst.score > {limit} AS is_suspicious",
+        )
     )
 
 
-def _lines(rows: DataFrame, report: str, label: str, figure: str) -> DataFrame:
-    lines = rows.withColumn("report", F.expr(report))
-    return with_fractions(
-        lines.selectExpr(*DELIVERY, f"{label} AS label", f"{figure} AS figure"), ["figure"]
-    )
+def _of_report(rows: DataFrame, report: str) -> DataFrame:
+    return rows.withColumn("report", F.lit(report))
+
+
+def _lines(rows: DataFrame, label: str, figure: str) -> DataFrame:
+    read = rows.withColumn("figure", fraction(figure))
+    return read.selectExpr(*DELIVERY, f"{label} AS label", "figure")
+
+
+def _quartiles(whose: str) -> list[Column]:
+    return [
+        F.expr(f"percentile_approx({t.name}, array(0.25, 0.5, 0.75), 1000) AS {whose}_{t.name}")
+        for t in TRAITS
+    ]
+
+
+def _finding(trait: Trait) -> str:
+    """SQL for a struct that sorts by how unusual the trait is. A null score sorts lowest."""
+    fallback = "NULL" if trait.grows_with_portfolio else f"firm_{trait.name}"
+    usual = f"if(has_habits, own_{trait.name}, {fallback})"
+    low, middle, high = (trait.level(f"{usual}[{i}]") for i in range(3))
+    spread = f"greatest(double({high} - {low}) / {_NORMAL_IQR}, {trait.smallest_spread})"
+    return f"""struct(
+        round(abs({trait.level(trait.name)} - {middle}) / {spread}, 6) AS score,
+        '{trait.name}' AS trait, double({trait.name}) AS observed, double({usual}[1]) AS expected)"""

@@ -35,7 +35,7 @@ _PAIR = ["as_of", "set_id", "other_set", "both_sizes"]
 
 @dataclass(frozen=True)
 class _Sets:
-    """Distinct sets of holdings: which portfolios have each set, and which assets are in it."""
+    """Distinct sets of holdings: who owns each, and which of its assets another set holds too."""
 
     owners: DataFrame
     items: DataFrame
@@ -81,7 +81,7 @@ def overlap_families(
     apart are compared afterwards, so the crowd costs linear work and no chain is missed.
     """
     sets = _distinct_sets(held)
-    prefixes = cut_lineage(_prefixes(sets.items, threshold))
+    prefixes = _prefixes(sets.items, threshold)
     crowded = prefixes.where(f"holders > {crowd_size}")
     if crowded.isEmpty():
         candidates = _candidates(_unmerged(prefixes), threshold, crowd_size)
@@ -112,11 +112,12 @@ def _distinct_sets(held: DataFrame) -> _Sets:
 
     items = holdings.join(owners.where("portfolio_id = set_id"), list(PORTFOLIO_DATE))
     holders = items.groupBy(*_ASSET).agg(F.expr("count(*) AS holders"))
-    return _Sets(owners, cut_lineage(items.join(holders, _ASSET).drop("portfolio_id")))
+    shareable = items.join(holders.where("holders > 1"), _ASSET)
+    return _Sets(owners, cut_lineage(shareable.drop("portfolio_id")))
 
 
 def _prefixes(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """The prefix assets that another set holds too, with the number of assets past the prefix.
+    """Each set's prefix, and the number of assets ``past`` it, which are too few to suffice alone.
 
     Assets fall into a bounded number of tiers, rare ones first, and a prefix is made of whole
     tiers. Only the tier counts are sorted, never the assets of a large portfolio.
@@ -124,16 +125,16 @@ def _prefixes(items: DataFrame, threshold: Fraction) -> DataFrame:
     tier = f"""floor(2 * log2(holders)) * {_TIERS_PER_BAND}
                + pmod(xxhash64(asset_id), {_TIERS_PER_BAND})"""
     tiered = items.selectExpr("*", f"{tier} AS tier")
-    past = "size - sum(count) OVER (PARTITION BY as_of, set_id ORDER BY tier)"
+    from_here = "sum(count) OVER (PARTITION BY as_of, set_id ORDER BY tier DESC)"
     cuts = (
         tiered.groupBy(*_SET, "size", "tier")
         .count()
-        .selectExpr("*", f"{past} AS past")
-        .where(f"past * {threshold.denominator} < size * {threshold.numerator}")
+        .selectExpr("*", f"{from_here} AS from_here")
+        .where(f"from_here * {threshold.denominator} >= size * {threshold.numerator}")
         .groupBy(*_SET)
-        .agg(F.expr("min(tier) AS last_tier"), F.expr("max(past) AS past"))
+        .agg(F.expr("max(tier) AS last_tier"), F.expr("min(from_here - count) AS past"))
     )
-    return tiered.where("holders > 1").join(cuts, _SET).where("tier <= last_tier").drop("tier")
+    return cut_lineage(tiered.join(cuts, _SET).where("tier <= last_tier").drop("tier"))
 
 
 def _unmerged(prefixes: DataFrame) -> DataFrame:
@@ -183,10 +184,10 @@ def _pairs_with_leaders(crowded: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs that do reach the threshold, with their number of ``shared_assets``."""
-    shareable = items.where("holders > 1").select(*_SET, "asset_id")
+    assets = items.select(*_SET, "asset_id")
     return (
-        pairs.join(shareable, _SET)
-        .join(shareable.withColumnRenamed("set_id", "other_set"), [*_ASSET, "other_set"], "left_semi")
+        pairs.join(assets, _SET)
+        .join(assets.withColumnRenamed("set_id", "other_set"), [*_ASSET, "other_set"], "left_semi")
         .groupBy(*_PAIR)
         .agg(F.expr("count(*) AS shared_assets"))
         .where(_reaches("shared_assets", "both_sizes", threshold))

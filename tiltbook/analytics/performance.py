@@ -79,7 +79,7 @@ def deepest_drawdown(daily_rows: DataFrame) -> DataFrame:
         .agg(F.expr(f"min(obs_date) FILTER (WHERE {made_good}) AS recovered"))
         .selectExpr(
             *PORTFOLIO_DATE,
-            "-low.fall AS max_drawdown",
+            "abs(low.fall) AS max_drawdown",
             "if(low.fall < 0, low.obs_date, NULL) AS trough_date",
             "if(low.fall < 0, low.peak, NULL) AS peak_value",
             "if(low.fall < 0, recovered, NULL) AS recovery_date",

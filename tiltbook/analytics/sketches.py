@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.operators.benchmarks import first_benchmark
+from tiltbook.terms import PORTFOLIO_DATE
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -30,21 +31,16 @@ def distinct_assets(held: DataFrame, members: DataFrame, sketch_bits: int = 15)
 
     The default sketch has a standard error of 0.6%. The number of portfolios is exact.
     """
-    owned = held.join(first_benchmark(members), "portfolio_id")
-    periods = "explode(array(string(as_of), 'all')) AS period_label"
-    group = ["benchmark_name", "period_label"]
-    assets = (
-        owned.groupBy("benchmark_name", "as_of")
-        .agg(F.expr(f"hll_sketch_agg(xxhash64(asset_id), {sketch_bits}) AS sketch"))
-        .selectExpr("*", periods)
-        .groupBy(*group)
-        .agg(F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_assets"))
+    # Ids are hashed first because the sketch would pass over an empty string.
+    by_date = held.groupBy(*PORTFOLIO_DATE).agg(
+        F.expr(f"hll_sketch_agg(xxhash64(asset_id), {sketch_bits}) AS sketch")
     )
-    portfolios = (
-        owned.select("benchmark_name", "as_of", "portfolio_id")
-        .distinct()
-        .selectExpr("*", periods)
-        .groupBy(*group)
-        .agg(F.expr("count(DISTINCT portfolio_id) AS portfolio_count"))
+    return (
+        by_date.join(first_benchmark(members), "portfolio_id")
+        .selectExpr("*", "explode(array(string(as_of), 'all')) AS period_label")
+        .groupBy("benchmark_name", "period_label")
+        .agg(
+            F.expr("count(DISTINCT portfolio_id) AS portfolio_count"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_assets"),
+        )
     )
-    return portfolios.join(assets, group)

@@ -11,7 +11,13 @@ from tiltbook.operators.history import kept_sectors, style_entries
 from tiltbook.plans.check_copies import run_check_copies
 from tiltbook.plans.country_run import run_comparison_sheets, run_country_comparison
 from tiltbook.plans.dashboard_run import run_dashboard
-from tiltbook.plans.histories import Histories, backfill_sectors, backfill_styles
+from tiltbook.plans.histories import (
+    Histories,
+    backfill_sectors,
+    backfill_styles,
+    publish_charts,
+    repair_sector_date,
+)
 from tiltbook.plans.holdings_load import load_holdings
 from tiltbook.plans.loading import RunInputs
 from tiltbook.plans.scorecard_run import run_scorecards
@@ -49,18 +55,23 @@ _OPTIONS = {
     "--into-histories": {"help": "also upsert the rows into the histories in this folder"},
     "--archive": {"default": ARCHIVE_FOLDER, "help": "the archive's folder in the file tree"},
     "--folder-per-portfolio": {"action": "store_true", "help": "split each table by portfolio"},
+    "--strict": {"action": "store_true", "help": "stop if any export is missing or does not fit"},
     "--wide": {"action": "store_true", "help": "put the members side by side"},
     "--every": {"help": "keep running and look for input this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most input files to take into one batch"},
     "job": {"choices": list(_STREAMED_TABLES)},
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see the list command"},
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
-    options.command(build_session(), options)
+    if options.command is None:
+        for name, query in sorted(all_queries().items()):
+            print(f"{name:30}{query.__doc__}")
+    else:
+        options.command(build_session(), options)
 
 
 def _parser() -> ArgumentParser:
@@ -79,25 +90,34 @@ def _parser() -> ArgumentParser:
             choice.add_argument(flag, **_OPTIONS[flag])
 
     dates = ("--as-of", "--prior-as-of")
-    add("dashboard", _dashboard, *dates, "--out", "--histories", "--folder-per-portfolio")
+    add("dashboard", _dashboard, *dates, "--out", "--histories", "--folder-per-portfolio", "--strict")
     add("scorecards", _scorecards, "--as-of", "--out")
     add("countries", _countries, *dates, "--out", "--wide")
     add("check-copies", _check_copies, "--as-of", "--out")
     add("load-holdings", _load_holdings, "--as-of", "--out")
     add("start-histories", _start_histories, "--histories")
+    add("repair-sectors", _repair_sectors, "--as-of", "--histories")
+    add("history-charts", _history_charts, "--histories", "--out")
     add("backfill-sectors", _backfill_sectors, "--first", "--last", "--out", "--into-histories")
     add("backfill-styles", _backfill_styles, "--archive", "--out", "--into-histories")
     add("stream", _stream, "job", "--out", "--every", "--files-per-batch")
     add("query", _query, "name", "--out")
     add("current", _current, "--out")
+    commands.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)
     return parser
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Run the whole report: every portfolio's tables, the histories and the comparisons."""
     dates = (options.as_of, options.prior_as_of)
-    inputs = _inputs(spark, options, _export_folders(*dates))
-    run_dashboard(inputs, *dates, options.out, options.histories, options.folder_per_portfolio)
+    run_dashboard(
+        _inputs(spark, options, _export_folders(*dates)),
+        *dates,
+        options.out,
+        options.histories,
+        folder_per_portfolio=options.folder_per_portfolio,
+        strict=options.strict,
+    )
 
 
 def _scorecards(spark: SparkSession, options: Namespace) -> None:
@@ -135,6 +155,17 @@ def _start_histories(spark: SparkSession, options: Namespace) -> None:
     Histories.at(spark, options.histories).start_from(kept)
 
 
+def _repair_sectors(spark: SparkSession, options: Namespace) -> None:
+    """Repair one date of the stored sector histories from the holdings exports."""
+    inputs = _inputs(spark, options, _export_folders(options.as_of))
+    repair_sector_date(inputs, Histories.at(spark, options.histories), options.as_of)
+
+
+def _history_charts(spark: SparkSession, options: Namespace) -> None:
+    """Publish the stored histories with one column per style or sector."""
+    publish_charts(Histories.at(spark, options.histories), options.out)
+
+
 def _backfill_sectors(spark: SparkSession, options: Namespace) -> None:
     """Rebuild sector histories from saved month-end tables."""
     inputs = _inputs(spark, options, [SAVED_FOLDER])

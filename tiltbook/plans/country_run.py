@@ -1,5 +1,6 @@
 """Compare each benchmark's members by country between two dates, from the export files."""
 
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ from tiltbook.operators.countries import country_exposure
 from tiltbook.plans.loading import (
     RunInputs,
     fitting_rows,
-    load_blocks,
     load_problems,
     loaded_files,
+    staged_blocks,
     wanted_reports,
 )
 from tiltbook.plans.parallel import run_together
@@ -41,8 +42,10 @@ def run_country_comparison(
     inputs: RunInputs, as_of: date, prior_as_of: date, report_dir: str
 ) -> DataFrame:
     """Publish one comparison table per benchmark, and return them as read back."""
-    blocks = _load_country_reports(inputs, as_of, prior_as_of)
-    with new_edition(inputs.spark, report_dir) as folder:
+    with (
+        _staged_country_reports(inputs, as_of, prior_as_of) as blocks,
+        new_edition(inputs.spark, report_dir) as folder,
+    ):
         written = write_comparison(inputs, blocks, as_of, prior_as_of, folder)
         mark_run_date(inputs.spark, folder, as_of)
     return written
@@ -55,14 +58,15 @@ def run_comparison_sheets(
     report_dir: str,
     members_per_sheet: int = MEMBERS_PER_SHEET,
 ) -> DataFrame:
-    """Publish the comparison with a weight and a change column per member, and return the sheets."""
-    blocks = _load_country_reports(inputs, as_of, prior_as_of)
-    comparison, left_out = _compare(inputs, blocks, as_of, prior_as_of)
-    sheets = cut_lineage(
-        comparison_sheets(cut_lineage(comparison), inputs.portfolios, members_per_sheet)
-    )
-    lines = sheet_lines(sheets).selectExpr("*", _TABLE_NAME)
-    with new_edition(inputs.spark, report_dir) as folder:
+    """Publish and return the comparison with a weight and a change column for each member."""
+    with (
+        _staged_country_reports(inputs, as_of, prior_as_of) as blocks,
+        new_edition(inputs.spark, report_dir) as folder,
+    ):
+        comparison, left_out = _compare(inputs, blocks, as_of, prior_as_of)
+        seated = comparison_sheets(cut_lineage(comparison), inputs.portfolios, members_per_sheet)
+        sheets = cut_lineage(seated)
+        lines = sheet_lines(sheets).selectExpr("*", _TABLE_NAME)
         run_together(
             inputs.spark,
             lambda: write_sheets(lines, f"{folder}/country_sheets", ["table", "sheet_no"]),
@@ -92,10 +96,9 @@ def mark_run_date(spark: SparkSession, folder: str, as_of: date) -> None:
     write_note(spark, f"{folder}/{RUN_DATE_MARKER}", as_of.isoformat())
 
 
-def _load_country_reports(inputs: RunInputs, as_of: date, prior_as_of: date) -> DataFrame:
-    dates = [as_of, prior_as_of]
+def _staged_country_reports(inputs: RunInputs, *dates: date) -> AbstractContextManager[DataFrame]:
     wanted = wanted_reports(inputs.roster.where(_IS_MEMBER), [COUNTRY_REPORT], dates)
-    return load_blocks(wanted, exports_on(inputs.export_files, dates))
+    return staged_blocks(wanted, exports_on(inputs.export_files, dates))
 
 
 def _compare(

@@ -10,7 +10,7 @@ from tiltbook.functions.literals import literal
 from tiltbook.plans.check_copies import COPIED_SUB_TABLES, write_copies
 from tiltbook.plans.country_run import mark_run_date, write_comparison
 from tiltbook.plans.histories import Histories
-from tiltbook.plans.loading import RunInputs, expected_exports, load_blocks, load_problems
+from tiltbook.plans.loading import RunInputs, expected_exports, load_problems, staged_blocks
 from tiltbook.plans.outputs import OUTPUTS, Loaded, due_outputs
 from tiltbook.plans.parallel import run_together
 from tiltbook.sources.discovery import exports_on
@@ -19,18 +19,25 @@ from tiltbook.storage.editions import new_edition
 from tiltbook.terms import EXPORT
 
 
+class IncompleteExportsError(RuntimeError):
+    """A strict run found exports that are missing or do not fit."""
+
+
 def run_dashboard(
     inputs: RunInputs,
     as_of: date,
     prior_as_of: date,
     report_dir: str,
     history_dir: str,
+    *,
     folder_per_portfolio: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Publish one edition of all tables under ``report_dir``, and return its manifest.
 
     The exports are opened once. Missing and unfit files are listed in ``load_problems`` and give
-    no rows. The manifest counts and sums each portfolio's rows in each table as read back.
+    no rows; a ``strict`` run stops after listing them. The manifest counts and sums each
+    portfolio's rows in each table as read back.
 
     A stopped run publishes nothing and is completed by running it again: the histories are the
     only lasting state, and upserting the same date twice changes nothing.
@@ -38,23 +45,26 @@ def run_dashboard(
     spark = inputs.spark
     expected = expected_exports(inputs, as_of, prior_as_of)
     files = exports_on(inputs.export_files, [as_of, prior_as_of])
-    blocks = load_blocks(expected, files, COPIED_SUB_TABLES)
-    current = blocks.where(f"enabled AND as_of = {literal(as_of)}")
     roster = inputs.roster.drop("reports_json")
+    histories = Histories.at(spark, history_dir)
 
-    def write_tables(folder: str) -> list[DataFrame]:
-        loaded = Loaded(inputs, current, Histories.at(spark, history_dir))
-        write = partial(_write_output, loaded, folder, folder_per_portfolio)
-        return run_together(spark, *(partial(write, name) for name in OUTPUTS))
+    with (
+        staged_blocks(expected, files, COPIED_SUB_TABLES) as blocks,
+        new_edition(spark, report_dir) as folder,
+    ):
+        problems_dir = f"{folder}/load_problems"
+        list_problems = partial(write_csv, load_problems(expected, blocks), problems_dir, EXPORT)
+        if strict and not load_problems(expected, blocks).isEmpty():
+            raise IncompleteExportsError(f"{list_problems().count()} problems, see {problems_dir}")
 
-    with new_edition(spark, report_dir) as folder:
+        current = blocks.where(f"enabled AND as_of = {literal(as_of)}")
         figures, *_ = run_together(
             spark,
-            lambda: write_tables(folder),
+            lambda: _write_outputs(Loaded(inputs, current, histories), folder, folder_per_portfolio),
             lambda: write_comparison(inputs, blocks, as_of, prior_as_of, folder),
             lambda: write_copies(current, f"{folder}/check", folder_per_portfolio),
-            lambda: write_csv(load_problems(expected, blocks), f"{folder}/load_problems", EXPORT),
             lambda: write_csv(roster, f"{folder}/portfolios", ["portfolio_id"]),
+            list_problems,
         )
         manifest = _manifest(due_outputs(roster), figures)
         written = write_csv(manifest, f"{folder}/manifest", ["portfolio_id", "output_name"])
@@ -62,6 +72,11 @@ def run_dashboard(
     return written
 
 
+def _write_outputs(loaded: Loaded, folder: str, folder_per_portfolio: bool) -> list[DataFrame]:
+    writes = (partial(_write_output, loaded, folder, folder_per_portfolio, n) for n in OUTPUTS)
+    return run_together(loaded.portfolios.sparkSession, *writes)
+
+
 def _write_output(loaded: Loaded, folder: str, folder_per_portfolio: bool, name: str) -> DataFrame:
     """Write one table, and give what each of its written rows adds to the manifest."""
     output = OUTPUTS[name]

@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tiltbook.operators.history import kept_sectors, kept_styles
+from tiltbook.operators.history import kept_sectors, kept_styles, patch_sectors, wide_styles
+from tiltbook.operators.holdings import clean_holdings
 from tiltbook.operators.reshape import date_by_label_lines
 from tiltbook.operators.styles import own_lines
-from tiltbook.plans.loading import RunInputs
+from tiltbook.plans.loading import RunInputs, fitting_rows, staged_blocks, wanted_reports
 from tiltbook.plans.parallel import run_together
 from tiltbook.sources.archives import (
     ARCHIVE_FOLDER,
@@ -20,11 +21,12 @@ from tiltbook.sources.archives import (
     saved_sector_paths,
     saved_sector_rows,
 )
+from tiltbook.sources.discovery import exports_on
 from tiltbook.storage.csv_files import for_small_files, write_csv, write_csv_in_place, write_sheets
 from tiltbook.storage.editions import new_edition
 from tiltbook.storage.keyed_table import KeyedTable
 from tiltbook.storage.scratch import cut_lineage
-from tiltbook.terms import PORTFOLIO_DATE, STYLE_COLUMNS
+from tiltbook.terms import HOLDINGS_REPORT, PORTFOLIO_DATE, STYLE_COLUMNS
 
 STYLE_HISTORY_SCHEMA = "portfolio_id bigint, as_of date, style string, exposure double"
 SECTOR_HISTORY_SCHEMA = "portfolio_id bigint, as_of date, sector string, active_exposure double"
@@ -56,6 +58,28 @@ class Histories:
         )
 
 
+def repair_sector_date(inputs: RunInputs, histories: Histories, as_of: date) -> None:
+    """Replace one date of the stored sector histories by weights summed from the holdings files."""
+    wanted = wanted_reports(inputs.portfolios, [HOLDINGS_REPORT], [as_of])
+    with staged_blocks(wanted, exports_on(inputs.export_files, [as_of])) as blocks:
+        holdings = clean_holdings(fitting_rows(blocks, "asset_rows"))
+        patched = patch_sectors(histories.sectors.read(), holdings, as_of)
+        histories.sectors.upsert(patched.where("patched"))
+
+
+def publish_charts(histories: Histories, output_dir: str) -> None:
+    """Publish both stored histories wide: all styles in one table, sectors in a sheet per portfolio."""
+    spark = histories.styles.spark
+    styles = wide_styles(histories.styles.read())
+    lines = _sector_sheets(histories.sectors.read())
+    with new_edition(spark, output_dir) as edition:
+        run_together(
+            spark,
+            lambda: write_csv(styles, f"{edition}/style_history", PORTFOLIO_DATE),
+            lambda: write_sheets(lines, f"{edition}/sector_history", ["portfolio_id"]),
+        )
+
+
 def backfill_sectors(
     inputs: RunInputs, first: date, last: date, output_dir: str, folder: str = SAVED_FOLDER
 ) -> DataFrame:
@@ -66,7 +90,7 @@ def backfill_sectors(
     files = files_under(inputs.export_files, folder)
     paths = saved_sector_paths(inputs.portfolios, first, last, folder)
     rows = cut_lineage(saved_sector_rows(paths, files))
-    lines = date_by_label_lines(rows, ["portfolio_id"], "sector", "active_exposure")
+    lines = _sector_sheets(rows)
     missing = paths.join(files, "file_path", "left_anti").select(*paths.columns)
     with new_edition(inputs.spark, output_dir) as edition:
         run_together(
@@ -97,3 +121,7 @@ def backfill_styles(inputs: RunInputs, output_dir: str, folder: str = ARCHIVE_FO
             lambda: write_csv(unknown, f"{edition}/unknown_folders", ["folder"]),
         )
     return rows
+
+
+def _sector_sheets(history: DataFrame) -> DataFrame:
+    return date_by_label_lines(history, ["portfolio_id"], "sector", "active_exposure")

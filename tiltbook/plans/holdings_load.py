@@ -11,8 +11,8 @@ from tiltbook.operators.audit import unreadable_cells
 from tiltbook.plans.loading import (
     RunInputs,
     fitting_rows,
-    load_blocks,
     loaded_files,
+    staged_blocks,
     wanted_reports,
 )
 from tiltbook.plans.parallel import run_together
@@ -37,26 +37,28 @@ def load_holdings(inputs: RunInputs, table_dir: str, dates: Sequence[date] = ())
     new file has none. A stopped load is completed by running it again.
     """
     files = exports_on(inputs.export_files, dates) if dates else inputs.export_files
-    blocks = load_blocks(wanted_reports(inputs.portfolios, [HOLDINGS_REPORT]), files)
-    loaded, rows = loaded_files(blocks), fitting_rows(blocks, "asset_rows")
-    typed, rejects = _typed(rows), _rejects(loaded, rows)
-    tables = LoadedHoldings(
-        KeyedTable.shaped_like(typed, f"{table_dir}/holdings", PORTFOLIO_DATE),
-        KeyedTable.shaped_like(rejects, f"{table_dir}/quarantine", PORTFOLIO_DATE),
-    )
-    run_together(
-        inputs.spark,
-        lambda: tables.typed.upsert(typed, covering=loaded),
-        lambda: tables.quarantine.upsert(rejects, covering=loaded),
-    )
+    with staged_blocks(wanted_reports(inputs.portfolios, [HOLDINGS_REPORT]), files) as blocks:
+        loaded, rows = loaded_files(blocks), fitting_rows(blocks, "asset_rows")
+        typed, rejects = _typed(rows), _rejects(loaded, rows)
+        tables = LoadedHoldings(
+            KeyedTable.shaped_like(typed, f"{table_dir}/holdings", PORTFOLIO_DATE),
+            KeyedTable.shaped_like(rejects, f"{table_dir}/quarantine", PORTFOLIO_DATE),
+        )
+        run_together(
+            inputs.spark,
+            lambda: tables.typed.upsert(typed, covering=loaded),
+            lambda: tables.quarantine.upsert(rejects, covering=loaded),
+        )
     return tables
 
 
 def _typed(rows: DataFrame) -> DataFrame:
+    """The rows with fractions. A bad cell is filled as text but null as a fraction."""
     filled = " + ".join(f"int({name} IS NOT NULL)" for name in HOLDINGS_PERCENTS)
     parsed = with_fractions(rows.selectExpr("*", f"{filled} AS delivered"), HOLDINGS_PERCENTS)
     return parsed.selectExpr(
-        "* EXCEPT (report, exported_at, file_path, delivered)", f"delivered - ({filled}) AS bad_cells"
+        "* EXCEPT (report, exported_at, file_path, delivered)",
+        f"delivered - ({filled}) AS bad_cells",
     )
 
 

@@ -1,6 +1,7 @@
 """The steps with which every job on export files begins: find, open and check them."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
@@ -14,7 +15,7 @@ from tiltbook.sources.catalog import NAMING_OPTIONS, catalog_reports
 from tiltbook.sources.discovery import discover_exports, with_contents
 from tiltbook.sources.sheets import DETAIL, in_blocks, open_sub_tables
 from tiltbook.sources.tables import read_table
-from tiltbook.storage.scratch import stage
+from tiltbook.storage.scratch import staged
 from tiltbook.terms import COUNTRY_REPORT, EXPORT
 
 
@@ -89,10 +90,12 @@ def current_exports(wanted: DataFrame, files: DataFrame) -> DataFrame:
     return with_contents(found.drop(*NAMING_OPTIONS, "naming", "folder", "stem"), files)
 
 
-def load_blocks(wanted: DataFrame, files: DataFrame, names: Sequence[str] = (DETAIL,)) -> DataFrame:
-    """Open and check the wanted exports once, and stage them by report for the steps that follow."""
+def staged_blocks(
+    wanted: DataFrame, files: DataFrame, names: Sequence[str] = (DETAIL,)
+) -> AbstractContextManager[DataFrame]:
+    """Open and check the wanted exports once, and keep them by report while a job's steps run."""
     sheets = with_fit(open_sub_tables(current_exports(wanted, files), names))
-    return stage(in_blocks(sheets), "blocks", partition_by=["report"])
+    return staged(in_blocks(sheets), partition_by=["report"])
 
 
 def loaded_files(blocks: DataFrame) -> DataFrame:

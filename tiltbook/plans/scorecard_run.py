@@ -9,8 +9,8 @@ from tiltbook.operators.scorecard import headline_figures, mean_betas, scorecard
 from tiltbook.plans.loading import (
     RunInputs,
     fitting_rows,
-    load_blocks,
     load_problems,
+    staged_blocks,
     wanted_reports,
 )
 from tiltbook.plans.parallel import run_together
@@ -33,20 +33,17 @@ def run_scorecards(inputs: RunInputs, as_of: date, report_dir: str) -> DataFrame
     """
     enabled = inputs.portfolios.where("enabled")
     wanted = wanted_reports(enabled, [HEADLINE_REPORT, RETURN_TABLE_REPORT, BETA_REPORT], [as_of])
-    blocks = load_blocks(wanted, exports_on(inputs.export_files, [as_of]))
-
-    figures = headline_figures(fitting_rows(blocks, "summary_rows"))
+    files = exports_on(inputs.export_files, [as_of])
     due = enabled.selectExpr("*", f"{literal(as_of)} AS as_of")
-    cards = scorecard_columns(due.join(figures, list(PORTFOLIO_DATE), "left"))
-    betas = mean_betas(fitting_rows(blocks, "daily_rows"), enabled).join(
-        enabled.where("profile != 'aggregate'"), "portfolio_id", "left_semi"
-    )
 
-    with new_edition(inputs.spark, report_dir) as folder:
+    with staged_blocks(wanted, files) as blocks, new_edition(inputs.spark, report_dir) as folder:
+        figures = headline_figures(fitting_rows(blocks, "summary_rows"))
+        cards = scorecard_columns(due.join(figures, list(PORTFOLIO_DATE), "left"))
+        beta_rows = fitting_rows(blocks.where("profile != 'aggregate'"), "daily_rows")
         written_cards, written_betas, _ = run_together(
             inputs.spark,
             lambda: write_csv(cards, f"{folder}/scorecards", ["portfolio_id"]),
-            lambda: write_csv(betas, f"{folder}/betas", ["portfolio_id"]),
+            lambda: write_csv(mean_betas(beta_rows, enabled), f"{folder}/betas", ["portfolio_id"]),
             lambda: write_csv(load_problems(wanted, blocks), f"{folder}/load_problems", EXPORT),
         )
     return written_cards.drop("as_of").join(

@@ -8,10 +8,11 @@ from tiltbook.functions.headers import clean_header
 from tiltbook.plans.holdings_load import load_holdings
 from tiltbook.plans.loading import RunInputs, current_exports, expected_exports
 from tiltbook.queries import file_sql
-from tiltbook.queries.sql_parts import pct, pcts
+from tiltbook.queries.sql_parts import finite, pct, pcts
 from tiltbook.sources import discovery, sheets
-from tiltbook.sources.binding import with_fit
+from tiltbook.sources.binding import undeclared_cells, with_fit
 from tiltbook.sources.catalog import catalog_reports, catalog_sub_tables
+from tiltbook.sources.layouts import LAYOUTS
 from tiltbook.sources.tables import read_table
 from tiltbook.storage.editions import publish_table
 from tiltbook.storage.scratch import new_folder
@@ -165,6 +166,30 @@ FROM stripped
 """
 
 
+def undeclared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures in export columns that no typed table takes, so that none is out of reach."""
+    return undeclared_cells(sheets.open_sub_tables(_exports(spark, data_dir)))
+
+
+_DECLARED = ", ".join(
+    f"('{report}', '{header}')"
+    for report, layout in LAYOUTS.items()
+    for header in layout.headers.values()
+)
+UNDECLARED_COLUMNS_SQL = f"""
+WITH spare AS (
+    SELECT * FROM ({HEADER_NORMALIZE_SQL})
+    QUALIFY (report, col_no) <> ('port_sum', 1) AND (
+        (report, raw_header) NOT IN ({_DECLARED})
+        OR col_no > min(col_no) OVER (PARTITION BY portfolio_id, as_of, report, raw_header))
+)
+SELECT portfolio_id, as_of, report, row_no, col_no, clean_header AS header, cell,
+       if(contains(cell, '%'), {pct("cell")}::DOUBLE, {finite("cell")}) AS figure
+FROM ({SUBTABLE_SLICE_SQL}) JOIN spare USING (portfolio_id, as_of, report, col_no)
+WHERE sub_table = 'detail' AND cell IS NOT NULL
+"""
+
+
 def export_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current export checked against its report's declared headers."""
     checked = with_fit(sheets.open_sub_tables(_exports(spark, data_dir)))

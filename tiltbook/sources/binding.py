@@ -1,14 +1,16 @@
 """Check sheets against the declared layouts and bind their cells to the row tables' columns."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiltbook.functions.cells import number, whole_number
+from tiltbook.functions.cells import fraction, number, whole_number
+from tiltbook.functions.headers import clean_header
 from tiltbook.functions.literals import literal, literals
 from tiltbook.sources.layouts import LAYOUTS, Layout
-from tiltbook.sources.sheets import block_rows, header_position
+from tiltbook.sources.sheets import block_rows, header_position, in_blocks, spread
 from tiltbook.sources.tables import COLUMNS
 from tiltbook.terms import EXPORT
 
@@ -41,7 +43,10 @@ def row_table(blocks: DataFrame, table: str) -> DataFrame:
     Columns are looked up by header once per sheet. A column whose header is absent is null.
     """
     layouts = {report: layout for report, layout in LAYOUTS.items() if layout.table == table}
-    positions = {name: found for name in COLUMNS[table] if (found := _positions(layouts, name))}
+    positions = defaultdict(dict)
+    for report, layout in layouts.items():
+        for column, position in _positions_in(layout).items():
+            positions[column][report] = position
     located = blocks.where(f"report IN ({literals(layouts)})").selectExpr(
         "*",
         "modified_at AS exported_at",
@@ -53,15 +58,40 @@ def row_table(blocks: DataFrame, table: str) -> DataFrame:
     return rows.withColumns(cells).selectExpr(*COLUMNS[table], "file_path")
 
 
-def _positions(layouts: Mapping[str, Layout], column: str) -> dict[str, str]:
-    """SQL for the position of ``column`` in each report that has it."""
-    found = {}
-    for report, layout in layouts.items():
-        if column in layout.headers:
-            found[report] = header_position(layout.headers[column])
-        elif column in layout.positions:
-            found[report] = str(layout.positions[column])
-    return found
+def undeclared_cells(sheets: DataFrame) -> DataFrame:
+    """The filled cells of the columns that no row table takes, under their short headers.
+
+    This covers further columns of a declared report, repeats of a header, and whole reports
+    without a layout. ``figure`` is a percent cell as a fraction, or else a plain number.
+    """
+    bound = _by_report(
+        {
+            report: f"array({', '.join(_positions_in(layout).values())})"
+            for report, layout in LAYOUTS.items()
+        },
+        default="array()",
+    )
+    spare = f"array_except(transform(header, (_, i) -> i), {bound})"
+    # Sheets without such columns are emptied here, as a filter would make Spark open them twice.
+    marked = sheets.selectExpr("*", f"{spare} AS spare").withColumn(
+        "height", F.expr("if(size(spare) > 0, height, 0)")
+    )
+    cells = (
+        block_rows(spread(in_blocks(marked)), [*EXPORT, "header", "spare"])
+        .selectExpr("*", "explode(spare) AS col_no")
+        .selectExpr(
+            *EXPORT, "row_no", "col_no", "header[col_no] AS header", "get(cells, col_no) AS cell"
+        )
+        .where("cell IS NOT NULL")
+    )
+    figure = F.when(F.expr("contains(cell, '%')"), fraction("cell")).otherwise(number("cell"))
+    return cells.withColumns({"header": clean_header("header", "report"), "figure": figure})
+
+
+def _positions_in(layout: Layout) -> dict[str, str]:
+    """SQL for the position of each of a layout's columns."""
+    by_header = {column: header_position(name) for column, name in layout.headers.items()}
+    return by_header | {column: str(position) for column, position in layout.positions.items()}
 
 
 def _by_report(choices: Mapping[str, str], default: str) -> str:

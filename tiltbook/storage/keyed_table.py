@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from tiltbook.storage.editions import edition_folder, edition_numbers, new_edition
 from tiltbook.storage.folders import write_note
@@ -70,8 +70,13 @@ class KeyedTable:
         return self._visible(self._scan(editions[-1:]))
 
     def compact(self) -> None:
-        """Write the current rows as one edition, after which no earlier edition is read."""
-        rows = self.read().selectExpr("*", "false AS _emptied").hint("rebalance", *self.keys)
+        """Write the current rows as one edition, after which no earlier edition is read.
+
+        Rows are laid out by date first, so that a filter on dates skips most files.
+        """
+        order = sorted(self.keys, key=lambda key: self.schema[key].dataType != DateType())
+        laid_out = self.read().repartitionByRange(*order).sortWithinPartitions(*order)
+        rows = laid_out.selectExpr("*", "false AS _emptied")
         with new_edition(self.spark, self.root) as folder:
             rows.write.parquet(folder)
             write_note(self.spark, f"{folder}/{_WHOLE_TABLE_MARKER}")

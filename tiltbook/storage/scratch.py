@@ -5,10 +5,13 @@ Whatever is kept here outlives any executor, so a lost executor costs only its r
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiltbook.storage.folders import resolve
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Small row groups let many readers share one writer's output. Raw lines do not repay a dictionary.
@@ -39,9 +42,17 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into Parquet, so that each later reader scans only what it needs."""
+@contextmanager
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Compute ``rows`` once into Parquet, so that each reader in the block scans only what it needs.
+
+    The files go to a folder that this call creates, and only that folder is removed afterwards.
+    """
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.options(**_STAGING_OPTIONS).partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = new_folder(spark, "staged")
+    rows.write.options(**_STAGING_OPTIONS).parquet(folder, "errorifexists", list(partition_by))
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        system, location = resolve(spark, folder)
+        system.delete(location, True)

@@ -9,7 +9,8 @@ from tiltbook.sources.catalog import catalog_reports
 from tiltbook.sources.discovery import discover_exports, unmatched_files, with_contents
 from tiltbook.sources.sheets import block_rows, in_blocks, open_sub_tables, spread
 from tiltbook.storage.keyed_table import KeyedTable
-from tiltbook.streaming.live import LiveTable, for_each_batch
+from tiltbook.storage.scratch import cut_lineage
+from tiltbook.streaming.live import LiveTable, for_each_batch, within_dates_of
 from tiltbook.terms import EXPORT
 
 ROWS_SCHEMA = """portfolio_id bigint, as_of date, report string, file_path string,
@@ -49,12 +50,12 @@ def live_exports(
 
 
 def _superseding_rows(batch: DataFrame, reports: DataFrame, stored: DataFrame) -> DataFrame:
-    in_force = stored.where("row_no IS NULL").selectExpr(*EXPORT, "file_path AS stored_path")
-    newer = (
-        discover_exports(batch, reports)
-        .join(in_force, list(EXPORT), "left")
-        .where("stored_path IS NULL OR file_path > stored_path")
-    )
+    found = discover_exports(batch, reports)
+    arrived = cut_lineage(found.select(*EXPORT, "file_path", "sub_tables"))
+    headers = within_dates_of(arrived, stored).where("row_no IS NULL")
+    in_force = headers.selectExpr(*EXPORT, "file_path AS stored_path")
+    is_newer = "stored_path IS NULL OR file_path > stored_path"
+    newer = arrived.join(in_force, list(EXPORT), "left").where(is_newer)
     source = [*EXPORT, "file_path"]
     sheets = open_sub_tables(with_contents(newer, batch))
     details = block_rows(spread(in_blocks(sheets)), source)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tiltbook.storage.keyed_table import KeyedTable
@@ -47,3 +48,9 @@ def keep_upserted(
     """Start upserting the changed rows of a streaming aggregate into a stored table."""
     table = KeyedTable.shaped_like(changes, f"{folder}/table", keys)
     return LiveTable(for_each_batch(changes, folder, every, table.upsert), table.read)
+
+
+def within_dates_of(batch: DataFrame, stored: DataFrame, column: str = "as_of") -> DataFrame:
+    """The stored rows from a batch's first date to its last, so that older files are skipped."""
+    first, last = batch.selectExpr(f"min({column})", f"max({column})").first()
+    return stored.where(F.col(column).between(first, last))

@@ -7,7 +7,7 @@ from tiltbook.functions.literals import literals
 from tiltbook.operators.deliveries import DELIVERY, delay_days, delivery_date
 from tiltbook.operators.factors import FACTOR_GROUPS
 from tiltbook.storage.keyed_table import KeyedTable
-from tiltbook.streaming.live import LiveTable, for_each_batch, keep_upserted
+from tiltbook.streaming.live import LiveTable, for_each_batch, keep_upserted, within_dates_of
 from tiltbook.terms import PORTFOLIO_DATE
 
 ATTRIBUTION_REPORTS = sorted(
@@ -60,7 +60,7 @@ def live_feed_days(
         )
         .withColumns({"delivery_date": delivery_date(), "delay": delay_days()})
     )
-    seen = KeyedTable.shaped_like(blocks, f"{folder}/blocks", [*DELIVERY, "block"])
+    seen = KeyedTable.shaped_like(blocks, f"{folder}/blocks", ["delivery_date", *DELIVERY, "block"])
 
     def count_days(stored: DataFrame) -> DataFrame:
         deliveries = stored.groupBy("delivery_date", *DELIVERY, "delay").agg(
@@ -77,7 +77,8 @@ def live_feed_days(
     days = KeyedTable.shaped_like(count_days(seen.read()), f"{folder}/table", _FEED_DAY)
 
     def recount(batch: DataFrame) -> None:
-        touched = seen.upsert(batch).select(*_FEED_DAY).distinct()
-        days.upsert(count_days(seen.read().join(touched, _FEED_DAY, "left_semi")))
+        touched = seen.upsert(batch).select(*_FEED_DAY)
+        recent = within_dates_of(touched, seen.read(), "delivery_date")
+        days.upsert(count_days(recent.join(touched.distinct(), _FEED_DAY, "left_semi")))
 
     return LiveTable(for_each_batch(blocks, folder, every, recount), days.read)

@@ -9,7 +9,13 @@ from tiltbook.operators.factors import FACTOR_GROUPS, pair_returns_with_risks
 from tiltbook.operators.holdings import clean_holdings, stock_selection
 from tiltbook.operators.styles import own_lines
 from tiltbook.storage.keyed_table import KeyedTable
-from tiltbook.streaming.live import LiveTable, checkpointed, for_each_batch, keep_upserted
+from tiltbook.streaming.live import (
+    LiveTable,
+    checkpointed,
+    for_each_batch,
+    keep_upserted,
+    within_dates_of,
+)
 from tiltbook.terms import PORTFOLIO_DATE, STYLE_COLUMNS
 
 
@@ -59,7 +65,7 @@ def live_sector_history(
     history.start_from(start)
 
     def merge(batch: DataFrame) -> None:
-        streamed = history.read().where("exported_at IS NOT NULL")
+        streamed = within_dates_of(batch, history.read()).where("exported_at IS NOT NULL")
         touched = streamed.join(batch.select(*keys).distinct(), keys, "left_semi")
         history.upsert(latest_delivery(touched.unionByName(batch), keys))
 
