@@ -19,10 +19,18 @@ from tiltbook.sources.layouts import LAYOUTS, Layout
 from tiltbook.sources.tables import COLUMNS
 from tiltbook.terms import STYLES
 
-DATES = [date(2022, 11, 30), date(2022, 12, 31), date(2023, 1, 15), date(2023, 1, 31), date(2023, 3, 31)]
+DATES = [
+    date(2022, 11, 30),
+    date(2022, 12, 31),
+    date(2023, 1, 15),
+    date(2023, 1, 31),
+    date(2023, 3, 31),
+]
 CODES = ["A1", "A1", "B 2_x", "C#3", "C", "D+(4)%", "É5", "F6", "G7", "H8"]
 BENCHMARKS = ["World", "Asia/Pacific", "Asia_Pacific", "60%=40%: [mix]*", "007"]
 SECTORS = ["Power", "Power", "POWER", "Power ", "Food, Drink", "Cash", "Cash & Others", "", None]
+NAMES = ["Alpha", "Alpha", 'Say "B", Inc', " x ", "TOTAL", "Total", "Power Total", "", None]
+NOT_DAYS = ["Mean", "Mean", "Std Dev", "Maximum", "MIN", "2023-02-30", "2023-1-5", None]
 DAYS = [f"2023-{month:02d}-{day:02d}" for month in (1, 2, 3) for day in range(1, 29, 2)]
 
 UNREADABLE = [None, "", "N/A", "NaN", "--", "#VALUE!", "1,25%", "(0.40%)", "%", "n.m.", "1%2"]
@@ -32,16 +40,14 @@ NUMBERS = [-1.5, -0.25, 0.0, 0.25, 1e-7, 2.0]
 POOLS = {
     "sector": SECTORS,
     "asset_id": ["001", "01", "1", "X", "x", "é", "😀", "ｚ", "", None, *"ABCDEFGH"],
-    "asset_name": ["Alpha", "Alpha", 'Say "B", Inc', " x ", "TOTAL", "Total", "Power Total", "", None],
+    "asset_name": NAMES,
     "periods_in_portfolio": [0, 3, 3, 3, -1, None],
     "periods_in_benchmark": [0, 3, 3, None],
     "factor": ["Power", "Power ", "Size", "Food, Drink", "", None],
 }
 TABLE_POOLS = {
     "style_rows": {"asset_name": ["Alpha", "", " ", None]},
-    "daily_rows": {
-        "row_label": [*DAYS, "Mean", "Mean", "Std Dev", "Maximum", "MIN", "2023-02-30", "2023-1-5", None]
-    },
+    "daily_rows": {"row_label": DAYS + NOT_DAYS},
     "factor_rows": {"parent_node": ["/Industry", "/Risk Indices", "/Country", "/Industry/x", None]},
     "summary_rows": {
         "row_label": [
@@ -51,8 +57,9 @@ TABLE_POOLS = {
     },
     "country_rows": {
         "parent_node": [
-            *("/", "/", "/Europe", "/Europe", "/Canada", "/China", "/U.S.", "/Far Away", "/Sud-Océan"),
-            *("/Europe/FRA", "/Europe/FRA/Main/x", "/Europe/", "//", "/EuropeX", "Europe", "", None),
+            *("/", "/Europe", "/Canada") * 4,
+            *("/China", "/U.S.", "/Far Away", "/Sud-Océan", "/EuropeX"),
+            *("/Europe/FRA", "/Europe/FRA/Main/x", "/Europe/", "//", "Europe", "", None),
         ],
         "asset_id": ["FRA", "CHN", "CHX", "NAM", "KOR", "fra", "ZZZ", "U.S.", "Europe", "", None],
     },
@@ -102,7 +109,9 @@ def _cell(random: Random, table: str, column: str):
 
 def _stamp(random: Random, as_of: date) -> datetime:
     midnight = datetime(as_of.year, as_of.month, as_of.day, tzinfo=timezone.utc)
-    return midnight + timedelta(days=random.choice([0, 1, 8, 9]), microseconds=random.choice([-1, 0]))
+    return midnight + timedelta(
+        days=random.choice([0, 1, 8, 9]), microseconds=random.choice([-1, 0])
+    )
 
 
 def _row_table(random: Random, table: str) -> list[dict]:
@@ -132,13 +141,17 @@ def _row_table(random: Random, table: str) -> list[dict]:
 def _portfolio(random: Random, number: int, code: str) -> dict:
     reports = {}
     for report in [*LAYOUTS, "as_return_decomp", "Brand New"]:
-        sub_tables = {"detail": random.choice([{}, {"skiprows": 2}, {"skiprows": 2, "end_row": -1}])}
+        sub_tables = {
+            "detail": random.choice([{}, {"skiprows": 2}, {"skiprows": 2, "end_row": -1}])
+        }
         for name in random.sample(["summary", "Summary", "recent"], random.randint(0, 2)):
             bounds = random.sample(["start_row", "end_row", "start_col", "end_col"], 2)
             sub_tables[name] = {bound: random.choice([-99, -2, 0, 1, 3, 99]) for bound in bounds}
             sub_tables[name]["skiprows"] = random.choice([0, 2, 3, 500])
         if random.random() < 0.95:
-            reports[report] = {"filename": report, **random.choice(NAMINGS), "sub_tables": sub_tables}
+            reports[report] = {
+                "filename": report, **random.choice(NAMINGS), "sub_tables": sub_tables
+            }
     return {
         "portfolio_id": number,
         "portfolio_code": code,
@@ -187,12 +200,16 @@ def _files(random: Random, portfolios: list[dict]) -> list[dict]:
             for as_of in dates + random.choices([[], [PRIOR_DATE], ["2023-02-30"]], [8, 1, 1])[0]:
                 endings = ["9.csv", "10.csv", ".csv", "1#2.csv", "9.csv", "z.CSV", "z/1.csv"]
                 for ending in random.sample(endings, random.choice([1, 2, 3])):
-                    texts[_export_start(code, entry, as_of) + ending] = _text(random, layout, preamble)
+                    texts[_export_start(code, entry, as_of) + ending] = _text(
+                        random, layout, preamble
+                    )
         for day in random.sample(["20230630", "20230714", "20230731", "20230831", "20230930"], 4):
             path = f"saved/{day}/{prefix}_sector_positioning.csv"
             texts[path] = _text(random, LAYOUTS["sector_positioning"], 0).replace("%", "e-2")
         for folder in (f"2020-12-31_{code} STYLE", f"2021-03-31_{code}X STYLE"):
-            for name in random.sample(["Facs exposure vs BMK#1", "a Facs exposure vs BMK", "Draft"], 2):
+            for name in random.sample(
+                ["Facs exposure vs BMK#1", "a Facs exposure vs BMK", "Draft"], 2
+            ):
                 texts[f"archive/{folder}/{name}.csv"] = _text(random, LAYOUTS["facs"], 11)
     return [
         {"file_path": path, "modified_at": _stamp(random, RUN_DATE), "file_text": text}
@@ -227,7 +244,9 @@ def _text(random: Random, layout: Layout, preamble: int) -> str:
     lines += [[]] * random.choice([0, 0, 1]) + [[header for _, header in columns]]
     for _ in range(random.choice([0, 3, 12, 12, 25])):
         cells = [_cell(random, layout.table, column) for column, _ in columns]
-        lines.append(random.choices([cells, cells[:-1], [*cells, ""], [], [" "]], [16, 1, 1, 1, 1])[0])
+        lines.append(
+            random.choices([cells, cells[:-1], [*cells, ""], [], [" "]], [16, 1, 1, 1, 1])[0]
+        )
     text = io.StringIO()
     quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     writer = csv.writer(text, lineterminator=random.choice(["\n", "\r\n"]), quoting=quoting)

@@ -32,7 +32,7 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 
 def make_table(spark: SparkSession, name: str, columns: str, rows: list, **shared) -> DataFrame:
-    """An input table of one portfolio, date and delivery, unless ``columns`` or ``shared`` differ."""
+    """An input table, by default of one portfolio, date and delivery."""
     defaults = {"portfolio_id": 1, "as_of": AS_OF, "exported_at": DELIVERED, **shared}
     records = [
         {"row_no": row_no, "modified_at": DELIVERED, **defaults, **dict(zip(columns.split(), row))}

@@ -16,7 +16,9 @@ TREE = "parent_node asset_id weight active_weight"
 
 @pytest.fixture
 def lookup(table):
-    names = {"USA": USA, "CHN": "China", "CHX": "China ", "BRA": "Brazil", "IND": "India", "MEX": "M"}
+    names = {
+        "USA": USA, "CHN": "China", "CHX": "China ", "BRA": "Brazil", "IND": "India", "MEX": "M"
+    }
     return table("country_codes", "alpha3 country_name", list(names.items()))
 
 
@@ -35,12 +37,16 @@ def trees(table):
         (f"/{EMERGING}/BRA", "X1", "24%", "1%"),
     ]
     prior = [(None,), (f"/{EMERGING}", "BRA", "1%", "0.4%"), (f"/{EMERGING}", "IND", "1%", "2%")]
-    return table("country_rows", TREE, current).union(table("country_rows", TREE, prior, as_of=PRIOR))
+    return table("country_rows", TREE, current).union(
+        table("country_rows", TREE, prior, as_of=PRIOR)
+    )
 
 
 def test_comparison_shows_entries_exits_and_subtotals_in_order(table, trees, lookup):
     members = table("benchmark_members", "portfolio_id", [(1,), (2,)], benchmark_name="World")
-    result = comparison.compare_dates(countries.country_exposure(trees, lookup), members, AS_OF, PRIOR)
+    result = comparison.compare_dates(
+        countries.country_exposure(trees, lookup), members, AS_OF, PRIOR
+    )
     columns = "sort_no region country is_subtotal active_weight weight_change"
     expected = [
         (1, USA, USA, True, 0.02, 0.02),
@@ -52,7 +58,9 @@ def test_comparison_shows_entries_exits_and_subtotals_in_order(table, trees, loo
         (7, EMERGING, "India", False, 0, -0.02),
     ]
     assert values(result.where("portfolio_id = 1"), columns) == expected
-    assert values(result.where("portfolio_id = 2"), columns) == [(*row[:4], 0, 0) for row in expected]
+    assert values(result.where("portfolio_id = 2"), columns) == [
+        (*row[:4], 0, 0) for row in expected
+    ]
 
 
 def test_region_rules_are_a_parameter(trees, lookup):

@@ -61,7 +61,10 @@ def test_each_naming_convention_finds_its_file(table, catalog):
 def test_the_greatest_path_wins_and_look_alikes_match_nothing(table, catalog):
     current, superseded = path("All", "F#9.csv"), path("All", "F#10.csv")
     look_alikes = [
-        *(path("All", name) for name in ("F#z.CSV", "F#z.csv.bak", "F#z/1.csv", "F.csv", "FF#.csv")),
+        *(
+            path("All", name)
+            for name in ("F#z.CSV", "F#z.csv.bak", "F#z/1.csv", "F.csv", "FF#.csv")
+        ),
         path("All", "F#1.csv", day="2024-02-30"),
         path("All", "F#1.csv").replace(f"{AS_OF}_F", "2024-01-01_F"),
     ]
@@ -91,13 +94,16 @@ def test_columns_are_bound_by_their_first_header(export):
 
 def test_dropped_and_padded_lines_are_numbered_within_the_whole_file(export):
     ragged = sheets.ragged_lines(export(SECTORS, {"detail": {"skiprows": 2}}))
-    assert values(ragged, "line_no problem cells_found") == [(8, "too_long", 7), (9, "too_short", 2)]
+    assert values(ragged, "line_no problem cells_found") == [
+        (8, "too_long", 7), (9, "too_short", 2)
+    ]
 
 
 def test_ranges_and_blocks_behave_like_python_slices(export):
     bounds = list(product([None, -9, -2, 0, 1, 6, 2**31 - 1], repeat=2))
     sub_tables = {
-        str(index): {"start_row": start, "end_row": end} for index, (start, end) in enumerate(bounds)
+        str(index): {"start_row": start, "end_row": end}
+        for index, (start, end) in enumerate(bounds)
     }
     opened = sheets.open_sub_tables(export("\n".join("h0123456"), sub_tables), names=None)
     rows = sheets.block_rows(sheets.in_blocks(opened, size=3), ["sub_table"])

@@ -55,7 +55,9 @@ def test_numbers_must_be_plain_and_finite(read):
 @pytest.mark.usefixtures("either_ansi_mode")
 def test_days_must_be_written_exactly(read):
     expected = {"2024-02-29": date(2024, 2, 29)}
-    expected |= dict.fromkeys(["2023-02-29", "2024-2-9", "2024-02-29 ", "2024-02-29\n", "0000-01-01"])
+    expected |= dict.fromkeys(
+        ["2023-02-29", "2024-2-9", "2024-02-29 ", "2024-02-29\n", "0000-01-01"]
+    )
     assert read(cells.day("cell"), expected) == expected
 
 
@@ -116,8 +118,16 @@ def test_literals_survive_quotes_backslashes_and_variables(spark):
 def test_headers_are_shortened_by_report(spark):
     cases = [
         ("facs", "FaCS Growth - Active", "Growth"),
-        ("factors_return_decomp_by_factor", "World Return Net Contribution (% Period)", "World Period"),
-        ("factors_risk", "Net Period Forecast Risk Indices Active Risk Contribution", "Risk Indices"),
+        (
+            "factors_return_decomp_by_factor",
+            "World Return Net Contribution (% Period)",
+            "World Period",
+        ),
+        (
+            "factors_risk",
+            "Net Period Forecast Risk Indices Active Risk Contribution",
+            "Risk Indices",
+        ),
         ("time_series_return_attr", " ", "Date"),
         ("style_factor", "[Cumulative] [Net] Total Contribution", "Active Return Contribution"),
         ("country_factor", "Source of Return", "Country"),
@@ -130,4 +140,6 @@ def test_headers_are_shortened_by_report(spark):
 def test_month_ends_cover_both_end_months(spark):
     spans = [(date(2023, 12, 31), date(2024, 2, 15)), (date(2024, 2, 15), date(2024, 2, 14))]
     found = spark.createDataFrame(spans, "a date, b date").select(month_ends("a", "b")).collect()
-    assert [row[0] for row in found] == [[date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29)], []]
+    assert [row[0] for row in found] == [
+        [date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29)], []
+    ]

@@ -62,8 +62,12 @@ def test_a_mid_month_row_does_not_cover_its_month_end(table):
 
 
 def test_drift_looks_back_twelve_whole_months(table):
-    exposures = [(date(2023, 2, 28), 9.0), (date(2023, 3, 1), 1.0), (date(2024, 3, 15), 7.0), (AS_OF, 4.0)]
-    rows = table("exposure_history", "as_of exposure", exposures, history_kind="style", item_name="Size")
+    exposures = [
+        (date(2023, 2, 28), 9.0), (date(2023, 3, 1), 1.0), (date(2024, 3, 15), 7.0), (AS_OF, 4.0)
+    ]
+    rows = table(
+        "exposure_history", "as_of exposure", exposures, history_kind="style", item_name="Size"
+    )
     latest = style_drift(history.kept_styles(rows)).where(f"as_of = '{AS_OF}'")
     assert values(latest, "baseline_dates baseline_sd drift") == [(1, None, 3.0)]
 

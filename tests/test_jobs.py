@@ -27,31 +27,39 @@ def header_of(report: str) -> str:
 
 
 def entry(report: str, skiprows: int = 0) -> dict:
-    return {"settings": "A+B 100%", "filename": report, "sub_tables": {"detail": {"skiprows": skiprows}}}
+    return {
+        "settings": "A+B 100%", "filename": report, "sub_tables": {"detail": {"skiprows": skiprows}}
+    }
 
 
 def export_path(report: str, as_of: date = AS_OF, ending: str = "1.csv") -> str:
     return f"exports/{as_of}/{as_of}_P 1 A+B 100%/{as_of}_P 1_{report}#{ending}"
 
 
+TREE_START = f"{header_of('country_exposure')}\n,Total\n"
 FILES = {
-    export_path("port_sum"): "Client Name:,Example Board\r\nActive Share,55%\r\nPredicted Beta,1.1\r\n",
-    export_path("port_sum", ending="2.txt"): "Client Name:,Example Board\nActive Share,1%\n",
+    export_path("port_sum"): "Client Name:,Example\r\nActive Share,55%\r\nPredicted Beta,1.1\r\n",
+    export_path("port_sum", ending="2.txt"): "Client Name:,Example\nActive Share,1%\n",
     export_path("beta"): "Day,Other\nMean,0.9\n",
     export_path("sector_positioning", ending="10.csv"): "superseded",
     export_path("sector_positioning", ending="9.csv"): (
         f"\N{BYTE ORDER MARK}Report:,Sectors\n\n\n{header_of('sector_positioning')}\n"
         'Énergie,6%,4.5%,1.5%\n"Food, Drink",4%,1%,N/A\n\nBroken,1%,2%,3%,4%\nUtilities,2%\n'
     ),
-    export_path("country_exposure"): f"{header_of('country_exposure')}\n,Total\n/Others,NAM,5%,2%\n",
-    export_path("country_exposure", PRIOR): f"{header_of('country_exposure')}\n,Total\n/Others,NAM,5%,3%\n",
+    export_path("country_exposure"): f"{TREE_START}/Others,NAM,5%,2%\n",
+    export_path("country_exposure", PRIOR): f"{TREE_START}/Others,NAM,5%,3%\n",
     "kept/one_sector_active_weight.csv": f",Énergie,Mining\n{PRIOR},0.01,\n{AS_OF},0.5,0.5\n",
     "kept/one_facs_final.csv": f"Date,Growth\n{PRIOR},0.3\n",
-    "saved/20240229/one_sector_positioning.csv": 'Name,Active Exposure\n"Food, Drink",2e-3\nPower,x\n',
     "saved/20240131/one_sector_positioning.csv": "Name,Active Exposure\nPower,0.5\n",
-    "archive/2020-12-31_P 1 OLD/Facs exposure vs BMK.csv": "\n" * 11 + "Asset Name,FaCS Size - Active\n,2\n",
+    "saved/20240229/one_sector_positioning.csv": (
+        'Name,Active Exposure\n"Food, Drink",2e-3\nPower,x\n'
+    ),
+    "archive/2020-12-31_P 1 OLD/Facs exposure vs BMK.csv": (
+        "\n" * 11 + "Asset Name,FaCS Size - Active\n,2\n"
+    ),
     "archive/2020-12-31_P 9 OLD/Facs exposure vs BMK.csv": "retired",
 }
+LOOKUP = "\N{BYTE ORDER MARK}Country,Alpha-2 code,Alpha-3 code,Numeric\nNamibia ,NA,NAM,516\n"
 CATALOG = {
     "one": {
         "portfolio_code": "P 1",
@@ -72,7 +80,7 @@ def run(spark, tmp_path):
     sources = {
         "catalog.json": json.dumps(CATALOG),
         "benchmarks.json": json.dumps({"Asia/Pacific": ["one", "two"], "World": ["one"]}),
-        "countries.csv": "\N{BYTE ORDER MARK}Country,Alpha-2 code,Alpha-3 code,Numeric\nNamibia ,NA,NAM,516\n",
+        "countries.csv": LOOKUP,
     }
     root = tmp_path / "in put"
     for name, text in {**FILES, **sources}.items():
@@ -113,8 +121,10 @@ def test_a_stopped_dashboard_run_is_completed_by_the_next(spark, run, tmp_path,
     edition = run("dashboard", *DATES, *histories, "--folder-per-portfolio")
     assert (edition / "analysis_date.txt").read_text() == str(AS_OF)
     manifest = "portfolio_id output_name row_count control_total"
-    assert records(edition / "manifest", manifest) == records(edition.parent / "edition=000001/manifest", manifest)
-    assert records(edition / "sector_positioning/portfolio_prefix=one", "row_no sector active_exposure") == [
+    stopped = edition.parent / "edition=000001"
+    assert records(edition / "manifest", manifest) == records(stopped / "manifest", manifest)
+    positioning = edition / "sector_positioning/portfolio_prefix=one"
+    assert records(positioning, "row_no sector active_exposure") == [
         ("0", "Énergie", "0.015"),
         ("1", "Food, Drink", ""),
         ("2", "Utilities", ""),
@@ -124,7 +134,9 @@ def test_a_stopped_dashboard_run_is_completed_by_the_next(spark, run, tmp_path,
         ("specific", "missing"),
     ]
     copy = next(edition.glob("check/*/copy_name=one_sector_positioning.csv"))
-    assert csv_files(copy)[0][2:] == [["Food, Drink", "4%", "1%", "N/A"], ["Utilities", "2%", "", ""]]
+    assert csv_files(copy)[0][2:] == [
+        ["Food, Drink", "4%", "1%", "N/A"], ["Utilities", "2%", "", ""]
+    ]
 
     stored = Histories.at(spark, histories[1])
     assert values(stored.styles.read(), "as_of style exposure") == [(PRIOR, "Growth", 0.3)]
@@ -158,7 +170,9 @@ def test_a_repaired_date_shows_in_the_history_charts(run, tmp_path):
 
 def test_every_enabled_portfolio_gets_a_scorecard(run):
     edition = run("scorecards", "--as-of", str(AS_OF))
-    cards = records(edition / "scorecards", "portfolio_code portfolio_name active_share predicted_beta")
+    cards = records(
+        edition / "scorecards", "portfolio_code portfolio_name active_share predicted_beta"
+    )
     assert sorted(cards) == [("P 1", "Fund, One", "0.55", "1.1"), ("P 2", "", "", "")]
     assert records(edition / "load_problems", "report problem") == [("beta", "missing_headers")]
 
@@ -184,19 +198,29 @@ def test_sheets_hold_the_whole_comparison_with_members_in_name_order(spark, medi
     inputs = RunInputs.from_tables(spark, medium_dir)
     sheets = run_comparison_sheets(inputs, RUN_DATE, PRIOR_DATE, str(tmp_path), members_per_sheet=3)
     seated = [
-        (row.benchmark_name, row.sort_no, row.country, row[f"weight_0{seat}"], row[f"change_0{seat}"])
+        (
+            row.benchmark_name,
+            row.sort_no,
+            row.country,
+            row[f"weight_0{seat}"],
+            row[f"change_0{seat}"],
+        )
         for row in sheets.orderBy("benchmark_name", "sort_no", "sheet_no").collect()
         for seat in (1, 2, 3)
         if row[f"member_0{seat}"] is not None
     ]
     long = country_comparison_run(spark, medium_dir).join(inputs.portfolios, "portfolio_id")
-    by_name = long.orderBy("benchmark_name", "sort_no", long.portfolio_name.asc_nulls_last(), "portfolio_id")
+    by_name = long.orderBy(
+        "benchmark_name", "sort_no", long.portfolio_name.asc_nulls_last(), "portfolio_id"
+    )
     columns = ["benchmark_name", "sort_no", "country", "active_weight", "weight_change"]
     assert seated == by_name.select(*columns).collect()
 
 
 def test_shared_check_files_keep_each_copy_together_and_in_order(run):
-    lines = [line for file in csv_files(run("check-copies", "--as-of", str(AS_OF))) for line in file]
+    lines = [
+        line for file in csv_files(run("check-copies", "--as-of", str(AS_OF))) for line in file
+    ]
     assert [line[3:] for line in lines if line[1] == "beta"] == [
         ["one_beta.csv", "header", "Day", "Other"],
         ["one_beta.csv", "0", "Mean", "0.9"],
@@ -205,7 +229,9 @@ def test_shared_check_files_keep_each_copy_together_and_in_order(run):
 
 def test_sector_backfill_writes_a_date_by_sector_sheet(spark, run, tmp_path):
     histories = str(tmp_path / "histories")
-    edition = run("backfill-sectors", "--first=2024-01-31", "--last=2024-03-01", "--into-histories", histories)
+    edition = run(
+        "backfill-sectors", "--first=2024-01-31", "--last=2024-03-01", "--into-histories", histories
+    )
     assert csv_files(edition / "sector_history") == [
         [["Date", "Food, Drink", "Power"], ["2024-01-31", "", "0.5"], ["2024-02-29", "0.002", ""]]
     ]
@@ -216,7 +242,9 @@ def test_sector_backfill_writes_a_date_by_sector_sheet(spark, run, tmp_path):
 def test_style_backfill_reports_unknown_folders(spark, run, tmp_path):
     histories = str(tmp_path / "histories")
     edition = run("backfill-styles", "--into-histories", histories)
-    assert records(edition / "style_history", "as_of size_exp growth_exp") == [("2020-12-31", "2.0", "")]
+    assert records(edition / "style_history", "as_of size_exp growth_exp") == [
+        ("2020-12-31", "2.0", "")
+    ]
     assert records(edition / "unknown_folders", "portfolio_code") == [("P 9",)]
     assert Histories.at(spark, histories).styles.read().count() == 8
 

@@ -23,7 +23,9 @@ def test_clusters_are_tight_and_settled(spark, medium_dir):
     to_each_mean = np.linalg.norm(points.to_numpy()[:, None] - groups.mean().to_numpy(), axis=2)
 
     assert len(rows) == len(vectors) and rows["cluster_no"].between(0, 5).all()
-    np.testing.assert_allclose(rows["distance"], np.linalg.norm(points - groups.transform("mean"), axis=1))
+    np.testing.assert_allclose(
+        rows["distance"], np.linalg.norm(points - groups.transform("mean"), axis=1)
+    )
     assert np.mean(rows["distance"] <= to_each_mean.min(axis=1) + 1e-12) >= 0.98
     assert (rows["distance"] ** 2).sum() <= 0.4 * ((points - points.mean()) ** 2).to_numpy().sum()
 
@@ -31,7 +33,9 @@ def test_clusters_are_tight_and_settled(spark, medium_dir):
 def test_equal_vectors_share_one_cluster(table):
     exposures = dict.fromkeys(STYLE_COLUMNS, 0.5)
     rows = table("style_rows", "portfolio_id", [(1,), (2,)], report=STYLE_REPORT, **exposures)
-    assert values(models.cluster_styles(style_vectors(rows)), "cluster_no distance") == [(0, 0), (0, 0)]
+    assert values(models.cluster_styles(style_vectors(rows)), "cluster_no distance") == [
+        (0, 0), (0, 0)
+    ]
 
 
 def test_the_risk_model_beats_the_mean_on_later_dates(spark, medium_dir):
@@ -65,7 +69,9 @@ def test_the_classifier_is_right_on_most_held_out_stocks(spark, medium_dir):
 
 def test_the_classifier_never_sees_held_out_sectors(table):
     shared = {"asset_name": "Stock", **dict.fromkeys(STYLE_COLUMNS, 0.5)}
-    exposures = table("style_rows", "asset_id", [("1",), ("5",), ("9",)], report=STYLE_REPORT, **shared)
+    exposures = table(
+        "style_rows", "asset_id", [("1",), ("5",), ("9",)], report=STYLE_REPORT, **shared
+    )
     labels = [("1", "Power"), ("1", "Miner's"), ("5", "Banking"), ("9", None)]
     assets = table("asset_rows", "asset_id sector", labels, report=HOLDINGS_REPORT, **shared)
     assert values(models.predict_sectors(exposures, assets), "asset_id split predicted_sector") == [
@@ -83,16 +89,28 @@ def test_implied_returns_equal_plain_least_squares(table, collinear):
         exposures[:, 1], exposures[:, 2] = exposures[:, 0], 0
     weights, targets = random.normal(size=(2, 40)).round(4)
     style_lines = [(str(i), *row) for i, row in enumerate(exposures.tolist())]
-    style_lines += [("0", *[9.0] * 8), ("gap", None, *[1.0] * 7), ("gap", *[1.0] * 8), (None, *[1.0] * 8)]
-    asset_lines = [(str(i), f"{w:.4f}%", f"{t:.4f}%") for i, (w, t) in enumerate(zip(weights, targets))]
-    asset_lines += [("gap", "1%", "1%"), (None, "1%", "1%"), ("absent", "1%", "1%"), ("1", "--", "1%")]
-    style_rows = table("style_rows", " ".join(["asset_id", *STYLE_COLUMNS]), style_lines, report=STYLE_REPORT)
+    style_lines += [
+        ("0", *[9.0] * 8), ("gap", None, *[1.0] * 7), ("gap", *[1.0] * 8), (None, *[1.0] * 8)
+    ]
+    asset_lines = [
+        (str(i), f"{w:.4f}%", f"{t:.4f}%") for i, (w, t) in enumerate(zip(weights, targets))
+    ]
+    asset_lines += [
+        ("gap", "1%", "1%"), (None, "1%", "1%"), ("absent", "1%", "1%"), ("1", "--", "1%")
+    ]
+    style_rows = table(
+        "style_rows", " ".join(["asset_id", *STYLE_COLUMNS]), style_lines, report=STYLE_REPORT
+    )
     columns = "asset_id active_weight style_contrib"
-    held = clean_holdings(table("asset_rows", columns, asset_lines, report=HOLDINGS_REPORT, asset_name="Stock"))
+    held = clean_holdings(
+        table("asset_rows", columns, asset_lines, report=HOLDINGS_REPORT, asset_name="Stock")
+    )
 
     found = {row.style: row for row in models.implied_style_returns(held, style_rows).collect()}
     expected = np.linalg.lstsq(weights[:, None] * exposures, targets, rcond=None)[0]
-    np.testing.assert_allclose([found[style].implied_return for style in STYLES], expected, atol=1e-10)
+    np.testing.assert_allclose(
+        [found[style].implied_return for style in STYLES], expected, atol=1e-10
+    )
     assert {row.observations for row in found.values()} == {40}
     assert models.implied_style_returns(held, style_rows, fewest=41).collect() == []
 
@@ -100,12 +118,15 @@ def test_implied_returns_equal_plain_least_squares(table, collinear):
 def test_quantiles_are_values_near_their_rank(spark, hostile_dir):
     exact = run_sql(
         f"""SELECT as_of, sector, list({pct("specific_contrib")}::DOUBLE) AS found
-            FROM {holdings.HOLDING_LINES} WHERE {pct("specific_contrib")} IS NOT NULL GROUP BY ALL""",
+            FROM {holdings.HOLDING_LINES} WHERE {pct("specific_contrib")} IS NOT NULL
+            GROUP BY ALL""",
         hostile_dir,
     )
     groups = {(row["as_of"], row["sector"]): sorted(row["found"]) for row in exact.to_pylist()}
     rows = holdings.contribution_quantiles(spark, hostile_dir).collect()
-    assert {(row.as_of, row.sector): row.value_count for row in rows} == {k: len(v) for k, v in groups.items()}
+    assert {(row.as_of, row.sector): row.value_count for row in rows} == {
+        k: len(v) for k, v in groups.items()
+    }
     for row in rows:
         ordered, size = groups[row.as_of, row.sector], row.value_count
         for name, level in sketches.QUANTILES.items():
@@ -114,7 +135,9 @@ def test_quantiles_are_values_near_their_rank(spark, hostile_dir):
 
 
 def test_quantiles_of_a_large_group_stay_within_one_percent(spark):
-    rows = spark.range(200_000).selectExpr("1 AS as_of", "'Power' AS sector", "id AS specific_contrib")
+    rows = spark.range(200_000).selectExpr(
+        "1 AS as_of", "'Power' AS sector", "id AS specific_contrib"
+    )
     found = sketches.contribution_quantiles(rows).first()
     assert (found.p05, found.p50, found.p95) == pytest.approx((10_000, 100_000, 190_000), abs=2000)
 
@@ -135,7 +158,9 @@ def test_distinct_assets_match_an_exact_count(spark, hostile_dir):
 
 def test_many_distinct_assets_are_estimated_within_five_percent(spark, table):
     held = spark.range(600_000).selectExpr(
-        "1L AS portfolio_id", f"DATE '{AS_OF}' + int(id % 2) AS as_of", "string(id DIV 3) AS asset_id"
+        "1L AS portfolio_id",
+        f"DATE '{AS_OF}' + int(id % 2) AS as_of",
+        "string(id DIV 3) AS asset_id",
     )
     members = table("benchmark_members", "benchmark_name priority", [("World", 1)])
     estimates = values(sketches.distinct_assets(held, members), "distinct_assets")
@@ -144,19 +169,39 @@ def test_many_distinct_assets_are_estimated_within_five_percent(spark, table):
 
 def test_each_planted_fault_is_flagged_for_its_own_reason(table):
     # A made-up year of steady sector exports, five of them deliberately damaged.
-    faults = {2: "line_count", 4: "figure_size", 6: "unreadable_share", 8: "unlabelled_share", 10: "delay_days"}
+    faults = {
+        2: "line_count",
+        4: "figure_size",
+        6: "unreadable_share",
+        8: "unlabelled_share",
+        10: "delay_days",
+    }
     lines = []
     for month in range(1, 13):
         fault = faults.get(month)
-        stamp = datetime(2023, month, 28) + timedelta(days=60 if fault == "delay_days" else month % 3)
+        stamp = datetime(2023, month, 28) + timedelta(
+            days=60 if fault == "delay_days" else month % 3
+        )
         figure = {"figure_size": "0.03", "unreadable_share": "#VALUE!"}.get(fault, f"3.{month}%")
-        line = (1, date(2023, month, 28), stamp, None if fault == "unlabelled_share" else "Power", figure)
+        line = (
+            1,
+            date(2023, month, 28),
+            stamp,
+            None if fault == "unlabelled_share" else "Power",
+            figure,
+        )
         lines += [line] * (3 if fault == "line_count" else 30 + month % 2)
     lines.append((2, AS_OF, datetime(2024, 9, 1), "Power", "50%"))
-    sectors = table("sector_rows", "portfolio_id as_of exported_at sector portfolio_exposure", lines)
-    assets, countries, summary = (table(name, "", []) for name in ("asset_rows", "country_rows", "summary_rows"))
+    sectors = table(
+        "sector_rows", "portfolio_id as_of exported_at sector portfolio_exposure", lines
+    )
+    assets, countries, summary = (
+        table(name, "", []) for name in ("asset_rows", "country_rows", "summary_rows")
+    )
 
-    scored = anomalies.score_deliveries(anomalies.delivery_profiles(assets, sectors, countries, summary))
+    scored = anomalies.score_deliveries(
+        anomalies.delivery_profiles(assets, sectors, countries, summary)
+    )
     assert scored.count() == 13
     assert values(scored.where("is_suspicious"), "as_of trait compared_with") == [
         *((date(2023, month, 28), fault, "portfolio") for month, fault in faults.items()),
@@ -165,5 +210,7 @@ def test_each_planted_fault_is_flagged_for_its_own_reason(table):
 
 
 def test_most_ordinary_deliveries_pass(spark, medium_dir):
-    flagged = audit.export_anomalies(spark, medium_dir).selectExpr("avg(int(is_suspicious))").first()[0]
+    flagged = audit.export_anomalies(spark, medium_dir).selectExpr(
+        "avg(int(is_suspicious))"
+    ).first()[0]
     assert 0 < flagged < 0.1

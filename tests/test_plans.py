@@ -52,7 +52,9 @@ def test_shuffle_counts(plan_of, name, shuffles):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(name))) == shuffles
 
 
-@pytest.mark.parametrize("name", ["top_contributors", "firmwide_contributors", "risk_decomposition"])
+@pytest.mark.parametrize(
+    "name", ["top_contributors", "firmwide_contributors", "risk_decomposition"]
+)
 def test_ranks_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"Arguments: .*(row_number|rank)\(.*Partial", plan_of(name))
 

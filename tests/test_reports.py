@@ -142,7 +142,12 @@ def test_a_restatement_without_a_portfolio_line_leaves_no_snapshot(table):
     rows = table(
         "style_rows",
         "portfolio_id exported_at asset_name row_no",
-        [(1, DELIVERED, None, 0), (1, RESTATED, "", 0), (2, DELIVERED, None, 7), (2, DELIVERED, None, 7)],
+        [
+            (1, DELIVERED, None, 0),
+            (1, RESTATED, "", 0),
+            (2, DELIVERED, None, 7),
+            (2, DELIVERED, None, 7),
+        ],
         report=STYLE_REPORT,
         **dict.fromkeys(STYLE_COLUMNS, 0.5),
     )

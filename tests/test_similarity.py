@@ -22,7 +22,10 @@ def holdings() -> dict[int, set[str]]:
     random = Random(0)
     core = {f"core{i}" for i in range(12)}
     sets = [set(core) for _ in range(15)]
-    sets += [set(random.sample(sorted(core), random.randint(6, 12))) | {f"own{i % 25}"} for i in range(60)]
+    sets += [
+        set(random.sample(sorted(core), random.randint(6, 12))) | {f"own{i % 25}"}
+        for i in range(60)
+    ]
     sets += [{f"chain{i + step}" for step in range(4)} for i in range(40)]
     sets += [set(random.sample("abcdefg", random.randint(1, 5))) for _ in range(50)]
     sets += [core | {f"wide{i}" for i in range(size)} for size in (3000, 1795, 1796)]
@@ -33,7 +36,9 @@ def holdings() -> dict[int, set[str]]:
 @pytest.fixture
 def held(spark, holdings):
     rows = [(key, AS_OF, asset) for key, assets in holdings.items() for asset in assets]
-    return spark.createDataFrame(rows + rows[:99], "portfolio_id bigint, as_of date, asset_id string")
+    return spark.createDataFrame(
+        rows + rows[:99], "portfolio_id bigint, as_of date, asset_id string"
+    )
 
 
 def true_pairs(holdings, threshold):
@@ -96,7 +101,10 @@ def distances_from(points, index) -> np.ndarray:
 @pytest.mark.parametrize("size", [1, 3, 80])
 def test_a_small_date_gets_its_exact_peers(spark, size):
     points = np.random.default_rng(0).integers(0, 2, size=(size, 8)).astype(float)
-    nearest = [np.argsort(distances_from(points, i), kind="stable")[: min(5, size - 1)] for i in range(size)]
+    nearest = [
+        np.argsort(distances_from(points, i), kind="stable")[: min(5, size - 1)]
+        for i in range(size)
+    ]
     assert peers_of(spark, points)["peer_id"].tolist() == np.concatenate(nearest).tolist()
 
 
@@ -113,5 +121,7 @@ def test_a_large_date_gets_nearly_all_its_true_peers(spark):
     np.testing.assert_allclose(peers["distance"], true_distance)
 
     found = peers["distance"].to_numpy().reshape(-1, 5)
-    hits = [found[i] <= np.sort(distances_from(points, i))[4] + 1e-12 for i in range(0, len(spread), 20)]
+    hits = [
+        found[i] <= np.sort(distances_from(points, i))[4] + 1e-12 for i in range(0, len(spread), 20)
+    ]
     assert np.mean(hits) >= 0.95

@@ -40,7 +40,10 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, stored):
     random, model = Random(0), {}
     assert stored.read().collect() == []
     for _ in range(7):
-        batch = {key: random.choices(["a", None], k=random.randint(0, 3)) for key in random.sample(range(6), 3)}
+        batch = {
+            key: random.choices(["a", None], k=random.randint(0, 3))
+            for key in random.sample(range(6), 3)
+        }
         rows = [(key, value) for key, group in batch.items() for value in group]
         covering = spark.createDataFrame(list(zip(batch)), "key int")
         stored.upsert(spark.createDataFrame(rows, SCHEMA), covering)
@@ -51,7 +54,9 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, stored):
 
 def test_a_failed_upsert_loses_nothing(spark, stored):
     stored.upsert(spark.createDataFrame([(1, "kept")], SCHEMA))
-    failing = spark.range(8).selectExpr("int(id) AS key", "if(id = 7, raise_error('stop'), 'new') AS value")
+    failing = spark.range(8).selectExpr(
+        "int(id) AS key", "if(id = 7, raise_error('stop'), 'new') AS value"
+    )
     with pytest.raises(PySparkException):
         stored.upsert(failing)
     assert values(stored.read(), "key value") == [(1, "kept")]
@@ -61,7 +66,22 @@ def test_a_failed_upsert_loses_nothing(spark, stored):
 
 def test_every_value_survives_a_csv_round_trip(spark, tmp_path):
     # Made-up texts that CSV dialects tend to damage.
-    texts = [" a ", " ", 'a"b', '"', '""', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#a", "N/A", "text"]
+    texts = [
+        " a ",
+        " ",
+        'a"b',
+        '"',
+        '""',
+        "a,b",
+        "\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "#a",
+        "N/A",
+        "text",
+    ]
     texts += ["null", "\t", "é😀", "x" * 100_000, None]
     folders = ["a/b", "007", "1.0", "50%=x: [y]*", " z ", "_hidden"]
     rows = [(folders[i % len(folders)], text, i, i / 7) for i, text in enumerate(texts)]

@@ -1,4 +1,4 @@
-"""Streaming jobs give the batch answer whatever the order, the batches, the stops and the replays."""
+"""Streaming jobs give the batch answer whatever the order, batches, stops and replays."""
 
 from pathlib import Path
 
@@ -62,7 +62,9 @@ def test_stateful_jobs(feed, hostile_dir, table, start, sql):
 def test_sector_history(spark, feed, hostile_dir):
     portfolios = read_table(spark, hostile_dir, "portfolios")
     kept = kept_sectors(read_table(spark, hostile_dir, "exposure_history"))
-    found = feed("sector_rows", lambda rows, job: reports.live_sector_history(rows, portfolios, kept, job))
+    found = feed(
+        "sector_rows", lambda rows, job: reports.live_sector_history(rows, portfolios, kept, job)
+    )
     assert_same_rows(found, run_sql(streams.STREAM_SECTOR_HISTORY_SQL, hostile_dir))
 
 

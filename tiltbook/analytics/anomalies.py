@@ -70,7 +70,7 @@ def delivery_profiles(
 
 
 def score_deliveries(profiles: DataFrame, limit: float = 5.0, fewest: int = 4) -> DataFrame:
-    """Each delivery's most unusual ``trait``, and as its ``score`` how many usual spreads it is off.
+    """Each delivery's most unusual ``trait``, with a ``score`` of how many spreads it is off.
 
     A delivery ``is_suspicious`` if the score is above ``limit``. A portfolio with fewer than
     ``fewest`` deliveries of a report has no habits yet, and is held against all portfolios.
@@ -121,4 +121,6 @@ def _finding(trait: Trait) -> str:
     spread = f"greatest(double({high} - {low}) / {_NORMAL_IQR}, {trait.smallest_spread})"
     return f"""struct(
         round(abs({trait.level(trait.name)} - {middle}) / {spread}, 6) AS score,
-        '{trait.name}' AS trait, double({trait.name}) AS observed, double({usual}[1]) AS expected)"""
+        '{trait.name}' AS trait,
+        double({trait.name}) AS observed,
+        double({usual}[1]) AS expected)"""

@@ -35,12 +35,15 @@ def connected_components(links: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def _merge_into_neighbours(links: DataFrame, group: Sequence[str], seed: int) -> DataFrame:
     smaller_end = f"if(xxhash64({seed}, node) < xxhash64({seed}, other), node, other)"
-    offers = links.selectExpr(*group, f"{smaller_end} AS offer", "explode(array(node, other)) AS node")
+    ends = "explode(array(node, other)) AS node"
+    offers = links.selectExpr(*group, f"{smaller_end} AS offer", ends)
     best = F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS component")
     return offers.groupBy(*group, "node").agg(best)
 
 
-def _links_between_components(links: DataFrame, merge: DataFrame, group: Sequence[str]) -> DataFrame:
+def _links_between_components(
+    links: DataFrame, merge: DataFrame, group: Sequence[str]
+) -> DataFrame:
     far_end = merge.selectExpr(*group, "node AS other", "component AS far")
     return (
         links.join(merge, [*group, "node"])

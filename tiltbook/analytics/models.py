@@ -51,7 +51,8 @@ def predict_active_risk(vectors: DataFrame, summary_rows: DataFrame, test_from:
         "active_share",
         "active_risk",
     )
-    known = cut_lineage(figures.where("active_share IS NOT NULL").join(vectors, list(PORTFOLIO_DATE)))
+    with_share = figures.where("active_share IS NOT NULL")
+    known = cut_lineage(with_share.join(vectors, list(PORTFOLIO_DATE)))
     cases = _with_features(known, *STYLE_COLUMNS, "active_share")
     training = cases.where("split = 'train' AND active_risk IS NOT NULL")
     if training.isEmpty():
@@ -74,14 +75,15 @@ def predict_sectors(
         .agg(*(F.expr(f"avg({name}) AS {name}") for name in STYLE_COLUMNS))
         .dropna()
     )
-    votes = asset_lines(asset_rows).where("sector IS NOT NULL").groupBy("asset_id", "sector").count()
+    classified = asset_lines(asset_rows).where("sector IS NOT NULL")
+    votes = classified.groupBy("asset_id", "sector").count()
     sectors = votes.groupBy("asset_id").agg(
         F.expr("min(struct(-count, sector)).sector AS known_sector")
     )
     split = f"""CASE WHEN known_sector IS NULL THEN 'unlabelled'
                      WHEN right(asset_id, 1) IN ({literals(test_endings)}) THEN 'test'
                      ELSE 'train' END"""
-    known = cut_lineage(means.join(sectors, "asset_id", "left").selectExpr("*", f"{split} AS split"))
+    known = cut_lineage(means.join(sectors, "asset_id", "left").withColumn("split", F.expr(split)))
     cases = _with_features(known, *STYLE_COLUMNS)
     training = cases.where("split = 'train'")
     shown = ("asset_id", "split", "known_sector")

@@ -54,7 +54,7 @@ def _as_one_block(points: DataFrame) -> DataFrame:
 
 
 def _along_curves(points: DataFrame, block_size: int, curves: int) -> DataFrame:
-    """Cut each Z-order curve into equal blocks, all between half of ``block_size`` and all of it."""
+    """Cut each Z-order curve into equal blocks of at least half and at most ``block_size``."""
     dimensions = len(STYLE_COLUMNS)
     random = np.random.default_rng(0)
     turns = np.linalg.qr(random.normal(size=(curves, dimensions, dimensions)))[0]

@@ -215,4 +215,5 @@ def _pair_of(a: str, b: str) -> list[str]:
 
 def _reaches(shared: str, both_sizes: str, threshold: Fraction) -> str:
     """The threshold test in whole numbers, so that no rounding decides a close case."""
-    return f"{shared} * {threshold.denominator} >= ({both_sizes} - {shared}) * {threshold.numerator}"
+    either = f"({both_sizes} - {shared})"
+    return f"{shared} * {threshold.denominator} >= {either} * {threshold.numerator}"

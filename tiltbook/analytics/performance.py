@@ -25,7 +25,7 @@ TRADING_DAYS_PER_YEAR = 252
 def stitched_returns(daily_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One series per portfolio out of its overlapping exports.
 
-    A day comes from the newest export, and the last line there, in which all ``columns`` can be read.
+    Of the lines of a day in which all ``columns`` can be read, the newest export's last one counts.
     """
     days = with_fractions(dated_lines(daily_rows, DAILY_RETURN_REPORT), columns)
     return (
@@ -47,7 +47,7 @@ def monthly_returns(daily_rows: DataFrame) -> DataFrame:
 
 
 def tracking_error(daily_rows: DataFrame, days: int = 20) -> DataFrame:
-    """Yearly realised active risk over the last ``days`` trading days; null until there are enough."""
+    """Yearly realised active risk over the last ``days`` trading days; null while fewer exist."""
     recent = f"OVER (PARTITION BY portfolio_id ORDER BY obs_date ROWS {days - 1} PRECEDING)"
     yearly = f"stddev_samp(active_pct) {recent} * sqrt({TRADING_DAYS_PER_YEAR})"
     return stitched_returns(daily_rows, ["active_pct"]).selectExpr(

@@ -21,7 +21,8 @@ def contribution_quantiles(holdings: DataFrame, accuracy: int = 1000) -> DataFra
         .agg(F.expr("count(specific_contrib) AS value_count"), F.expr(f"{estimate} AS estimates"))
         .where("value_count > 0")
         .selectExpr(
-            "* EXCEPT (estimates)", *(f"estimates[{i}] AS {name}" for i, name in enumerate(QUANTILES))
+            "* EXCEPT (estimates)",
+            *(f"estimates[{i}] AS {name}" for i, name in enumerate(QUANTILES)),
         )
     )
 

@@ -90,7 +90,8 @@ def _parser() -> ArgumentParser:
             choice.add_argument(flag, **_OPTIONS[flag])
 
     dates = ("--as-of", "--prior-as-of")
-    add("dashboard", _dashboard, *dates, "--out", "--histories", "--folder-per-portfolio", "--strict")
+    switches = ("--folder-per-portfolio", "--strict")
+    add("dashboard", _dashboard, *dates, "--out", "--histories", *switches)
     add("scorecards", _scorecards, "--as-of", "--out")
     add("countries", _countries, *dates, "--out", "--wide")
     add("check-copies", _check_copies, "--as-of", "--out")

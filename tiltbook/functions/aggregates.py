@@ -20,7 +20,7 @@ def exact(arithmetic: str) -> str:
 
 
 def exact_sum(value: str, where: str | None = None) -> str:
-    """SQL for the exact sum of a fraction over the rows that meet ``where``; null without values."""
+    """SQL for the exact sum of a fraction over the rows that meet ``where``, or null if none."""
     condition = f" FILTER (WHERE {where})" if where else ""
     return f"(sum(rint(({value}) * {_UNITS_IN_ONE})){condition} / {_UNITS_IN_ONE})"
 
@@ -31,6 +31,6 @@ def total(value: str, name: str | None = None, where: str | None = None) -> Colu
 
 
 def first_labelled(value: str, report: str, label: str, name: str) -> Column:
-    """``value`` on the first line of ``report`` that carries ``label``, even if it is null there."""
+    """``value`` on the first line of ``report`` that carries ``label``, even if it is null."""
     line = f"report = {literal(report)} AND row_label = {literal(label)}"
     return F.expr(f"min_by({value}, row_no) FILTER (WHERE {line}) AS {name}")

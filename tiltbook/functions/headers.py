@@ -59,6 +59,8 @@ HEADER_RULES = {
 def clean_header(
     header: str, report: str, rules: Mapping[str, HeaderRule] = HEADER_RULES
 ) -> Column:
-    """The short form of ``header`` under its ``report``'s rule. Other reports keep their headers."""
-    branches = (f"WHEN {literal(name)} THEN {rule.applied_to(header)}" for name, rule in rules.items())
+    """The short form of ``header`` under its ``report``'s rule. Other reports keep theirs."""
+    branches = (
+        f"WHEN {literal(name)} THEN {rule.applied_to(header)}" for name, rule in rules.items()
+    )
     return F.expr(f"CASE {report} {' '.join(branches)} ELSE {header} END")

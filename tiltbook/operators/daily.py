@@ -43,7 +43,7 @@ def month_end_sample(days: DataFrame) -> DataFrame:
 
 
 def last_line(rows: DataFrame) -> DataFrame:
-    """Each export's last row in file order, which is its earliest day if the file runs backwards."""
+    """Each export's last row in file order: its earliest day, if the file runs backwards."""
     return first_rows(rows, PORTFOLIO_DATE, "row_no DESC").drop("rank_no")
 
 

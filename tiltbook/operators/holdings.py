@@ -79,7 +79,7 @@ def stock_selection(holdings: DataFrame) -> DataFrame:
         total("specific_contrib", "not_held", where=f"status = '{NOT_HELD}'"),
         total("specific_contrib", "out_of_benchmark", where=f"status = '{OUT_OF_BENCHMARK}'"),
     )
-    return by_status.selectExpr("*", f"{exact('held + not_held + out_of_benchmark')} AS grand_total")
+    return by_status.withColumn("grand_total", F.expr(exact("held + not_held + out_of_benchmark")))
 
 
 def attribution_matrix(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
@@ -90,7 +90,9 @@ def attribution_matrix(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
     sums = holdings.groupBy(*PORTFOLIO_DATE, "sector").agg(
         *map(total, _MATRIX_COLUMNS + _FOREIGN_COLUMNS), total("active_contrib", "total_active")
     )
-    domestic = portfolios.where("profile = 'domestic'").selectExpr("portfolio_id", "true AS domestic")
+    domestic = portfolios.where("profile = 'domestic'").selectExpr(
+        "portfolio_id", "true AS domestic"
+    )
     return sums.join(domestic, "portfolio_id", "left").selectExpr(
         *PORTFOLIO_DATE,
         "sector",
@@ -111,6 +113,8 @@ def turnover(holdings: DataFrame) -> DataFrame:
     moves = with_prior_period(weights, ["portfolio_id"], "as_of", ["asset_id"], "weight")
     traded = exact_sum("abs(coalesce(value, 0) - coalesce(prior_value, 0))")
     return moves.groupBy(*PORTFOLIO_DATE, F.expr("prior_period AS prior_as_of")).agg(
-        *(F.expr(f"count_if(movement = '{kind}') AS {kind}") for kind in ("entered", "exited", "kept")),
+        F.expr("count_if(movement = 'entered') AS entered"),
+        F.expr("count_if(movement = 'exited') AS exited"),
+        F.expr("count_if(movement = 'kept') AS kept"),
         F.expr(f"{traded} / 2 AS turnover"),
     )

@@ -43,7 +43,9 @@ def with_prior_period(
     steps = (
         rows.select(*series, period)
         .distinct()
-        .selectExpr("*", f"lag({period}) {in_order} AS before", f"lead({period}) {in_order} AS after")
+        .selectExpr(
+            "*", f"lag({period}) {in_order} AS before", f"lead({period}) {in_order} AS after"
+        )
         .where("coalesce(before, after) IS NOT NULL")
     )
     # Each row takes part twice: in its own period, and as the prior side of the next.

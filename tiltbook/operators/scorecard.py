@@ -57,7 +57,8 @@ def headline_figures(summary_rows: DataFrame) -> DataFrame:
     """
     lines = summary_rows.where(f"report IN ('{HEADLINE_REPORT}', '{RETURN_TABLE_REPORT}')")
     # A failed cast is slow, so the dates and notes on other lines are not even tried.
-    is_share = f"row_label IN ({literals(['Active Share', 'Active Risk', 'Total Active', *EFFECTS])})"
+    shares = ("Active Share", "Active Risk", "Total Active", *EFFECTS)
+    is_share = f"row_label IN ({literals(shares)})"
     figure = F.when(F.expr(is_share), fraction("cell_text")).when(
         F.expr("row_label = 'Predicted Beta'"), number("cell_text")
     )

@@ -82,7 +82,8 @@ def _copy_lines(blocks: DataFrame) -> DataFrame:
 
     # Most lines only need padding, which is far cheaper than taking them apart.
     padded = f"concat(raw, repeat(',', width - {cell_count('raw')}))"
-    cells = f"slice({line_cells('raw')} || array_repeat('', start_col + width), start_col + 1, width)"
+    filled_up = f"{line_cells('raw')} || array_repeat('', start_col + width)"
+    cells = f"slice({filled_up}, start_col + 1, width)"
     return lines.where("raw IS NOT NULL").selectExpr(
         "*",
         "if(pos > 0, start_row + pos - 1, NULL) AS line_no",

@@ -116,6 +116,8 @@ def _compare(
     )
     exposure = country_exposure(fitting_rows(trees, "country_rows"), inputs.country_codes)
     needed = inputs.roster.where(_IS_MEMBER).selectExpr(
-        "portfolio_id", f"explode(array({literals(dates)})) AS as_of", f"'{COUNTRY_REPORT}' AS report"
+        "portfolio_id",
+        f"explode(array({literals(dates)})) AS as_of",
+        f"'{COUNTRY_REPORT}' AS report",
     )
     return compare_dates(exposure, members, as_of, prior_as_of), load_problems(needed, trees)

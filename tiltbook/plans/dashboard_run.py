@@ -60,7 +60,9 @@ def run_dashboard(
         current = blocks.where(f"enabled AND as_of = {literal(as_of)}")
         figures, *_ = run_together(
             spark,
-            lambda: _write_outputs(Loaded(inputs, current, histories), folder, folder_per_portfolio),
+            lambda: _write_outputs(
+                Loaded(inputs, current, histories), folder, folder_per_portfolio
+            ),
             lambda: write_comparison(inputs, blocks, as_of, prior_as_of, folder),
             lambda: write_copies(current, f"{folder}/check", folder_per_portfolio),
             lambda: write_csv(roster, f"{folder}/portfolios", ["portfolio_id"]),

@@ -68,7 +68,7 @@ def repair_sector_date(inputs: RunInputs, histories: Histories, as_of: date) ->
 
 
 def publish_charts(histories: Histories, output_dir: str) -> None:
-    """Publish both stored histories wide: all styles in one table, sectors in a sheet per portfolio."""
+    """Publish the stored histories wide: styles in one table, sectors as a sheet per portfolio."""
     spark = histories.styles.spark
     styles = wide_styles(histories.styles.read())
     lines = _sector_sheets(histories.sectors.read())

@@ -65,7 +65,8 @@ def wanted_reports(
     if reports:
         entries = entries.where(f"report IN ({literals(reports)})")
     if dates:
-        entries = entries.selectExpr("*", f"explode(array({literals(sorted(set(dates)))})) AS as_of")
+        each_date = f"explode(array({literals(sorted(set(dates)))}))"
+        entries = entries.selectExpr("*", f"{each_date} AS as_of")
     return entries
 
 

@@ -11,7 +11,7 @@ MAX_ACTIONS_AT_ONCE = 8
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run all actions and return their results in order. A failure is raised once all have ended."""
+    """Run all actions and give their results in order. A failure is raised once all have ended."""
     in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(in_session(action)) for action in actions]

@@ -91,7 +91,7 @@ FROM figures WHERE figure IS NOT NULL GROUP BY ALL
 
 
 def export_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery scored against its portfolio's usual exports, with the reason for its score."""
+    """Every delivery scored against its portfolio's usual exports, with the reason."""
     tables = ("asset_rows", "sector_rows", "country_rows", "summary_rows")
     rows = (read_table(spark, data_dir, table) for table in tables)
     return score_deliveries(delivery_profiles(*rows))

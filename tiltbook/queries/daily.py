@@ -180,12 +180,13 @@ def risk_forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.forecast_bias(_daily_rows(spark, data_dir))
 
 
+_ACTIVE_POSITIVE = f"{pct('active_pct')} > 0"
 RISK_FORECAST_BIAS_SQL = f"""
 WITH scores AS (
     SELECT r.portfolio_id, r.as_of, {pct("f.active_pct")}::DOUBLE AS forecast,
            {pct("r.active_pct")}::DOUBLE * sqrt(252) / forecast AS score
     FROM {_one_line_per_day("time_series_return_attr", "portfolio_id, as_of", _ACTIVE_READABLE)} r
-    ASOF JOIN {_one_line_per_day("factors_risk", "portfolio_id, as_of", pct("active_pct") + "> 0")} f
+    ASOF JOIN {_one_line_per_day("factors_risk", "portfolio_id, as_of", _ACTIVE_POSITIVE)} f
       ON r.portfolio_id = f.portfolio_id AND r.as_of = f.as_of AND r.obs_date > f.obs_date
 )
 SELECT portfolio_id, as_of, count(*) AS day_count, avg(forecast) AS mean_forecast,

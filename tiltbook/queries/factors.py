@@ -38,7 +38,7 @@ STYLE_ATTRIBUTION_SQL = _attribution("style", "/Risk Indices", "factor")
 
 
 def country_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exposure, return contribution and risk contribution of each country, for benchmark members."""
+    """Exposure, return and risk contribution of each country, for benchmark members."""
     rows = read_table(spark, data_dir, "factor_rows")
     members = read_table(spark, data_dir, "benchmark_members")
     return factors.country_attribution(rows, members)

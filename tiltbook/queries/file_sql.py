@@ -130,7 +130,8 @@ def _rows_of(table: str, on_dates: str) -> str:
                 for name, cell in cells.items()
             )
             selects.append(
-                f"""SELECT portfolio_id, as_of, report, row_no, modified_at AS exported_at, {columns}
+                f"""SELECT portfolio_id, as_of, report, row_no, modified_at AS exported_at,
+                           {columns}
                     FROM detail_rows WHERE fits AND report = '{report}' AND ({on_dates})"""
             )
     return " UNION ALL BY NAME ".join(selects)

@@ -36,7 +36,7 @@ BACKFILL_LAST = date(2023, 8, 31)
 
 
 def report_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tables each portfolio is due to get, so that a catalog change can be seen before a run."""
+    """Which tables each portfolio is due to get, to check a catalog change before a run."""
     return due_outputs(RunInputs.from_tables(spark, data_dir).roster)
 
 
@@ -93,7 +93,9 @@ _WRITTEN_ROWS = " UNION ALL ".join(
         ))) AS size FROM ({sql})"""
     for name, sql in (_FOR_EVERY_PROFILE | _NOT_FOR_AGGREGATES).items()
 )
-_RUN_TABLES = ["asset_rows", "style_rows", "daily_rows", "factor_rows", "summary_rows", "sector_rows"]
+_RUN_TABLES = [
+    "asset_rows", "style_rows", "daily_rows", "factor_rows", "summary_rows", "sector_rows"
+]
 DASHBOARD_RUN_SQL = f"""
 WITH {file_sql.row_tables(_RUN_TABLES, [RUN_DATE])}
 SELECT portfolio_id, output_name, count(size) AS row_count, coalesce(sum(size), 0) AS control_total
@@ -154,7 +156,8 @@ def check_copies(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) ->
 
 CHECK_COPIES_SQL = f"""
 WITH {file_sql.SHEETS}, copies AS (
-    SELECT *, list_filter(data, lambda r, i: {file_sql.in_range("i - 1", "len(data)", "row")}) AS kept,
+    SELECT *,
+           list_filter(data, lambda r, i: {file_sql.in_range("i - 1", "len(data)", "row")}) AS kept,
            list_filter(range(len(header)),
                        lambda c: {file_sql.in_range("c", "len(header)", "col")}) AS columns
     FROM sheets JOIN portfolios USING (portfolio_id)
@@ -220,7 +223,8 @@ _ARCHIVED_FILES = f"""(
     JOIN export_files ON portfolio_code = regexp_extract(file_path, '^archive/[^_]*_([^/]*) ', 1)
     WHERE contains(split_part(file_path, '/', 3), 'Facs exposure vs BMK') AND as_of IS NOT NULL)"""
 _ARCHIVED_EXPOSURES = ", ".join(
-    f"{finite(file_sql.under(f'FaCS {style} - Active'))} AS {name}" for style, name in STYLES.items()
+    f"{finite(file_sql.under(f'FaCS {style} - Active'))} AS {name}"
+    for style, name in STYLES.items()
 )
 STYLE_HISTORY_BACKFILL_SQL = f"""
 SELECT portfolio_id, as_of, file_path, row_no, {_ARCHIVED_EXPOSURES}

@@ -22,7 +22,9 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "tiltbook", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "tiltbook", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. The master comes from ``spark-submit`` or from ``settings``."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

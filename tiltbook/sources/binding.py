@@ -22,10 +22,10 @@ _CELL_READERS = {"string": F.expr, "bigint": whole_number, "double": number}
 def with_fit(sheets: DataFrame) -> DataFrame:
     """Add each sheet's ``status`` and its number of ``missing_headers``.
 
-    The status is ``ok``, ``missing_headers`` or ``no_header``. Order and extra headers don't matter.
+    The status is ``ok``, ``missing_headers`` or ``no_header``. Order and extras do not matter.
     """
     required = _by_report(
-        {report: f"array({literals(layout.required_headers)})" for report, layout in LAYOUTS.items()},
+        {name: f"array({literals(layout.required_headers)})" for name, layout in LAYOUTS.items()},
         default="array()",
     )
     counted = sheets.selectExpr("*", f"size(array_except({required}, header)) AS missing_headers")

@@ -1,4 +1,4 @@
-"""The report catalog: which exports each portfolio has, what they are called and how to cut them."""
+"""The report catalog: which exports each portfolio has, their names, and how to cut them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -39,7 +39,7 @@ def open_sub_tables(exports: DataFrame, names: Sequence[str] | None = (DETAIL,))
 
 
 def open_whole(files: DataFrame, skiprows: int | str = 0) -> DataFrame:
-    """One sheet per file, with all that follows the preamble. ``skiprows`` may be a SQL expression."""
+    """One sheet per file, with all that follows the preamble. ``skiprows`` may be given as SQL."""
     return _split_file(files, str(skiprows)).selectExpr(
         "*", "0 AS start_row", "size(lines) AS height", "0 AS start_col", "size(header) AS width"
     )
@@ -77,7 +77,11 @@ def sheet_cells(sheets: DataFrame, keep: Sequence[str]) -> DataFrame:
     rows = block_rows(spread(in_blocks(narrowed)), [*keep, "header", "start_col"])
     columns = rows.selectExpr("* EXCEPT (header)", "posexplode(header) AS (pos, header)")
     return columns.selectExpr(
-        *keep, "row_no", "start_col + pos AS col_no", "header", "get(cells, start_col + pos) AS cell"
+        *keep,
+        "row_no",
+        "start_col + pos AS col_no",
+        "header",
+        "get(cells, start_col + pos) AS cell",
     )
 
 

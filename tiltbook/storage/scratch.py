@@ -44,7 +44,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Compute ``rows`` once into Parquet, so that each reader in the block scans only what it needs.
+    """Compute ``rows`` once into Parquet, so that each later reader scans only what it needs.
 
     The files go to a folder that this call creates, and only that folder is removed afterwards.
     """

@@ -20,7 +20,7 @@ from tiltbook.terms import PORTFOLIO_DATE, STYLE_COLUMNS
 
 
 def live_stock_selection(asset_rows: DataFrame, folder: str, every: str | None = None) -> LiveTable:
-    """Keep the stock selection table. Its state is one row of sums per portfolio, date and sector."""
+    """Keep the stock selection table. Its state is a row of sums per portfolio, date and sector."""
     sums = stock_selection(clean_holdings(asset_rows))
     return keep_upserted(sums, [*PORTFOLIO_DATE, "sector"], folder, every)
 
@@ -60,7 +60,9 @@ def live_sector_history(
     wins. A split delivery so becomes whole, and an old or replayed one changes nothing.
     """
     keys = list(PORTFOLIO_DATE)
-    start = starting_history.selectExpr("*", "timestamp(NULL) AS exported_at", "bigint(NULL) AS row_no")
+    start = starting_history.selectExpr(
+        "*", "timestamp(NULL) AS exported_at", "bigint(NULL) AS row_no"
+    )
     history = KeyedTable.shaped_like(start, f"{folder}/table", keys)
     history.start_from(start)
 
