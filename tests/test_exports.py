@@ -57,6 +57,10 @@ def test_each_naming_convention_finds_its_file(table, catalog):
     found = discovery.discover_exports(files, catalog(entries))
     assert values(found, "report file_path") == sorted(zip(entries, entries))
 
+    with_another = files.union(table("export_files", "file_path", [(path("P_0 S", "G#.csv"),)]))
+    likely = discovery.likely_files(with_another, catalog(entries))
+    assert values(likely, "file_path") == values(files, "file_path")
+
 
 def test_the_greatest_path_wins_and_look_alikes_match_nothing(table, catalog):
     current, superseded = path("All", "F#9.csv"), path("All", "F#10.csv")

@@ -13,7 +13,8 @@ from tiltbook.plans.country_run import run_comparison_sheets
 from tiltbook.plans.histories import Histories
 from tiltbook.plans.holdings_load import load_holdings
 from tiltbook.plans.loading import RunInputs
-from tiltbook.queries.exports import PRIOR_DATE, RUN_DATE
+from tiltbook.plans.publishing import publish_by_benchmark
+from tiltbook.queries.exports import PRIOR_DATE, RUN_DATE, export_line_quarantine
 from tiltbook.queries.runs import country_comparison_run
 from tiltbook.sources.layouts import LAYOUTS
 from tiltbook.storage.editions import current_edition
@@ -274,6 +275,26 @@ def test_reloading_holdings_replaces_rows_and_quarantine(spark, table, tmp_path)
     )
 
 
+def test_publishing_again_replaces_every_benchmark_folder(spark, table, tmp_path):
+    rows = table("summary_rows", "portfolio_id", [(1,), (1,), (2,)]).select(
+        "portfolio_id", "row_no"
+    )
+    for benchmark in ("World", "Asia/Pacific"):
+        members = table("benchmark_members", "benchmark_name priority", [(benchmark, 1)] * 2)
+        publish_by_benchmark(rows, members, str(tmp_path), rows.columns)
+    edition = local_path(current_edition(spark, str(tmp_path)))
+    assert {folder.name: records(folder, "row_no") for folder in edition.glob("folder_name=*")} == {
+        "folder_name=Asia_Pacific": [("0",), ("1",)],
+        "folder_name=Unassigned": [("2",)],
+    }
+
+
+def test_a_rerun_does_not_double_the_quarantine(spark, small_dir, tmp_path):
+    first, second = (export_line_quarantine(spark, small_dir, str(tmp_path)) for _ in range(2))
+    assert 0 < first.count() == second.count()
+    assert spark.read.parquet(current_edition(spark, str(tmp_path))).count() == first.count()
+
+
 def test_queries_and_streams_run_from_the_command_line(spark, small_dir, tmp_path, capsys):
     main(["--tables", small_dir, "query", "benchmark_assign", "--out", str(tmp_path / "query")])
     main(["--tables", small_dir, "stream", "readiness", "--out", str(tmp_path / "stream")])

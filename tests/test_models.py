@@ -167,41 +167,35 @@ def test_many_distinct_assets_are_estimated_within_five_percent(spark, table):
     assert estimates == [(pytest.approx(200_000, rel=0.05),)] * 3
 
 
+def sector_export(month: int, fault: str | None) -> list[tuple]:
+    """A made-up steady export, deliberately damaged in one trait."""
+    as_of = date(2023, month, 28)
+    delay = timedelta(days=60 if fault == "delay_days" else month % 3)
+    sector = None if fault == "unlabelled_share" else "Power"
+    damaged = {"figure_size": "0.03", "unreadable_share": "#VALUE!", "copies_earlier_date": "3.01%"}
+    figure = damaged.get(fault, f"3.{month:02d}%")
+    size = 3 if fault == "line_count" else 30 + month % 2
+    return [(1, as_of, datetime(2023, month, 28) + delay, sector, figure, i) for i in range(size)]
+
+
 def test_each_planted_fault_is_flagged_for_its_own_reason(table):
-    # A made-up year of steady sector exports, five of them deliberately damaged.
     faults = {
         2: "line_count",
         4: "figure_size",
         6: "unreadable_share",
         8: "unlabelled_share",
         10: "delay_days",
+        11: "copies_earlier_date",
     }
-    lines = []
-    for month in range(1, 13):
-        fault = faults.get(month)
-        stamp = datetime(2023, month, 28) + timedelta(
-            days=60 if fault == "delay_days" else month % 3
-        )
-        figure = {"figure_size": "0.03", "unreadable_share": "#VALUE!"}.get(fault, f"3.{month}%")
-        line = (
-            1,
-            date(2023, month, 28),
-            stamp,
-            None if fault == "unlabelled_share" else "Power",
-            figure,
-        )
-        lines += [line] * (3 if fault == "line_count" else 30 + month % 2)
-    lines.append((2, AS_OF, datetime(2024, 9, 1), "Power", "50%"))
-    sectors = table(
-        "sector_rows", "portfolio_id as_of exported_at sector portfolio_exposure", lines
-    )
-    assets, countries, summary = (
-        table(name, "", []) for name in ("asset_rows", "country_rows", "summary_rows")
+    lines = [line for month in range(1, 13) for line in sector_export(month, faults.get(month))]
+    lines.append((2, AS_OF, datetime(2024, 9, 1), "Power", "50%", 0))
+    columns = "portfolio_id as_of exported_at sector portfolio_exposure row_no"
+    others = {name: table(name, "", []) for name in ("asset_rows", "country_rows", "summary_rows")}
+    profiles = anomalies.delivery_profiles(
+        sector_rows=table("sector_rows", columns, lines), **others
     )
 
-    scored = anomalies.score_deliveries(
-        anomalies.delivery_profiles(assets, sectors, countries, summary)
-    )
+    scored = anomalies.score_deliveries(profiles)
     assert scored.count() == 13
     assert values(scored.where("is_suspicious"), "as_of trait compared_with") == [
         *((date(2023, month, 28), fault, "portfolio") for month, fault in faults.items()),
@@ -210,7 +204,5 @@ def test_each_planted_fault_is_flagged_for_its_own_reason(table):
 
 
 def test_most_ordinary_deliveries_pass(spark, medium_dir):
-    flagged = audit.export_anomalies(spark, medium_dir).selectExpr(
-        "avg(int(is_suspicious))"
-    ).first()[0]
-    assert 0 < flagged < 0.1
+    scored = audit.export_anomalies(spark, medium_dir)
+    assert 0 < scored.selectExpr("avg(int(is_suspicious))").first()[0] < 0.1

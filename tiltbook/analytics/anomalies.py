@@ -39,17 +39,18 @@ class Trait:
 
 TRAITS = (
     Trait("line_count", "greatest(0.1, 1 / line_count)", grows_with_portfolio=True),
-    Trait("figure_size", "0.5", grows_with_portfolio=True),
+    Trait("figure_size", "greatest(0.15, 2 / line_count)", grows_with_portfolio=True),
     Trait("unreadable_share", "greatest(0.04, 1 / line_count)"),
     Trait("unlabelled_share", "greatest(0.04, 1 / line_count)"),
     Trait("delay_days", "3"),
+    Trait("copies_earlier_date", "0.1"),
 )
 
 
 def delivery_profiles(
     asset_rows: DataFrame, sector_rows: DataFrame, country_rows: DataFrame, summary_rows: DataFrame
 ) -> DataFrame:
-    """One row of traits per delivery, judged by each line's label and its main figure."""
+    """One row of traits per delivery, taken from each line's label and its main figure."""
     sources = [
         _lines(asset_rows, "asset_name", "active_weight"),
         _lines(_of_report(sector_rows, SECTOR_REPORT), "sector", "portfolio_exposure"),
@@ -64,9 +65,13 @@ def delivery_profiles(
             F.expr(f"{exact_sum('abs(figure)')} / nullif(count(figure), 0) AS figure_size"),
             F.expr("avg(int(figure IS NULL)) AS unreadable_share"),
             F.expr("avg(int(label IS NULL)) AS unlabelled_share"),
+            F.expr("bit_xor(xxhash64(row_no, label, figure)) AS content"),
         )
     )
-    return profiles.withColumn("delay_days", delay_days())
+    # An old export that was sent again under a new date looks normal in every other way.
+    is_stale = "as_of > min(as_of) OVER (PARTITION BY portfolio_id, report, content)"
+    traits = {"delay_days": delay_days(), "copies_earlier_date": F.expr(f"int({is_stale})")}
+    return profiles.withColumns(traits).drop("content")
 
 
 def score_deliveries(profiles: DataFrame, limit: float = 5.0, fewest: int = 4) -> DataFrame:
@@ -103,7 +108,7 @@ def _of_report(rows: DataFrame, report: str) -> DataFrame:
 
 def _lines(rows: DataFrame, label: str, figure: str) -> DataFrame:
     read = rows.withColumn("figure", fraction(figure))
-    return read.selectExpr(*DELIVERY, f"{label} AS label", "figure")
+    return read.selectExpr(*DELIVERY, "row_no", f"{label} AS label", "figure")
 
 
 def _quartiles(whose: str) -> list[Column]:

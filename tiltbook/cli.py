@@ -1,5 +1,6 @@
 """Portfolio risk and attribution reporting on Apache Spark."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -71,6 +72,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in sorted(all_queries().items()):
             print(f"{name:30}{query.__doc__}")
     else:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("tiltbook").setLevel(logging.INFO)
         options.command(build_session(), options)
 
 

@@ -12,7 +12,7 @@ from tiltbook.functions.literals import literal, literals
 from tiltbook.operators.benchmarks import with_benchmark
 from tiltbook.sources.binding import FITS, row_table, with_fit
 from tiltbook.sources.catalog import NAMING_OPTIONS, catalog_reports
-from tiltbook.sources.discovery import discover_exports, with_contents
+from tiltbook.sources.discovery import discover_exports, likely_files, with_contents
 from tiltbook.sources.sheets import DETAIL, in_blocks, open_sub_tables
 from tiltbook.sources.tables import read_table
 from tiltbook.storage.scratch import staged
@@ -83,20 +83,16 @@ def expected_exports(inputs: RunInputs, as_of: date, prior_as_of: date) -> DataF
 
 
 def current_exports(wanted: DataFrame, files: DataFrame) -> DataFrame:
-    """The current file of every wanted catalog entry, with its text.
-
-    The portfolio's own columns travel along, so that later steps can filter on them without a join.
-    """
-    found = discover_exports(files, wanted)
-    return with_contents(found.drop(*NAMING_OPTIONS, "naming", "folder", "stem"), files)
+    """The current file of every wanted catalog entry, with its text."""
+    return with_contents(_current_files(wanted, files), files)
 
 
 def staged_blocks(
     wanted: DataFrame, files: DataFrame, names: Sequence[str] = (DETAIL,)
 ) -> AbstractContextManager[DataFrame]:
     """Open and check the wanted exports once, and keep them by report while a job's steps run."""
-    sheets = with_fit(open_sub_tables(current_exports(wanted, files), names))
-    return staged(in_blocks(sheets), partition_by=["report"])
+    exports = with_contents(_current_files(wanted, files), likely_files(files, wanted))
+    return staged(in_blocks(with_fit(open_sub_tables(exports, names))), partition_by=["report"])
 
 
 def loaded_files(blocks: DataFrame) -> DataFrame:
@@ -117,3 +113,8 @@ def load_problems(expected: DataFrame, blocks: DataFrame) -> DataFrame:
         .selectExpr(*EXPORT, "coalesce(status, 'missing') AS problem", "file_path")
         .where(f"problem != '{FITS}'")
     )
+
+
+def _current_files(wanted: DataFrame, files: DataFrame) -> DataFrame:
+    """The portfolio's own columns travel along, so later steps filter on them without a join."""
+    return discover_exports(files, wanted).drop(*NAMING_OPTIONS, "naming", "folder", "stem")

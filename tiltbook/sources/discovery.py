@@ -15,9 +15,16 @@ from tiltbook.terms import EXPORT
 
 EXPORTS_FOLDER = "exports"
 
-_EXPORT_PATH = rf"^{EXPORTS_FOLDER}/([^/]{{10}})/\1_([^/]*)/\1_([^/]*#)[^/#]*\.csv\z"
+_EXPORT_PATH = rf"^{EXPORTS_FOLDER}/([^/]{{10}})/\1_[^/]*+/\1_[^/]*\.csv\z"
 _PLACE = ["folder", "stem"]
 
+# SQL for an export's folder and file name, without the date that leads each.
+_FOLDER = "substring(split_part(file_path, '/', 3), 12)"
+_NAME = "substring(substring_index(file_path, '/', -1), 12)"
+
+_ENDING_LENGTH = 8
+_ENDING_BUCKETS = 2**16
+
 
 def exports_on(files: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The files in the export folders of ``dates``. The filter reaches the file scan."""
@@ -46,6 +53,23 @@ def with_contents(chosen: DataFrame, files: DataFrame) -> DataFrame:
     return chosen.hint("shuffle_hash").join(files, "file_path")
 
 
+def likely_files(files: DataFrame, reports: DataFrame) -> DataFrame:
+    """Drop files whose stem ends unlike any in ``reports``, so that their text is never shuffled.
+
+    A stem ends in its report's file name, so this keeps little more than the wanted reports, and
+    never drops a match. A fixed number of hash buckets for the endings bounds the broadcast.
+    """
+
+    def bucket(stem: str) -> str:
+        return f"pmod(xxhash64(right({stem}, {_ENDING_LENGTH})), {_ENDING_BUCKETS})"
+
+    # A name with several ``#`` has several possible stems. Its bucket, -1, is always wanted.
+    wanted = reports.selectExpr(f"explode(array({bucket('stem')}, -1)) AS wanted").distinct()
+    only_stem = bucket(f"substring_index({_NAME}, '#', 1)")
+    is_wanted = F.expr(f"if({_NAME} LIKE '%#%#%', -1, {only_stem}) = wanted")
+    return files.join(F.broadcast(wanted), is_wanted, "left_semi")
+
+
 def missing_exports(expected: DataFrame, files: DataFrame) -> DataFrame:
     """The expected exports that no file matches, with the place where each was sought."""
     missing = expected.join(_shuffled(_readings(files)), ["as_of", *_PLACE], "left_anti")
@@ -91,15 +115,15 @@ def _delivered(files: DataFrame) -> DataFrame:
 
 def _readings(files: DataFrame) -> DataFrame:
     """Each way to read a path as date, folder and stem. A stem may end at any ``#`` of the name."""
-    folder = f"regexp_extract(file_path, r'{_EXPORT_PATH}', 2)"
-    name = f"regexp_extract(file_path, r'{_EXPORT_PATH}', 3)"
-    stems = f"""transform(
-        regexp_extract_all({name}, '#', 0), (_, i) -> substring_index({name}, '#', i + 1))"""
+    stems = """transform(
+        regexp_extract_all(name, '#', 0), (_, i) -> substring_index(name, '#', i + 1))"""
     return (
         _delivered(files)
-        .selectExpr("*", f"{folder} AS folder", f"explode({stems}) AS stem")
+        .where(f"file_path RLIKE r'{_EXPORT_PATH}'")
         .withColumn("as_of", day(f"substring(file_path, {len(EXPORTS_FOLDER) + 2}, 10)"))
         .where("as_of IS NOT NULL")
+        .selectExpr("*", f"{_FOLDER} AS folder", f"{_NAME} AS name")
+        .selectExpr("* EXCEPT (name)", f"explode({stems}) AS stem")
     )
 
 

@@ -6,6 +6,7 @@ earlier output in one step, and a job that stops halfway leaves the earlier outp
 A folder has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from tiltbook.storage.folders import matching_paths, write_note
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
+logger = logging.getLogger(__name__)
+
 
 def edition_folder(root: str, number: int) -> str:
     """The folder of one edition under ``root``."""
@@ -43,6 +46,7 @@ def new_edition(spark: SparkSession, root: str) -> Iterator[str]:
     folder = edition_folder(root, max(started, default=0) + 1)
     yield folder
     write_note(spark, f"{folder}/{PUBLISHED_MARKER}")
+    logger.info("Published %s", folder)
 
 
 def publish_table(rows: DataFrame, root: str) -> DataFrame:

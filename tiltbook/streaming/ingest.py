@@ -33,7 +33,8 @@ def live_exports(
 ) -> LiveTable:
     """Start the ingest. Its table shows each export's current file, rows and filled cells.
 
-    A file is opened only if its path is greater than that of the one already stored.
+    A file is opened only if its path is greater than that of the one already stored. The catalog is
+    fixed at the start, so restart the job after changing it.
     """
     spark = portfolios.sparkSession
     reports = catalog_reports(portfolios)
