@@ -61,9 +61,7 @@ def wanted_reports(
     portfolios: DataFrame, reports: Sequence[str] = (), dates: Sequence[date] = ()
 ) -> DataFrame:
     """The portfolios' catalog entries, narrowed to the given reports and dates, if any."""
-    entries = catalog_reports(portfolios)
-    if reports:
-        entries = entries.where(f"report IN ({literals(reports)})")
+    entries = catalog_reports(portfolios, only=reports)
     if dates:
         each_date = f"explode(array({literals(sorted(set(dates)))}))"
         entries = entries.selectExpr("*", f"{each_date} AS as_of")

@@ -12,6 +12,8 @@ SETTINGS = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Report tables are some ten times larger in memory than on disk; size broadcasts by that.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Let Spark clear away its checkpoints once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state never expires, so it is kept on disk and not on the heap.

@@ -1,9 +1,12 @@
 """The report catalog: which exports each portfolio has, their names, and how to cut them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiltbook.functions.csv_text import BYTE_ORDER_MARK
+from tiltbook.functions.literals import literal
 
 NAMING_OPTIONS = (
     "filename",
@@ -18,23 +21,21 @@ READ_OPTIONS = ("skiprows", "start_row", "end_row", "start_col", "end_col")
 # Reports and sub-tables are map keys, so a new name needs no change of schema.
 _SUB_TABLE = f"struct<{', '.join(f'{name}: int' for name in READ_OPTIONS)}>"
 _NAMES = ", ".join(f"{name}: string" for name in NAMING_OPTIONS)
-REPORTS_SCHEMA = f"map<string, struct<{_NAMES}, sub_tables: map<string, {_SUB_TABLE}>>>"
+_ENTRY = f"struct<{_NAMES}, sub_tables: map<string, {_SUB_TABLE}>>"
+REPORTS_SCHEMA = f"map<string, {_ENTRY}>"
 
 _CATALOG_FILE_SCHEMA = """map<string, struct<
     portfolio_code: string, portfolio_prefix: string, portfolio_name: string,
     profile: string, enabled: boolean, sector_history: boolean, tables: string>>"""
 
 
-def catalog_reports(portfolios: DataFrame) -> DataFrame:
+def catalog_reports(portfolios: DataFrame, only: Sequence[str] = ()) -> DataFrame:
     """One row per portfolio and report, with the ``folder`` and file ``stem`` of its exports.
 
-    An entry follows one of five naming conventions, chosen by the first option that it has.
+    An entry follows one of five naming conventions, chosen by the first option that it has. If
+    ``only`` names some reports, the other entries are not even parsed.
     """
-    entries = portfolios.selectExpr(
-        "* EXCEPT (reports_json)",
-        f"explode(from_json(reports_json, '{REPORTS_SCHEMA}')) AS (report, entry)",
-    )
-    named = entries.selectExpr(
+    named = _entries(portfolios, only).selectExpr(
         "* EXCEPT (entry)",
         "entry.*",
         """CASE WHEN entry.trailing_name IS NOT NULL THEN 'trailing_name'
@@ -98,6 +99,17 @@ def read_benchmark_file(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _entries(portfolios: DataFrame, only: Sequence[str]) -> DataFrame:
+    if not only:
+        every = f"explode(from_json(reports_json, '{REPORTS_SCHEMA}'))"
+        return portfolios.selectExpr("* EXCEPT (reports_json)", f"{every} AS (report, entry)")
+    schema = ", ".join(f"`{report}` {_ENTRY}" for report in only)
+    parsed = portfolios.selectExpr("*", f"from_json(reports_json, {literal(schema)}) AS parsed")
+    pairs = ", ".join(f"{literal(report)}, parsed.`{report}`" for report in only)
+    listed = f"explode(map_filter(map({pairs}), (_, entry) -> entry IS NOT NULL))"
+    return parsed.selectExpr("* EXCEPT (reports_json, parsed)", f"{listed} AS (report, entry)")
+
+
 def _json_entries(spark: SparkSession, path: str, schema: str) -> DataFrame:
     text = f"replace(value, '{BYTE_ORDER_MARK}')"
     parsed = F.from_json(F.expr(text), schema, {"mode": "FAILFAST"})
