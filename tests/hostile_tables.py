@@ -29,7 +29,7 @@ DATES = [
 CODES = ["A1", "A1", "B 2_x", "C#3", "C", "D+(4)%", "É5", "F6", "G7", "H8"]
 BENCHMARKS = ["World", "Asia/Pacific", "Asia_Pacific", "60%=40%: [mix]*", "007"]
 SECTORS = ["Power", "Power", "POWER", "Power ", "Food, Drink", "Cash", "Cash & Others", "", None]
-NAMES = ["Alpha", "Alpha", 'Say "B", Inc', " x ", "TOTAL", "Total", "Power Total", "", None]
+NAMES = ["Alpha", "Alpha", 'A "B", C', " x ", "TOTAL", "Total", "Power Total", "Totalex", "", None]
 NOT_DAYS = ["Mean", "Mean", "Std Dev", "Maximum", "MIN", "2023-02-30", "2023-1-5", None]
 DAYS = [f"2023-{month:02d}-{day:02d}" for month in (1, 2, 3) for day in range(1, 29, 2)]
 

@@ -71,7 +71,7 @@ CATALOG = {
         },
         "sector_history": True,
     },
-    "two": {"portfolio_code": "P 2", "profile": "aggregate", "tables": {}},
+    "2": {"portfolio_code": "P 2", "profile": "aggregate", "tables": {}},
 }
 
 
@@ -80,7 +80,7 @@ def run(spark, tmp_path):
     """Run a command on the folder tree, and give the edition that it published, if any."""
     sources = {
         "catalog.json": json.dumps(CATALOG),
-        "benchmarks.json": json.dumps({"Asia/Pacific": ["one", "two"], "World": ["one"]}),
+        "benchmarks.json": json.dumps({"Asia/Pacific": ["one", 2], "World": ["one"]}),
         "countries.csv": LOOKUP,
     }
     root = tmp_path / "in put"
@@ -178,13 +178,19 @@ def test_every_enabled_portfolio_gets_a_scorecard(run):
     assert records(edition / "load_problems", "report problem") == [("beta", "missing_headers")]
 
 
+def test_betas_can_be_laid_side_by_side(run, tmp_path):
+    (tmp_path / "in put" / export_path("beta")).write_text(f"{header_of('beta')}\nMean,0.9\n")
+    edition = run("scorecards", "--as-of", str(AS_OF), "--wide")
+    assert csv_files(edition / "beta_sheets") == [[["Fund, One (P 1)"], ["0.9"]]]
+
+
 def test_country_tables_are_named_after_their_benchmark(run):
     edition = run("countries", *DATES)
     table = edition / "country_comparison/table=Country_Asia_Pacific"
     assert records(table, "country weight_change") == [("Others", "-0.01"), ("Namibia", "-0.01")]
-    assert records(edition / "members_left_out", "as_of problem") == [
-        (str(PRIOR), "missing"),
-        (str(AS_OF), "missing"),
+    assert records(edition / "members_left_out", "portfolio_id as_of problem") == [
+        ("2", str(PRIOR), "missing"),
+        ("2", str(AS_OF), "missing"),
     ]
     assert csv_files(run("countries", *DATES, "--wide") / "country_sheets") == [
         [

@@ -57,7 +57,7 @@ _OPTIONS = {
     "--archive": {"default": ARCHIVE_FOLDER, "help": "the archive's folder in the file tree"},
     "--folder-per-portfolio": {"action": "store_true", "help": "split each table by portfolio"},
     "--strict": {"action": "store_true", "help": "stop if any export is missing or does not fit"},
-    "--wide": {"action": "store_true", "help": "put the members side by side"},
+    "--wide": {"action": "store_true", "help": "put the portfolios side by side"},
     "--every": {"help": "keep running and look for input this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most input files to take into one batch"},
     "job": {"choices": list(_STREAMED_TABLES)},
@@ -95,7 +95,7 @@ def _parser() -> ArgumentParser:
     dates = ("--as-of", "--prior-as-of")
     switches = ("--folder-per-portfolio", "--strict")
     add("dashboard", _dashboard, *dates, "--out", "--histories", *switches)
-    add("scorecards", _scorecards, "--as-of", "--out")
+    add("scorecards", _scorecards, "--as-of", "--out", "--wide")
     add("countries", _countries, *dates, "--out", "--wide")
     add("check-copies", _check_copies, "--as-of", "--out")
     add("load-holdings", _load_holdings, "--as-of", "--out")
@@ -127,7 +127,7 @@ def _dashboard(spark: SparkSession, options: Namespace) -> None:
 def _scorecards(spark: SparkSession, options: Namespace) -> None:
     """Compile the headline figures and mean betas of all portfolios."""
     inputs = _inputs(spark, options, _export_folders(options.as_of))
-    run_scorecards(inputs, options.as_of, options.out)
+    run_scorecards(inputs, options.as_of, options.out, wide=options.wide)
 
 
 def _countries(spark: SparkSession, options: Namespace) -> None:

@@ -98,6 +98,27 @@ def reconcile_subtotals(asset_rows: DataFrame) -> DataFrame:
     )
 
 
+def mistaken_totals(asset_rows: DataFrame) -> DataFrame:
+    """Real assets that cleaning takes for total lines, with what the reports lose through each.
+
+    Such a line has an asset id, and a name that holds the total mark without being a total's name.
+    """
+    totals = f"'{TOTAL_MARK}', concat_ws(' ', sector, '{TOTAL_MARK}')"
+    lines = asset_rows.where(
+        f"""report = '{HOLDINGS_REPORT}' AND asset_id IS NOT NULL
+            AND NOT ({is_asset_line()}) AND trim(asset_name) NOT IN ({totals})"""
+    )
+    return (
+        with_fractions(lines, ["portfolio_weight", "active_contrib"])
+        .groupBy("as_of", "asset_id", "asset_name")
+        .agg(
+            F.expr("count(DISTINCT portfolio_id) AS portfolio_count"),
+            total("portfolio_weight", "lost_weight"),
+            total("active_contrib", "lost_contrib"),
+        )
+    )
+
+
 def reconcile_active_return(
     asset_rows: DataFrame, summary_rows: DataFrame, daily_rows: DataFrame
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tiltbook.functions.aggregates import exact, total
 from tiltbook.functions.csv_text import csv_line
 from tiltbook.functions.literals import literal, literals
-from tiltbook.operators.ranking import with_positions
+from tiltbook.operators.ranking import seat_by_name
 
 # The regions that reports show, in their order. Other regions are left out.
 REGION_ORDER = (
@@ -74,6 +74,17 @@ def country_matrix(
     )
 
 
+def present_on(rows: DataFrame, dates: Sequence[date], keys: Sequence[str]) -> DataFrame:
+    """The distinct ``keys`` that have rows on every one of ``dates``."""
+    return (
+        rows.where(f"as_of IN ({literals(dates)})")
+        .groupBy(*keys)
+        .agg(F.expr(" AND ".join(f"any(as_of = {literal(d)})" for d in dates)).alias("on_all"))
+        .where("on_all")
+        .select(*keys)
+    )
+
+
 def compare_dates(
     exposure: DataFrame,
     assigned: DataFrame,
@@ -110,16 +121,11 @@ def comparison_sheets(
     """The comparison as sheets: one row per country, with the ``members`` side by side.
 
     Members are sorted by name. A large benchmark continues on further sheets, so no row grows
-    with the number of portfolios. Titles carry the code, since names may be missing or shared.
+    with the number of portfolios.
     """
-    title = "coalesce(concat(portfolio_name, ' (', portfolio_code, ')'), portfolio_code)"
-    titles = portfolios.selectExpr("portfolio_id", "portfolio_name", f"{title} AS title")
-    members = comparison.where("sort_no = 1").select("benchmark_name", "portfolio_id")
-    by_name = [F.asc_nulls_last("portfolio_name"), "portfolio_id"]
-    seats = with_positions(members.join(titles, "portfolio_id"), ["benchmark_name"], by_name)
-    seated = comparison.join(seats, ["benchmark_name", "portfolio_id"]).selectExpr(
-        "*", f"int(position DIV {members_per_sheet}) + 1 AS sheet_no"
-    )
+    members = comparison.where("sort_no = 1").join(portfolios, "portfolio_id")
+    seats = seat_by_name(members, ["benchmark_name"], members_per_sheet)
+    seated = comparison.join(seats, ["benchmark_name", "portfolio_id"])
     member = "struct(position, title, active_weight, weight_change)"
     return seated.groupBy(*_SHEET_ROW).agg(F.expr(f"sort_array(collect_list({member})) AS members"))
 

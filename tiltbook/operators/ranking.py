@@ -47,3 +47,15 @@ def with_positions(
     return numbered.join(shifts, [*group, "range_no"]).selectExpr(
         *rows.columns, "serial + shift AS position", "group_size"
     )
+
+
+def seat_by_name(portfolios: DataFrame, group: Sequence[str], per_sheet: int) -> DataFrame:
+    """Lay each group's portfolios out in name order: a ``title``, ``position`` and ``sheet_no``.
+
+    Titles carry the code, since names may be missing or shared.
+    """
+    title = "coalesce(concat(portfolio_name, ' (', portfolio_code, ')'), portfolio_code)"
+    titled = portfolios.selectExpr(*group, "portfolio_id", "portfolio_name", f"{title} AS title")
+    placed = with_positions(titled, group, [F.asc_nulls_last("portfolio_name"), "portfolio_id"])
+    sheet_no = f"int(position DIV {per_sheet}) + 1"
+    return placed.selectExpr(*group, "portfolio_id", "title", "position", f"{sheet_no} AS sheet_no")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tiltbook.functions.aggregates import first_labelled
 from tiltbook.functions.cells import fraction, number
+from tiltbook.functions.csv_text import csv_line
 from tiltbook.functions.literals import literals
+from tiltbook.operators.ranking import seat_by_name
 from tiltbook.terms import (
     BETA_REPORT,
     HEADLINE_REPORT,
@@ -118,3 +120,16 @@ def mean_betas(daily_rows: DataFrame, portfolios: DataFrame) -> DataFrame:
     )
     named = stated.join(portfolios, "portfolio_id", "left")
     return named.select(*PORTFOLIO_DATE, "portfolio_name", "mean_beta")
+
+
+def beta_lines(betas: DataFrame, portfolios: DataFrame, per_sheet: int = 1000) -> DataFrame:
+    """Lines for ``write_sheets``: each date's mean betas in one row, a column per portfolio."""
+    named = betas.select(*PORTFOLIO_DATE).join(portfolios, "portfolio_id")
+    sheets = (
+        betas.join(seat_by_name(named, ["as_of"], per_sheet), list(PORTFOLIO_DATE))
+        .groupBy("as_of", "sheet_no")
+        .agg(F.expr("sort_array(collect_list(struct(position, title, mean_beta))) AS seats"))
+    )
+    both = "posexplode(array(seats.title, CAST(seats.mean_beta AS array<string>)))"
+    lines = sheets.selectExpr("as_of", "sheet_no", f"{both} AS (line_no, cells)")
+    return lines.withColumn("line", F.expr(csv_line("cells")))

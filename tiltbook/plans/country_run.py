@@ -11,6 +11,7 @@ from tiltbook.operators.comparison import (
     MEMBERS_PER_SHEET,
     compare_dates,
     comparison_sheets,
+    present_on,
     sheet_columns,
     sheet_lines,
 )
@@ -66,7 +67,10 @@ def run_comparison_sheets(
         comparison, left_out = _compare(inputs, blocks, as_of, prior_as_of)
         seated = comparison_sheets(cut_lineage(comparison), inputs.portfolios, members_per_sheet)
         sheets = cut_lineage(seated)
-        lines = sheet_lines(sheets).selectExpr("*", _TABLE_NAME)
+        # Benchmarks that differ only in a slash share a file, and follow each other there.
+        lines = sheet_lines(sheets).selectExpr(
+            _TABLE_NAME, "sheet_no", "struct(benchmark_name, line_no) AS line_no", "line"
+        )
         run_together(
             inputs.spark,
             lambda: write_sheets(lines, f"{folder}/country_sheets", ["table", "sheet_no"]),
@@ -107,13 +111,8 @@ def _compare(
     """The comparison of the members with a fitting file on both dates, and why others have none."""
     dates = sorted({as_of, prior_as_of})
     trees = blocks.where(f"report = '{COUNTRY_REPORT}' AND {_IS_MEMBER}")
-    members = (
-        loaded_files(trees)
-        .where(f"status = '{FITS}'")
-        .groupBy("portfolio_id", "benchmark_name")
-        .count()
-        .where(f"count = {len(dates)}")
-    )
+    fitting = loaded_files(trees).where(f"status = '{FITS}'")
+    members = present_on(fitting, dates, ["portfolio_id", "benchmark_name"])
     exposure = country_exposure(fitting_rows(trees, "country_rows"), inputs.country_codes)
     needed = inputs.roster.where(_IS_MEMBER).selectExpr(
         "portfolio_id",

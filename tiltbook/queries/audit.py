@@ -62,6 +62,22 @@ FROM subtotals LEFT JOIN assets USING (portfolio_id, as_of, sector)
 """
 
 
+def assets_taken_for_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real assets that the reports drop because of the word in their name that marks a total."""
+    return audit.mistaken_totals(read_table(spark, data_dir, "asset_rows"))
+
+
+ASSETS_TAKEN_FOR_TOTALS_SQL = f"""
+SELECT as_of, asset_id, asset_name, count(DISTINCT portfolio_id) AS portfolio_count,
+       {pct_sum("portfolio_weight")}::DOUBLE AS lost_weight,
+       {pct_sum("active_contrib")}::DOUBLE AS lost_contrib
+FROM asset_rows
+WHERE report = 'specific' AND asset_id IS NOT NULL AND asset_name LIKE '%Total%'
+  AND trim(asset_name, ' ') <> 'Total' AND trim(asset_name, ' ') IS DISTINCT FROM sector || ' Total'
+GROUP BY ALL
+"""
+
+
 def active_return_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether holdings, return table and daily decomposition agree on the year's active return."""
     tables = ("asset_rows", "summary_rows", "daily_rows")

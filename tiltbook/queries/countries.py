@@ -10,6 +10,9 @@ from tiltbook.queries.sql_parts import pct, pct_sum
 from tiltbook.sources.tables import read_table
 from tiltbook.terms import PORTFOLIO_DATE
 
+QUARTER_END = date(2023, 3, 31)
+PRIOR_QUARTER_END = date(2022, 12, 31)
+
 _REGIONS = list(comparison.REGION_ORDER)
 
 _EXACT_EXPOSURE = f"""(
@@ -136,6 +139,29 @@ def comparison_of(members: str, as_of: date, prior_as_of: date) -> str:
     """
 
 
+def country_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = QUARTER_END,
+    prior_as_of: date = PRIOR_QUARTER_END,
+) -> DataFrame:
+    """The country comparison between two past dates, from the rows that are already loaded."""
+    trees, lookup = _tree_and_lookup(spark, data_dir)
+    members = comparison.present_on(trees, [as_of, prior_as_of], ["portfolio_id"])
+    assigned = benchmark_assign(spark, data_dir).join(members, "portfolio_id")
+    exposure = countries.country_exposure(trees, lookup)
+    return comparison.compare_dates(exposure, assigned, as_of, prior_as_of)
+
+
+_MEMBERS_WITH_BOTH_TREES = f"""
+SELECT portfolio_id, benchmark_name
+FROM ({BENCHMARK_ASSIGN_SQL}) JOIN country_rows USING (portfolio_id)
+WHERE as_of IN ('{QUARTER_END}', '{PRIOR_QUARTER_END}')
+GROUP BY ALL HAVING count(DISTINCT as_of) = 2
+"""
+COUNTRY_COMPARISON_SQL = comparison_of(_MEMBERS_WITH_BOTH_TREES, QUARTER_END, PRIOR_QUARTER_END)
+
+
 def unknown_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes missing from the lookup, with the weight that the reports lose through them."""
     return countries.unknown_codes(*_tree_and_lookup(spark, data_dir))

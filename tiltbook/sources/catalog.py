@@ -73,11 +73,11 @@ def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
 
     A file maps a portfolio key to its ``portfolio_code``, ``portfolio_prefix``, ``portfolio_name``
     and ``tables`` (its report entries), and optionally ``profile``, ``enabled`` and
-    ``sector_history``. The portfolio's id is a hash of its key.
+    ``sector_history``. A key that is a whole number is the portfolio's id; any other is hashed.
     """
     entries = _json_entries(spark, path, _CATALOG_FILE_SCHEMA)
     return entries.selectExpr(
-        "xxhash64(key) AS portfolio_id",
+        _portfolio_id("key"),
         "value.portfolio_code",
         "coalesce(value.portfolio_prefix, key) AS portfolio_prefix",
         "value.portfolio_name",
@@ -95,7 +95,7 @@ def read_benchmark_file(spark: SparkSession, path: str) -> DataFrame:
     """
     entries = _json_entries(spark, path, "map<string, array<string>>")
     return entries.selectExpr("key", "pos", "explode(value) AS member").selectExpr(
-        "xxhash64(member) AS portfolio_id", "key AS benchmark_name", "pos + 1 AS priority"
+        _portfolio_id("member"), "key AS benchmark_name", "pos + 1 AS priority"
     )
 
 
@@ -110,6 +110,11 @@ def _entries(portfolios: DataFrame, only: Sequence[str]) -> DataFrame:
     return parsed.selectExpr("* EXCEPT (reports_json, parsed)", f"{listed} AS (report, entry)")
 
 
+def _portfolio_id(key: str) -> str:
+    number = f"try_cast({key} AS BIGINT)"
+    return f"if(string({number}) = {key}, {number}, xxhash64({key})) AS portfolio_id"
+
+
 def _json_entries(spark: SparkSession, path: str, schema: str) -> DataFrame:
     text = f"replace(value, '{BYTE_ORDER_MARK}')"
     parsed = F.from_json(F.expr(text), schema, {"mode": "FAILFAST"})
