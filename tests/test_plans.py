@@ -44,7 +44,7 @@ def test_nothing_is_forced_through_one_task_python_or_a_broadcast(plan_of, name)
         ("return_attribution_series", 0),
         ("catalog_scan", 0),
         ("stock_selection", 1),
-        ("risk_decomposition", 1),
+        ("risk_decomposition", 4),
         ("top_contributors", 2),
     ],
 )
@@ -59,6 +59,10 @@ def test_ranks_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"Arguments: .*(row_number|rank)\(.*Partial", plan_of(name))
 
 
+def test_a_month_is_ranked_in_stretches_of_lines(plan_of):
+    assert re.search(r"row_no#\d+L div 10000", plan_of("risk_decomposition"))
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("stock_selection")
     assert "EqualTo(report,specific)" in plan

@@ -49,6 +49,14 @@ def test_last_means_last_in_the_file(table):
     assert values(active, "month_start contribution") == [(date(2024, 1, 1), 0.002)]
 
 
+def test_month_ends_do_not_depend_on_the_stretch(table):
+    labels = ["2024-02-05", "2024-01-31", "2024-01-30", "2024-01-02", "2024-01-31", "2024-02-01"]
+    rows = table("daily_rows", "row_label", list(zip(labels)), report=DAILY_RISK_REPORT)
+    for stretch in (1, 2, 100):
+        sample = daily.month_end_sample(daily.dated_lines(rows, DAILY_RISK_REPORT), stretch)
+        assert values(sample, "row_no is_last") == [(0, False), (1, False), (4, True)]
+
+
 def test_drawdown_counts_from_zero_and_finds_its_recovery(table):
     levels = ["-1%", "2%", "-1%", "-1%", "1%", "2%", "3%"]
     days = [(f"2024-01-0{day}", level) for day, level in enumerate(levels, start=1)]

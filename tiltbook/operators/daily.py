@@ -1,6 +1,7 @@
 """The daily reports: month-end decompositions of return and risk, and the daily return series."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiltbook.functions.cells import day, with_fractions
 from tiltbook.functions.literals import literals
@@ -27,18 +28,26 @@ def dated_lines(daily_rows: DataFrame, *reports: str) -> DataFrame:
     return lines.withColumn("obs_date", day("row_label")).where("obs_date IS NOT NULL")
 
 
-def month_end_sample(days: DataFrame) -> DataFrame:
+def month_end_sample(days: DataFrame, stretch: int = 10_000) -> DataFrame:
     """The rows on the latest ``obs_date`` of each export's months, labelled by ``month_start``.
 
-    Nothing is summed, and all rows of that day stay. Spark drops the earlier days in every task
-    before the shuffle.
+    Nothing is summed, and all rows of that day stay. ``is_last`` marks the last one of each file.
+
+    Each task first drops the earlier days within every ``stretch`` of lines. Few rows are then
+    shuffled, and a day that is repeated without end still never gathers in one task.
     """
-    recency = "rank() OVER (PARTITION BY portfolio_id, as_of, month_start ORDER BY obs_date DESC)"
-    return (
-        days.selectExpr("*", "trunc(obs_date, 'month') AS month_start")
-        .selectExpr("*", f"{recency} AS recency")
-        .where("recency = 1")
-        .drop("recency")
+    months = days.selectExpr("*", "trunc(obs_date, 'month') AS month_start")
+    recency = f"""rank() OVER (PARTITION BY portfolio_id, as_of, month_start, row_no DIV {stretch}
+                               ORDER BY obs_date DESC)"""
+    contenders = months.selectExpr("*", f"{recency} AS recency").where("recency = 1")
+    last_row_no = "max(closing.row_no) OVER (PARTITION BY portfolio_id, as_of)"
+    ends = (
+        months.groupBy(*PORTFOLIO_DATE, "month_start")
+        .agg(F.expr("max(struct(obs_date, row_no)) AS closing"))
+        .selectExpr(*PORTFOLIO_DATE, "closing.obs_date", f"{last_row_no} AS last_row_no")
+    )
+    return contenders.join(ends, [*PORTFOLIO_DATE, "obs_date"]).selectExpr(
+        "* EXCEPT (recency, last_row_no)", "row_no = last_row_no AS is_last"
     )
 
 
@@ -52,12 +61,8 @@ def return_decomposition(daily_rows: DataFrame) -> DataFrame:
 
     The total row holds the last line's cumulative figures, so it is not the sum of the months.
     """
-    is_last = "row_no = max(row_no) OVER (PARTITION BY portfolio_id, as_of)"
-    rows = (
-        _month_ends(daily_rows, DAILY_CONTRIBUTION_REPORT)
-        .selectExpr("*", f"{is_last} AS is_last")
-        .selectExpr("*", "explode(if(is_last, array(false, true), array(false))) AS is_total")
-    )
+    roles = "explode(if(is_last, array(false, true), array(false)))"
+    rows = _month_ends(daily_rows, DAILY_CONTRIBUTION_REPORT).withColumn("is_total", F.expr(roles))
     table = rows.selectExpr(
         *PORTFOLIO_DATE,
         "row_no",
