@@ -17,7 +17,7 @@ from tests.support import arrow_table
 from tiltbook.queries.exports import PRIOR_DATE, RUN_DATE
 from tiltbook.sources.layouts import LAYOUTS, Layout
 from tiltbook.sources.tables import COLUMNS
-from tiltbook.terms import STYLES
+from tiltbook.terms import LOTS_REPORT, STYLES
 
 DATES = [
     date(2022, 11, 30),
@@ -133,9 +133,14 @@ def _row_table(random: Random, table: str) -> list[dict]:
                 cells = {c: _cell(random, table, c) for c in (*layout.headers, *layout.positions)}
                 copies = random.choice([1, 1, 3]) if is_restated else 1
                 rows += [{**export, "exported_at": stamp, "row_no": row_no, **cells}] * copies
-    if table == "asset_rows":
-        rows += [{**row, "portfolio_id": 6} for row in rows if row["portfolio_id"] == 1]
-    return rows
+    return rows + _planted_assets(rows) if table == "asset_rows" else rows
+
+
+def _planted_assets(rows: list[dict]) -> list[dict]:
+    """What chance would rarely give: a portfolio's twin, and an asset that is held every month."""
+    twin = [{**row, "portfolio_id": 6} for row in rows if row["portfolio_id"] == 1]
+    lot = {"report": LOTS_REPORT, "asset_id": "A", "asset_name": "Alpha", "sector": "Power"}
+    return twin + [{**rows[0], **lot, "portfolio_id": 7, "as_of": as_of} for as_of in DATES]
 
 
 def _portfolio(random: Random, number: int, code: str) -> dict:

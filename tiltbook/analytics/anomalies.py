@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tiltbook.functions.aggregates import exact_sum
 from tiltbook.functions.cells import fraction
 from tiltbook.operators.deliveries import DELIVERY, delay_days
+from tiltbook.skew import join_summary
 from tiltbook.storage.scratch import cut_lineage
 from tiltbook.terms import COUNTRY_REPORT, SECTOR_REPORT
 
@@ -87,7 +88,7 @@ def score_deliveries(profiles: DataFrame, limit: float = 5.0, fewest: int = 4) -
     firmwide = profiles.groupBy("report").agg(*_quartiles("firm"))
     findings = ", ".join(map(_finding, TRAITS))
     return (
-        profiles.join(habits.join(firmwide, "report"), ["portfolio_id", "report"])
+        profiles.join(join_summary(habits, firmwide, ["report"]), ["portfolio_id", "report"])
         .selectExpr("*", f"greatest({findings}) AS worst")
         .selectExpr(
             *DELIVERY,

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiltbook.skew import join_summary
 from tiltbook.storage.scratch import cut_lineage
 
 
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame, group: Sequence[str]) -> DataFrame:
     components = merges.pop()
     for merge in reversed(merges):
         later = components.selectExpr(*group, "node AS component", "component AS final")
-        components = merge.join(later, [*group, "component"], "left").selectExpr(
+        components = join_summary(merge, later, [*group, "component"], "left").selectExpr(
             *group, "node", "coalesce(final, component) AS component"
         )
     return components
@@ -46,8 +47,8 @@ def _links_between_components(
 ) -> DataFrame:
     far_end = merge.selectExpr(*group, "node AS other", "component AS far")
     return (
-        links.join(merge, [*group, "node"])
-        .join(far_end, [*group, "other"])
+        links.transform(join_summary, merge, [*group, "node"])
+        .transform(join_summary, far_end, [*group, "other"])
         .where("component != far")
         .selectExpr(*group, "least(component, far) AS node", "greatest(component, far) AS other")
         .distinct()

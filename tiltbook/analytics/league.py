@@ -7,6 +7,7 @@ from tiltbook.functions.aggregates import exact_sum
 from tiltbook.operators.benchmarks import first_benchmark
 from tiltbook.operators.ranking import with_positions
 from tiltbook.operators.scorecard import headline_figures
+from tiltbook.skew import join_summary
 from tiltbook.terms import PORTFOLIO_DATE
 
 
@@ -30,8 +31,8 @@ def rank_within_benchmark(summary_rows: DataFrame, members: DataFrame) -> DataFr
         .agg(F.expr(f"{exact_sum('active_return')} / count(*) AS peer_median"))
     )
     return (
-        placed.join(ranks, [*league, "active_return"])
-        .join(medians, league)
+        placed.transform(join_summary, ranks, [*league, "active_return"])
+        .transform(join_summary, medians, league)
         .selectExpr(
             *PORTFOLIO_DATE,
             "benchmark_name",

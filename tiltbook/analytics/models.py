@@ -35,7 +35,8 @@ def cluster_styles(vectors: DataFrame, clusters: int = 6, seed: int = 1) -> Data
         *(F.expr(f"avg({name}) AS mean_{name}") for name in STYLE_COLUMNS)
     )
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in STYLE_COLUMNS)
-    return grouped.join(means, "cluster_no").selectExpr(
+    # There is one mean per cluster, however many vectors there are.
+    return grouped.join(F.broadcast(means), "cluster_no").selectExpr(
         *PORTFOLIO_DATE, "cluster_no", f"sqrt({squares}) AS distance"
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tiltbook.analytics.components import connected_components
 from tiltbook.operators.ranking import first_rows
+from tiltbook.skew import join_summary
 from tiltbook.storage.scratch import cut_lineage
 from tiltbook.terms import PORTFOLIO_DATE
 
@@ -95,7 +96,7 @@ def overlap_families(
     families = members.groupBy("as_of", "family").agg(
         F.expr("min(portfolio_id) AS family_id"), F.expr("count(*) AS family_size")
     )
-    named = members.join(families, ["as_of", "family"])
+    named = join_summary(members, families, ["as_of", "family"])
     return named.select(*PORTFOLIO_DATE, "family_id", "family_size")
 
 
@@ -108,11 +109,12 @@ def _distinct_sets(held: DataFrame) -> _Sets:
         F.expr("bit_xor(xxhash64(2, asset_id)) AS hash_b"),
     )
     first_owners = signed.groupBy(*signature).agg(F.expr("min(portfolio_id) AS set_id"))
-    owners = cut_lineage(signed.join(first_owners, signature).select("portfolio_id", *_SET, "size"))
+    owned = join_summary(signed, first_owners, signature)
+    owners = cut_lineage(owned.select("portfolio_id", *_SET, "size"))
 
     items = holdings.join(owners.where("portfolio_id = set_id"), list(PORTFOLIO_DATE))
     holders = items.groupBy(*_ASSET).agg(F.expr("count(*) AS holders"))
-    shareable = items.join(holders.where("holders > 1"), _ASSET)
+    shareable = join_summary(items, holders.where("holders > 1"), _ASSET)
     return _Sets(owners, cut_lineage(shareable.drop("portfolio_id")))
 
 
@@ -134,7 +136,7 @@ def _prefixes(items: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy(*_SET)
         .agg(F.expr("max(tier) AS last_tier"), F.expr("min(from_here - count) AS past"))
     )
-    return cut_lineage(tiered.join(cuts, _SET).where("tier <= last_tier").drop("tier"))
+    return cut_lineage(join_summary(tiered, cuts, _SET).where("tier <= last_tier").drop("tier"))
 
 
 def _unmerged(prefixes: DataFrame) -> DataFrame:
@@ -151,7 +153,8 @@ def _merged(prefixes: DataFrame, families: DataFrame) -> DataFrame:
         .groupBy(*_ASSET)
         .agg(F.expr("max(struct(count, family)).family AS largest"))
     )
-    return cut_lineage(labelled.join(largest, _ASSET).selectExpr("*", "family != largest AS seeks"))
+    compared = join_summary(labelled, largest, _ASSET)
+    return cut_lineage(compared.selectExpr("*", "family != largest AS seeks"))
 
 
 def _candidates(prefixes: DataFrame, threshold: Fraction, crowd_size: int) -> DataFrame:
@@ -178,8 +181,8 @@ def _candidates(prefixes: DataFrame, threshold: Fraction, crowd_size: int) -> Da
 
 def _pairs_with_leaders(crowded: DataFrame) -> DataFrame:
     leaders = first_rows(crowded, _ASSET, "xxhash64(asset_id, set_id)", _LEADERS_PER_CROWD)
-    meetings = crowded.alias("a").join(leaders.alias("b"), _ASSET).where("a.set_id != b.set_id")
-    return meetings.selectExpr(*_pair_of("a", "b")).distinct()
+    meetings = join_summary(crowded.alias("a"), leaders.alias("b"), _ASSET)
+    return meetings.where("a.set_id != b.set_id").selectExpr(*_pair_of("a", "b")).distinct()
 
 
 def _verified(pairs: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:
@@ -200,7 +203,7 @@ def _families(links: DataFrame) -> DataFrame:
 
 
 def _with_family(rows: DataFrame, families: DataFrame) -> DataFrame:
-    joined = rows.join(families, _SET, "left")
+    joined = join_summary(rows, families, _SET, "left")
     return joined.selectExpr("* EXCEPT (component)", "coalesce(component, set_id) AS family")
 
 

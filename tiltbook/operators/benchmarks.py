@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiltbook.skew import join_summary
+
 
 def first_benchmark(members: DataFrame) -> DataFrame:
     """Each member's benchmark: the one with the lowest priority, then the smallest name."""
@@ -19,7 +21,7 @@ def assign_benchmarks(portfolios: DataFrame, members: DataFrame) -> DataFrame:
 
 def with_benchmark(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Add the ``benchmark_name`` of each row's portfolio, or null if no benchmark lists it."""
-    return rows.join(first_benchmark(members).drop("priority"), "portfolio_id", "left")
+    return join_summary(rows, first_benchmark(members).drop("priority"), ["portfolio_id"], "left")
 
 
 def benchmark_folder(name: str) -> str:

@@ -14,6 +14,7 @@ from tiltbook.functions.aggregates import exact, total
 from tiltbook.functions.csv_text import csv_line
 from tiltbook.functions.literals import literal, literals
 from tiltbook.operators.ranking import seat_by_name
+from tiltbook.skew import join_summary
 
 # The regions that reports show, in their order. Other regions are left out.
 REGION_ORDER = (
@@ -169,7 +170,7 @@ def _align(members: DataFrame, group: Sequence[str]) -> DataFrame:
         .groupBy(*group)
         .agg(F.expr("collect_set(label) AS labels"))
     )
-    grid = members.join(labels, list(group)).selectExpr("*", "explode(labels) AS label")
+    grid = join_summary(members, labels, group).selectExpr("*", "explode(labels) AS label")
     return grid.selectExpr("*", "figures[label] AS own").selectExpr(
         "* EXCEPT (figures, labels, label, own)", "label.*", "own.*"
     )

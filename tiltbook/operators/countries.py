@@ -10,6 +10,7 @@ from tiltbook.functions.aggregates import exact, total
 from tiltbook.functions.cells import with_fractions
 from tiltbook.functions.literals import literal, literals
 from tiltbook.operators.reshape import with_prior_period
+from tiltbook.skew import join_summary
 from tiltbook.terms import PORTFOLIO_DATE
 
 # The root, or a region directly below it whose name is only ASCII letters and spaces.
@@ -126,7 +127,7 @@ def tree_rollup(country_rows: DataFrame) -> DataFrame:
     below = _under_each_ancestor(branches).groupBy(*node).agg(F.expr("sum(count) AS lines_below"))
     # A blank name under the root has its parent's path, and so is counted below itself.
     is_inner = "coalesce(lines_below, 0) > int(node_path = parent_node)"
-    placed = nodes.join(below, node, "left").selectExpr("*", f"{is_inner} AS is_inner")
+    placed = join_summary(nodes, below, node, "left").selectExpr("*", f"{is_inner} AS is_inner")
     twigs = (
         placed.where("NOT is_inner")
         .groupBy(*PORTFOLIO_DATE, "parent_node")
@@ -137,18 +138,14 @@ def tree_rollup(country_rows: DataFrame) -> DataFrame:
         .groupBy(*node)
         .agg(F.expr("sum(leaves) AS leaves"), total("weight", "summed"))
     )
-    return (
-        placed.where("is_inner")
-        .join(leaves, node, "left")
-        .selectExpr(
-            *PORTFOLIO_DATE,
-            "row_no",
-            "node_path",
-            "coalesce(leaves, 0) AS leaf_count",
-            "coalesce(summed, 0) AS leaf_weight",
-            "weight AS stated_weight",
-            f"{exact('coalesce(summed, 0) - weight')} AS difference",
-        )
+    return join_summary(placed.where("is_inner"), leaves, node, "left").selectExpr(
+        *PORTFOLIO_DATE,
+        "row_no",
+        "node_path",
+        "coalesce(leaves, 0) AS leaf_count",
+        "coalesce(summed, 0) AS leaf_weight",
+        "weight AS stated_weight",
+        f"{exact('coalesce(summed, 0) - weight')} AS difference",
     )
 
 

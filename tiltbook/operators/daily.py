@@ -7,6 +7,7 @@ from tiltbook.functions.cells import day, with_fractions
 from tiltbook.functions.literals import literals
 from tiltbook.operators.ranking import first_rows
 from tiltbook.operators.reshape import unpivot
+from tiltbook.skew import join_summary
 from tiltbook.terms import (
     COMPONENTS,
     DAILY_CONTRIBUTION_REPORT,
@@ -46,7 +47,7 @@ def month_end_sample(days: DataFrame, stretch: int = 10_000) -> DataFrame:
         .agg(F.expr("max(struct(obs_date, row_no)) AS closing"))
         .selectExpr(*PORTFOLIO_DATE, "closing.obs_date", f"{last_row_no} AS last_row_no")
     )
-    return contenders.join(ends, [*PORTFOLIO_DATE, "obs_date"]).selectExpr(
+    return join_summary(contenders, ends, [*PORTFOLIO_DATE, "obs_date"]).selectExpr(
         "* EXCEPT (recency, last_row_no)", "row_no = last_row_no AS is_last"
     )
 

@@ -11,6 +11,7 @@ from tiltbook.functions.aggregates import total
 from tiltbook.functions.literals import literal, literals
 from tiltbook.functions.months import month_ends
 from tiltbook.operators.reshape import pivoted, unpivot
+from tiltbook.skew import join_summary
 from tiltbook.terms import PORTFOLIO_DATE, STYLES
 
 
@@ -40,7 +41,7 @@ def sector_entries(positioning: DataFrame, portfolios: DataFrame) -> DataFrame:
 def replace_dates(history: DataFrame, entries: DataFrame) -> DataFrame:
     """The history with each portfolio and date of ``entries`` replaced as a whole, or added."""
     replaced = entries.select(*PORTFOLIO_DATE).distinct()
-    return history.join(replaced, list(PORTFOLIO_DATE), "left_anti").unionByName(entries)
+    return join_summary(history, replaced, PORTFOLIO_DATE, "left_anti").unionByName(entries)
 
 
 def patch_sectors(history: DataFrame, holdings: DataFrame, as_of: date) -> DataFrame:
@@ -54,7 +55,8 @@ def patch_sectors(history: DataFrame, holdings: DataFrame, as_of: date) -> DataF
         .groupBy(*PORTFOLIO_DATE, "sector")
         .agg(total("active_weight", "active_exposure"))
     )
-    patch = weights.join(history.where(on_date), list(PORTFOLIO_DATE), "left_semi")
+    recorded = history.where(on_date).select(*PORTFOLIO_DATE).distinct()
+    patch = weights.join(recorded, list(PORTFOLIO_DATE))
     return replace_dates(
         history.selectExpr("*", "false AS patched"),
         patch.selectExpr("*", "true AS patched"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.functions.cells import day
+from tiltbook.skew import join_summary
 from tiltbook.terms import EXPORT
 
 EXPORTS_FOLDER = "exports"
@@ -72,7 +73,8 @@ def likely_files(files: DataFrame, reports: DataFrame) -> DataFrame:
 
 def missing_exports(expected: DataFrame, files: DataFrame) -> DataFrame:
     """The expected exports that no file matches, with the place where each was sought."""
-    missing = expected.join(_shuffled(_readings(files)), ["as_of", *_PLACE], "left_anti")
+    keys = ["as_of", *_PLACE]
+    missing = expected.join(_shuffled(_readings(files).select(*keys).distinct()), keys, "left_anti")
     return missing.selectExpr(
         *EXPORT,
         f"concat('{EXPORTS_FOLDER}/', string(as_of), '/', string(as_of), '_', folder)"
@@ -93,7 +95,7 @@ def unused_files(files: DataFrame, reports: DataFrame) -> DataFrame:
     winners = matched.groupBy("as_of", *_PLACE).agg(
         F.expr("max(struct(file_path, modified_at)) AS winner")
     )
-    contests = matched.join(winners, ["as_of", *_PLACE])
+    contests = join_summary(matched, winners, ["as_of", *_PLACE])
     # A file that matches nothing takes part in no contest, and ends up without a winner.
     outcomes = (
         contests.unionByName(_delivered(files), allowMissingColumns=True)

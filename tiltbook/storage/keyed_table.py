@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from tiltbook.skew import join_summary
 from tiltbook.storage.editions import edition_folder, edition_numbers, new_edition
 from tiltbook.storage.folders import write_note
 
@@ -45,7 +46,7 @@ class KeyedTable:
             newest = changes.groupBy(*self.keys).agg(F.expr("max(edition) AS edition"))
             if len(later) > 1:
                 changes = changes.join(newest, [*self.keys, "edition"], "left_semi")
-            rows = rows.join(newest, list(self.keys), "left_anti").unionByName(changes)
+            rows = join_summary(rows, newest, self.keys, "left_anti").unionByName(changes)
         return self._visible(rows)
 
     def start_from(self, rows: DataFrame) -> None:

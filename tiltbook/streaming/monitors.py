@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tiltbook.functions.literals import literals
 from tiltbook.operators.deliveries import DELIVERY, delay_days, delivery_date
 from tiltbook.operators.factors import FACTOR_GROUPS
+from tiltbook.skew import join_summary
 from tiltbook.storage.keyed_table import KeyedTable
 from tiltbook.streaming.live import LiveTable, for_each_batch, keep_upserted, within_dates_of
 from tiltbook.terms import PORTFOLIO_DATE
@@ -79,6 +80,6 @@ def live_feed_days(
     def recount(batch: DataFrame) -> None:
         touched = seen.upsert(batch).select(*_FEED_DAY)
         recent = within_dates_of(touched, seen.read(), "delivery_date")
-        days.upsert(count_days(recent.join(touched.distinct(), _FEED_DAY, "left_semi")))
+        days.upsert(count_days(join_summary(recent, touched.distinct(), _FEED_DAY, "left_semi")))
 
     return LiveTable(for_each_batch(blocks, folder, every, recount), days.read)

@@ -8,6 +8,7 @@ from tiltbook.operators.deliveries import latest_delivery
 from tiltbook.operators.factors import FACTOR_GROUPS, pair_returns_with_risks
 from tiltbook.operators.holdings import clean_holdings, stock_selection
 from tiltbook.operators.styles import own_lines
+from tiltbook.skew import join_summary
 from tiltbook.storage.keyed_table import KeyedTable
 from tiltbook.streaming.live import (
     LiveTable,
@@ -68,7 +69,7 @@ def live_sector_history(
 
     def merge(batch: DataFrame) -> None:
         streamed = within_dates_of(batch, history.read()).where("exported_at IS NOT NULL")
-        touched = streamed.join(batch.select(*keys).distinct(), keys, "left_semi")
+        touched = join_summary(streamed, batch.select(*keys).distinct(), keys, "left_semi")
         history.upsert(latest_delivery(touched.unionByName(batch), keys))
 
     kept = sector_rows.join(portfolios.where("sector_history"), "portfolio_id", "left_semi")
