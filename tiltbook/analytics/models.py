@@ -110,16 +110,22 @@ def implied_style_returns(
     delivered = in_latest_delivery(style_rows.where(f"report = '{STYLE_REPORT}'"))
     listed = delivered.where("asset_id IS NOT NULL")
     exposures = first_rows(listed, asset, "row_no").select(*asset, *STYLE_COLUMNS)
-    weights = holdings.selectExpr(*asset, "active_weight AS weight", "style_contrib AS target")
-    observations = (
-        weights.join(exposures, asset)
-        .dropna()
-        .selectExpr("as_of", "target", *(f"weight * {name} AS {name}" for name in STYLE_COLUMNS))
+    # An asset's lines share their exposures, so they can be summed before the join.
+    lines = (
+        holdings.dropna(subset=["active_weight", "style_contrib"])
+        .groupBy(*asset)
+        .agg(
+            F.expr("count(*) AS line_count"),
+            F.expr("sum(active_weight * active_weight) AS weight_squares"),
+            F.expr("sum(active_weight * style_contrib) AS weighted_contribs"),
+        )
     )
-    products = (f"sum({a} * {b})" for a, b in combinations_with_replacement(STYLE_COLUMNS, 2))
-    moments = (f"sum({name} * target)" for name in STYLE_COLUMNS)
-    equations = observations.groupBy("as_of").agg(
-        F.expr("count(*) AS observations"),
+    observed = lines.join(exposures.dropna(), asset)
+    pairs = combinations_with_replacement(STYLE_COLUMNS, 2)
+    products = (f"sum(weight_squares * {a} * {b})" for a, b in pairs)
+    moments = (f"sum(weighted_contribs * {name})" for name in STYLE_COLUMNS)
+    equations = observed.groupBy("as_of").agg(
+        F.expr("sum(line_count) AS observations"),
         F.expr(f"array({', '.join(products)}) AS products"),
         F.expr(f"array({', '.join(moments)}) AS moments"),
     )

@@ -49,18 +49,22 @@ def overlapping_pairs(
     sets = _distinct_sets(held)
     prefixes = _unmerged(_prefixes(sets.items, threshold))
     similar = _verified(_candidates(prefixes, threshold, crowd_size), sets.items, threshold)
-    identical = sets.owners.where("portfolio_id != set_id").selectExpr(
+    identical = sets.owners.where("portfolio_id = set_id AND copies > 1").selectExpr(
         *_SET, "set_id AS other_set", "2 * size AS both_sizes", "size AS shared_assets"
     )
-    # Spreading by portfolio keeps a set with very many owners from being expanded in one task.
-    one_side = (
-        similar.unionByName(identical.distinct())
-        .join(sets.owners, _SET)
-        .repartition(*PORTFOLIO_DATE)
+    # The owners of a set are met lane by lane, so a set with very many is not expanded in one task.
+    owners = sets.owners.selectExpr(
+        "*", f"pmod(xxhash64(portfolio_id), {_lanes('copies', crowd_size)}) AS lane"
+    )
+    others = owners.selectExpr("as_of", "set_id AS other_set", "portfolio_id AS other_id")
+    lanes = sets.owners.where("portfolio_id = set_id").selectExpr(
+        *_SET, f"explode(sequence(0L, {_lanes('copies', crowd_size)} - 1)) AS lane"
     )
-    others = sets.owners.selectExpr("as_of", "set_id AS other_set", "portfolio_id AS other_id")
     return (
-        one_side.join(others, ["as_of", "other_set"])
+        similar.unionByName(identical)
+        .join(lanes, _SET)
+        .join(others, ["as_of", "other_set"])
+        .join(owners.hint("merge"), [*_SET, "lane"])
         .where("set_id != other_set OR portfolio_id < other_id")
         .selectExpr(
             "as_of",
@@ -108,14 +112,16 @@ def _distinct_sets(held: DataFrame) -> _Sets:
         F.expr("bit_xor(xxhash64(1, asset_id)) AS hash_a"),
         F.expr("bit_xor(xxhash64(2, asset_id)) AS hash_b"),
     )
-    first_owners = signed.groupBy(*signature).agg(F.expr("min(portfolio_id) AS set_id"))
+    first_owners = signed.groupBy(*signature).agg(
+        F.expr("min(portfolio_id) AS set_id"), F.expr("count(*) AS copies")
+    )
     owned = join_summary(signed, first_owners, signature)
-    owners = cut_lineage(owned.select("portfolio_id", *_SET, "size"))
+    owners = cut_lineage(owned.select("portfolio_id", *_SET, "size", "copies"))
 
     items = holdings.join(owners.where("portfolio_id = set_id"), list(PORTFOLIO_DATE))
     holders = items.groupBy(*_ASSET).agg(F.expr("count(*) AS holders"))
     shareable = join_summary(items, holders.where("holders > 1"), _ASSET)
-    return _Sets(owners, cut_lineage(shareable.drop("portfolio_id")))
+    return _Sets(owners, cut_lineage(shareable.drop("portfolio_id", "copies")))
 
 
 def _prefixes(items: DataFrame, threshold: Fraction) -> DataFrame:
@@ -159,7 +165,7 @@ def _merged(prefixes: DataFrame, families: DataFrame) -> DataFrame:
 
 def _candidates(prefixes: DataFrame, threshold: Fraction, crowd_size: int) -> DataFrame:
     """Pairs of sets from different families that meet in a prefix and could reach the threshold."""
-    lanes = f"(holders - 1) DIV {crowd_size} + 1"
+    lanes = _lanes("holders", crowd_size)
     seekers = prefixes.where("seeks").selectExpr("*", f"pmod(xxhash64(set_id), {lanes}) AS lane")
     sought = prefixes.selectExpr("*", f"explode(sequence(0L, {lanes} - 1)) AS lane")
     meetings = (
@@ -207,6 +213,10 @@ def _with_family(rows: DataFrame, families: DataFrame) -> DataFrame:
     return joined.selectExpr("* EXCEPT (component)", "coalesce(component, set_id) AS family")
 
 
+def _lanes(members: str, crowd_size: int) -> str:
+    return f"({members} - 1) DIV {crowd_size} + 1"
+
+
 def _pair_of(a: str, b: str) -> list[str]:
     return [
         "as_of",
