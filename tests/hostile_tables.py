@@ -197,31 +197,39 @@ def _history(random: Random) -> list[dict]:
 def _files(random: Random, portfolios: list[dict]) -> list[dict]:
     texts = {}
     for portfolio in portfolios:
-        code, prefix = portfolio["portfolio_code"], portfolio["portfolio_prefix"]
         for report, entry in json.loads(portfolio["reports_json"]).items():
-            layout = LAYOUTS.get(report, LAYOUTS["beta"])
-            preamble = entry["sub_tables"]["detail"].get("skiprows", 0)
-            dates = [RUN_DATE, PRIOR_DATE] if layout.table == "country_rows" else [RUN_DATE]
-            for as_of in dates + random.choices([[], [PRIOR_DATE], ["2023-02-30"]], [8, 1, 1])[0]:
-                endings = ["9.csv", "10.csv", ".csv", "1#2.csv", "9.csv", "z.CSV", "z/1.csv"]
-                for ending in random.sample(endings, random.choice([1, 2, 3])):
-                    texts[_export_start(code, entry, as_of) + ending] = _text(
-                        random, layout, preamble
-                    )
-        for day in random.sample(["20230630", "20230714", "20230731", "20230831", "20230930"], 4):
-            path = f"saved/{day}/{prefix}_sector_positioning.csv"
-            texts[path] = _text(random, LAYOUTS["sector_positioning"], 0).replace("%", "e-2")
-        for folder in (f"2020-12-31_{code} STYLE", f"2021-03-31_{code}X STYLE"):
-            for name in random.sample(
-                ["Facs exposure vs BMK#1", "a Facs exposure vs BMK", "Draft"], 2
-            ):
-                texts[f"archive/{folder}/{name}.csv"] = _text(random, LAYOUTS["facs"], 11)
+            texts |= _exports(random, portfolio["portfolio_code"], report, entry)
+        texts |= _older_files(random, portfolio["portfolio_code"], portfolio["portfolio_prefix"])
     return [
         {"file_path": path, "modified_at": _stamp(random, RUN_DATE), "file_text": text}
         for path, text in texts.items()
     ]
 
 
+def _exports(random: Random, code: str, report: str, entry: dict) -> dict[str, str]:
+    layout = LAYOUTS.get(report, LAYOUTS["beta"])
+    preamble = entry["sub_tables"]["detail"].get("skiprows", 0)
+    dates = [RUN_DATE, PRIOR_DATE] if layout.table == "country_rows" else [RUN_DATE]
+    dates += random.choices([[], [PRIOR_DATE], ["2023-02-30"]], [8, 1, 1])[0]
+    endings = ["9.csv", "10.csv", ".csv", "1#2.csv", "9.csv", "z.CSV", "z/1.csv"]
+    return {
+        _export_start(code, entry, as_of) + ending: _text(random, layout, preamble)
+        for as_of in dates
+        for ending in random.sample(endings, random.choice([1, 2, 3]))
+    }
+
+
+def _older_files(random: Random, code: str, prefix: str) -> dict[str, str]:
+    texts = {}
+    for day in random.sample(["20230630", "20230714", "20230731", "20230831", "20230930"], 4):
+        path = f"saved/{day}/{prefix}_sector_positioning.csv"
+        texts[path] = _text(random, LAYOUTS["sector_positioning"], 0).replace("%", "e-2")
+    for folder in (f"2020-12-31_{code} STYLE", f"2021-03-31_{code}X STYLE"):
+        for name in random.sample(["Facs exposure vs BMK#1", "a Facs exposure vs BMK", "Draft"], 2):
+            texts[f"archive/{folder}/{name}.csv"] = _text(random, LAYOUTS["facs"], 11)
+    return texts
+
+
 def _export_start(code: str, entry: dict, as_of: date | str) -> str:
     folder, stem = f"{code} {entry.get('settings')}", f"{code}_{entry['filename']}"
     if "trailing_name" in entry:

@@ -32,7 +32,8 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 
 def make_table(spark: SparkSession, name: str, columns: str, rows: list, **shared) -> DataFrame:
-    """An input table, by default of one portfolio, date and delivery."""
+    """An input table, by default of one portfolio, date and delivery. A row may be one value."""
+    rows = [row if isinstance(row, tuple) else (row,) for row in rows]
     defaults = {"portfolio_id": 1, "as_of": AS_OF, "exported_at": DELIVERED, **shared}
     records = [
         {"row_no": row_no, "modified_at": DELIVERED, **defaults, **dict(zip(columns.split(), row))}

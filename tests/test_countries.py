@@ -43,7 +43,7 @@ def trees(table):
 
 
 def test_comparison_shows_entries_exits_and_subtotals_in_order(table, trees, lookup):
-    members = table("benchmark_members", "portfolio_id", [(1,), (2,)], benchmark_name="World")
+    members = table("benchmark_members", "portfolio_id", [1, 2], benchmark_name="World")
     result = comparison.compare_dates(
         countries.country_exposure(trees, lookup), members, AS_OF, PRIOR
     )
@@ -77,7 +77,7 @@ def test_unknown_codes_show_the_lost_weight(trees, lookup):
 def test_the_first_benchmark_wins(table):
     listed = [(1, "Zed", 1), (1, "Abe", 2), (2, "Zed", 1), (2, "Yan", 1), (9, "Zed", 1)]
     members = table("benchmark_members", "portfolio_id benchmark_name priority", listed)
-    assigned = assign_benchmarks(table("portfolios", "portfolio_id", [(1,), (2,), (3,)]), members)
+    assigned = assign_benchmarks(table("portfolios", "portfolio_id", [1, 2, 3]), members)
     assert values(assigned, "portfolio_id benchmark_name") == [(1, "Zed"), (2, "Yan")]
 
 

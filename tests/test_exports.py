@@ -53,7 +53,7 @@ def test_each_naming_convention_finds_its_file(table, catalog):
     }
     entries = {name: {"filename": "F", "settings": "S", **more} for name, more in namings.items()}
     entries[path("All .*", "F#.csv")] = {"filename": "F", "folder_name": "All .*"}
-    files = table("export_files", "file_path", list(zip(entries)))
+    files = table("export_files", "file_path", entries)
     found = discovery.discover_exports(files, catalog(entries))
     assert values(found, "report file_path") == sorted(zip(entries, entries))
 
@@ -72,7 +72,7 @@ def test_the_greatest_path_wins_and_look_alikes_match_nothing(table, catalog):
         path("All", "F#1.csv", day="2024-02-30"),
         path("All", "F#1.csv").replace(f"{AS_OF}_F", "2024-01-01_F"),
     ]
-    files = table("export_files", "file_path", list(zip([current, superseded, *look_alikes])))
+    files = table("export_files", "file_path", [current, superseded, *look_alikes])
     reports = catalog({"beta": {"filename": "F", "folder_name": "All"}})
     found = discovery.discover_exports(files, reports)
     assert values(found, "file_path candidates") == [(current, 2)]

@@ -44,7 +44,7 @@ def test_an_upsert_replaces_the_whole_date_and_nothing_else(spark, kept, tmp_pat
 
 def test_patching_twice_equals_patching_once(table, kept):
     shared = {"report": HOLDINGS_REPORT, "asset_name": "Stock", "active_weight": "1%"}
-    holdings = clean_holdings(table("asset_rows", "portfolio_id", [(1,), (1,), (3,)], **shared))
+    holdings = clean_holdings(table("asset_rows", "portfolio_id", [1, 1, 3], **shared))
     once = history.patch_sectors(history.kept_sectors(kept), holdings, AS_OF)
     twice = history.patch_sectors(once.drop("patched"), holdings, AS_OF)
     assert values(once.where("patched"), COLUMNS) == [(1, AS_OF, "Cash & Others", 0.02)]
@@ -53,7 +53,7 @@ def test_patching_twice_equals_patching_once(table, kept):
 
 def test_a_mid_month_row_does_not_cover_its_month_end(table):
     dates = [date(2023, 12, 31), date(2024, 2, 10), date(2024, 3, 31), date(2024, 4, 2)]
-    rows = table("exposure_history", "as_of", list(zip(dates)), history_kind="style")
+    rows = table("exposure_history", "as_of", dates, history_kind="style")
     assert values(history.history_gaps(rows), "month_end last_known") == [
         (date(2024, 1, 31), dates[0]),
         (date(2024, 2, 29), dates[1]),

@@ -85,9 +85,7 @@ def test_tied_assets_enter_both_lists_in_id_order(table):
     shared = {
         "report": LOTS_REPORT, "asset_name": "Stock", "sector": "Power", "active_contrib": "1%"
     }
-    sums = contributors.asset_contributions(
-        table("asset_rows", "asset_id", list(zip(ids)), **shared)
-    )
+    sums = contributors.asset_contributions(table("asset_rows", "asset_id", ids, **shared))
     expected = list(enumerate(sorted(ids)[:10], start=1))
     assert values(contributors.top_contributors(sums), "rank_no asset_id") == expected
     assert values(contributors.bottom_contributors(sums), "rank_no asset_id") == expected
@@ -97,9 +95,7 @@ def test_a_missing_month_ends_a_streak_but_a_new_year_does_not(table):
     run = [date(2023, 11, 30), date(2023, 12, 15), date(2023, 12, 31), date(2024, 1, 31)]
     dates = [*run, date(2024, 3, 31), date(2024, 4, 30)]
     shared = {"report": LOTS_REPORT, "asset_id": "A", "asset_name": "Stock", "sector": "Power"}
-    sums = contributors.asset_contributions(
-        table("asset_rows", "as_of", list(zip(dates)), **shared)
-    )
+    sums = contributors.asset_contributions(table("asset_rows", "as_of", dates, **shared))
     streaks = contributors.contributor_streaks(sums)
     assert values(streaks, "side first_as_of last_as_of month_count") == [
         ("bottom", run[0], run[-1], 3),

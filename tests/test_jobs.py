@@ -162,6 +162,8 @@ def test_a_repaired_date_shows_in_the_history_charts(run, tmp_path):
     histories = ["--histories", str(tmp_path / "histories")]
     run("start-histories", *histories, publishes=False)
     run("repair-sectors", "--as-of", str(AS_OF), *histories, publishes=False)
+    with pytest.raises(SystemExit, match="holds histories already"):
+        run("start-histories", *histories, publishes=False)
     edition = run("history-charts", *histories)
     assert csv_files(edition / "sector_history") == [
         [["Date", "Mining", "Énergie"], [str(PRIOR), "", "0.01"], [str(AS_OF), "0.03", ""]]
@@ -282,7 +284,7 @@ def test_reloading_holdings_replaces_rows_and_quarantine(spark, table, tmp_path)
 
 
 def test_publishing_again_replaces_every_benchmark_folder(spark, table, tmp_path):
-    rows = table("summary_rows", "portfolio_id", [(1,), (1,), (2,)]).select(
+    rows = table("summary_rows", "portfolio_id", [1, 1, 2]).select(
         "portfolio_id", "row_no"
     )
     for benchmark in ("World", "Asia/Pacific"):

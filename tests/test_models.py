@@ -32,7 +32,7 @@ def test_clusters_are_tight_and_settled(spark, medium_dir):
 
 def test_equal_vectors_share_one_cluster(table):
     exposures = dict.fromkeys(STYLE_COLUMNS, 0.5)
-    rows = table("style_rows", "portfolio_id", [(1,), (2,)], report=STYLE_REPORT, **exposures)
+    rows = table("style_rows", "portfolio_id", [1, 2], report=STYLE_REPORT, **exposures)
     assert values(models.cluster_styles(style_vectors(rows)), "cluster_no distance") == [
         (0, 0), (0, 0)
     ]
@@ -70,7 +70,7 @@ def test_the_classifier_is_right_on_most_held_out_stocks(spark, medium_dir):
 def test_the_classifier_never_sees_held_out_sectors(table):
     shared = {"asset_name": "Stock", **dict.fromkeys(STYLE_COLUMNS, 0.5)}
     exposures = table(
-        "style_rows", "asset_id", [("1",), ("5",), ("9",)], report=STYLE_REPORT, **shared
+        "style_rows", "asset_id", ["1", "5", "9"], report=STYLE_REPORT, **shared
     )
     labels = [("1", "Power"), ("1", "Miner's"), ("5", "Banking"), ("9", None)]
     assets = table("asset_rows", "asset_id sector", labels, report=HOLDINGS_REPORT, **shared)

@@ -51,7 +51,7 @@ def test_last_means_last_in_the_file(table):
 
 def test_month_ends_do_not_depend_on_the_stretch(table):
     labels = ["2024-02-05", "2024-01-31", "2024-01-30", "2024-01-02", "2024-01-31", "2024-02-01"]
-    rows = table("daily_rows", "row_label", list(zip(labels)), report=DAILY_RISK_REPORT)
+    rows = table("daily_rows", "row_label", labels, report=DAILY_RISK_REPORT)
     for stretch in (1, 2, 100):
         sample = daily.month_end_sample(daily.dated_lines(rows, DAILY_RISK_REPORT), stretch)
         assert values(sample, "row_no is_last") == [(0, False), (1, False), (4, True)]
@@ -131,7 +131,7 @@ def test_scorecards_tell_absent_effects_from_unreadable_ones(table):
 def test_mean_beta_is_read_and_not_computed(table):
     lines = [("2024-01-02", 1.0), ("2024-01-03", 1.2), ("Mean", 0.9)]
     rows = table("daily_rows", "row_label beta", lines, report="beta")
-    betas = scorecard.mean_betas(rows, table("portfolios", "portfolio_id", [(2,)]))
+    betas = scorecard.mean_betas(rows, table("portfolios", "portfolio_id", [2]))
     assert values(betas, "portfolio_name mean_beta") == [(None, 0.9)]
 
 
@@ -139,7 +139,7 @@ def test_peers_share_ranks_and_an_exact_median(table):
     returns = [(1, "3%"), (2, "3%"), (3, "2%"), (4, "-1%"), (5, "n.m."), (6, "9%")]
     shared = {"report": RETURN_TABLE_REPORT, "row_label": "Total Active"}
     rows = table("summary_rows", "portfolio_id cell_text", returns, **shared)
-    listed = list(zip([1, 1, 2, 3, 4, 5]))
+    listed = [1, 1, 2, 3, 4, 5]
     members = table("benchmark_members", "portfolio_id", listed, benchmark_name="B", priority=1)
     ranked = rank_within_benchmark(rows, members)
     assert values(ranked, "portfolio_id peer_rank") == [(1, 1), (2, 1), (3, 3), (4, 4)]

@@ -66,23 +66,8 @@ def test_a_failed_upsert_loses_nothing(spark, stored):
 
 def test_every_value_survives_a_csv_round_trip(spark, tmp_path):
     # Made-up texts that CSV dialects tend to damage.
-    texts = [
-        " a ",
-        " ",
-        'a"b',
-        '"',
-        '""',
-        "a,b",
-        "\\",
-        '\\"',
-        "a\nb",
-        "a\r\nb",
-        "a\rb",
-        "#a",
-        "N/A",
-        "text",
-    ]
-    texts += ["null", "\t", "é😀", "x" * 100_000, None]
+    texts = [" a ", " ", 'a"b', '"', '""', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#a"]
+    texts += ["N/A", "text", "null", "\t", "é😀", "x" * 100_000, None]
     folders = ["a/b", "007", "1.0", "50%=x: [y]*", " z ", "_hidden"]
     rows = [(folders[i % len(folders)], text, i, i / 7) for i, text in enumerate(texts)]
     frame = spark.createDataFrame(rows, "folder string, text string, line int, share double")

@@ -3,7 +3,7 @@
 Overlap is the share of the assets held by either portfolio that both hold. The search is exact,
 yet it never compares all pairs (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006):
 
-1. Portfolios with identical holdings are collapsed into one *set*.
+1. Portfolios with identical holdings are collapsed into one *set*, by a 128-bit fingerprint.
 2. With assets ordered from rare to common, two sets can reach the threshold only if they share
    one of their first few assets, their *prefix*. Widely held assets are hardly ever in one.
 3. Pairs that meet in a prefix are dropped unless their sizes and remaining assets leave room for
@@ -52,29 +52,7 @@ def overlapping_pairs(
     identical = sets.owners.where("portfolio_id = set_id AND copies > 1").selectExpr(
         *_SET, "set_id AS other_set", "2 * size AS both_sizes", "size AS shared_assets"
     )
-    # The owners of a set are met lane by lane, so a set with very many is not expanded in one task.
-    owners = sets.owners.selectExpr(
-        "*", f"pmod(xxhash64(portfolio_id), {_lanes('copies', crowd_size)}) AS lane"
-    )
-    others = owners.selectExpr("as_of", "set_id AS other_set", "portfolio_id AS other_id")
-    lanes = sets.owners.where("portfolio_id = set_id").selectExpr(
-        *_SET, f"explode(sequence(0L, {_lanes('copies', crowd_size)} - 1)) AS lane"
-    )
-    return (
-        similar.unionByName(identical)
-        .join(lanes, _SET)
-        .join(others, ["as_of", "other_set"])
-        .join(owners.hint("merge"), [*_SET, "lane"])
-        .where("set_id != other_set OR portfolio_id < other_id")
-        .selectExpr(
-            "as_of",
-            "least(portfolio_id, other_id) AS portfolio_id",
-            "greatest(portfolio_id, other_id) AS other_id",
-            "shared_assets",
-            "both_sizes - shared_assets AS all_assets",
-            "shared_assets / (both_sizes - shared_assets) AS overlap",
-        )
-    )
+    return _between_owners(similar.unionByName(identical), sets.owners, crowd_size)
 
 
 def overlap_families(
@@ -203,6 +181,30 @@ def _verified(pairs: DataFrame, items: DataFrame, threshold: Fraction) -> DataFr
     )
 
 
+def _between_owners(set_pairs: DataFrame, owners: DataFrame, crowd_size: int) -> DataFrame:
+    """Turn pairs of sets into pairs of portfolios, lane by lane where a set has many owners."""
+    lane_count = _lanes("copies", crowd_size)
+    lanes = owners.where("portfolio_id = set_id").selectExpr(
+        *_SET, f"explode(sequence(0L, {lane_count} - 1)) AS lane"
+    )
+    in_lanes = owners.selectExpr("*", f"pmod(xxhash64(portfolio_id), {lane_count}) AS lane")
+    others = owners.selectExpr("as_of", "set_id AS other_set", "portfolio_id AS other_id")
+    return (
+        set_pairs.join(lanes, _SET)
+        .join(others, ["as_of", "other_set"])
+        .join(in_lanes.hint("merge"), [*_SET, "lane"])
+        .where("set_id != other_set OR portfolio_id < other_id")
+        .selectExpr(
+            "as_of",
+            "least(portfolio_id, other_id) AS portfolio_id",
+            "greatest(portfolio_id, other_id) AS other_id",
+            "shared_assets",
+            "both_sizes - shared_assets AS all_assets",
+            "shared_assets / (both_sizes - shared_assets) AS overlap",
+        )
+    )
+
+
 def _families(links: DataFrame) -> DataFrame:
     edges = links.selectExpr("as_of", "set_id AS node", "other_set AS other")
     return connected_components(edges, ["as_of"]).withColumnRenamed("node", "set_id")

@@ -156,7 +156,8 @@ def _start_histories(spark: SparkSession, options: Namespace) -> None:
         kept = kept_history_rows(inputs.portfolios, inputs.export_files)
     else:
         kept = _table(spark, options, "exposure_history")
-    Histories.at(spark, options.histories).start_from(kept)
+    if not Histories.at(spark, options.histories).start_from(kept):
+        raise SystemExit(f"tiltbook: {options.histories} holds histories already; nothing changed")
 
 
 def _repair_sectors(spark: SparkSession, options: Namespace) -> None:

@@ -49,13 +49,14 @@ class Histories:
 
         return cls(table("styles", STYLE_HISTORY_SCHEMA), table("sectors", SECTOR_HISTORY_SCHEMA))
 
-    def start_from(self, exposure_history: DataFrame) -> None:
-        """Take over the hand-kept histories, unless the stored ones have been started already."""
-        run_together(
+    def start_from(self, exposure_history: DataFrame) -> bool:
+        """Take over the hand-kept histories. False if both stored ones had been started already."""
+        started = run_together(
             exposure_history.sparkSession,
             lambda: self.styles.start_from(kept_styles(exposure_history)),
             lambda: self.sectors.start_from(kept_sectors(exposure_history)),
         )
+        return any(started)
 
 
 def repair_sector_date(inputs: RunInputs, histories: Histories, as_of: date) -> None:

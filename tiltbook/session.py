@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results do not depend on any of these settings.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,4 +31,13 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session. The master comes from ``spark-submit`` or from ``settings``."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    # A stateful stream pays for every partition in every batch, and one machine has no use for 200.
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -20,7 +20,8 @@ class KeyedTable:
 
     An upsert writes only the incoming rows, as one more edition, so its cost does not grow with
     the table and it cannot damage what is stored. Reading takes each key from the newest edition
-    that has it. A key may have any number of rows, and is never null.
+    that has it. A key may have any number of rows, and is never null. Once more than
+    ``compact_after`` editions are in force they are merged, which does rewrite the table.
     """
 
     spark: SparkSession
@@ -49,10 +50,12 @@ class KeyedTable:
             rows = join_summary(rows, newest, self.keys, "left_anti").unionByName(changes)
         return self._visible(rows)
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the first contents, unless the table has been written before."""
-        if not edition_numbers(self.spark, self.root):
+    def start_from(self, rows: DataFrame) -> bool:
+        """Store ``rows`` as the first contents and say so, unless the table was written before."""
+        is_new = not edition_numbers(self.spark, self.root)
+        if is_new:
             self.upsert(rows)
+        return is_new
 
     def upsert(self, rows: DataFrame, covering: DataFrame | None = None) -> DataFrame:
         """Store ``rows`` in place of their keys' earlier rows, and return them as stored.
