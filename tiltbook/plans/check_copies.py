@@ -3,6 +3,7 @@
 A copy is a header line followed by its data lines, in order and with the cells as delivered. A file
 per copy would mean millions of tiny files, so by default copies share CSV files, and every line is
 led by the portfolio, the report, the sub-table, the copy's name and its row number or ``header``.
+A copy of many thousand lines may go on in further files.
 """
 
 from datetime import date
@@ -14,7 +15,7 @@ from tiltbook.functions.csv_text import NULL_TOKENS, cell_count, csv_line, line_
 from tiltbook.functions.literals import literals
 from tiltbook.plans.loading import RunInputs, current_exports, wanted_reports
 from tiltbook.sources.discovery import exports_on
-from tiltbook.sources.sheets import DETAIL, in_blocks, open_sub_tables
+from tiltbook.sources.sheets import DETAIL, in_blocks, open_sub_tables, spread
 from tiltbook.storage.csv_files import write_sheets
 from tiltbook.storage.editions import new_edition
 
@@ -28,8 +29,10 @@ def run_check_copies(inputs: RunInputs, as_of: date, check_dir: str) -> DataFram
     """Publish the copies of every enabled portfolio's exports, and count them as read back."""
     wanted = wanted_reports(inputs.portfolios.where("enabled"))
     exports = current_exports(wanted, exports_on(inputs.export_files, [as_of]))
+    blocks = spread(in_blocks(open_sub_tables(exports, COPIED_SUB_TABLES)))
+    in_order = blocks.sortWithinPartitions("portfolio_id", "report", "sub_table", "block_no")
     with new_edition(inputs.spark, check_dir) as folder:
-        write_copies(in_blocks(open_sub_tables(exports, COPIED_SUB_TABLES)), folder)
+        write_copies(in_order, folder)
     return count_copies(inputs.spark, folder)
 
 

@@ -15,8 +15,14 @@ from tiltbook.storage.folders import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Small row groups let many readers share one writer's output. Raw lines do not repay a dictionary.
-_STAGING_OPTIONS = {"parquet.block.size": 16 * 2**20, "parquet.enable.dictionary": False}
+# Small row groups let many readers share one writer's output. Rows can be large, so their size is
+# checked often. Raw lines do not repay a dictionary.
+_STAGING_OPTIONS = {
+    "parquet.block.size": 4 * 2**20,
+    "parquet.page.size.row.check.min": 4,
+    "parquet.page.size.row.check.max": 4,
+    "parquet.enable.dictionary": False,
+}
 
 
 def shared_root(spark: SparkSession) -> str:
