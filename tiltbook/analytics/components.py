@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.skew import join_summary
@@ -34,6 +34,11 @@ def connected_components(links: DataFrame, group: Sequence[str]) -> DataFrame:
     return components
 
 
+def first_pass_rank(node: str) -> Column:
+    """What the first pass prefers a node by. A star around its lowest node needs no second pass."""
+    return F.xxhash64(F.lit(0), node)
+
+
 def _merge_into_neighbours(links: DataFrame, group: Sequence[str], seed: int) -> DataFrame:
     smaller_end = f"if(xxhash64({seed}, node) < xxhash64({seed}, other), node, other)"
     ends = "explode(array(node, other)) AS node"
