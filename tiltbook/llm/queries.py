@@ -5,12 +5,16 @@ import zlib
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiltbook.llm import decontamination, mixing, sharding, token_files
+from tiltbook.llm import decontamination, minhash, mixing, quality, sharding, token_files
 from tiltbook.llm.batches import unpack_lists
+from tiltbook.llm.embedding_dedup import embedding_classes
 from tiltbook.llm.frames import digest, whole_text
+from tiltbook.llm.identifiers import IDENTIFIERS
+from tiltbook.llm.language_model import score_texts, train_language_model
+from tiltbook.llm.sanitisation import TERM_KIND, find_personal_data
 from tiltbook.llm.tables import read_corpus_table
 from tiltbook.llm.token_counts import count_tokens, read_word_pieces
 from tiltbook.storage.scratch import new_folder
@@ -20,6 +24,14 @@ SHARDS = 8
 WORD_PIECE_FILE = "piece_bpe_32k.model"
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+QUALITY_THRESHOLD = 0.3
+# Documents fall into five folds by their id; each model is tested on one that it does not learn from.
+FOLDS, QUALITY_TEST_FOLD, LANGUAGE_TEST_FOLD = 5, 0, 1
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return minhash.near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +62,38 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and component at a cosine of 0.9, and whether it is the one to keep."""
+    return embedding_classes(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers, counted by kind, and the spans of all that is to be hidden."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    kinds = [detector.kind for detector in IDENTIFIERS]
+    identifiers = listed(f"filter(spans, s -> s.kind != '{TERM_KIND}')")
+    return find_personal_data(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
+        f"sha2({identifiers}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that never saw the labels of the test fold."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return quality.score_quality(docs, standard_quality_model(docs, data_dir)).select(
+        "doc_id",
+        _in_fold(QUALITY_TEST_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and list each one's place and checksum as read back."""
     return stored_token_checksums(read_corpus_table(spark, data_dir, "documents"))
@@ -63,6 +107,28 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model trained on all but the test fold."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(~_in_fold(LANGUAGE_TEST_FOLD)))
+    return score_texts(docs, model).select(
+        "doc_id",
+        _in_fold(LANGUAGE_TEST_FOLD).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def standard_quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    """A model that trusts the documents labelled as good outside the test fold."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    trusted = labels.where((F.col("quality") == 1) & ~_in_fold(QUALITY_TEST_FOLD))
+    return quality.fit_quality_model(docs, trusted)
+
+
 def standard_mix(docs: DataFrame) -> mixing.Mix:
     """A mix as large as the corpus, by ``SOURCE_WEIGHTS``, of at most three epochs."""
     return mixing.plan_mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS))
@@ -88,5 +154,10 @@ def stored_token_checksums(docs: DataFrame, tokenizer_dir: str | None = None) ->
     )
 
 
+def _in_fold(fold: int) -> Column:
+    """Whether a document is in ``fold``. One without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
+
+
 def _tokenizer_path(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
