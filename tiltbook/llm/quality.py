@@ -20,6 +20,8 @@ from tiltbook.llm.text_signals import SIGNALS, text_signals
 from tiltbook.skew import join_summary
 from tiltbook.storage.scratch import cut_lineage
 
+FEWEST_TRUSTED = 20
+
 _STEPS = 400
 _LEARNING_RATE = 0.05
 _WEIGHT_DECAY = 1e-4
@@ -58,15 +60,17 @@ def fit_quality_model(
 
     Weights are fitted on at most ``sample_rows`` trusted texts and as many unlabelled ones, drawn
     by their hash. The prior is measured on all texts. Equal texts count once, and null or repeated
-    trusted ids do no harm. Without any trusted text the model scores every text with words 0.5.
+    trusted ids do no harm. Fewer than ``FEWEST_TRUSTED`` trusted texts are no ground for rejecting
+    anything, and the model then scores every text with words 0.5.
     """
     texts = _distinct_texts(docs, trusted)
     positives = _sample(texts.where("trusted"), sample_rows)
-    if not len(positives):
+    if len(positives) < FEWEST_TRUSTED:
         return QualityModel((0.0,) * len(SIGNALS), 0.0, 0.5)
     unlabelled = _sample(texts, sample_rows)
-    ranking, _ = _minimise(_separation_slopes, positives, unlabelled)
-    prior = _class_prior(texts, ranking, positives)
+    # A ranking flatters the texts that it was fitted on, so the prior is measured with the others.
+    ranking, _ = _minimise(_separation_slopes, positives[::2], unlabelled)
+    prior = _class_prior(texts, ranking, positives[1::2])
     weights, bias = _minimise(_non_negative_slopes(prior), positives, unlabelled)
     return QualityModel(tuple(weights.tolist()), bias, prior)
 
