@@ -7,6 +7,7 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tiltbook.functions import cells, csv_text
@@ -70,6 +71,18 @@ def test_sums_equal_decimal_sums_in_any_order(spark):
         assert shares.agg(total("cell")).first()[0] == float(sum(percents) / 100)
 
 
+def test_large_sums_stay_exact_or_raise(spark):
+    def summed(*texts: str, **options) -> float:
+        rows = spark.createDataFrame(list(zip(texts)), "cell string").coalesce(1)
+        return cells.with_fractions(rows, ["cell"]).agg(total("cell", **options)).first()[0]
+
+    assert summed("100000000%", "0.00000001%", "-100000000%") == 1e-10
+    huge = ["80000000000%", "80000000000%", "0.00000001%", "-160000000000%"]
+    assert summed(*huge, firmwide=True) == 1e-10
+    with pytest.raises(ArithmeticException):
+        summed(*huge[:2])
+
+
 def test_differences_are_exact_and_zero_has_no_sign(spark):
     found = spark.range(1).select(
         F.expr(exact("0.1D + 0.2D")), F.expr(exact("0.3D - 0.1D - 0.2D")), cells.fraction("'-0.0%'")

@@ -1,9 +1,10 @@
 """Exact arithmetic on fractions, and the reports' rule for repeated labels.
 
 A fraction read from an export has at most ten decimal places, so it is a whole number of
-ten-billionths. Doubles add whole numbers without any error up to 2**53. Sums are therefore taken in
-those units and scaled back once: they are exact, and the same in any order, up to 900,000 (ninety
-million percent). That is twice as fast as Spark's decimal sums, and cannot overflow.
+ten-billionths. Sums are taken in those units as integers and scaled back once, so they are exact and
+the same in any order. A portfolio's figures are added in 64 bits, which hold ninety billion percent;
+beyond that Spark's ANSI mode, its default, raises an error. Sums over all portfolios grow with the
+firm, and are added in 38 digits.
 """
 
 from pyspark.sql import Column
@@ -19,15 +20,18 @@ def exact(arithmetic: str) -> str:
     return f"(rint(({arithmetic}) * {_UNITS_IN_ONE}) / {_UNITS_IN_ONE} + 0)"
 
 
-def exact_sum(value: str, where: str | None = None) -> str:
+def exact_sum(value: str, where: str | None = None, firmwide: bool = False) -> str:
     """SQL for the exact sum of a fraction over the rows that meet ``where``, or null if none."""
+    units = f"CAST(rint(({value}) * {_UNITS_IN_ONE}) AS {'DECIMAL(38)' if firmwide else 'BIGINT'})"
     condition = f" FILTER (WHERE {where})" if where else ""
-    return f"(sum(rint(({value}) * {_UNITS_IN_ONE})){condition} / {_UNITS_IN_ONE})"
+    return f"(sum({units}){condition} / {_UNITS_IN_ONE})"
 
 
-def total(value: str, name: str | None = None, where: str | None = None) -> Column:
+def total(
+    value: str, name: str | None = None, where: str | None = None, firmwide: bool = False
+) -> Column:
     """``exact_sum`` as a column called ``name``, or else ``value``. It is 0 without values."""
-    return F.expr(f"coalesce({exact_sum(value, where)}, 0) AS {name or value}")
+    return F.expr(f"coalesce({exact_sum(value, where, firmwide)}, 0) AS {name or value}")
 
 
 def first_labelled(value: str, report: str, label: str, name: str) -> Column:

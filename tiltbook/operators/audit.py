@@ -113,8 +113,8 @@ def mistaken_totals(asset_rows: DataFrame) -> DataFrame:
         .groupBy("as_of", "asset_id", "asset_name")
         .agg(
             F.expr("count(DISTINCT portfolio_id) AS portfolio_count"),
-            total("portfolio_weight", "lost_weight"),
-            total("active_contrib", "lost_contrib"),
+            total("portfolio_weight", "lost_weight", firmwide=True),
+            total("active_contrib", "lost_contrib", firmwide=True),
         )
     )
 

@@ -56,7 +56,7 @@ def firmwide_contributors(asset_rows: DataFrame, count: int = LIST_LENGTH) -> Da
     Holders are counted only for the assets that make a list, so lots are never shuffled in full.
     """
     lots, asset = stock_lots(asset_rows), ["as_of", "asset_id"]
-    sums = lots.groupBy(*asset).agg(total("active_contrib", "total_contrib"))
+    sums = lots.groupBy(*asset).agg(total("active_contrib", "total_contrib", firmwide=True))
     # At most 2 * count rows per calendar date, however many portfolios and assets there are.
     listed = F.broadcast(_both_sides(sums, ["as_of"], ["asset_id"], count))
     return (
@@ -65,8 +65,8 @@ def firmwide_contributors(asset_rows: DataFrame, count: int = LIST_LENGTH) -> Da
         .agg(
             F.expr("max(asset_name) AS asset_name"),
             F.expr("count(DISTINCT portfolio_id) AS portfolio_count"),
-            total("specific_contrib", "selection"),
-            total("active_contrib", "total_contrib"),
+            total("specific_contrib", "selection", firmwide=True),
+            total("active_contrib", "total_contrib", firmwide=True),
         )
     )
 

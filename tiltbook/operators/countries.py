@@ -104,8 +104,8 @@ def unknown_codes(country_rows: DataFrame, countries: DataFrame) -> DataFrame:
     return unknown.groupBy("as_of", F.expr("asset_id AS unknown_code")).agg(
         F.expr("count(*) AS line_count"),
         F.expr("count(DISTINCT portfolio_id) AS portfolio_count"),
-        total("weight", "lost_weight"),
-        total("abs(active_weight)", "gross_active_weight"),
+        total("weight", "lost_weight", firmwide=True),
+        total("abs(active_weight)", "gross_active_weight", firmwide=True),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiltbook.functions.aggregates import exact, exact_sum, total
+from tiltbook.functions.aggregates import exact_sum, total
 from tiltbook.functions.cells import with_fractions
 from tiltbook.functions.literals import literal
 from tiltbook.operators.reshape import with_prior_period
@@ -73,13 +73,13 @@ def held_assets(asset_rows: DataFrame) -> DataFrame:
 
 def stock_selection(holdings: DataFrame) -> DataFrame:
     """Stock-specific return by sector and holding status. It works on a stream as well."""
-    by_status = holdings.groupBy(*PORTFOLIO_DATE, "sector").agg(
+    return holdings.groupBy(*PORTFOLIO_DATE, "sector").agg(
         F.expr("count(*) AS line_count"),
         total("specific_contrib", "held", where=f"status = '{HELD}'"),
         total("specific_contrib", "not_held", where=f"status = '{NOT_HELD}'"),
         total("specific_contrib", "out_of_benchmark", where=f"status = '{OUT_OF_BENCHMARK}'"),
+        total("specific_contrib", "grand_total"),
     )
-    return by_status.withColumn("grand_total", F.expr(exact("held + not_held + out_of_benchmark")))
 
 
 def attribution_matrix(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
