@@ -3,7 +3,7 @@
 A date's portfolios are laid along several space-filling curves, each turned and shifted
 differently, and cut into blocks of bounded size. Peers are sought within blocks, and the best of
 all curves are kept. Work grows linearly with the number of portfolios, however they cluster.
-A date that fits in one block gets the exact answer.
+Every date takes this path; one that fits in a block happens to get the exact answer.
 """
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.operators.ranking import first_rows, with_positions
+from tiltbook.skew import join_summary
 from tiltbook.storage.scratch import cut_lineage
 from tiltbook.terms import PORTFOLIO_DATE, STYLE_COLUMNS
 
@@ -30,29 +31,15 @@ def nearest_peers(
     points = cut_lineage(
         vectors.selectExpr(*PORTFOLIO_DATE, f"array({', '.join(STYLE_COLUMNS)}) AS point")
     )
-    large_dates = (
-        points.groupBy("as_of")
-        .agg(
-            F.expr("count(*) AS size"),
-            F.expr("max(greatest(array_max(point), -array_min(point))) AS reach"),
-        )
-        .where(f"size > {block_size}")
-    )
-    if large_dates.isEmpty():
-        return _search_blocks(_as_one_block(points), count)
-
-    blocks = _as_one_block(points.join(large_dates, "as_of", "left_anti")).unionByName(
-        _along_curves(points.join(large_dates, "as_of"), block_size, curves)
+    reach = points.groupBy("as_of").agg(
+        F.expr("max(greatest(array_max(point), -array_min(point))) AS reach")
     )
+    blocks = _along_curves(join_summary(points, reach, ["as_of"]), block_size, curves)
     found = _search_blocks(blocks, count).drop("rank_no").distinct()
     best = first_rows(found, PORTFOLIO_DATE, "distance, peer_id", count)
     return best.select(*PORTFOLIO_DATE, "rank_no", "peer_id", "distance")
 
 
-def _as_one_block(points: DataFrame) -> DataFrame:
-    return points.selectExpr("*", "0 AS curve", "0L AS block")
-
-
 def _along_curves(points: DataFrame, block_size: int, curves: int) -> DataFrame:
     """Cut each Z-order curve into equal blocks of at least half and at most ``block_size``."""
     dimensions = len(STYLE_COLUMNS)
@@ -73,7 +60,7 @@ def _along_curves(points: DataFrame, block_size: int, curves: int) -> DataFrame:
     coded = points.selectExpr("*", f"explode(sequence(0, {curves - 1})) AS curve").select(
         *PORTFOLIO_DATE, "point", "curve", z_order("point", "reach", "curve").alias("code")
     )
-    placed = with_positions(coded, ["as_of", "curve"], ["code", "portfolio_id"])
+    placed = with_positions(cut_lineage(coded), ["as_of", "curve"], ["code", "portfolio_id"])
     block = f"position * ((group_size - 1) DIV {block_size} + 1) DIV group_size"
     return placed.selectExpr(*PORTFOLIO_DATE, "point", "curve", f"{block} AS block")
 
