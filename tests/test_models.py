@@ -203,6 +203,21 @@ def test_each_planted_fault_is_flagged_for_its_own_reason(table):
     ]
 
 
+def test_loading_twice_neither_fakes_nor_hides_a_stale_copy(table):
+    stale = {11: "copies_earlier_date"}
+    exports = {month: sector_export(month, stale.get(month)) for month in range(1, 13)}
+    lines = [line for month in (*exports, 4, 6, 11) for line in exports[month]]
+    columns = "portfolio_id as_of exported_at sector portfolio_exposure row_no"
+    others = {name: table(name, "", []) for name in ("asset_rows", "country_rows", "summary_rows")}
+    profiles = anomalies.delivery_profiles(
+        sector_rows=table("sector_rows", columns, lines), **others
+    )
+    replayed = values(profiles.where("replayed_share > 0"), "line_count replayed_share")
+    assert replayed == [(30, 0.5), (30, 0.5), (31, 0.5)]
+    flagged = anomalies.score_deliveries(profiles).where("is_suspicious")
+    assert values(flagged, "as_of trait") == [(date(2023, 11, 28), "copies_earlier_date")]
+
+
 def test_most_ordinary_deliveries_pass(spark, medium_dir):
     scored = audit.export_anomalies(spark, medium_dir)
     assert 0 < scored.selectExpr("avg(int(is_suspicious))").first()[0] < 0.1

@@ -45,16 +45,21 @@ TRAITS = (
     Trait("unlabelled_share", "greatest(0.04, 1 / line_count)"),
     Trait("delay_days", "3"),
     Trait("copies_earlier_date", "0.1"),
+    # The reports count a replayed row once, so a replay is shown but is no alarm by itself.
+    Trait("replayed_share", "0.25"),
 )
 
 
 def delivery_profiles(
     asset_rows: DataFrame, sector_rows: DataFrame, country_rows: DataFrame, summary_rows: DataFrame
 ) -> DataFrame:
-    """One row of traits per delivery, taken from each line's label and its main figure."""
+    """One row of traits per delivery, taken from each line's label and its main figure.
+
+    A line that was loaded more than once counts once in every trait but ``replayed_share``.
+    """
     sources = [
         _lines(asset_rows, "asset_name", "active_weight"),
-        _lines(_of_report(sector_rows, SECTOR_REPORT), "sector", "portfolio_exposure"),
+        _once(_lines(_of_report(sector_rows, SECTOR_REPORT), "sector", "portfolio_exposure")),
         _lines(_of_report(country_rows, COUNTRY_REPORT), "asset_id", "weight"),
         _lines(summary_rows, "row_label", "if(contains(cell_text, '%'), cell_text, NULL)"),
     ]
@@ -66,6 +71,7 @@ def delivery_profiles(
             F.expr(f"{exact_sum('abs(figure)')} / nullif(count(figure), 0) AS figure_size"),
             F.expr("avg(int(figure IS NULL)) AS unreadable_share"),
             F.expr("avg(int(label IS NULL)) AS unlabelled_share"),
+            F.expr("1 - count(*) / sum(copies) AS replayed_share"),
             F.expr("bit_xor(xxhash64(row_no, label, figure)) AS content"),
         )
     )
@@ -109,7 +115,12 @@ def _of_report(rows: DataFrame, report: str) -> DataFrame:
 
 def _lines(rows: DataFrame, label: str, figure: str) -> DataFrame:
     read = rows.withColumn("figure", fraction(figure))
-    return read.selectExpr(*DELIVERY, "row_no", f"{label} AS label", "figure")
+    return read.selectExpr(*DELIVERY, "row_no", f"{label} AS label", "figure", "1L AS copies")
+
+
+def _once(lines: DataFrame) -> DataFrame:
+    """Of the four sources, only sector exports are ever loaded twice."""
+    return lines.groupBy(lines.drop("copies").columns).agg(F.expr("sum(copies) AS copies"))
 
 
 def _quartiles(whose: str) -> list[Column]:
