@@ -85,3 +85,12 @@ def test_delivery_dates_are_in_utc_in_any_session(spark, hostile_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(found, run_sql(streams.STREAM_LATE_EXPORTS_SQL, hostile_dir))
+
+
+def test_state_is_kept_on_disk_whatever_the_session_says(spark, hostile_dir, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    rows = stream_table(spark, hostile_dir, "factor_rows")
+    live = reports.live_factor_attribution(rows, str(tmp_path))
+    live.when_done()
+    assert "rocksdbSstFileSize" in live.query.recentProgress[0].stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get(setting)

@@ -8,12 +8,21 @@ watermark, since exports arrive weeks late and none may be dropped.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tiltbook.session import with_settings
 from tiltbook.storage.keyed_table import KeyedTable
 
+# State never expires, so it is kept on disk and not on the heap, whoever made the session.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -28,18 +37,19 @@ class LiveTable:
         return self.read()
 
 
-def checkpointed(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
-    """A writer that looks for input ``every`` so often, or else ends after what has arrived."""
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def append_to_table(stream: DataFrame, folder: str, every: str | None) -> LiveTable:
+    """Start appending the stream's rows to a plain Parquet table."""
+    spark, table = stream.sparkSession, f"{folder}/table"
+    query = _start(spark, stream.writeStream.format("parquet").option("path", table), folder, every)
+    return LiveTable(query, lambda: spark.read.schema(stream.schema).parquet(table))
 
 
 def for_each_batch(
     stream: DataFrame, folder: str, every: str | None, handle: Callable[[DataFrame], object]
 ) -> StreamingQuery:
     """Start handing each batch's new or changed rows to ``handle``."""
-    writer = checkpointed(stream, folder, every).outputMode("update")
-    return writer.foreachBatch(lambda batch, _: handle(batch)).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
+    return _start(stream.sparkSession, writer, folder, every)
 
 
 def keep_upserted(
@@ -54,3 +64,13 @@ def within_dates_of(batch: DataFrame, stored: DataFrame, column: str = "as_of")
     """The stored rows from a batch's first date to its last, so that older files are skipped."""
     first, last = batch.selectExpr(f"min({column})", f"max({column})").first()
     return stored.where(F.col(column).between(first, last))
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
+) -> StreamingQuery:
+    """Start a query that looks for input ``every`` so often, or ends after what has arrived."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    with with_settings(spark, _STATE_ON_DISK):
+        return writer.start()

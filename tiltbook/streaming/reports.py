@@ -12,7 +12,7 @@ from tiltbook.skew import join_summary
 from tiltbook.storage.keyed_table import KeyedTable
 from tiltbook.streaming.live import (
     LiveTable,
-    checkpointed,
+    append_to_table,
     for_each_batch,
     keep_upserted,
     within_dates_of,
@@ -43,9 +43,7 @@ def live_factor_attribution(
 ) -> LiveTable:
     """Append each pair of a factor's return and risk once both have arrived, in either order."""
     pairs = pair_returns_with_risks(factor_rows, *FACTOR_GROUPS, how="inner")
-    table = f"{folder}/table"
-    query = checkpointed(pairs, folder, every).format("parquet").start(table)
-    return LiveTable(query, lambda: pairs.sparkSession.read.schema(pairs.schema).parquet(table))
+    return append_to_table(pairs, folder, every)
 
 
 def live_sector_history(
