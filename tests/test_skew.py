@@ -3,11 +3,12 @@
 import pytest
 
 from tests.support import AS_OF
+from tiltbook.analytics.models import implied_style_returns
 from tiltbook.operators import countries, daily, history, holdings
 from tiltbook.operators.benchmarks import with_benchmark
 from tiltbook.operators.deliveries import latest_delivery
 from tiltbook.storage.keyed_table import KeyedTable
-from tiltbook.terms import PORTFOLIO_DATE
+from tiltbook.terms import PORTFOLIO_DATE, STYLE_COLUMNS
 
 # Scaled down so that a few megabytes behave like a table that is far too large to broadcast.
 AS_IF_LARGE = {
@@ -15,6 +16,8 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    # Spark's default, so that these tests speak for a session that the library did not make.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 
 
@@ -83,3 +86,10 @@ def test_tree_rollup_of_repeated_lines(rows, is_split):
         "'1%' AS weight",
     )
     assert is_split(countries.tree_rollup(tree))
+
+
+def test_implied_style_returns(rows, is_split):
+    exposures = (f"double(hash(row_no, '{name}')) AS {name}" for name in STYLE_COLUMNS)
+    style_rows = rows.selectExpr("* EXCEPT (report)", "'facs' AS report", *exposures)
+    held = rows.selectExpr("*", "0.01D AS active_weight", "0.02D AS style_contrib")
+    assert is_split(implied_style_returns(held, style_rows))

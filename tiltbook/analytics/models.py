@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tiltbook.functions.literals import literal, literals
 from tiltbook.operators.deliveries import in_latest_delivery
 from tiltbook.operators.holdings import asset_lines
-from tiltbook.operators.ranking import first_rows
 from tiltbook.operators.scorecard import headline_figures
 from tiltbook.storage.scratch import cut_lineage
 from tiltbook.terms import PORTFOLIO_DATE, STYLE_COLUMNS, STYLE_REPORT, STYLES
@@ -109,7 +108,9 @@ def implied_style_returns(
     asset = [*PORTFOLIO_DATE, "asset_id"]
     delivered = in_latest_delivery(style_rows.where(f"report = '{STYLE_REPORT}'"))
     listed = delivered.where("asset_id IS NOT NULL")
-    exposures = first_rows(listed, asset, "row_no").select(*asset, *STYLE_COLUMNS)
+    exposures = listed.groupBy(*asset).agg(
+        *(F.expr(f"min_by({name}, row_no) AS {name}") for name in STYLE_COLUMNS)
+    )
     # An asset's lines share their exposures, so they can be summed before the join.
     lines = (
         holdings.dropna(subset=["active_weight", "style_contrib"])

@@ -10,7 +10,7 @@ from tiltbook.functions.aggregates import exact, total
 from tiltbook.functions.cells import with_fractions
 from tiltbook.functions.literals import literal, literals
 from tiltbook.operators.reshape import with_prior_period
-from tiltbook.skew import join_summary
+from tiltbook.skew import join_summary, unpartitioned
 from tiltbook.terms import PORTFOLIO_DATE
 
 # The root, or a region directly below it whose name is only ASCII letters and spaces.
@@ -138,7 +138,7 @@ def tree_rollup(country_rows: DataFrame) -> DataFrame:
         .groupBy(*node)
         .agg(F.expr("sum(leaves) AS leaves"), total("weight", "summed"))
     )
-    return join_summary(placed.where("is_inner"), leaves, node, "left").selectExpr(
+    return join_summary(unpartitioned(placed.where("is_inner")), leaves, node, "left").selectExpr(
         *PORTFOLIO_DATE,
         "row_no",
         "node_path",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiltbook.skew import unpartitioned
 from tiltbook.terms import EXPORT
 
 # A delivery is one arrival of an export.
@@ -30,9 +31,10 @@ def in_latest_delivery(rows: DataFrame, keys: Sequence[str] = EXPORT) -> DataFra
     over many tasks.
     """
     latest = rows.groupBy(*keys).agg(F.expr("max(exported_at) AS exported_at"))
-    return rows.join(latest, [*keys, "exported_at"], "left_semi").selectExpr(*rows.columns)
+    delivered = rows.join(latest, [*keys, "exported_at"], "left_semi")
+    return unpartitioned(delivered).selectExpr(*rows.columns)
 
 
 def latest_delivery(rows: DataFrame, keys: Sequence[str] = EXPORT) -> DataFrame:
     """The rows of each export's latest delivery, identical rows once."""
-    return in_latest_delivery(rows.distinct(), keys)
+    return in_latest_delivery(rows, keys).distinct()

@@ -13,7 +13,15 @@ def join_summary(
     """Join ``rows`` to something that was grouped by the same ``keys``.
 
     Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle,
-    and an aggregate that is partitioned by the keys already does not. A ``coalesce`` that merges
-    nothing hides that partitioning, at the price of shuffling the small side once more.
+    and an aggregate that is partitioned by the keys already does not. Hiding that partitioning
+    costs one more shuffle of the small side.
     """
-    return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), list(keys), how)
+    return rows.join(unpartitioned(summary), list(keys), how)
+
+
+def unpartitioned(rows: DataFrame) -> DataFrame:
+    """Keep later steps from relying on how ``rows`` lie, by a ``coalesce`` that merges nothing.
+
+    Spark does not split a hot key in a join whose partitioning a later step relies on.
+    """
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
