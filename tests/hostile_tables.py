@@ -7,6 +7,7 @@ small pools, so that nulls, ties, repeats and look-alikes meet each other often.
 import csv
 import io
 import json
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 from random import Random
@@ -71,6 +72,18 @@ COUNTRIES = [
     ("NAM", "Namibia", "NA", 516),
     ("KOR", 'Korea, "South"', "KR", 410),
 ]
+FURTHER_HEADERS = {
+    "sector_positioning": ["Beta", "Name", "Active Exposure"],
+    "factors_risk": [
+        *(f"Net Period Forecast {name} Active Risk Contribution" for name in ("A, B", "World")),
+        *("Net Period Forecast Active", "Remark"),
+    ],
+    "factors_return_decomp_by_factor": [
+        f"{name} Return Net Contribution (% {span})"
+        for name in ("Timing", "Period", "world")
+        for span in ("Period", "Period Cumulative")
+    ],
+}
 NAMINGS = [
     {"settings": "S 1"},
     {"settings": "S 1", "trailing_name": "vs B", "prefix_name": "unused"},
@@ -81,7 +94,7 @@ NAMINGS = [
 
 
 def write_hostile_tables(folder: Path, seed: int) -> None:
-    """Write all twelve input tables as Parquet files."""
+    """Write all input tables as Parquet files."""
     random = Random(seed)
     portfolios = [_portfolio(random, number, code) for number, code in enumerate(CODES, start=1)]
     tables = {
@@ -90,6 +103,8 @@ def write_hostile_tables(folder: Path, seed: int) -> None:
         "country_codes": [dict(zip(COLUMNS["country_codes"], row)) for row in COUNTRIES],
         "export_files": _files(random, portfolios),
         "exposure_history": _history(random),
+        "extended_exports": _extended_files(random, portfolios),
+        "history_sheets": _kept_sheets(random, portfolios),
     }
     for name in COLUMNS:
         rows = tables[name] if name in tables else _row_table(random, name)
@@ -149,6 +164,8 @@ def _portfolio(random: Random, number: int, code: str) -> dict:
         sub_tables = {
             "detail": random.choice([{}, {"skiprows": 2}, {"skiprows": 2, "end_row": -1}])
         }
+        if random.random() < 0.1:
+            sub_tables["detail"] |= random.choice([{"start_col": 1}, {"end_col": -1}])
         for name in random.sample(["summary", "Summary", "recent"], random.randint(0, 2)):
             bounds = random.sample(["start_row", "end_row", "start_col", "end_col"], 2)
             sub_tables[name] = {bound: random.choice([-99, -2, 0, 1, 3, 99]) for bound in bounds}
@@ -200,6 +217,37 @@ def _files(random: Random, portfolios: list[dict]) -> list[dict]:
         for report, entry in json.loads(portfolio["reports_json"]).items():
             texts |= _exports(random, portfolio["portfolio_code"], report, entry)
         texts |= _older_files(random, portfolio["portfolio_code"], portfolio["portfolio_prefix"])
+    return _file_rows(random, texts)
+
+
+def _extended_files(random: Random, portfolios: list[dict]) -> list[dict]:
+    texts = {}
+    for portfolio in portfolios:
+        for report, entry in json.loads(portfolio["reports_json"]).items():
+            if report in FURTHER_HEADERS and random.random() < 0.8:
+                start = _export_start(portfolio["portfolio_code"], entry, date(2023, 12, 31))
+                further = random.sample(FURTHER_HEADERS[report], 2)
+                texts[f"{start}1.csv"] = _export_text(random, LAYOUTS[report], entry, further)
+    return _file_rows(random, texts)
+
+
+def _kept_sheets(random: Random, portfolios: list[dict]) -> list[dict]:
+    dates = [*map(str, DATES), "2022-01-31 00:00:00", "2022-01-31 12:00:00", *NOT_DAYS[-3:]]
+    figures = [*NUMBERS, " +3e-05 ", "1.25%", "inf", "0,5", *UNREADABLE[:4]]
+    texts = {}
+    for prefix in [*(portfolio["portfolio_prefix"] for portfolio in portfolios), "unknown"]:
+        for ending, names in (("facs_final", [*STYLES, ""]), ("sector_active_weight", SECTORS)):
+            header = [random.choice(["Date", "Date", ""]), *random.choices([*names, "Date"], k=4)]
+            lines = [
+                [random.choice(dates), *random.choices(figures, k=random.choice([4, 4, 4, 2, 5]))]
+                for _ in range(random.choice([0, 4, 12]))
+            ]
+            path = f"kept/{prefix}_{ending}{random.choice(['.csv'] * 5 + ['.CSV'])}"
+            texts[path] = _csv_text(random, [header, *lines][: random.choice([0, *[99] * 9])])
+    return _file_rows(random, texts)
+
+
+def _file_rows(random: Random, texts: dict[str, str]) -> list[dict]:
     return [
         {"file_path": path, "modified_at": _stamp(random, RUN_DATE), "file_text": text}
         for path, text in texts.items()
@@ -208,17 +256,23 @@ def _files(random: Random, portfolios: list[dict]) -> list[dict]:
 
 def _exports(random: Random, code: str, report: str, entry: dict) -> dict[str, str]:
     layout = LAYOUTS.get(report, LAYOUTS["beta"])
-    preamble = entry["sub_tables"]["detail"].get("skiprows", 0)
     dates = [RUN_DATE, PRIOR_DATE] if layout.table == "country_rows" else [RUN_DATE]
     dates += random.choices([[], [PRIOR_DATE], ["2023-02-30"]], [8, 1, 1])[0]
     endings = ["9.csv", "10.csv", ".csv", "1#2.csv", "9.csv", "z.CSV", "z/1.csv"]
     return {
-        _export_start(code, entry, as_of) + ending: _text(random, layout, preamble)
+        _export_start(code, entry, as_of) + ending: _export_text(random, layout, entry)
         for as_of in dates
         for ending in random.sample(endings, random.choice([1, 2, 3]))
     }
 
 
+def _export_text(random: Random, layout: Layout, entry: dict, further: Sequence[str] = ()) -> str:
+    """Where the catalog cuts a column off, the file has a misleading one to lose."""
+    detail, decoy = entry["sub_tables"]["detail"], layout.required_headers[-1:]
+    before, after = decoy * ("start_col" in detail), [*further, *decoy * ("end_col" in detail)]
+    return _text(random, layout, detail.get("skiprows", 0), before, after)
+
+
 def _older_files(random: Random, code: str, prefix: str) -> dict[str, str]:
     texts = {}
     for day in random.sample(["20230630", "20230714", "20230731", "20230831", "20230930"], 4):
@@ -243,8 +297,15 @@ def _export_start(code: str, entry: dict, as_of: date | str) -> str:
     return f"exports/{as_of}/{as_of}_{folder}/{as_of}_{stem}#"
 
 
-def _text(random: Random, layout: Layout, preamble: int) -> str:
+def _text(
+    random: Random,
+    layout: Layout,
+    preamble: int,
+    before: Sequence[str] = (),
+    after: Sequence[str] = (),
+) -> str:
     columns = [*layout.headers.items(), *((column, "Client") for column in layout.positions)]
+    figure = columns[-1][0]
     flaw = random.choice(["swapped", "repeated", "absent", "cut", "late", *["none"] * 15])
     if flaw == "swapped":
         random.shuffle(columns)
@@ -252,6 +313,7 @@ def _text(random: Random, layout: Layout, preamble: int) -> str:
         columns.append(random.choice(columns))
     elif flaw == "absent":
         columns.pop()
+    columns = [*((figure, name) for name in before), *columns, *((figure, name) for name in after)]
 
     lines = [random.choice([[], ["Note:", "a, b"]]) for _ in range(preamble + (flaw == "late"))]
     lines += [[]] * random.choice([0, 0, 1]) + [[header for _, header in columns]]
@@ -260,9 +322,13 @@ def _text(random: Random, layout: Layout, preamble: int) -> str:
         lines.append(
             random.choices([cells, cells[:-1], [*cells, ""], [], [" "]], [16, 1, 1, 1, 1])[0]
         )
+    return _csv_text(random, lines[:preamble] if flaw == "cut" else lines)
+
+
+def _csv_text(random: Random, lines: list[list]) -> str:
     text = io.StringIO()
     quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     writer = csv.writer(text, lineterminator=random.choice(["\n", "\r\n"]), quoting=quoting)
-    writer.writerows(lines[:preamble] if flaw == "cut" else lines)
+    writer.writerows(lines)
     body = text.getvalue().rstrip(random.choice(["", "\r\n"]))
     return random.choice(["", "\N{BYTE ORDER MARK}"]) + body

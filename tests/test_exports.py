@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 
 from tests.support import AS_OF, values
-from tiltbook.plans.loading import current_exports
+from tiltbook.plans.loading import checked_blocks, current_exports
 from tiltbook.sources import binding, discovery, sheets
 from tiltbook.sources.catalog import catalog_reports
 
@@ -89,10 +89,23 @@ def test_columns_are_bound_by_their_first_header(export):
         (1, 'Food, "Drink"', None, "4%"),
         (2, " Utilities ", "2%", None),
     ]
-    assert values(binding.undeclared_cells(opened), "row_no header cell figure") == [
-        (0, "Beta", "1.1", 1.1),
-        (0, "Name", "Other", None),
-        (1, "Beta", "2%", 0.02),
+
+
+def test_a_further_column_has_one_scale_and_unfit_files_are_marked(export):
+    def undeclared(text: str, skiprows: int):
+        blocks = checked_blocks(export(text, {"detail": {"skiprows": skiprows}}))
+        return values(binding.undeclared_cells(blocks), "row_no header cell figure status")
+
+    assert undeclared(SECTORS, skiprows=3) == [
+        (0, "Beta", "1.1", 0.011, "ok"),
+        (0, "Name", "Other", None, "ok"),
+        (1, "Beta", "2%", 0.02, "ok"),
+    ]
+    assert undeclared("Allocation,Count\n0.11,7\n0.12%,up 5%", skiprows=0) == [
+        (0, "Allocation", "0.11", 0.0011, "missing_headers"),
+        (0, "Count", "7", 7.0, "missing_headers"),
+        (1, "Allocation", "0.12%", 0.0012, "missing_headers"),
+        (1, "Count", "up 5%", None, "missing_headers"),
     ]
 
 

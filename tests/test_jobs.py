@@ -8,14 +8,18 @@ import pytest
 
 from tests.support import AS_OF, csv_files, local_path, values
 from tiltbook.cli import main
-from tiltbook.plans import dashboard_run
+from tiltbook.plans import dashboard_run, refresh
 from tiltbook.plans.country_run import run_comparison_sheets
 from tiltbook.plans.histories import Histories
 from tiltbook.plans.holdings_load import load_holdings
 from tiltbook.plans.loading import RunInputs
 from tiltbook.plans.publishing import publish_by_benchmark
-from tiltbook.queries.exports import PRIOR_DATE, RUN_DATE, export_line_quarantine
+from tiltbook.queries.exports import PRIOR_DATE, RUN_DATE, export_line_quarantine, subtable_slice
 from tiltbook.queries.runs import country_comparison_run
+from tiltbook.queries.streams import stream_export_ingest
+from tiltbook.session import with_settings
+from tiltbook.sources.catalog import read_catalog_files
+from tiltbook.sources.files import read_file_tree
 from tiltbook.sources.layouts import LAYOUTS
 from tiltbook.storage.editions import current_edition
 
@@ -303,14 +307,189 @@ def test_a_rerun_does_not_double_the_quarantine(spark, small_dir, tmp_path):
     assert spark.read.parquet(current_edition(spark, str(tmp_path))).count() == first.count()
 
 
-def test_queries_and_streams_run_from_the_command_line(spark, small_dir, tmp_path, capsys):
-    main(["--tables", small_dir, "query", "benchmark_assign", "--out", str(tmp_path / "query")])
-    main(["--tables", small_dir, "stream", "readiness", "--out", str(tmp_path / "stream")])
-    for folder in ("query", "stream/table"):
-        main(["current", "--out", str(tmp_path / folder)])
-        assert spark.read.parquet(capsys.readouterr().out.strip()).count() > 0
+def test_a_query_takes_its_dates_from_the_command_line(spark, small_dir, tmp_path, capsys):
+    query = ["--tables", small_dir, "query", "missing_reports", "--out", str(tmp_path)]
+    with pytest.raises(SystemExit, match="needs --as-of"):
+        main(query)
+    with pytest.raises(SystemExit, match="takes no --last"):
+        main([*query, *DATES, f"--last={AS_OF}"])
+    main([*query, *DATES])
+    main(["current", "--out", str(tmp_path)])
+    missing = spark.read.parquet(capsys.readouterr().out.strip())
+    assert set(values(missing, "as_of")) == {(PRIOR,), (AS_OF,)}
 
 
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(SystemExit, match="portfolios"):
         main(["scorecards", "--as-of", str(AS_OF), "--out", str(tmp_path)])
+
+
+def test_a_column_range_picks_one_of_two_tables_side_by_side(spark, run, tmp_path):
+    catalog = json.loads(json.dumps(CATALOG))
+    catalog["one"]["tables"]["beta"]["sub_tables"]["detail"]["start_col"] = 2
+    (tmp_path / "in put/catalog.json").write_text(json.dumps(catalog))
+    both = f"{header_of('beta')},{header_of('beta')}\nMean,9.9,Mean,1.1\n"
+    (tmp_path / "in put" / export_path("beta")).write_text(both)
+
+    assert records(run("scorecards", f"--as-of={AS_OF}") / "betas", "mean_beta") == [("1.1",)]
+    copied = [line for file in csv_files(run("check-copies", f"--as-of={AS_OF}")) for line in file]
+    assert [line[5:] for line in copied if line[1] == "beta"][1:] == [["Mean", "1.1"]]
+
+    tables = tmp_path / "tables"
+    portfolios = read_catalog_files(spark, str(tmp_path / "in put/catalog.json"))
+    portfolios.write.parquet(f"{tables}/portfolios.parquet")
+    files = read_file_tree(spark, str(tmp_path / "in put"), ["exports"])
+    files.write.parquet(f"{tables}/export_files.parquet")
+    sliced, ingested = (
+        query(spark, str(tables)).where("report = 'beta'")
+        for query in (subtable_slice, stream_export_ingest)
+    )
+    assert values(sliced, "col_no cell") == [(2, "Mean"), (3, "1.1")]
+    assert values(ingested, "row_count filled_cells") == [(1, 2)]
+
+
+def test_a_long_export_is_written_by_several_tasks_in_order_and_headed(spark, run, tmp_path):
+    ids = [f"{hash((at, 1)):x}" for at in range(40_000)]
+    lines = "".join(f"{asset_id},Alpha,Power,1,1,2%\n" for asset_id in ids)
+    (tmp_path / "in put" / export_path("specific")).write_text(f"{header_of('specific')}\n{lines}")
+    dashboard = ["dashboard", *DATES, "--histories", str(tmp_path / "histories")]
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with with_settings(spark, small_tasks):
+        shared = [run("check-copies", f"--as-of={AS_OF}"), run(*dashboard) / "check"]
+        split = run(*dashboard, "--folder-per-portfolio")
+
+    def parts_in(folder: Path) -> list[list[list[str]]]:
+        own = ([line[5:] for line in file if line[1] == "specific"] for file in csv_files(folder))
+        return list(filter(None, own))
+
+    own_files = csv_files(next(split.glob("check/*/copy_name=one_specific.csv")))
+    for parts in [*map(parts_in, shared), own_files]:
+        assert len(parts) > 1
+        assert all(part[0] == LAYOUTS["specific"].required_headers for part in parts)
+        assert [line[0] for part in parts for line in part[1:]] == ids
+
+
+def test_an_eighth_component_and_further_columns_reach_the_dashboard(run, tmp_path):
+    report = "factors_return_decomp_by_factor"
+    catalog = {"one": {**CATALOG["one"], "tables": {report: entry(report)}}}
+    (tmp_path / "in put/catalog.json").write_text(json.dumps(catalog))
+    timing = "Timing Return Net Contribution (% Period"
+    days = ["1%,1%,2024-02-28", "2,3%,2024-02-29", "4%,7%,2024-03-28", "9%,9%,Mean"]
+    text = "\n".join([f"{timing}),{timing} Cumulative),{header_of(report)}", *days])
+    (tmp_path / "in put" / export_path(report)).write_text(text)
+
+    edition = run("dashboard", *DATES, "--histories", str(tmp_path / "histories"))
+    found = records(edition / "discovered_components", "component is_closing month_start contribution")
+    assert len({row[0] for row in found}) == 8
+    assert [row[1:] for row in found if row[0] == "Timing"] == [
+        ("false", "2024-02-01", "0.02"),
+        ("false", "2024-03-01", "0.04"),
+        ("true", "2024-03-01", "0.07"),
+    ]
+    assert ("1", "Timing Period", "0.02") in records(
+        edition / "further_columns", "row_no header figure"
+    )
+
+
+def test_two_runs_give_wide_sheets_and_feed_the_sector_backfill(run, tmp_path):
+    earlier = f"\n\n{header_of('sector_positioning')}\nMining,3%,1%,2%\n,1%,0%,1%\n"
+    (tmp_path / "in put" / export_path("sector_positioning", PRIOR)).write_text(earlier)
+    (tmp_path / "in put" / export_path("beta")).write_text(f"{header_of('beta')}\nMean,0.9\n")
+    histories = ["--histories", str(tmp_path / "histories")]
+    run("dashboard", f"--as-of={PRIOR}", f"--prior-as-of={PRIOR}", *histories)
+    edition = run("dashboard", *DATES, *histories, "--wide", "--folder-per-portfolio")
+
+    assert csv_files(edition / "sector_sheets/sheet=one_sector_active_weight") == [
+        [
+            ["Date", "Food, Drink", "Mining", "Utilities", "Énergie"],
+            [str(PRIOR), "", "0.02", "", ""],
+            [str(AS_OF), "", "", "", "0.015"],
+        ]
+    ]
+    assert csv_files(edition / "beta_sheets") == [[["Fund, One (P 1)"], ["0.9"]]]
+    assert csv_files(edition / "country_sheets")[0][2] == ["Others", "Namibia", "0.02", "-0.01"]
+
+    months = [f"--first={PRIOR}", f"--last={AS_OF}"]
+    rebuilt = run("backfill-sectors", *months, "--runs", str(edition.parent))
+    assert records(rebuilt / "sector_history", "Date Mining Power Énergie") == [
+        (str(PRIOR), "0.02", "", ""),
+        ("2024-01-31", "", "0.5", ""),
+        ("2024-02-29", "", "", ""),
+        (str(AS_OF), "", "", "0.015"),
+    ]
+
+
+def test_saving_a_date_again_replaces_it_even_with_no_rows(run, tmp_path):
+    months = ["--first=2024-01-01", f"--last={AS_OF}"]
+    saved = run("save-sectors", *months).parent
+    emptied = tmp_path / "in put" / export_path("sector_positioning", date(2024, 1, 31))
+    emptied.parent.mkdir(parents=True)
+    emptied.write_text(f"\n\n{header_of('sector_positioning')}\n")
+    run("save-sectors", "--first=2024-01-01", "--last=2024-01-31")
+    run("save-sectors", *months)
+    rebuilt = run("backfill-sectors", *months, "--runs", str(saved))
+    assert records(rebuilt / "sector_history", "Date Énergie") == [
+        ("2024-02-29", ""), (str(AS_OF), "0.015")
+    ]
+    assert records(rebuilt / "missing_months", "as_of") == []
+
+
+def test_a_refresh_leaves_what_a_full_run_would(run, tmp_path, monkeypatch):
+    histories = ["--histories", str(tmp_path / "histories")]
+    dashboard = ["dashboard", *DATES, *histories, "--wide", "--folder-per-portfolio"]
+    first = run(*dashboard)
+    assert run("refresh", *histories) == first
+
+    late = {
+        export_path("beta", ending="2.csv"): f"{header_of('beta')}\nMean,0.9\n",
+        export_path("port_sum", ending="0.csv"): "a smaller path changes nothing",
+        export_path("sector_positioning", ending="99.csv"): "\n\nno longer fits",
+        export_path("country_exposure", PRIOR, "2.csv"): f"{TREE_START}/Others,NAM,5%,1%\n",
+    }
+    for name, text in late.items():
+        (tmp_path / "in put" / name).write_text(text)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(refresh, "mark_run_date", stop)
+        run("refresh", *histories)
+    refreshed = run("refresh", *histories)
+    assert records(refreshed / "change_log", "output_name rows_before rows_after total_after") == [
+        ("beta_summary", "0", "1", "0.9"),
+        ("sector_history_upsert", "3", "3", "0.015"),
+        ("sector_positioning", "3", "0", "0.0"),
+    ]
+
+    def contents(edition: Path) -> dict[str, list]:
+        tables = [table for table in edition.iterdir() if table.name not in ("loaded", "change_log")]
+        return {t.name: sorted(line for file in csv_files(t) for line in file[1:]) for t in tables}
+
+    assert contents(refreshed) == contents(run(*dashboard)) != contents(first)
+    (tmp_path / "in put/benchmarks.json").write_text("{}")
+    with pytest.raises(refresh.CatalogChangedError):
+        run("refresh", *histories)
+
+
+def test_importing_sheets_reports_what_it_leaves_out(spark, run, tmp_path):
+    styles = f"Size,Date,\n0.2,{AS_OF} 00:00:00,7\n5%,{PRIOR},\n0.4,soon,\n1,{PRIOR},2,3\n"
+    sheets = {"one_facs_final.csv": styles, "2_facs_final.csv": "Day,Size\n", "one.bak": "x"}
+    for name, text in sheets.items():
+        (tmp_path / "in put/kept" / name).write_text(text)
+    histories = ["--histories", str(tmp_path / "histories")]
+    run("import-histories", *histories)
+    edition = run("import-histories", *histories)
+
+    stored = Histories.at(spark, histories[1])
+    assert values(stored.styles.read(), "as_of style exposure") == [(AS_OF, "Size", 0.2)]
+    assert stored.sectors.read().count() == 3
+    assert sorted(records(edition / "skipped_files", "file_path problem")) == [
+        ("kept/2_facs_final.csv", "no_date_column"), ("kept/one.bak", "unmatched")
+    ]
+    assert records(edition / "quarantine", "problem text") == [
+        ("too_long", f"1,{PRIOR},2,3"), ("undated", "soon"), ("unreadable_cell", "5%")
+    ]

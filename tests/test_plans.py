@@ -74,6 +74,9 @@ def test_matching_never_reads_file_contents(plan_of, name):
     assert "file_text" not in plan_of(name)
 
 
-def test_file_contents_are_shuffled_once_and_never_sorted(plan_of):
-    steps = re.findall(r"\(\d+\) (Exchange|Sort)\nInput.*file_text", plan_of("report_scan"))
-    assert steps == ["Exchange"]
+@pytest.mark.parametrize("name", ["report_scan", "subtable_slice"])
+def test_only_the_text_of_long_files_is_shuffled_twice_and_none_is_sorted(plan_of, name):
+    plan = plan_of(name)
+    step = r"\(\d+\) (Exchange|Sort)\nInput.*(file_text|lines)#|octet_length\(file_text#\d+\) (<=|>)"
+    steps = [" ".join(filter(None, parts)) for parts in re.findall(step, plan)]
+    assert steps == ["<=", "Exchange file_text", ">", "Exchange file_text", "Exchange lines"]

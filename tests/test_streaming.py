@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, run_sql, values
+from tiltbook.cli import main
 from tiltbook.operators.history import kept_sectors
 from tiltbook.queries import exports, streams
 from tiltbook.sources.tables import read_table, stream_table
+from tiltbook.storage.editions import current_edition
 from tiltbook.streaming import ingest, monitors, reports
 
 PARTS = 3
@@ -94,3 +96,13 @@ def test_state_is_kept_on_disk_whatever_the_session_says(spark, hostile_dir, tmp
     live.when_done()
     assert "rocksdbSstFileSize" in live.query.recentProgress[0].stateOperators[0].customMetrics
     assert "RocksDB" not in spark.conf.get(setting)
+
+
+def test_the_command_line_exports_a_stored_table_whole(spark, feed, hostile_dir, tmp_path):
+    feed("asset_rows", reports.live_stock_selection)
+    table, out = str(tmp_path / "job/table"), str(tmp_path / "exported")
+    with pytest.raises(SystemExit, match="use export"):
+        main(["current", "--out", table])
+    main(["export", "--table", table, "--out", out])
+    exported = spark.read.parquet(current_edition(spark, out)).toArrow()
+    assert_same_rows(exported, run_sql(streams.STREAM_STOCK_SELECTION_SQL, hostile_dir))

@@ -1,5 +1,6 @@
 """Portfolio risk and attribution reporting on Apache Spark."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -8,10 +9,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiltbook.functions.months import month_end_dates
 from tiltbook.operators.history import kept_sectors, style_entries
 from tiltbook.plans.check_copies import run_check_copies
 from tiltbook.plans.country_run import run_comparison_sheets, run_country_comparison
-from tiltbook.plans.dashboard_run import run_dashboard
+from tiltbook.plans.dashboard_run import RunSettings, run_dashboard
 from tiltbook.plans.histories import (
     Histories,
     backfill_sectors,
@@ -19,17 +21,23 @@ from tiltbook.plans.histories import (
     publish_charts,
     repair_sector_date,
 )
+from tiltbook.plans.history_import import import_kept_sheets
 from tiltbook.plans.holdings_load import load_holdings
 from tiltbook.plans.loading import RunInputs
+from tiltbook.plans.refresh import refresh_dashboard
 from tiltbook.plans.scorecard_run import run_scorecards
+from tiltbook.plans.sector_archive import save_sector_tables
+from tiltbook.plans.wide_sheets import SheetSizes
 from tiltbook.queries.directory import all_queries
 from tiltbook.session import build_session
-from tiltbook.sources.archives import ARCHIVE_FOLDER, KEPT_FOLDER, SAVED_FOLDER, kept_history_rows
+from tiltbook.sources.archives import ARCHIVE_FOLDER, SAVED_FOLDER
 from tiltbook.sources.catalog import read_benchmark_file, read_catalog_files
 from tiltbook.sources.discovery import EXPORTS_FOLDER
 from tiltbook.sources.files import read_country_file, read_file_tree
-from tiltbook.sources.tables import read_table, stream_table
+from tiltbook.sources.kept_sheets import KEPT_FOLDER, kept_blocks, kept_files, kept_history_rows
+from tiltbook.sources.tables import FILE_TABLES, stream_table
 from tiltbook.storage.editions import current_edition, publish_table
+from tiltbook.storage.keyed_table import KeyedTable
 from tiltbook.streaming import ingest, monitors, reports
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -46,18 +54,29 @@ _STREAMED_TABLES = {
 }
 
 _DATE = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
-_OPTIONS = {
+_DATES = {
     "--as-of": {**_DATE, "help": "the report date"},
     "--prior-as-of": {**_DATE, "help": "the date to compare with"},
     "--first": {**_DATE, "help": "a day in the first month"},
     "--last": {**_DATE, "help": "a day in the last month"},
+    "--test-from": {**_DATE, "help": "the first date that a model is not trained on"},
+    "--late-from": {**_DATE, "help": "the first day on which an export arrives late"},
+}
+_SHEET_SIZE = {"type": int, "metavar": "N", "help": "portfolios side by side (default %(default)s)"}
+_OPTIONS = {
+    **_DATES,
+    "--members-per-sheet": {**_SHEET_SIZE, "default": SheetSizes.members},
+    "--betas-per-sheet": {**_SHEET_SIZE, "default": SheetSizes.betas},
+    "--runs": {"nargs": "+", "default": (), "help": "output folders of dashboard or save-sectors"},
+    "--kept": {"default": KEPT_FOLDER, "help": "the sheets' folder in the file tree"},
+    "--table": {"required": True, "help": "the folder of a stored table"},
     "--out": {"required": True, "help": "the folder to write under"},
     "--histories": {"required": True, "help": "the folder of the stored histories"},
     "--into-histories": {"help": "also upsert the rows into the histories in this folder"},
     "--archive": {"default": ARCHIVE_FOLDER, "help": "the archive's folder in the file tree"},
     "--folder-per-portfolio": {"action": "store_true", "help": "split each table by portfolio"},
     "--strict": {"action": "store_true", "help": "stop if any export is missing or does not fit"},
-    "--wide": {"action": "store_true", "help": "put the portfolios side by side"},
+    "--wide": {"action": "store_true", "help": "write sheets with portfolios side by side"},
     "--every": {"help": "keep running and look for input this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most input files to take into one batch"},
     "job": {"choices": list(_STREAMED_TABLES)},
@@ -84,28 +103,41 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--benchmarks", help="the members of each benchmark, as a JSON file")
     parser.add_argument("--countries", help="the country lookup, as a CSV file")
     parser.add_argument("--files", help="the folder that holds exports/, saved/, archive/, kept/")
+    parser.add_argument(
+        "--file-table",
+        action="append",
+        choices=FILE_TABLES,
+        help="a Parquet table to use in place of --files; may be repeated (default: export_files)",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, *flags: str) -> None:
+    def add(name: str, command: Command, *flags: str) -> ArgumentParser:
         choice = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         choice.set_defaults(command=command)
         for flag in flags:
             choice.add_argument(flag, **_OPTIONS[flag])
-
-    dates = ("--as-of", "--prior-as-of")
-    switches = ("--folder-per-portfolio", "--strict")
-    add("dashboard", _dashboard, *dates, "--out", "--histories", *switches)
-    add("scorecards", _scorecards, "--as-of", "--out", "--wide")
-    add("countries", _countries, *dates, "--out", "--wide")
+        return choice
+
+    dates, months = ("--as-of", "--prior-as-of"), ("--first", "--last")
+    layout = ("--folder-per-portfolio", "--wide", "--members-per-sheet", "--betas-per-sheet")
+    add("dashboard", _dashboard, *dates, "--out", "--histories", "--strict", *layout)
+    add("refresh", _refresh, "--out", "--histories")
+    add("scorecards", _scorecards, "--as-of", "--out", "--wide", "--betas-per-sheet")
+    add("countries", _countries, *dates, "--out", "--wide", "--members-per-sheet")
     add("check-copies", _check_copies, "--as-of", "--out")
     add("load-holdings", _load_holdings, "--as-of", "--out")
     add("start-histories", _start_histories, "--histories")
+    add("import-histories", _import_histories, "--kept", "--histories", "--out")
     add("repair-sectors", _repair_sectors, "--as-of", "--histories")
     add("history-charts", _history_charts, "--histories", "--out")
-    add("backfill-sectors", _backfill_sectors, "--first", "--last", "--out", "--into-histories")
+    add("save-sectors", _save_sectors, *months, "--out")
+    add("backfill-sectors", _backfill_sectors, *months, "--runs", "--out", "--into-histories")
     add("backfill-styles", _backfill_styles, "--archive", "--out", "--into-histories")
     add("stream", _stream, "job", "--out", "--every", "--files-per-batch")
-    add("query", _query, "name", "--out")
+    query = add("query", _query, "name", "--out")
+    for flag, option in _DATES.items():
+        query.add_argument(flag, **option | {"required": False})
+    add("export", _export, "--table", "--out")
     add("current", _current, "--out")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)
     return parser
@@ -113,28 +145,35 @@ def _parser() -> ArgumentParser:
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Run the whole report: every portfolio's tables, the histories and the comparisons."""
-    dates = (options.as_of, options.prior_as_of)
-    run_dashboard(
-        _inputs(spark, options, _export_folders(*dates)),
-        *dates,
-        options.out,
-        options.histories,
-        folder_per_portfolio=options.folder_per_portfolio,
-        strict=options.strict,
-    )
+    sizes = SheetSizes(options.members_per_sheet, options.betas_per_sheet)
+    sheets = sizes if options.wide else None
+    settings = RunSettings(options.as_of, options.prior_as_of, options.folder_per_portfolio, sheets)
+    inputs = _inputs(spark, options, _export_folders(*settings.dates))
+    run_dashboard(inputs, settings, options.out, options.histories, strict=options.strict)
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Redo what late or corrected exports have made stale in the newest dashboard."""
+    settings = RunSettings.of_edition(spark, current_edition(spark, options.out))
+    inputs = _inputs(spark, options, _export_folders(*settings.dates))
+    refresh_dashboard(inputs, options.out, options.histories)
 
 
 def _scorecards(spark: SparkSession, options: Namespace) -> None:
     """Compile the headline figures and mean betas of all portfolios."""
     inputs = _inputs(spark, options, _export_folders(options.as_of))
-    run_scorecards(inputs, options.as_of, options.out, wide=options.wide)
+    per_sheet = options.betas_per_sheet if options.wide else None
+    run_scorecards(inputs, options.as_of, options.out, betas_per_sheet=per_sheet)
 
 
 def _countries(spark: SparkSession, options: Namespace) -> None:
     """Compare country active weights between two dates, for each benchmark."""
     dates = (options.as_of, options.prior_as_of)
-    run = run_comparison_sheets if options.wide else run_country_comparison
-    run(_inputs(spark, options, _export_folders(*dates)), *dates, options.out)
+    inputs = _inputs(spark, options, _export_folders(*dates))
+    if options.wide:
+        run_comparison_sheets(inputs, *dates, options.out, options.members_per_sheet)
+    else:
+        run_country_comparison(inputs, *dates, options.out)
 
 
 def _check_copies(spark: SparkSession, options: Namespace) -> None:
@@ -153,13 +192,19 @@ def _start_histories(spark: SparkSession, options: Namespace) -> None:
     """Start the stored histories from the hand-kept ones."""
     if options.files:
         inputs = _inputs(spark, options, [KEPT_FOLDER])
-        kept = kept_history_rows(inputs.portfolios, inputs.export_files)
+        kept = kept_history_rows(kept_blocks(kept_files(inputs.portfolios, inputs.export_files)))
     else:
         kept = _table(spark, options, "exposure_history")
     if not Histories.at(spark, options.histories).start_from(kept):
         raise SystemExit(f"tiltbook: {options.histories} holds histories already; nothing changed")
 
 
+def _import_histories(spark: SparkSession, options: Namespace) -> None:
+    """Upsert hand-kept history sheets into the stored histories, and report what was left out."""
+    inputs = _inputs(spark, options, [options.kept])
+    import_kept_sheets(inputs, Histories.at(spark, options.histories), options.out, options.kept)
+
+
 def _repair_sectors(spark: SparkSession, options: Namespace) -> None:
     """Repair one date of the stored sector histories from the holdings exports."""
     inputs = _inputs(spark, options, _export_folders(options.as_of))
@@ -171,10 +216,17 @@ def _history_charts(spark: SparkSession, options: Namespace) -> None:
     publish_charts(Histories.at(spark, options.histories), options.out)
 
 
+def _save_sectors(spark: SparkSession, options: Namespace) -> None:
+    """Save the sector tables of a range of month ends from their exports."""
+    dates = month_end_dates(options.first, options.last)
+    inputs = _inputs(spark, options, _export_folders(*dates))
+    save_sector_tables(inputs, options.first, options.last, options.out)
+
+
 def _backfill_sectors(spark: SparkSession, options: Namespace) -> None:
     """Rebuild sector histories from saved month-end tables."""
     inputs = _inputs(spark, options, [SAVED_FOLDER])
-    rows = backfill_sectors(inputs, options.first, options.last, options.out)
+    rows = backfill_sectors(inputs, options.first, options.last, options.out, options.runs)
     if options.into_histories:
         Histories.at(spark, options.into_histories).sectors.upsert(rows)
 
@@ -214,11 +266,30 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on the Parquet tables, and publish its result as Parquet."""
     query = all_queries()[options.name]
-    publish_table(query(spark, _tables_dir(options, "the query's input")), options.out)
+    parameters = inspect.signature(query).parameters
+    dates = {}
+    for flag in _DATES:
+        name = flag.removeprefix("--").replace("-", "_")
+        given = getattr(options, name)
+        if bool(given) != (name in parameters):
+            raise SystemExit(f"tiltbook: {options.name} {'takes no' if given else 'needs'} {flag}")
+        if given:
+            dates[name] = given
+    publish_table(query(spark, _tables_dir(options, "the query's input"), **dates), options.out)
+
+
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Publish all current rows of a stored table, such as a stream's, as plain Parquet."""
+    table = KeyedTable.found_at(spark, options.table)
+    if table is None:
+        raise SystemExit(f"tiltbook: {options.table} is no stored table; use the current command")
+    publish_table(table.read(), options.out)
 
 
 def _current(spark: SparkSession, options: Namespace) -> None:
     """Print the folder of the newest complete edition."""
+    if KeyedTable.found_at(spark, options.out):
+        raise SystemExit(f"tiltbook: no one edition holds all of {options.out}; use export")
     print(current_edition(spark, options.out))
 
 
@@ -242,7 +313,8 @@ def _table(
         return read_country_file(spark, options.countries)
     if name == "export_files" and options.files:
         return read_file_tree(spark, options.files, folders)
-    return read_table(spark, _tables_dir(options, name), name)
+    file_tables = options.file_table or ["export_files"]
+    return RunInputs.from_tables(spark, _tables_dir(options, name), file_tables).read(name)
 
 
 def _tables_dir(options: Namespace, needed: str) -> str:

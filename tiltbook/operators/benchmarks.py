@@ -27,3 +27,7 @@ def with_benchmark(rows: DataFrame, members: DataFrame) -> DataFrame:
 def benchmark_folder(name: str) -> str:
     """SQL for a benchmark's name as it can stand in a path."""
     return f"replace({name}, '/', '_')"
+
+
+# SQL for the name under which a benchmark's country comparison is published.
+COUNTRY_TABLE = f"concat('Country_', {benchmark_folder('benchmark_name')}) AS table"

@@ -127,7 +127,7 @@ def comparison_sheets(
     members = comparison.where("sort_no = 1").join(portfolios, "portfolio_id")
     seats = seat_by_name(members, ["benchmark_name"], members_per_sheet)
     seated = comparison.join(seats, ["benchmark_name", "portfolio_id"])
-    member = "struct(position, title, active_weight, weight_change)"
+    member = "struct(position, title, portfolio_id, active_weight, weight_change)"
     return seated.groupBy(*_SHEET_ROW).agg(F.expr(f"sort_array(collect_list({member})) AS members"))
 
 

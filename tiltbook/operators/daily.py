@@ -1,5 +1,7 @@
 """The daily reports: month-end decompositions of return and risk, and the daily return series."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,9 @@ def dated_lines(daily_rows: DataFrame, *reports: str) -> DataFrame:
     return lines.withColumn("obs_date", day("row_label")).where("obs_date IS NOT NULL")
 
 
-def month_end_sample(days: DataFrame, stretch: int = 10_000) -> DataFrame:
+def month_end_sample(
+    days: DataFrame, keys: Sequence[str] = PORTFOLIO_DATE, stretch: int = 10_000
+) -> DataFrame:
     """The rows on the latest ``obs_date`` of each export's months, labelled by ``month_start``.
 
     Nothing is summed, and all rows of that day stay. ``is_last`` marks the last one of each file.
@@ -38,16 +42,17 @@ def month_end_sample(days: DataFrame, stretch: int = 10_000) -> DataFrame:
     shuffled, and a day that is repeated without end still never gathers in one task.
     """
     months = days.selectExpr("*", "trunc(obs_date, 'month') AS month_start")
-    recency = f"""rank() OVER (PARTITION BY portfolio_id, as_of, month_start, row_no DIV {stretch}
+    export = ", ".join(keys)
+    recency = f"""rank() OVER (PARTITION BY {export}, month_start, row_no DIV {stretch}
                                ORDER BY obs_date DESC)"""
     contenders = months.selectExpr("*", f"{recency} AS recency").where("recency = 1")
-    last_row_no = "max(closing.row_no) OVER (PARTITION BY portfolio_id, as_of)"
+    last_row_no = f"max(closing.row_no) OVER (PARTITION BY {export})"
     ends = (
-        months.groupBy(*PORTFOLIO_DATE, "month_start")
+        months.groupBy(*keys, "month_start")
         .agg(F.expr("max(struct(obs_date, row_no)) AS closing"))
-        .selectExpr(*PORTFOLIO_DATE, "closing.obs_date", f"{last_row_no} AS last_row_no")
+        .selectExpr(*keys, "closing.obs_date", f"{last_row_no} AS last_row_no")
     )
-    return join_summary(contenders, ends, [*PORTFOLIO_DATE, "obs_date"]).selectExpr(
+    return join_summary(contenders, ends, [*keys, "obs_date"]).selectExpr(
         "* EXCEPT (recency, last_row_no)", "row_no = last_row_no AS is_last"
     )
 

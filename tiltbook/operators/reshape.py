@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.functions.csv_text import csv_line
-from tiltbook.functions.literals import literal
+from tiltbook.functions.literals import literal, literals
 
 
 def pivoted(label: str, value: str, columns: Mapping[str, str]) -> list[Column]:
@@ -69,18 +69,21 @@ def with_prior_period(
     )
 
 
-def date_by_label_lines(rows: DataFrame, sheet: Sequence[str], label: str, value: str) -> DataFrame:
-    """Lines for ``write_sheets``: per sheet, a row per ``as_of`` and a column per label it has.
+def date_by_label_lines(
+    rows: DataFrame, sheet: Sequence[str], label: str, value: str, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Lines for ``write_sheets``: per sheet, a row per ``as_of`` and a column per label.
 
-    Of repeated labels the greatest value counts. A null label heads its column with empty text.
+    The labels are the given ``columns``, or else all that the sheet has, but for null. Of repeated
+    labels the greatest value counts, and a gap is an empty cell.
     """
-    cells = rows.groupBy(*sheet, "as_of", F.expr(f"coalesce({label}, '') AS label")).agg(
+    cells = rows.groupBy(*sheet, "as_of", F.expr(f"{label} AS label")).agg(
         F.expr(f"string(max({value})) AS cell")
     )
-    labels = cells.groupBy(*sheet).agg(F.expr("array_sort(collect_set(label)) AS labels"))
-    dates = cells.groupBy(*sheet, "as_of").agg(
-        F.expr("map_from_entries(collect_list(struct(label, cell))) AS by_label")
-    )
+    listed = f"array({literals(columns)})" if columns else "array_sort(collect_set(label))"
+    labels = cells.groupBy(*sheet).agg(F.expr(f"{listed} AS labels"))
+    entries = "collect_list(struct(label, cell)) FILTER (WHERE label IS NOT NULL)"
+    dates = cells.groupBy(*sheet, "as_of").agg(F.expr(f"map_from_entries({entries}) AS by_label"))
     header = labels.selectExpr(*sheet, "int(NULL) AS line_no", "array('Date') || labels AS cells")
     body = dates.join(labels, list(sheet)).selectExpr(
         *sheet,

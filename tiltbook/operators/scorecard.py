@@ -35,6 +35,8 @@ HEADLINE_SOURCES = (
 # The return effects on a scorecard, and their columns.
 EFFECTS = {"Allocation": "allocation", "Selection": "selection", "Currency": "currency"}
 
+BETAS_PER_SHEET = 1000
+
 
 def risk_summary(summary_rows: DataFrame) -> DataFrame:
     """The full-span risk of the headline sources of return, as written and as a fraction."""
@@ -122,14 +124,21 @@ def mean_betas(daily_rows: DataFrame, portfolios: DataFrame) -> DataFrame:
     return named.select(*PORTFOLIO_DATE, "portfolio_name", "mean_beta")
 
 
-def beta_lines(betas: DataFrame, portfolios: DataFrame, per_sheet: int = 1000) -> DataFrame:
-    """Lines for ``write_sheets``: each date's mean betas in one row, a column per portfolio."""
+def beta_sheets(
+    betas: DataFrame, portfolios: DataFrame, per_sheet: int = BETAS_PER_SHEET
+) -> DataFrame:
+    """Each date's mean betas as sheets of one row, with the ``members`` side by side by name."""
     named = betas.select(*PORTFOLIO_DATE).join(portfolios, "portfolio_id")
-    sheets = (
+    member = "struct(position, title, portfolio_id, mean_beta)"
+    return (
         betas.join(seat_by_name(named, ["as_of"], per_sheet), list(PORTFOLIO_DATE))
         .groupBy("as_of", "sheet_no")
-        .agg(F.expr("sort_array(collect_list(struct(position, title, mean_beta))) AS seats"))
+        .agg(F.expr(f"sort_array(collect_list({member})) AS members"))
     )
-    both = "posexplode(array(seats.title, CAST(seats.mean_beta AS array<string>)))"
+
+
+def beta_lines(sheets: DataFrame) -> DataFrame:
+    """Beta sheets as lines for ``write_sheets``."""
+    both = "posexplode(array(members.title, CAST(members.mean_beta AS array<string>)))"
     lines = sheets.selectExpr("as_of", "sheet_no", f"{both} AS (line_no, cells)")
     return lines.withColumn("line", F.expr(csv_line("cells")))

@@ -3,7 +3,7 @@
 A copy is a header line followed by its data lines, in order and with the cells as delivered. A file
 per copy would mean millions of tiny files, so by default copies share CSV files, and every line is
 led by the portfolio, the report, the sub-table, the copy's name and its row number or ``header``.
-A copy of many thousand lines may go on in further files.
+A copy too long for one task goes on in the files with the next names, each time under its header.
 """
 
 from datetime import date
@@ -15,34 +15,40 @@ from tiltbook.functions.csv_text import NULL_TOKENS, cell_count, csv_line, line_
 from tiltbook.functions.literals import literals
 from tiltbook.plans.loading import RunInputs, current_exports, wanted_reports
 from tiltbook.sources.discovery import exports_on
-from tiltbook.sources.sheets import DETAIL, in_blocks, open_sub_tables, spread
-from tiltbook.storage.csv_files import write_sheets
+from tiltbook.sources.sheets import DETAIL, in_blocks, open_sub_tables
 from tiltbook.storage.editions import new_edition
+from tiltbook.storage.scratch import staged
 
 COPIED_SUB_TABLES = (DETAIL, "summary")
 
 _COPY = ("portfolio_id", "report", "sub_table", "copy_name")
 _LEADING_CELLS = len(_COPY) + 1
 
+# These ids count a task's rows from 0 in their lower 33 bits.
+_OPENS_TASK = f"monotonically_increasing_id() % {2**33} = 0"
+
 
 def run_check_copies(inputs: RunInputs, as_of: date, check_dir: str) -> DataFrame:
     """Publish the copies of every enabled portfolio's exports, and count them as read back."""
     wanted = wanted_reports(inputs.portfolios.where("enabled"))
     exports = current_exports(wanted, exports_on(inputs.export_files, [as_of]))
-    blocks = spread(in_blocks(open_sub_tables(exports, COPIED_SUB_TABLES)))
-    in_order = blocks.sortWithinPartitions("portfolio_id", "report", "sub_table", "block_no")
-    with new_edition(inputs.spark, check_dir) as folder:
-        write_copies(in_order, folder)
+    opened = in_blocks(open_sub_tables(exports, COPIED_SUB_TABLES))
+    with staged(opened) as blocks, new_edition(inputs.spark, check_dir) as folder:
+        write_copies(blocks, folder)
     return count_copies(inputs.spark, folder)
 
 
 def write_copies(blocks: DataFrame, folder: str, file_per_copy: bool = False) -> None:
-    """Write every sub-table that has a header, cut to its ranges, whether it fits or not."""
-    lines = _copy_lines(blocks)
+    """Write every sub-table that has a header, cut to its ranges, whether it fits or not.
+
+    ``blocks`` is read more than once, and should be stored.
+    """
+    lines = _copy_lines(_in_order(blocks.where("has_header")))
     if file_per_copy:
-        write_sheets(lines, folder, ["portfolio_id", "copy_name"])
+        copy = ["portfolio_id", "copy_name"]
+        ordered = lines.select(*copy, "line_no", "line").sortWithinPartitions(*copy, "line_no")
+        ordered.drop("line_no").write.partitionBy(copy).text(folder)
         return
-    # A block's lines are made one after the other in one task, so they need no shuffle and no sort.
     row_no = "coalesce(string(line_no), 'header')"
     led = f"concat_ws(',', leading, {row_no}, if(width > 0, line, NULL))"
     lines.selectExpr(led).write.text(folder)
@@ -71,24 +77,36 @@ def count_copies(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _in_order(blocks: DataFrame) -> DataFrame:
+    """Line up each copy's blocks over consecutive tasks, and say which of them ``needs_header``.
+
+    A copy of one block is in order wherever it lies, so it stays there.
+    """
+    order = ["portfolio_id", "report", "sub_table", "block_no"]
+    long = blocks.where("NOT is_whole").repartitionByRange(*order).sortWithinPartitions(*order)
+    long = long.selectExpr("*", f"{_OPENS_TASK} OR block_no = 0 AS needs_header")
+    return blocks.where("is_whole").selectExpr("*", "true AS needs_header").unionByName(long)
+
+
 def _copy_lines(blocks: DataFrame) -> DataFrame:
-    """Each copy's lines, padded and cut to its columns. The header has a null ``line_no``."""
+    """Each copy's lines, padded and cut to its columns. A header has a null ``line_no``."""
     suffix = f"if(sub_table = '{DETAIL}', '', concat('_', sub_table))"
     copy_name = f"concat(portfolio_prefix, '_', report, {suffix}, '.csv')"
-    header = f"if(block_no = 0 AND size(header) > 0, {csv_line('header')}, NULL)"
+    leading = csv_line("array(string(portfolio_id), report, sub_table, copy_name)")
     named = blocks.selectExpr("*", f"{copy_name} AS copy_name").selectExpr(
-        "*",
-        f"{csv_line('array(string(portfolio_id), report, sub_table, copy_name)')} AS leading",
-        "width = size(header) AS is_uncut",
+        "*", f"{leading} AS leading"
     )
+    header = f"if(needs_header, {csv_line('header')}, NULL)"
     lines = named.selectExpr("*", f"posexplode(array({header}) || lines) AS (pos, raw)")
+    measured = lines.where("raw IS NOT NULL").selectExpr("*", f"{cell_count('raw')} AS found")
 
     # Most lines only need padding, which is far cheaper than taking them apart.
-    padded = f"concat(raw, repeat(',', width - {cell_count('raw')}))"
+    is_plain = """start_col = 0 AND found <= width AND NOT contains(raw, '"')"""
     filled_up = f"{line_cells('raw')} || array_repeat('', start_col + width)"
-    cells = f"slice({filled_up}, start_col + 1, width)"
-    return lines.where("raw IS NOT NULL").selectExpr(
+    return measured.selectExpr(
         "*",
         "if(pos > 0, start_row + pos - 1, NULL) AS line_no",
-        f"""if(is_uncut AND NOT contains(raw, '"'), {padded}, {csv_line(cells)}) AS line""",
+        f"""CASE WHEN pos = 0 THEN raw
+                 WHEN {is_plain} THEN concat(raw, repeat(',', width - found))
+                 ELSE {csv_line(f"slice({filled_up}, start_col + 1, width)")} END AS line""",
     )

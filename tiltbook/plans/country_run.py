@@ -3,17 +3,16 @@
 from contextlib import AbstractContextManager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tiltbook.functions.literals import literals
-from tiltbook.operators.benchmarks import benchmark_folder
+from tiltbook.operators.benchmarks import COUNTRY_TABLE
 from tiltbook.operators.comparison import (
     MEMBERS_PER_SHEET,
     compare_dates,
     comparison_sheets,
     present_on,
     sheet_columns,
-    sheet_lines,
 )
 from tiltbook.operators.countries import country_exposure
 from tiltbook.plans.loading import (
@@ -25,18 +24,16 @@ from tiltbook.plans.loading import (
     wanted_reports,
 )
 from tiltbook.plans.parallel import run_together
+from tiltbook.plans.publishing import mark_run_date
+from tiltbook.plans.wide_sheets import write_country_sheets
 from tiltbook.sources.binding import FITS
 from tiltbook.sources.discovery import exports_on
-from tiltbook.storage.csv_files import write_csv, write_sheets
+from tiltbook.storage.csv_files import write_csv
 from tiltbook.storage.editions import new_edition
-from tiltbook.storage.folders import write_note
 from tiltbook.storage.scratch import cut_lineage
 from tiltbook.terms import COUNTRY_REPORT, EXPORT
 
-RUN_DATE_MARKER = "analysis_date.txt"
-
 _IS_MEMBER = "benchmark_name IS NOT NULL"
-_TABLE_NAME = f"concat('Country_', {benchmark_folder('benchmark_name')}) AS table"
 
 
 def run_country_comparison(
@@ -66,14 +63,9 @@ def run_comparison_sheets(
     ):
         comparison, left_out = _compare(inputs, blocks, as_of, prior_as_of)
         seated = comparison_sheets(cut_lineage(comparison), inputs.portfolios, members_per_sheet)
-        sheets = cut_lineage(seated)
-        # Benchmarks that differ only in a slash share a file, and follow each other there.
-        lines = sheet_lines(sheets).selectExpr(
-            _TABLE_NAME, "sheet_no", "struct(benchmark_name, line_no) AS line_no", "line"
-        )
-        run_together(
+        sheets, _ = run_together(
             inputs.spark,
-            lambda: write_sheets(lines, f"{folder}/country_sheets", ["table", "sheet_no"]),
+            lambda: write_country_sheets(seated, folder),
             lambda: write_csv(left_out, f"{folder}/members_left_out", EXPORT),
         )
         mark_run_date(inputs.spark, folder, as_of)
@@ -85,7 +77,7 @@ def write_comparison(
 ) -> DataFrame:
     """Write ``country_comparison`` and ``members_left_out``, and return the former as read back."""
     comparison, left_out = _compare(inputs, blocks, as_of, prior_as_of)
-    named = comparison.selectExpr("*", _TABLE_NAME)
+    named = comparison.selectExpr("*", COUNTRY_TABLE)
     order = ["portfolio_id", "sort_no"]
     written, _ = run_together(
         inputs.spark,
@@ -95,11 +87,6 @@ def write_comparison(
     return written.drop("table")
 
 
-def mark_run_date(spark: SparkSession, folder: str, as_of: date) -> None:
-    """Tell dashboards which date the tables in ``folder`` are for. This is a run's last output."""
-    write_note(spark, f"{folder}/{RUN_DATE_MARKER}", as_of.isoformat())
-
-
 def _staged_country_reports(inputs: RunInputs, *dates: date) -> AbstractContextManager[DataFrame]:
     wanted = wanted_reports(inputs.roster.where(_IS_MEMBER), [COUNTRY_REPORT], dates)
     return staged_blocks(wanted, exports_on(inputs.export_files, dates))

@@ -1,36 +1,85 @@
 """The whole reporting run: export files in, every dashboard table out."""
 
+import json
+from collections.abc import Callable
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiltbook.functions.literals import literal
+from tiltbook.functions.literals import literal, literals
+from tiltbook.operators.comparison import comparison_sheets
+from tiltbook.operators.components import COMPONENT_REPORTS, named_components
+from tiltbook.operators.scorecard import beta_sheets
+from tiltbook.plans import wide_sheets
 from tiltbook.plans.check_copies import COPIED_SUB_TABLES, write_copies
-from tiltbook.plans.country_run import mark_run_date, write_comparison
+from tiltbook.plans.country_run import write_comparison
 from tiltbook.plans.histories import Histories
-from tiltbook.plans.loading import RunInputs, expected_exports, load_problems, staged_blocks
+from tiltbook.plans.loading import (
+    RunInputs,
+    checked_blocks,
+    current_exports,
+    expected_exports,
+    load_problems,
+    source_files,
+)
 from tiltbook.plans.outputs import OUTPUTS, Loaded, due_outputs
 from tiltbook.plans.parallel import run_together
+from tiltbook.plans.publishing import mark_run_date
+from tiltbook.plans.wide_sheets import SheetSizes
+from tiltbook.sources.binding import FITS, undeclared_cells
 from tiltbook.sources.discovery import exports_on
-from tiltbook.storage.csv_files import for_small_files, write_csv, write_csv_in_place
+from tiltbook.sources.layouts import LAYOUTS
+from tiltbook.sources.sheets import DETAIL
+from tiltbook.storage.csv_files import write_csv, write_csv_in_place
 from tiltbook.storage.editions import new_edition
+from tiltbook.storage.folders import read_note, write_note
+from tiltbook.storage.scratch import cut_lineage, staged, write_for_sharing
 from tiltbook.terms import EXPORT
 
+# The opened exports are kept in an edition, so that a refresh need open only the changed ones.
+BLOCKS_FOLDER = "loaded"
+MANIFEST_SCHEMA = "portfolio_id bigint, output_name string, row_count bigint, control_total double"
+
+_SETTINGS_FILE = "settings.json"
+
 
 class IncompleteExportsError(RuntimeError):
     """A strict run found exports that are missing or do not fit."""
 
 
+@dataclass(frozen=True)
+class RunSettings:
+    """The dates of a run and its layout. With ``sheets`` it writes the wide sheets as well."""
+
+    as_of: date
+    prior_as_of: date
+    folder_per_portfolio: bool = False
+    sheets: SheetSizes | None = None
+
+    @classmethod
+    def of_edition(cls, spark: SparkSession, folder: str) -> "RunSettings":
+        """The settings that the edition in ``folder`` was written with."""
+        noted = json.loads(read_note(spark, f"{folder}/{_SETTINGS_FILE}"))
+        dates = (date.fromisoformat(noted[name]) for name in ("as_of", "prior_as_of"))
+        sheets = noted["sheets"] and SheetSizes(**noted["sheets"])
+        return cls(*dates, noted["folder_per_portfolio"], sheets)
+
+    @property
+    def dates(self) -> tuple[date, date]:
+        """The report date and the date that countries are compared with."""
+        return self.as_of, self.prior_as_of
+
+
 def run_dashboard(
     inputs: RunInputs,
-    as_of: date,
-    prior_as_of: date,
+    settings: RunSettings,
     report_dir: str,
     history_dir: str,
     *,
-    folder_per_portfolio: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Publish one edition of all tables under ``report_dir``, and return its manifest.
@@ -42,69 +91,130 @@ def run_dashboard(
     A stopped run publishes nothing and is completed by running it again: the histories are the
     only lasting state, and upserting the same date twice changes nothing.
     """
-    spark = inputs.spark
-    expected = expected_exports(inputs, as_of, prior_as_of)
-    files = exports_on(inputs.export_files, [as_of, prior_as_of])
-    roster = inputs.roster.drop("reports_json")
-    histories = Histories.at(spark, history_dir)
-
-    with (
-        staged_blocks(expected, files, COPIED_SUB_TABLES) as blocks,
-        new_edition(spark, report_dir) as folder,
-    ):
-        problems_dir = f"{folder}/load_problems"
-        list_problems = partial(write_csv, load_problems(expected, blocks), problems_dir, EXPORT)
-        if strict and not load_problems(expected, blocks).isEmpty():
-            raise IncompleteExportsError(f"{list_problems().count()} problems, see {problems_dir}")
-
-        current = blocks.where(f"enabled AND as_of = {literal(as_of)}")
-        figures, *_ = run_together(
-            spark,
-            lambda: _write_outputs(
-                Loaded(inputs, current, histories), folder, folder_per_portfolio
-            ),
-            lambda: write_comparison(inputs, blocks, as_of, prior_as_of, folder),
-            lambda: write_copies(current, f"{folder}/check", folder_per_portfolio),
+    expected = expected_exports(inputs, *settings.dates)
+    exports = current_exports(expected, exports_on(inputs.export_files, settings.dates))
+    blocks = checked_blocks(exports, COPIED_SUB_TABLES)
+    with new_edition(inputs.spark, report_dir) as folder:
+        if strict:
+            blocks = cut_lineage(blocks)
+            _refuse_problems(load_problems(expected, blocks), f"{folder}/load_problems")
+        histories = Histories.at(inputs.spark, history_dir)
+        manifest = EditionWriter(inputs, settings, histories, folder).write(blocks)
+        mark_run_date(inputs.spark, folder, settings.as_of)
+    return manifest
+
+
+@dataclass(frozen=True)
+class EditionWriter:
+    """Writes all tables of one edition into ``folder``."""
+
+    inputs: RunInputs
+    settings: RunSettings
+    histories: Histories
+    folder: str
+
+    def write(self, opened: DataFrame) -> DataFrame:
+        """Write everything from the ``opened`` blocks of all exports, and return the manifest."""
+        inputs, settings, folder = self.inputs, self.settings, self.folder
+        blocks = write_for_sharing(opened, f"{folder}/{BLOCKS_FOLDER}", partition_by=["report"])
+        current = blocks.where(f"enabled AND as_of = {literal(settings.as_of)}")
+        details = current.where(f"sub_table = '{DETAIL}'")
+        roster = inputs.roster.drop("reports_json")
+        tables, comparison, *_ = run_together(
+            inputs.spark,
+            lambda: self._write_outputs(details),
+            lambda: write_comparison(inputs, blocks, *settings.dates, folder),
+            lambda: write_copies(current, f"{folder}/check", settings.folder_per_portfolio),
+            lambda: self._write_components(details),
+            lambda: self._write_further_columns(details),
+            lambda: self._write_sources(blocks),
             lambda: write_csv(roster, f"{folder}/portfolios", ["portfolio_id"]),
-            list_problems,
         )
-        manifest = _manifest(due_outputs(roster), figures)
-        written = write_csv(manifest, f"{folder}/manifest", ["portfolio_id", "output_name"])
-        mark_run_date(spark, folder, as_of)
-    return written
-
-
-def _write_outputs(loaded: Loaded, folder: str, folder_per_portfolio: bool) -> list[DataFrame]:
-    writes = (partial(_write_output, loaded, folder, folder_per_portfolio, n) for n in OUTPUTS)
-    return run_together(loaded.portfolios.sparkSession, *writes)
-
-
-def _write_output(loaded: Loaded, folder: str, folder_per_portfolio: bool, name: str) -> DataFrame:
-    """Write one table, and give what each of its written rows adds to the manifest."""
-    output = OUTPUTS[name]
-    rows, path, order = output.build(loaded), f"{folder}/{name}", ["portfolio_id", *output.order]
-    if folder_per_portfolio and output.order:
-        by_prefix = ["portfolio_prefix"]
-        prefixed = rows.join(loaded.portfolios.select("portfolio_id", *by_prefix), "portfolio_id")
-        written = write_csv_in_place(for_small_files(prefixed, by_prefix), path, order, by_prefix)
-    elif output.line_by_line:
-        written = write_csv_in_place(rows, path, order)
-    else:
-        written = write_csv(rows, path, order)
-
-    sizes = [f"coalesce(abs({column}), 0)" for column, kind in written.dtypes if kind == "double"]
-    return written.selectExpr(
-        "portfolio_id",
-        f"'{name}' AS output_name",
-        "1L AS row_count",
-        f"{' + '.join(['0D', *sizes])} AS control_total",
-    )
-
+        manifest = _manifest(due_outputs(roster), tables)
+        written, *_ = run_together(
+            inputs.spark,
+            lambda: write_csv(manifest, f"{folder}/manifest", ["portfolio_id", "output_name"]),
+            *self._sheet_writes(tables["beta_summary"], comparison),
+        )
+        noted = json.dumps(asdict(settings), default=str)
+        write_note(inputs.spark, f"{folder}/{_SETTINGS_FILE}", noted)
+        return written
+
+    def blocks_to_compute(self, details: DataFrame) -> DataFrame:
+        """The blocks that the listed outputs are computed from: in a full run, all."""
+        return details
+
+    def rows_to_publish(self, name: str, computed: DataFrame) -> DataFrame:
+        """The rows of the output called ``name``: in a full run, just those computed."""
+        return computed
+
+    def _write_outputs(self, details: DataFrame) -> dict[str, DataFrame]:
+        with ExitStack() as staging:
+            loaded = Loaded(
+                self.inputs,
+                self.blocks_to_compute(details),
+                self.histories,
+                stage=lambda rows: staging.enter_context(staged(rows)),
+            )
+            writes = (partial(self._write_output, loaded, name) for name in OUTPUTS)
+            return dict(zip(OUTPUTS, run_together(self.inputs.spark, *writes)))
+
+    def _write_output(self, loaded: Loaded, name: str) -> DataFrame:
+        output = OUTPUTS[name]
+        rows = self.rows_to_publish(name, output.build(loaded))
+        path, order = f"{self.folder}/{name}", ["portfolio_id", *output.order]
+        if self.settings.folder_per_portfolio and output.order:
+            prefixes = loaded.portfolios.select("portfolio_id", "portfolio_prefix")
+            return write_csv(rows.join(prefixes, "portfolio_id"), path, order, ["portfolio_prefix"])
+        return (write_csv_in_place if output.line_by_line else write_csv)(rows, path, order)
+
+    def _write_components(self, details: DataFrame) -> None:
+        rows = named_components(details.where(f"report IN ({literals(COMPONENT_REPORTS)})"))
+        order = ["portfolio_id", "report", "is_closing", "row_no", "component"]
+        write_csv_in_place(rows, f"{self.folder}/discovered_components", order)
+
+    def _write_further_columns(self, details: DataFrame) -> None:
+        declared = details.where(f"status = '{FITS}' AND report IN ({literals(LAYOUTS)})")
+        order = ["portfolio_id", "report", "row_no", "col_no"]
+        write_csv_in_place(undeclared_cells(declared), f"{self.folder}/further_columns", order)
+
+    def _write_sources(self, blocks: DataFrame) -> None:
+        write_csv(source_files(blocks), f"{self.folder}/sources", EXPORT)
+        problems = load_problems(expected_exports(self.inputs, *self.settings.dates), blocks)
+        write_csv(problems, f"{self.folder}/load_problems", EXPORT)
+
+    def _sheet_writes(self, betas: DataFrame, comparison: DataFrame) -> list[Callable[[], object]]:
+        sizes, portfolios, folder = self.settings.sheets, self.inputs.portfolios, self.folder
+        if sizes is None:
+            return []
+        styles, sectors = self.histories.styles.read(), self.histories.sectors.read()
+        with_styles = portfolios.where(OUTPUTS["style_history_upsert"].due)
+        with_sectors = portfolios.where(OUTPUTS["sector_history_upsert"].due)
+        # No label of a comparison is null, but an empty one is read back from CSV as null.
+        countries = partial(comparison_sheets, comparison.fillna(""), portfolios, sizes.members)
+        side_by_side = partial(beta_sheets, betas, portfolios, sizes.betas)
+        return [
+            lambda: wide_sheets.write_style_sheets(styles, with_styles, folder),
+            lambda: wide_sheets.write_sector_sheets(sectors, with_sectors, folder),
+            lambda: wide_sheets.write_beta_sheets(side_by_side(), folder),
+            lambda: wide_sheets.write_country_sheets(countries(), folder),
+        ]
+
+
+def _refuse_problems(problems: DataFrame, folder: str) -> None:
+    if not problems.isEmpty():
+        count = write_csv(problems, folder, EXPORT).count()
+        raise IncompleteExportsError(f"{count} problems, see {folder}")
+
+
+def _manifest(due: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    def figures(name: str, rows: DataFrame) -> DataFrame:
+        sizes = [f"coalesce(abs({column}), 0)" for column, kind in rows.dtypes if kind == "double"]
+        return rows.selectExpr("portfolio_id", f"'{name}'", "1L", " + ".join(["0D", *sizes]))
 
-def _manifest(due: DataFrame, figures: list[DataFrame]) -> DataFrame:
     nothing_yet = due.selectExpr("*", "0L AS row_count", "0D AS control_total")
     return (
-        reduce(DataFrame.union, figures, nothing_yet)
+        reduce(DataFrame.union, (figures(*table) for table in tables.items()), nothing_yet)
         .groupBy("portfolio_id", "output_name")
         .agg(F.expr("sum(row_count) AS row_count"), F.expr("sum(control_total) AS control_total"))
     )

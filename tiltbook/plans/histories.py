@@ -1,17 +1,20 @@
 """Keep the stored style and sector histories, and rebuild them from older files."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tiltbook.functions.months import month_end_dates
 from tiltbook.operators.history import kept_sectors, kept_styles, patch_sectors, wide_styles
 from tiltbook.operators.holdings import clean_holdings
 from tiltbook.operators.reshape import date_by_label_lines
 from tiltbook.operators.styles import own_lines
 from tiltbook.plans.loading import RunInputs, fitting_rows, staged_blocks, wanted_reports
 from tiltbook.plans.parallel import run_together
+from tiltbook.plans.sector_archive import tables_of_runs
 from tiltbook.sources.archives import (
     ARCHIVE_FOLDER,
     SAVED_FOLDER,
@@ -58,6 +61,23 @@ class Histories:
         )
         return any(started)
 
+    def upsert(self, exposure_history: DataFrame) -> None:
+        """Upsert rows of both kinds, given in the shape of the hand-kept history."""
+        run_together(
+            exposure_history.sparkSession,
+            lambda: self.styles.upsert(kept_styles(exposure_history)),
+            lambda: self.sectors.upsert(kept_sectors(exposure_history)),
+        )
+
+    def read(self) -> DataFrame:
+        """Both histories in the shape of the hand-kept one."""
+        styles = self.styles.read().selectExpr(
+            *PORTFOLIO_DATE, "'style' AS history_kind", "style AS item_name", "exposure"
+        )
+        return styles.union(
+            self.sectors.read().selectExpr(*PORTFOLIO_DATE, "'sector'", "sector", "active_exposure")
+        )
+
 
 def repair_sector_date(inputs: RunInputs, histories: Histories, as_of: date) -> None:
     """Replace one date of the stored sector histories by weights summed from the holdings files."""
@@ -82,15 +102,26 @@ def publish_charts(histories: Histories, output_dir: str) -> None:
 
 
 def backfill_sectors(
-    inputs: RunInputs, first: date, last: date, output_dir: str, folder: str = SAVED_FOLDER
+    inputs: RunInputs,
+    first: date,
+    last: date,
+    output_dir: str,
+    run_dirs: Sequence[str] = (),
+    folder: str = SAVED_FOLDER,
 ) -> DataFrame:
     """Rebuild sector histories from the tables saved at each month end from ``first`` to ``last``.
 
-    Publishes a date-by-sector sheet per portfolio and the ``missing_months``, and returns the rows.
+    A table that a run under ``run_dirs`` saved is ``newly_saved``, and stands in place of the
+    portfolio's older file in ``folder`` even if it has no rows. Publishes a date-by-sector sheet
+    per portfolio and the ``missing_months``, and returns the rows.
     """
     files = files_under(inputs.export_files, folder)
     paths = saved_sector_paths(inputs.portfolios, first, last, folder)
-    rows = cut_lineage(saved_sector_rows(paths, files))
+    saved, saved_rows = tables_of_runs(inputs.spark, run_dirs, month_end_dates(first, last))
+    newer = saved_rows.join(paths, list(PORTFOLIO_DATE)).selectExpr("*", "true AS newly_saved")
+    paths = paths.join(saved, list(PORTFOLIO_DATE), "left_anti")
+    older = saved_sector_rows(paths, files).selectExpr("*", "false AS newly_saved")
+    rows = cut_lineage(older.union(newer.select(older.columns)))
     lines = _sector_sheets(rows)
     missing = paths.join(files, "file_path", "left_anti").select(*paths.columns)
     with new_edition(inputs.spark, output_dir) as edition:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +15,13 @@ from tiltbook.sources.catalog import NAMING_OPTIONS, catalog_reports
 from tiltbook.sources.discovery import discover_exports, likely_files, with_contents
 from tiltbook.sources.sheets import DETAIL, in_blocks, open_sub_tables
 from tiltbook.sources.tables import read_table
-from tiltbook.storage.scratch import staged
+from tiltbook.storage.scratch import cut_lineage, staged
 from tiltbook.terms import COUNTRY_REPORT, EXPORT
 
+SOURCES_SCHEMA = "portfolio_id bigint, as_of date, report string, file_path string, status string"
+
+_FILES = "export_files"
+
 
 @dataclass(frozen=True)
 class RunInputs:
@@ -27,9 +31,21 @@ class RunInputs:
     read: Callable[[str], DataFrame]
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str) -> "RunInputs":
-        """The inputs as they lie in a folder of Parquet tables."""
-        return cls(spark, partial(read_table, spark, data_dir))
+    def from_tables(
+        cls, spark: SparkSession, data_dir: str, file_tables: Sequence[str] = (_FILES,)
+    ) -> "RunInputs":
+        """The inputs in a folder of Parquet tables. The ``file_tables`` form one tree of files."""
+
+        def read(name: str) -> DataFrame:
+            parts = file_tables if name == _FILES else [name]
+            return reduce(DataFrame.union, (read_table(spark, data_dir, part) for part in parts))
+
+        return cls(spark, read)
+
+    def delivered_before(self, day: date) -> "RunInputs":
+        """These inputs as they were when ``day`` began in UTC, without the later files."""
+        files = self.export_files.where(f"modified_at < TIMESTAMP '{day} 00:00:00Z'")
+        return RunInputs(self.spark, lambda name: files if name == _FILES else self.read(name))
 
     @cached_property
     def portfolios(self) -> DataFrame:
@@ -54,18 +70,21 @@ class RunInputs:
     @cached_property
     def export_files(self) -> DataFrame:
         """The delivered files, one row each."""
-        return self.read("export_files")
+        return self.read(_FILES)
 
 
 def wanted_reports(
     portfolios: DataFrame, reports: Sequence[str] = (), dates: Sequence[date] = ()
 ) -> DataFrame:
-    """The portfolios' catalog entries, narrowed to the given reports and dates, if any."""
+    """The portfolios' catalog entries, narrowed to the given reports and dates, if any.
+
+    A job uses them several times, so they are stored and the catalog is parsed once.
+    """
     entries = catalog_reports(portfolios, only=reports)
     if dates:
         each_date = f"explode(array({literals(sorted(set(dates)))}))"
         entries = entries.selectExpr("*", f"{each_date} AS as_of")
-    return entries
+    return cut_lineage(entries)
 
 
 def expected_exports(inputs: RunInputs, as_of: date, prior_as_of: date) -> DataFrame:
@@ -80,17 +99,28 @@ def expected_exports(inputs: RunInputs, as_of: date, prior_as_of: date) -> DataF
     return catalog_reports(inputs.roster).selectExpr("*", f"explode({dates}) AS as_of")
 
 
+def current_files(wanted: DataFrame, files: DataFrame) -> DataFrame:
+    """The path of the current file of every wanted catalog entry.
+
+    The portfolio's own columns travel along, so later steps filter on them without a join.
+    """
+    return discover_exports(files, wanted).drop(*NAMING_OPTIONS, "naming", "folder", "stem")
+
+
 def current_exports(wanted: DataFrame, files: DataFrame) -> DataFrame:
     """The current file of every wanted catalog entry, with its text."""
-    return with_contents(_current_files(wanted, files), files)
+    return with_contents(current_files(wanted, files), files)
+
 
+def checked_blocks(exports: DataFrame, names: Sequence[str] = (DETAIL,)) -> DataFrame:
+    """Open the named sub-tables of exports, cut them to their ranges and check what is left."""
+    return with_fit(in_blocks(open_sub_tables(exports, names)))
 
-def staged_blocks(
-    wanted: DataFrame, files: DataFrame, names: Sequence[str] = (DETAIL,)
-) -> AbstractContextManager[DataFrame]:
+
+def staged_blocks(wanted: DataFrame, files: DataFrame) -> AbstractContextManager[DataFrame]:
     """Open and check the wanted exports once, and keep them by report while a job's steps run."""
-    exports = with_contents(_current_files(wanted, files), likely_files(files, wanted))
-    return staged(in_blocks(with_fit(open_sub_tables(exports, names))), partition_by=["report"])
+    exports = with_contents(current_files(wanted, files), likely_files(files, wanted))
+    return staged(checked_blocks(exports), partition_by=["report"])
 
 
 def loaded_files(blocks: DataFrame) -> DataFrame:
@@ -98,6 +128,11 @@ def loaded_files(blocks: DataFrame) -> DataFrame:
     return blocks.where(f"sub_table = '{DETAIL}' AND block_no = 0")
 
 
+def source_files(blocks: DataFrame) -> DataFrame:
+    """What a publication records of the files that it used, in the shape of ``SOURCES_SCHEMA``."""
+    return loaded_files(blocks).select(*EXPORT, "file_path", "status")
+
+
 def fitting_rows(blocks: DataFrame, table: str) -> DataFrame:
     """The detail rows of the files that fit, in the shape of a row table."""
     return row_table(blocks.where(f"sub_table = '{DETAIL}' AND status = '{FITS}'"), table)
@@ -111,8 +146,3 @@ def load_problems(expected: DataFrame, blocks: DataFrame) -> DataFrame:
         .selectExpr(*EXPORT, "coalesce(status, 'missing') AS problem", "file_path")
         .where(f"problem != '{FITS}'")
     )
-
-
-def _current_files(wanted: DataFrame, files: DataFrame) -> DataFrame:
-    """The portfolio's own columns travel along, so later steps filter on them without a join."""
-    return discover_exports(files, wanted).drop(*NAMING_OPTIONS, "naming", "folder", "stem")

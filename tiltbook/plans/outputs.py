@@ -6,6 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tiltbook import terms
+from tiltbook.functions.literals import literals
 from tiltbook.operators import (
     contributors,
     daily,
@@ -27,33 +29,52 @@ _MANAGED = "enabled AND profile != 'aggregate'"
 _BENCHMARKED = f"{_MANAGED} AND benchmark_name IS NOT NULL"
 _WITH_SECTOR_HISTORY = "enabled AND sector_history"
 
+_CARDS = (terms.HEADLINE_REPORT, terms.RETURN_TABLE_REPORT)
+_HOLDINGS, _LOTS = (terms.HOLDINGS_REPORT,), (terms.LOTS_REPORT,)
+_RETURNS, _RISKS = (terms.DAILY_CONTRIBUTION_REPORT,), (terms.DAILY_RISK_REPORT,)
+
 
 class Loaded:
-    """The rows of a run's date, already narrowed to the portfolios that get tables from them."""
+    """The rows of a run's date, already narrowed to the portfolios that get tables from them.
+
+    Whatever feeds more than one table is parsed once and stored: large tables by ``stage``, as
+    Parquet whose readers take only their own columns, and small ones as checkpoints.
+    """
 
-    def __init__(self, inputs: RunInputs, blocks: DataFrame, histories: Histories):
+    def __init__(
+        self,
+        inputs: RunInputs,
+        blocks: DataFrame,
+        histories: Histories,
+        stage: Callable[[DataFrame], DataFrame],
+    ):
         self.portfolios = inputs.portfolios
         self.members = inputs.benchmark_members
         self.histories = histories
 
         of_all = partial(fitting_rows, blocks.where(_ALL))
-        self.style_rows = of_all("style_rows")
-        self.headline_rows = of_all("summary_rows")
-        self.positioning = sectors.sector_positioning(of_all("sector_rows"))
-
         of_managed = partial(fitting_rows, blocks.where(_MANAGED))
         self.summary_rows = of_managed("summary_rows")
         self.daily_rows = of_managed("daily_rows")
         self.factor_rows = of_managed("factor_rows")
         asset_rows = of_managed("asset_rows")
-        self.holdings = holdings.clean_holdings(asset_rows)
-
-        # Each of these feeds two tables, and is much smaller than the text it comes from.
-        self.returns, self.risks, self.contributions = run_together(
+        (
+            self.holdings,
+            self.contributions,
+            self.returns,
+            self.risks,
+            self.style_rows,
+            self.positioning,
+            self.headline_rows,
+        ) = run_together(
             inputs.spark,
+            lambda: stage(holdings.clean_holdings(asset_rows)),
+            lambda: cut_lineage(contributors.asset_contributions(asset_rows)),
             lambda: cut_lineage(daily.return_decomposition(self.daily_rows)),
             lambda: cut_lineage(daily.risk_decomposition(self.daily_rows)),
-            lambda: cut_lineage(contributors.asset_contributions(asset_rows)),
+            lambda: stage(of_all("style_rows").drop("file_path")),
+            lambda: cut_lineage(sectors.sector_positioning(of_all("sector_rows"))),
+            lambda: cut_lineage(of_all("summary_rows").where(f"report IN ({literals(_CARDS)})")),
         )
 
     def upsert_style_history(self) -> DataFrame:
@@ -71,70 +92,106 @@ class Loaded:
 
 @dataclass(frozen=True)
 class Output:
-    """How to build a table, who is ``due`` to get it, and the ``order`` of a portfolio's rows.
+    """How to build a table, who is ``due`` to get it, and the ``reports`` that it is made from.
 
-    A table without an order has one row per portfolio, and is never split by portfolio. One that
-    is made ``line_by_line`` can be written by the tasks that read its lines, without a shuffle.
+    ``order`` is that of a portfolio's rows. A table without one has one row per portfolio, and is
+    never split by portfolio. One that is made ``line_by_line`` can be written by the tasks that
+    read its lines, without a shuffle.
     """
 
     build: Callable[[Loaded], DataFrame]
     due: str
+    reports: Sequence[str]
     order: Sequence[str] = ()
     line_by_line: bool = False
 
 
-def _lines(build: Callable[[Loaded], DataFrame], due: str, *order: str) -> Output:
-    return Output(build, due, [*order, "row_no"], line_by_line=True)
+def _lines(build: Callable[[Loaded], DataFrame], due: str, *reports: str) -> Output:
+    order = ["report", "row_no"] if len(reports) > 1 else ["row_no"]
+    return Output(build, due, reports, order, line_by_line=True)
+
+
+def _factors(build: Callable[[Loaded], DataFrame], due: str, group: factors.FactorGroup) -> Output:
+    return Output(build, due, [group.return_report, group.risk_report], ["row_no"])
 
 
 OUTPUTS = {
-    "style_history_upsert": Output(Loaded.upsert_style_history, _ALL, ["as_of", "style"]),
+    "style_history_upsert": Output(
+        Loaded.upsert_style_history, _ALL, [terms.STYLE_REPORT], ["as_of", "style"]
+    ),
     "sector_history_upsert": Output(
-        Loaded.upsert_sector_history, _WITH_SECTOR_HISTORY, ["as_of", "sector"]
+        Loaded.upsert_sector_history,
+        _WITH_SECTOR_HISTORY,
+        [terms.SECTOR_REPORT],
+        ["as_of", "sector"],
+    ),
+    "asset_exposures": _lines(
+        lambda run: styles.asset_exposures(run.style_rows),
+        _ALL,
+        terms.STYLE_REPORT,
+        terms.ACTIVE_STYLE_REPORT,
+    ),
+    "sector_positioning": _lines(lambda run: run.positioning, _ALL, terms.SECTOR_REPORT),
+    "port_sum": _lines(
+        lambda run: scorecard.headline_lines(run.headline_rows), _ALL, terms.HEADLINE_REPORT
     ),
-    "asset_exposures": _lines(lambda run: styles.asset_exposures(run.style_rows), _ALL, "report"),
-    "sector_positioning": _lines(lambda run: run.positioning, _ALL),
-    "port_sum": _lines(lambda run: scorecard.headline_lines(run.headline_rows), _ALL),
     "portfolio_scorecard": Output(
-        lambda run: scorecard.scorecards(run.headline_rows, run.portfolios), _ALL
+        lambda run: scorecard.scorecards(run.headline_rows, run.portfolios), _ALL, _CARDS
+    ),
+    "return_decomposition": Output(
+        lambda run: run.returns, _MANAGED, _RETURNS, ["is_total", "row_no"]
     ),
-    "return_decomposition": Output(lambda run: run.returns, _MANAGED, ["is_total", "row_no"]),
     "return_contribution": Output(
-        lambda run: daily.return_contribution(run.returns), _MANAGED, ["component"]
+        lambda run: daily.return_contribution(run.returns), _MANAGED, _RETURNS, ["component"]
     ),
-    "risk_decomposition": Output(lambda run: run.risks, _MANAGED, ["row_no"]),
+    "risk_decomposition": Output(lambda run: run.risks, _MANAGED, _RISKS, ["row_no"]),
     "latest_risk_contribution": Output(
-        lambda run: daily.latest_risk_contribution(run.risks), _MANAGED, ["component"]
+        lambda run: daily.latest_risk_contribution(run.risks), _MANAGED, _RISKS, ["component"]
     ),
-    "risk_summary": _lines(lambda run: scorecard.risk_summary(run.summary_rows), _MANAGED),
-    "industry_attribution": Output(
-        lambda run: factors.industry_attribution(run.factor_rows), _MANAGED, ["row_no"]
+    "risk_summary": _lines(
+        lambda run: scorecard.risk_summary(run.summary_rows), _MANAGED, terms.RISK_TABLE_REPORT
     ),
-    "style_attribution": Output(
-        lambda run: factors.style_attribution(run.factor_rows), _MANAGED, ["row_no"]
+    "industry_attribution": _factors(
+        lambda run: factors.industry_attribution(run.factor_rows), _MANAGED, factors.INDUSTRY
     ),
-    "country_attribution": Output(
+    "style_attribution": _factors(
+        lambda run: factors.style_attribution(run.factor_rows), _MANAGED, factors.STYLE
+    ),
+    "country_attribution": _factors(
         lambda run: factors.country_attribution(run.factor_rows, run.members),
         _BENCHMARKED,
-        ["row_no"],
+        factors.COUNTRY,
     ),
-    "holdings_clean": _lines(lambda run: run.holdings, _MANAGED),
+    "holdings_clean": _lines(lambda run: run.holdings, _MANAGED, *_HOLDINGS),
     "stock_selection": Output(
-        lambda run: holdings.stock_selection(run.holdings).drop("line_count"), _MANAGED, ["sector"]
+        lambda run: holdings.stock_selection(run.holdings).drop("line_count"),
+        _MANAGED,
+        _HOLDINGS,
+        ["sector"],
     ),
     "attribution_matrix": Output(
-        lambda run: holdings.attribution_matrix(run.holdings, run.portfolios), _MANAGED, ["sector"]
+        lambda run: holdings.attribution_matrix(run.holdings, run.portfolios),
+        _MANAGED,
+        _HOLDINGS,
+        ["sector"],
     ),
     "top_contributors": Output(
-        lambda run: contributors.top_contributors(run.contributions), _MANAGED, ["rank_no"]
+        lambda run: contributors.top_contributors(run.contributions), _MANAGED, _LOTS, ["rank_no"]
     ),
     "bottom_contributors": Output(
-        lambda run: contributors.bottom_contributors(run.contributions), _MANAGED, ["rank_no"]
+        lambda run: contributors.bottom_contributors(run.contributions),
+        _MANAGED,
+        _LOTS,
+        ["rank_no"],
     ),
     "beta_summary": Output(
-        lambda run: scorecard.mean_betas(run.daily_rows, run.portfolios), _MANAGED
+        lambda run: scorecard.mean_betas(run.daily_rows, run.portfolios),
+        _MANAGED,
+        [terms.BETA_REPORT],
+    ),
+    "return_attribution_series": _lines(
+        lambda run: daily.return_series(run.daily_rows), _MANAGED, terms.DAILY_RETURN_REPORT
     ),
-    "return_attribution_series": _lines(lambda run: daily.return_series(run.daily_rows), _MANAGED),
 }
 
 
@@ -143,3 +200,9 @@ def due_outputs(roster: DataFrame) -> DataFrame:
     names = ", ".join(f"if({output.due}, '{name}', NULL)" for name, output in OUTPUTS.items())
     due = f"explode(array_compact(array({names}))) AS output_name"
     return roster.selectExpr("portfolio_id", due)
+
+
+def used_reports(due: DataFrame) -> DataFrame:
+    """Each row of ``due_outputs`` once for every ``report`` that its output is made from."""
+    lists = (f"'{name}', array({literals(output.reports)})" for name, output in OUTPUTS.items())
+    return due.selectExpr("*", f"explode(map({', '.join(lists)})[output_name]) AS report")

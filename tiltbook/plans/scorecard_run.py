@@ -5,7 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tiltbook.functions.literals import literal
-from tiltbook.operators.scorecard import beta_lines, headline_figures, mean_betas, scorecard_columns
+from tiltbook.operators.scorecard import (
+    beta_sheets,
+    headline_figures,
+    mean_betas,
+    scorecard_columns,
+)
 from tiltbook.plans.loading import (
     RunInputs,
     fitting_rows,
@@ -14,8 +19,9 @@ from tiltbook.plans.loading import (
     wanted_reports,
 )
 from tiltbook.plans.parallel import run_together
+from tiltbook.plans.wide_sheets import write_beta_sheets
 from tiltbook.sources.discovery import exports_on
-from tiltbook.storage.csv_files import write_csv, write_sheets
+from tiltbook.storage.csv_files import write_csv
 from tiltbook.storage.editions import new_edition
 from tiltbook.terms import (
     BETA_REPORT,
@@ -27,12 +33,12 @@ from tiltbook.terms import (
 
 
 def run_scorecards(
-    inputs: RunInputs, as_of: date, report_dir: str, *, wide: bool = False
+    inputs: RunInputs, as_of: date, report_dir: str, *, betas_per_sheet: int | None = None
 ) -> DataFrame:
     """Publish ``scorecards``, ``betas`` and ``load_problems``, and return the first two joined.
 
     Every enabled portfolio gets a scorecard. Figures from a missing or unfit file are null.
-    A ``wide`` run also writes ``beta_sheets``, with the portfolios side by side.
+    Given ``betas_per_sheet``, it also writes ``beta_sheets``, with the portfolios side by side.
     """
     enabled = inputs.portfolios.where("enabled")
     wanted = wanted_reports(enabled, [HEADLINE_REPORT, RETURN_TABLE_REPORT, BETA_REPORT], [as_of])
@@ -49,9 +55,8 @@ def run_scorecards(
             lambda: write_csv(mean_betas(beta_rows, enabled), f"{folder}/betas", ["portfolio_id"]),
             lambda: write_csv(load_problems(wanted, blocks), f"{folder}/load_problems", EXPORT),
         )
-        if wide:
-            lines = beta_lines(written_betas, enabled)
-            write_sheets(lines, f"{folder}/beta_sheets", ["as_of", "sheet_no"])
+        if betas_per_sheet:
+            write_beta_sheets(beta_sheets(written_betas, enabled, betas_per_sheet), folder)
     return written_cards.drop("as_of").join(
         written_betas.select("portfolio_id", "mean_beta"), "portfolio_id", "left"
     )

@@ -1,27 +1,37 @@
 """Queries on the catalog and the raw export files."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiltbook.functions.headers import clean_header
+from tiltbook.operators.components import COMPONENT_REPORTS, named_components
 from tiltbook.plans.holdings_load import load_holdings
-from tiltbook.plans.loading import RunInputs, current_exports, expected_exports
+from tiltbook.plans.loading import (
+    RunInputs,
+    current_exports,
+    expected_exports,
+    staged_blocks,
+    wanted_reports,
+)
 from tiltbook.queries import file_sql
-from tiltbook.queries.sql_parts import finite, pct, pcts
+from tiltbook.queries.sql_parts import finite, iso_day, pct, pcts
 from tiltbook.sources import discovery, sheets
 from tiltbook.sources.binding import undeclared_cells, with_fit
 from tiltbook.sources.catalog import catalog_reports, catalog_sub_tables
 from tiltbook.sources.layouts import LAYOUTS
 from tiltbook.sources.tables import read_table
 from tiltbook.storage.editions import publish_table
-from tiltbook.storage.scratch import new_folder
+from tiltbook.storage.scratch import cut_lineage, new_folder
 from tiltbook.terms import EXPORT, HOLDINGS_PERCENTS
 
 # The dates that the ready-made queries run for unless they are given others.
 RUN_DATE = date(2023, 11, 30)
 PRIOR_DATE = date(2023, 9, 30)
 
+BOTH_EXPORT_TABLES = ("export_files", "extended_exports")
+
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_reports(read_table(spark, data_dir, "portfolios"))
@@ -97,8 +107,8 @@ WHERE starts_with(f.file_path, 'exports/') AND f.file_path NOT IN (SELECT winner
 
 def report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every current export, with its row number and header."""
-    whole = sheets.open_whole(_exports(spark, data_dir), f"sub_tables.{sheets.DETAIL}.skiprows")
-    return sheets.sheet_cells(whole, EXPORT)
+    whole = partial(sheets.open_whole, skiprows=sheets.DETAIL_PREAMBLE)
+    return sheets.block_cells(sheets.spread_blocks(_exports(spark, data_dir), whole), EXPORT)
 
 
 _CELLS = f"""
@@ -115,8 +125,9 @@ FROM ({_CELLS}) WHERE sub_table = 'detail'
 
 def subtable_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every named sub-table, cut out by the catalog's row and column ranges."""
-    every_sheet = sheets.open_sub_tables(_exports(spark, data_dir), names=None)
-    return sheets.sheet_cells(every_sheet, [*EXPORT, "sub_table"])
+    every_sheet = partial(sheets.open_sub_tables, names=None)
+    blocks = sheets.spread_blocks(_exports(spark, data_dir), every_sheet)
+    return sheets.block_cells(blocks, [*EXPORT, "sub_table"])
 
 
 SUBTABLE_SLICE_SQL = f"""
@@ -141,7 +152,7 @@ WITH {file_sql.SHEETS}, headers AS (
            unnest(range(len(header)))::INT AS col_no, unnest(header) AS raw_header,
            CASE report WHEN 'industry_factor' THEN 'GICS Sector' WHEN 'style_factor' THEN 'Factor'
                        WHEN 'country_factor' THEN 'Country' END AS factor_kind
-    FROM details
+    FROM uncut_details
 ), stripped AS (
     SELECT *, list_reduce([raw_header] || CASE
         WHEN report = 'facs' THEN ['FaCS ', ' - Active']
@@ -168,7 +179,8 @@ FROM stripped
 
 def undeclared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures in export columns that no typed table takes, so that none is out of reach."""
-    return undeclared_cells(sheets.open_sub_tables(_exports(spark, data_dir)))
+    blocks = sheets.spread_blocks(_exports(spark, data_dir), sheets.open_sub_tables)
+    return undeclared_cells(with_fit(blocks))
 
 
 _DECLARED = ", ".join(
@@ -178,18 +190,62 @@ _DECLARED = ", ".join(
 )
 UNDECLARED_COLUMNS_SQL = f"""
 WITH spare AS (
-    SELECT * FROM ({HEADER_NORMALIZE_SQL})
-    QUALIFY (report, col_no) <> ('port_sum', 1) AND (
-        (report, raw_header) NOT IN ({_DECLARED})
-        OR col_no > min(col_no) OVER (PARTITION BY portfolio_id, as_of, report, raw_header))
-)
-SELECT portfolio_id, as_of, report, row_no, col_no, clean_header AS header, cell,
-       if(contains(cell, '%'), {pct("cell")}::DOUBLE, {finite("cell")}) AS figure
-FROM ({SUBTABLE_SLICE_SQL}) JOIN spare USING (portfolio_id, as_of, report, col_no)
-WHERE sub_table = 'detail' AND cell IS NOT NULL
+    SELECT * FROM ({SUBTABLE_SLICE_SQL}) WHERE sub_table = 'detail'
+    WINDOW in_file AS (PARTITION BY portfolio_id, as_of, report),
+           under_header AS (PARTITION BY portfolio_id, as_of, report, header)
+    QUALIFY (report, col_no - min(col_no) OVER in_file) <> ('port_sum', 1)
+        AND ((report, header) NOT IN ({_DECLARED}) OR col_no > min(col_no) OVER under_header)
+), files AS (WITH {file_sql.SHEETS} SELECT portfolio_id, as_of, report, fits FROM details)
+SELECT portfolio_id, as_of, report, if(fits, 'ok', 'missing_headers') AS status,
+       row_no, col_no, clean_header AS header, cell,
+       if(bool_or(contains(cell, '%') AND {pct("cell")} IS NOT NULL)
+              OVER (PARTITION BY portfolio_id, as_of, report, col_no),
+          {pct("cell")}::DOUBLE, {finite("cell")}) AS figure
+FROM spare JOIN files USING (portfolio_id, as_of, report)
+JOIN ({HEADER_NORMALIZE_SQL}) USING (portfolio_id, as_of, report, col_no)
+WHERE cell IS NOT NULL
 """
 
 
+def discovered_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end and closing figures of every return and risk component that headers name."""
+    inputs = RunInputs.from_tables(spark, data_dir, BOTH_EXPORT_TABLES)
+    reports = wanted_reports(inputs.portfolios, COMPONENT_REPORTS)
+    with staged_blocks(reports, inputs.export_files) as blocks:
+        return cut_lineage(named_components(blocks))
+
+
+DISCOVERED_COMPONENTS_SQL = file_sql.on_both_trees(f"""
+WITH named AS (
+    SELECT *, report = 'factors_risk' AND starts_with(raw_header, 'Net Period Forecast ') AS is_risk,
+           report = 'factors_return_decomp_by_factor' AS is_return,
+           is_risk OR is_return AND ends_with(clean_header, ' Period') AS is_monthly,
+           is_risk OR is_return AND ends_with(clean_header, ' Period Cumulative') AS is_final
+    FROM ({HEADER_NORMALIZE_SQL})
+    QUALIFY col_no = min(col_no) OVER (PARTITION BY portfolio_id, as_of, report, clean_header)
+), components AS (
+    SELECT portfolio_id, as_of, report,
+           clean_header[:CASE WHEN is_risk THEN -1 WHEN is_monthly THEN -8 ELSE -19 END] component,
+           max(col_no) FILTER (is_monthly) AS monthly, max(col_no) FILTER (is_final) AS closing
+    FROM named WHERE is_monthly OR is_final GROUP BY ALL
+), month_ends AS (
+    WITH {file_sql.SHEETS}
+    SELECT portfolio_id, as_of, report, row_no, cells,
+           {iso_day(file_sql.under(" "))} AS day, date_trunc('month', day)::DATE AS month_start
+    FROM detail_rows
+    QUALIFY day = max(day) OVER (PARTITION BY portfolio_id, as_of, report, month_start)
+), both_roles AS (
+    SELECT *, false AS is_closing FROM month_ends
+    UNION ALL
+    SELECT *, true FROM month_ends
+    QUALIFY row_no = max(row_no) OVER (PARTITION BY portfolio_id, as_of, report)
+)
+SELECT portfolio_id, as_of, report, component, row_no, is_closing, month_start,
+       {pct("cells[if(is_closing, closing, monthly) + 1]")}::DOUBLE AS contribution
+FROM both_roles JOIN components USING (portfolio_id, as_of, report)
+""")
+
+
 def export_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current export checked against its report's declared headers."""
     checked = with_fit(sheets.open_sub_tables(_exports(spark, data_dir)))
@@ -204,7 +260,7 @@ SELECT portfolio_id, as_of, report, file_path,
        CASE WHEN header IS NULL THEN 'no_header' WHEN fits THEN 'ok'
             ELSE 'missing_headers' END AS status,
        absent::INT AS missing_headers, len(data) AS data_rows
-FROM details
+FROM uncut_details
 """
 
 
@@ -220,7 +276,7 @@ EXPORT_LINE_QUARANTINE_SQL = f"""
 WITH {file_sql.SHEETS}, numbered AS (
     SELECT portfolio_id, as_of, report, file_path, skiprows, len(header)::INT AS cells_expected,
            unnest(range(len(lines))) + 1 AS line_no, unnest(lines) AS line_text
-    FROM details
+    FROM uncut_details
 )
 SELECT portfolio_id, as_of, report, line_no, file_path,
        if(cells_found > cells_expected, 'too_long', 'too_short') AS problem,

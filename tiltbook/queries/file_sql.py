@@ -98,20 +98,44 @@ _SUB_TABLE_FILES = f"""(
     SELECT * FROM {CURRENT_FILES} JOIN {CATALOG} USING (portfolio_id, report)
     JOIN export_files USING (file_path))"""
 
-# Common table expressions for all sub-tables, the detail ones, and the rows in their ranges.
-SHEETS = f"""
-sheets AS MATERIALIZED {parsed(_SUB_TABLE_FILES)},
-details AS (
+
+def _in_columns(cells: str) -> str:
+    return f"list_filter({cells}, lambda c, i: {in_range('i - 1', 'len(header)', 'col')})"
+
+
+def _with_fit(sheets: str) -> str:
+    return f"""(
     SELECT *, len(list_filter({_REQUIRED_HEADERS},
                               lambda name: list_contains(header, name) IS NOT true)) AS absent,
            header IS NOT NULL AND absent = 0 AS fits
-    FROM sheets WHERE sub_table = 'detail'
-),
+    FROM {sheets} WHERE sub_table = 'detail')"""
+
+
+_CUT_SHEETS = f"""(
+    SELECT * REPLACE ({_in_columns("header")} AS header,
+                      list_transform(data, lambda r: {_in_columns("r")}) AS data)
+    FROM sheets)"""
+
+# Common table expressions for all sub-tables, the detail ones before and after their columns are
+# cut, and the rows in their ranges.
+SHEETS = f"""
+sheets AS MATERIALIZED {parsed(_SUB_TABLE_FILES)},
+uncut_details AS {_with_fit("sheets")},
+details AS {_with_fit(_CUT_SHEETS)},
 detail_rows AS MATERIALIZED (
     SELECT * FROM {data_rows("details")} WHERE {in_range("row_no", "height", "row")}
 )"""
 
 
+def on_both_trees(sql: str) -> str:
+    """A statement on ``export_files``, made to see the files of ``extended_exports`` as well."""
+    return f"""
+WITH both_trees AS (FROM export_files UNION ALL FROM extended_exports),
+     export_files AS (FROM both_trees)
+SELECT * FROM ({sql})
+"""
+
+
 def row_tables(tables: Iterable[str], dates: Iterable[date] = ()) -> str:
     """Common table expressions that stand in for row tables, filled from the fitting files."""
     on_dates = " OR ".join(f"as_of = '{as_of}'" for as_of in dates) or "true"

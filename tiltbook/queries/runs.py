@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tiltbook.operators.scorecard import headline_lines
 from tiltbook.plans.check_copies import run_check_copies
 from tiltbook.plans.country_run import run_comparison_sheets, run_country_comparison
-from tiltbook.plans.dashboard_run import run_dashboard
+from tiltbook.plans.dashboard_run import RunSettings, run_dashboard
 from tiltbook.plans.histories import Histories, backfill_sectors, backfill_styles
+from tiltbook.plans.history_import import import_kept_sheets
 from tiltbook.plans.loading import RunInputs
 from tiltbook.plans.outputs import due_outputs
 from tiltbook.plans.publishing import publish_by_benchmark
+from tiltbook.plans.refresh import refresh_dashboard
 from tiltbook.plans.scorecard_run import run_scorecards
+from tiltbook.plans.sector_archive import save_sector_tables
+from tiltbook.plans.wide_sheets import SheetSizes, read_sheet_figures
 from tiltbook.queries import (
     contributors,
     countries,
@@ -25,14 +29,17 @@ from tiltbook.queries import (
     sectors,
     styles,
 )
-from tiltbook.queries.exports import PRIOR_DATE, RUN_DATE
-from tiltbook.queries.sql_parts import FIRST_BENCHMARKS, finite, iso_day
+from tiltbook.queries.exports import BOTH_EXPORT_TABLES, PRIOR_DATE, RUN_DATE
+from tiltbook.queries.sql_parts import FIRST_BENCHMARKS, finite, iso_day, pcts
 from tiltbook.sources.tables import read_table
+from tiltbook.storage.editions import current_edition
 from tiltbook.storage.scratch import new_folder
 from tiltbook.terms import PORTFOLIO_DATE, STYLES
 
 BACKFILL_FIRST = date(2023, 6, 30)
 BACKFILL_LAST = date(2023, 8, 31)
+ARCHIVE_LAST = date(2023, 12, 31)
+LATE_FROM = date(2023, 12, 7)
 
 
 def report_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +87,16 @@ def dashboard_run(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, prior_as_of: date = PRIOR_DATE
 ) -> DataFrame:
     """The whole reporting run. Returns its manifest of row counts and control totals."""
+    inputs = RunInputs.from_tables(spark, data_dir)
+    return run_dashboard(inputs, RunSettings(as_of, prior_as_of), *_fresh_folders(spark, data_dir))
+
+
+def _fresh_folders(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """A new folder for reports, and one with histories started from the hand-kept ones."""
     folder = new_folder(spark, "dashboard")
     kept = read_table(spark, data_dir, "exposure_history")
     Histories.at(spark, f"{folder}/histories").start_from(kept)
-    inputs = RunInputs.from_tables(spark, data_dir)
-    return run_dashboard(inputs, as_of, prior_as_of, f"{folder}/reports", f"{folder}/histories")
+    return f"{folder}/reports", f"{folder}/histories"
 
 
 _WRITTEN_ROWS = " UNION ALL ".join(
@@ -104,6 +116,68 @@ GROUP BY ALL
 """
 
 
+def late_export_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = RUN_DATE,
+    prior_as_of: date = PRIOR_DATE,
+    late_from: date = LATE_FROM,
+) -> DataFrame:
+    """A run on the exports that came in time, refreshed from all. Returns the change log."""
+    inputs, folders = RunInputs.from_tables(spark, data_dir), _fresh_folders(spark, data_dir)
+    run_dashboard(inputs.delivered_before(late_from), RunSettings(as_of, prior_as_of), *folders)
+    return refresh_dashboard(inputs, *folders)
+
+
+_REPORTS_USED = {
+    "facs": ["style_history_upsert", "asset_exposures"],
+    "facs_activeExp": ["asset_exposures"],
+    "sector_positioning": ["sector_history_upsert", "sector_positioning"],
+    "port_sum": ["port_sum", "portfolio_scorecard"],
+    "as_return_table": ["portfolio_scorecard"],
+    "factors_return_decomp_by_factor": ["return_decomposition", "return_contribution"],
+    "factors_risk": ["risk_decomposition", "latest_risk_contribution"],
+    "factors_return_attribution": ["risk_summary"],
+    "specific": ["holdings_clean", "stock_selection", "attribution_matrix"],
+    "factors_top_bottom_by_factor": ["top_contributors", "bottom_contributors"],
+    "beta": ["beta_summary"],
+    "time_series_return_attr": ["return_attribution_series"],
+    **{
+        f"{group}_{side}": [f"{group}_attribution"]
+        for group in ("industry", "style", "country")
+        for side in ("factor", "risk")
+    },
+}
+_IN_TIME = f"""
+WITH in_time AS (FROM export_files WHERE epoch(modified_at) < epoch(DATE '{LATE_FROM}')),
+     export_files AS (FROM in_time)"""
+_UPDATED_HISTORIES = f"""
+WITH {file_sql.row_tables(["style_rows", "sector_rows"], [RUN_DATE])}
+SELECT portfolio_id, as_of, 'style' AS history_kind, style AS item_name, exposure
+FROM ({histories.STYLE_HISTORY_UPSERT_SQL})
+UNION ALL
+SELECT portfolio_id, as_of, 'sector', sector, active_exposure
+FROM ({histories.SECTOR_HISTORY_UPSERT_SQL})
+"""
+LATE_EXPORT_REFRESH_SQL = f"""
+WITH first_files AS ({_IN_TIME} FROM {file_sql.CURRENT_FILES}),
+first_run AS ({_IN_TIME} FROM ({DASHBOARD_RUN_SQL})),
+first_histories AS MATERIALIZED ({_IN_TIME} FROM ({_UPDATED_HISTORIES})),
+second_run AS (WITH exposure_history AS (FROM first_histories) FROM ({DASHBOARD_RUN_SQL})),
+touched AS (
+    SELECT portfolio_id, unnest(MAP {_REPORTS_USED}[report]) AS output_name
+    FROM {file_sql.CURRENT_FILES} ANTI JOIN first_files USING (portfolio_id, report, file_path)
+    WHERE as_of = '{RUN_DATE}'
+)
+SELECT portfolio_id, output_name, count(*)::INT AS changed_reports,
+       first_run.row_count AS rows_before, second_run.row_count AS rows_after,
+       first_run.control_total AS total_before, second_run.control_total AS total_after
+FROM touched JOIN first_run USING (portfolio_id, output_name)
+JOIN second_run USING (portfolio_id, output_name)
+GROUP BY ALL
+"""
+
+
 def scorecard_run(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Headline figures and mean beta of every enabled portfolio, straight from the export files."""
     inputs = RunInputs.from_tables(spark, data_dir)
@@ -148,6 +222,39 @@ def country_comparison_wide(
     return run_comparison_sheets(inputs, as_of, prior_as_of, new_folder(spark, "country-sheets"))
 
 
+def dashboard_sheets_run(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, prior_as_of: date = PRIOR_DATE
+) -> DataFrame:
+    """The whole reporting run with its wide sheets. Returns the sheets' figures as read back."""
+    report_dir, history_dir = _fresh_folders(spark, data_dir)
+    settings = RunSettings(as_of, prior_as_of, sheets=SheetSizes())
+    run_dashboard(RunInputs.from_tables(spark, data_dir), settings, report_dir, history_dir)
+    return read_sheet_figures(spark, current_edition(spark, report_dir))
+
+
+DASHBOARD_SHEETS_RUN_SQL = f"""
+WITH history_lines AS (
+    SELECT *, history_kind = 'style' AS is_style,
+           dense_rank() OVER (PARTITION BY portfolio_id, history_kind ORDER BY as_of) AS line_no
+    FROM ({_UPDATED_HISTORIES}) JOIN portfolios USING (portfolio_id)
+    WHERE enabled AND (is_style OR sector_history)
+), figures AS (
+    SELECT portfolio_prefix || if(is_style, '_facs_final', '_sector_active_weight') AS sheet,
+           portfolio_id, line_no::INT AS line_no, as_of::VARCHAR AS row_label, item_name AS item,
+           max(exposure) AS figure
+    FROM history_lines WHERE if(is_style, item_name IN {list(STYLES)}, item_name IS NOT NULL)
+    GROUP BY ALL
+    UNION ALL
+    SELECT 'beta', portfolio_id, 1, 'beta', 'mean_beta', mean_beta FROM ({SCORECARD_RUN_SQL})
+    UNION ALL
+    SELECT 'Country_' || replace(benchmark_name, '/', '_'), portfolio_id, sort_no, country,
+           unnest(['active_weight', 'weight_change']), unnest([active_weight, weight_change])
+    FROM ({COUNTRY_COMPARISON_RUN_SQL})
+)
+SELECT * FROM figures WHERE figure IS NOT NULL
+"""
+
+
 def check_copies(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Audit copies of the loaded sub-tables. Returns each copy's counts as read back."""
     inputs = RunInputs.from_tables(spark, data_dir)
@@ -194,20 +301,79 @@ def sector_history_backfill(
 ) -> DataFrame:
     """Sector histories rebuilt from the tables that earlier month-end runs saved."""
     inputs = RunInputs.from_tables(spark, data_dir)
-    return backfill_sectors(inputs, first, last, new_folder(spark, "sector-backfill"))
+    rows = backfill_sectors(inputs, first, last, new_folder(spark, "sector-backfill"))
+    return rows.drop("newly_saved")
 
 
-_SAVED_FILES = f"""(
+def _saved_rows_through(last: date) -> str:
+    files = f"""(
     SELECT portfolio_id, try_strptime(file_path[7:14], '%Y%m%d')::DATE AS as_of,
            0 AS skiprows, file_text
     FROM portfolios
     JOIN export_files ON file_path[15:] = '/' || portfolio_prefix || '_sector_positioning.csv'
     WHERE sector_history AND starts_with(file_path, 'saved/') AND as_of = last_day(as_of)
-      AND as_of BETWEEN '{BACKFILL_FIRST}' AND '{BACKFILL_LAST}')"""
-SECTOR_HISTORY_BACKFILL_SQL = f"""
+      AND as_of BETWEEN '{BACKFILL_FIRST}' AND '{last}')"""
+    return f"""
 SELECT portfolio_id, as_of, row_no, {file_sql.under("Name")} AS sector,
        {finite(file_sql.under("Active Exposure"))} AS active_exposure
-FROM {file_sql.data_rows(file_sql.parsed(_SAVED_FILES))}
+FROM {file_sql.data_rows(file_sql.parsed(files))}
+"""
+
+
+SECTOR_HISTORY_BACKFILL_SQL = _saved_rows_through(BACKFILL_LAST)
+
+
+def sector_archive_run(
+    spark: SparkSession, data_dir: str, first: date = BACKFILL_FIRST, last: date = ARCHIVE_LAST
+) -> DataFrame:
+    """Each month end's sector tables saved from its exports, and the histories rebuilt from all."""
+    inputs = RunInputs.from_tables(spark, data_dir, BOTH_EXPORT_TABLES)
+    folder = new_folder(spark, "sector-archive")
+    save_sector_tables(inputs, first, last, f"{folder}/saved")
+    return backfill_sectors(inputs, first, last, f"{folder}/histories", [f"{folder}/saved"])
+
+
+SECTOR_ARCHIVE_RUN_SQL = file_sql.on_both_trees(f"""
+WITH {file_sql.row_tables(["sector_rows"])}, replaced AS (
+    SELECT portfolio_id, as_of FROM details JOIN portfolios USING (portfolio_id)
+    WHERE report = 'sector_positioning' AND fits AND enabled AND sector_history
+      AND as_of = last_day(as_of) AND as_of BETWEEN '{BACKFILL_FIRST}' AND '{ARCHIVE_LAST}'
+)
+SELECT *, false AS newly_saved
+FROM ({_saved_rows_through(ARCHIVE_LAST)}) ANTI JOIN replaced USING (portfolio_id, as_of)
+UNION ALL
+SELECT portfolio_id, as_of, row_no, sector, {pcts(["active_exposure"])}, true
+FROM sector_rows SEMI JOIN replaced USING (portfolio_id, as_of)
+""")
+
+
+def kept_history_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored histories after the hand-kept wide sheets have been imported into them."""
+    report_dir, history_dir = _fresh_folders(spark, data_dir)
+    inputs = RunInputs.from_tables(spark, data_dir, ["history_sheets"])
+    return import_kept_sheets(inputs, Histories.at(spark, history_dir), report_dir)
+
+
+_KEPT_FILES = """(
+    SELECT portfolio_id, if(ends_with(file_path, '_final.csv'), 'style', 'sector') AS history_kind,
+           0 AS skiprows, file_text
+    FROM portfolios JOIN history_sheets ON portfolio_prefix = regexp_extract_all(
+        file_path, '^kept/(.*)_(facs_final|sector_active_weight)[.]csv$', 1)[1])"""
+KEPT_HISTORY_IMPORT_SQL = f"""
+WITH sheet_cells AS (
+    SELECT portfolio_id, history_kind, unnest(header) AS item_name, unnest(cells) AS cell,
+           cells[if(history_kind = 'style', list_position(header, 'Date'), 1)] AS dated
+    FROM {file_sql.data_rows(file_sql.parsed(_KEPT_FILES))}
+), figures AS (
+    SELECT portfolio_id, {iso_day("dated[:10]")} AS as_of, history_kind, item_name,
+           {finite("cell")} AS exposure
+    FROM sheet_cells
+    WHERE dated[11:] IN ('', ' 00:00:00') AND as_of IS NOT NULL
+      AND item_name <> '' AND exposure IS NOT NULL
+)
+SELECT *, true AS imported FROM figures
+UNION ALL
+SELECT *, false FROM exposure_history ANTI JOIN figures USING (portfolio_id, as_of, history_kind)
 """
 
 

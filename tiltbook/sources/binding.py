@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tiltbook.functions.cells import fraction, number, whole_number
 from tiltbook.functions.headers import clean_header
 from tiltbook.functions.literals import literal, literals
+from tiltbook.skew import join_summary
 from tiltbook.sources.layouts import LAYOUTS, Layout
-from tiltbook.sources.sheets import block_rows, header_position, in_blocks, spread
+from tiltbook.sources.sheets import block_rows, header_position
 from tiltbook.sources.tables import COLUMNS
+from tiltbook.storage.scratch import cut_lineage
 from tiltbook.terms import EXPORT
 
 FITS = "ok"
@@ -20,7 +22,7 @@ _CELL_READERS = {"string": F.expr, "bigint": whole_number, "double": number}
 
 
 def with_fit(sheets: DataFrame) -> DataFrame:
-    """Add each sheet's ``status`` and its number of ``missing_headers``.
+    """Add each sheet's or block's ``status`` and its number of ``missing_headers``.
 
     The status is ``ok``, ``missing_headers`` or ``no_header``. Order and extras do not matter.
     """
@@ -58,11 +60,13 @@ def row_table(blocks: DataFrame, table: str) -> DataFrame:
     return rows.withColumns(cells).selectExpr(*COLUMNS[table], "file_path")
 
 
-def undeclared_cells(sheets: DataFrame) -> DataFrame:
+def undeclared_cells(blocks: DataFrame) -> DataFrame:
     """The filled cells of the columns that no row table takes, under their short headers.
 
     This covers further columns of a declared report, repeats of a header, and whole reports
-    without a layout. ``figure`` is a percent cell as a fraction, or else a plain number.
+    without a layout. A file's column holds percents if any figure in it has a percent sign; then
+    every ``figure`` in it is a fraction, and else a plain number. ``status`` is that of the file:
+    the headers of one that does not fit may be no headers at all.
     """
     bound = _by_report(
         {
@@ -72,20 +76,30 @@ def undeclared_cells(sheets: DataFrame) -> DataFrame:
         default="array()",
     )
     spare = f"array_except(transform(header, (_, i) -> i), {bound})"
-    # Sheets without such columns are emptied here, as a filter would make Spark open them twice.
-    marked = sheets.selectExpr("*", f"{spare} AS spare").withColumn(
-        "height", F.expr("if(size(spare) > 0, height, 0)")
+    # Blocks without such columns are emptied here, as a filter would make Spark open them twice.
+    marked = blocks.selectExpr("*", f"{spare} AS spare").withColumn(
+        "lines", F.expr("if(size(spare) > 0, lines, NULL)")
     )
-    cells = (
-        block_rows(spread(in_blocks(marked)), [*EXPORT, "header", "spare"])
-        .selectExpr("*", "explode(spare) AS col_no")
+    cells = cut_lineage(
+        block_rows(marked, [*EXPORT, "status", "header", "spare", "start_col"])
+        .selectExpr("*", "explode(spare) AS pos")
         .selectExpr(
-            *EXPORT, "row_no", "col_no", "header[col_no] AS header", "get(cells, col_no) AS cell"
+            *(*EXPORT, "status", "row_no"),
+            "start_col + pos AS col_no",
+            "header[pos] AS header",
+            "get(cells, pos) AS cell",
         )
         .where("cell IS NOT NULL")
     )
-    figure = F.when(F.expr("contains(cell, '%')"), fraction("cell")).otherwise(number("cell"))
-    return cells.withColumns({"header": clean_header("header", "report"), "figure": figure})
+    column = [*EXPORT, "col_no"]
+    signed = cells.where(F.expr("contains(cell, '%')") & fraction("cell").isNotNull())
+    percents = signed.groupBy(column).agg(F.lit(True).alias("is_percent"))
+    figure = F.when(F.col("is_percent"), fraction("cell")).otherwise(number("cell"))
+    return (
+        join_summary(cells, percents, column, "left")
+        .withColumns({"header": clean_header("header", "report"), "figure": figure})
+        .select(*cells.columns, "figure")
+    )
 
 
 def _positions_in(layout: Layout) -> dict[str, str]:

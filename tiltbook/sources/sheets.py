@@ -4,21 +4,22 @@ A *sheet* is one row for one table inside a file. It has the table's ``header``
 ``lines`` and the range of rows and columns that the catalog asks for. Finding these is a cheap pass
 in the task that holds the file, and needs no shuffle or window to number the lines.
 
-A *block* is a bounded run of a sheet's lines. The costly work, splitting and typing cells, is done
-on blocks, so the tasks can share even one very large file.
+A *block* is a bounded run of a sheet's lines, with its ranges applied. The costly work, splitting
+and typing cells, is done on blocks, so the tasks can share even one very large file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tiltbook.functions.csv_text import cell_count, line_cells, line_values, text_lines
 from tiltbook.functions.literals import literal, literals
 from tiltbook.terms import EXPORT
 
 DETAIL = "detail"
+DETAIL_PREAMBLE = f"sub_tables.{DETAIL}.skiprows"
 BLOCK_LINES = 5000
+_LONG_FILE_BYTES = 2**18
 
 
 def open_sub_tables(exports: DataFrame, names: Sequence[str] | None = (DETAIL,)) -> DataFrame:
@@ -46,42 +47,52 @@ def open_whole(files: DataFrame, skiprows: int | str = 0) -> DataFrame:
 
 
 def in_blocks(sheets: DataFrame, size: int = BLOCK_LINES) -> DataFrame:
-    """Cut each sheet's row range into blocks. Even an empty sheet has one, with ``block_no`` 0."""
+    """Cut each sheet's row range into blocks, and its ``header`` to its column range.
+
+    Even an empty sheet has one block, with ``block_no`` 0. ``is_whole`` says that it has no other,
+    and ``has_header`` that the file had a header, however little of it the range leaves.
+    """
     lines = f"slice(lines, start_row + done + 1, least({size}, height - done))"
     starts = f"sequence(0, greatest(height - 1, 0), {size})"
     blocks = f"transform({starts}, (done, i) -> struct(i, start_row + done, {lines}))"
     return sheets.selectExpr(
-        "* EXCEPT (lines, start_row, height)", f"inline({blocks}) AS (block_no, start_row, lines)"
+        "* EXCEPT (header, lines, start_row, height)",
+        "size(header) > 0 AS has_header",
+        "slice(header, start_col + 1, width) AS header",
+        f"height <= {size} AS is_whole",
+        f"inline({blocks}) AS (block_no, start_row, lines)",
     )
 
 
-def spread(blocks: DataFrame) -> DataFrame:
-    """Deal blocks out evenly. Blocks that are staged in files need not be: scans split those."""
-    return blocks.repartition("file_path", "block_no")
+def spread_blocks(files: DataFrame, opener: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Open ``files`` into blocks that are dealt out evenly over the tasks.
+
+    The join that fetched their text has dealt the files out already, so only the blocks of long
+    ones move again. Blocks that are staged in files need not move at all: scans split those.
+    """
+    is_long = f"octet_length(file_text) > {_LONG_FILE_BYTES}"
+    short, long = (in_blocks(opener(files.where(test))) for test in (f"NOT {is_long}", is_long))
+    return short.unionByName(long.repartition("file_path", "block_no"))
 
 
 def block_rows(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per line: the ``keep`` columns, ``row_no``, and ``cells`` with null for a gap.
 
-    ``row_no`` and the positions in ``cells`` are those before any range is applied.
+    ``row_no`` is that before any range is applied. ``cells`` stand under the block's ``header``.
     """
-    lines = blocks.selectExpr(*keep, "start_row", "posexplode(lines) AS (pos, line)")
+    ranges = ["start_row AS first_row", "start_col AS first_cell", "width AS cell_count"]
+    lines = blocks.selectExpr(*keep, *ranges, "posexplode(lines) AS (pos, line)")
     # Cells come out of a generator so that no later filter is pushed down to split the line again.
-    cells = f"explode(array({line_values('line')})) AS cells"
-    return lines.selectExpr(*keep, "bigint(start_row + pos) AS row_no", cells)
+    cells = f"explode(array(slice({line_values('line')}, first_cell + 1, cell_count))) AS cells"
+    return lines.selectExpr(*keep, "bigint(first_row + pos) AS row_no", cells)
 
 
-def sheet_cells(sheets: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per cell in each sheet's ranges, with its position and its column's header."""
-    narrowed = sheets.withColumn("header", F.expr("slice(header, start_col + 1, width)"))
-    rows = block_rows(spread(in_blocks(narrowed)), [*keep, "header", "start_col"])
+def block_cells(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per cell, with its position in the file's table and its column's header."""
+    rows = block_rows(blocks, [*keep, "header", "start_col"])
     columns = rows.selectExpr("* EXCEPT (header)", "posexplode(header) AS (pos, header)")
     return columns.selectExpr(
-        *keep,
-        "row_no",
-        "start_col + pos AS col_no",
-        "header",
-        "get(cells, start_col + pos) AS cell",
+        *keep, "row_no", "start_col + pos AS col_no", "header", "get(cells, pos) AS cell"
     )
 
 
@@ -90,12 +101,14 @@ def header_position(name: str) -> str:
     return f"int(array_position(header, {literal(name)})) - 1"
 
 
-def ragged_lines(exports: DataFrame) -> DataFrame:
-    """The lines of each export that loading drops as too long or pads as too short."""
-    numbered = exports.selectExpr(
-        *EXPORT,
+def ragged_lines(
+    files: DataFrame, keep: Sequence[str] = EXPORT, skiprows: int | str = DETAIL_PREAMBLE
+) -> DataFrame:
+    """The lines of each file that loading drops as too long or pads as too short."""
+    numbered = files.selectExpr(
+        *keep,
         "file_path",
-        f"greatest(sub_tables.{DETAIL}.skiprows, 0) AS skiprows",
+        f"greatest({skiprows}, 0) AS skiprows",
         f"explode(array({text_lines('file_text')})) AS lines",
     )
     header = f"explode(slice({_body('skiprows')}, 1, 1)) AS header_line"
@@ -106,7 +119,7 @@ def ragged_lines(exports: DataFrame) -> DataFrame:
     finding = f"struct(i + 1L AS line_no, {cell_count('line')} AS cells_found, line AS line_text)"
     findings = f"array_compact(transform(lines, (line, i) -> if({is_ragged}, {finding}, NULL)))"
     return measured.selectExpr("*", f"inline({findings})").selectExpr(
-        *EXPORT,
+        *keep,
         "line_no",
         "file_path",
         "if(cells_found > cells_expected, 'too_long', 'too_short') AS problem",

@@ -15,6 +15,10 @@ def _strings(names: Iterable[str]) -> dict[str, str]:
 _DATED = {"portfolio_id": "bigint", "as_of": "date"}
 _LINE = {"row_no": "bigint", "exported_at": "timestamp"}
 _REPORT_LINE = {**_DATED, "report": "string", **_LINE}
+_FILE = {"file_path": "string", "modified_at": "timestamp", "file_text": "string"}
+
+# The tables that hold a tree of files, one row per file.
+FILE_TABLES = ("export_files", "extended_exports", "history_sheets")
 
 # Column names and types of each table, in stored order.
 COLUMNS = {
@@ -27,7 +31,7 @@ COLUMNS = {
     },
     "benchmark_members": {"portfolio_id": "bigint", "benchmark_name": "string", "priority": "int"},
     "country_codes": {**_strings(["alpha3", "country_name", "alpha2"]), "numeric_code": "int"},
-    "export_files": {"file_path": "string", "modified_at": "timestamp", "file_text": "string"},
+    **dict.fromkeys(FILE_TABLES, _FILE),
     "asset_rows": {
         **_REPORT_LINE,
         **_strings(["asset_id", "asset_name", "sector"]),

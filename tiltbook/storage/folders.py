@@ -16,6 +16,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a file."""
+    system, location = resolve(spark, path)
+    return system.isFile(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its scheme, as Spark reports the files under it."""
     system, location = resolve(spark, path)
@@ -36,3 +42,13 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a file that ``write_note`` made."""
+    system, location = resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

@@ -1,5 +1,6 @@
 """Upserts into a table of plain Parquet files."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tiltbook.skew import join_summary
-from tiltbook.storage.editions import edition_folder, edition_numbers, new_edition
-from tiltbook.storage.folders import write_note
+from tiltbook.storage.editions import current_edition, edition_folder, edition_numbers, new_edition
+from tiltbook.storage.folders import is_file, read_note, write_note
 
 _WHOLE_TABLE_MARKER = "_WHOLE"
+_DESCRIPTION = "_TABLE"
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,15 @@ class KeyedTable:
         """The table at ``root`` that has the columns of ``rows``."""
         return cls(rows.sparkSession, root, rows.schema, keys)
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, root: str) -> "KeyedTable | None":
+        """The table at ``root`` as it describes itself, or None if other output lies there."""
+        note = f"{current_edition(spark, root)}/{_DESCRIPTION}"
+        if not is_file(spark, note):
+            return None
+        description = json.loads(read_note(spark, note))
+        return cls(spark, root, StructType.fromJson(description["schema"]), description["keys"])
+
     def read(self) -> DataFrame:
         """The current rows. A table that was never written is empty."""
         editions = self._editions_in_force()
@@ -67,7 +78,7 @@ class KeyedTable:
             emptied = covering.selectExpr(*self.keys, "true AS _emptied")
             stored = stored.unionByName(emptied, allowMissingColumns=True)
         with new_edition(self.spark, self.root) as folder:
-            stored.write.parquet(folder)
+            self._write(stored, folder)
         editions = self._editions_in_force()
         if len(editions) > self.compact_after:
             self.compact()
@@ -82,9 +93,14 @@ class KeyedTable:
         laid_out = self.read().repartitionByRange(*order).sortWithinPartitions(*order)
         rows = laid_out.selectExpr("*", "false AS _emptied")
         with new_edition(self.spark, self.root) as folder:
-            rows.write.parquet(folder)
+            self._write(rows, folder)
             write_note(self.spark, f"{folder}/{_WHOLE_TABLE_MARKER}")
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+        description = {"schema": self.schema.jsonValue(), "keys": list(self.keys)}
+        write_note(self.spark, f"{folder}/{_DESCRIPTION}", json.dumps(description))
+
     def _editions_in_force(self) -> list[int]:
         published = edition_numbers(self.spark, self.root)
         whole = edition_numbers(self.spark, self.root, _WHOLE_TABLE_MARKER)

@@ -49,6 +49,12 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_for_sharing(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` as Parquet to a new folder, in pieces for many readers, and read them back."""
+    rows.write.options(**_STAGING_OPTIONS).parquet(folder, "errorifexists", list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Compute ``rows`` once into Parquet, so that each later reader scans only what it needs.
@@ -57,9 +63,9 @@ def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFr
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
-    rows.write.options(**_STAGING_OPTIONS).parquet(folder, "errorifexists", list(partition_by))
+    stored = write_for_sharing(rows, folder, partition_by)
     try:
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield stored
     finally:
         system, location = resolve(spark, folder)
         system.delete(location, True)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tiltbook.plans.parallel import run_together
 from tiltbook.sources.catalog import catalog_reports
 from tiltbook.sources.discovery import discover_exports, unmatched_files, with_contents
-from tiltbook.sources.sheets import block_rows, in_blocks, open_sub_tables, spread
+from tiltbook.sources.sheets import block_rows, open_sub_tables, spread_blocks
 from tiltbook.storage.keyed_table import KeyedTable
 from tiltbook.storage.scratch import cut_lineage
 from tiltbook.streaming.live import LiveTable, for_each_batch, within_dates_of
@@ -57,10 +57,19 @@ def _superseding_rows(batch: DataFrame, reports: DataFrame, stored: DataFrame) -
     in_force = headers.selectExpr(*EXPORT, "file_path AS stored_path")
     is_newer = "stored_path IS NULL OR file_path > stored_path"
     newer = arrived.join(in_force, list(EXPORT), "left").where(is_newer)
-    source = [*EXPORT, "file_path"]
-    sheets = open_sub_tables(with_contents(newer, batch))
-    details = block_rows(spread(in_blocks(sheets)), source)
-    return sheets.select(*source, "header").unionByName(details, allowMissingColumns=True)
+    blocks = spread_blocks(with_contents(newer, batch), open_sub_tables)
+    # A null line before a file's first gives its header row, without opening the file again.
+    led = blocks.selectExpr(
+        "* EXCEPT (lines, start_row)",
+        "if(block_no = 0, array_prepend(lines, NULL), lines) AS lines",
+        "start_row - int(block_no = 0) AS start_row",
+    )
+    return block_rows(led, [*EXPORT, "file_path", "header"]).selectExpr(
+        *(*EXPORT, "file_path"),
+        "if(cells IS NULL, NULL, row_no) AS row_no",
+        "if(cells IS NULL, header, NULL) AS header",
+        "cells",
+    )
 
 
 def _tally(rows: DataFrame) -> DataFrame:
