@@ -15,29 +15,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from tiltbook.llm.batches import (
-    offsets_of,
-    pack_bytes,
-    pack_lists,
-    pieces,
-    split_words,
-    unpack_bytes,
-)
+
+from tiltbook.llm.batches import pack_lists, pieces
+from tiltbook.llm.encoding import TextEncoder
 from tiltbook.llm.frames import broadcast_if_few, long_id, whole_text
 
 _TOKENS = "doc_id long, offset long, stop long, ids array<int>"
 _PARTS = "part int, part_start long, part_tokens long, part_documents long"
 _MOST_PARTS_BROADCAST = 2_000_000
 
-_ID = np.dtype("<i4")
-# A Python worker remembers the ids of at most so many short words, in some 150 MB.
-_WORDS_REMEMBERED = 2**20
-_LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 512
-_SPACING_PROBE = " One  two,\tthree\r\n4 5.\x0b\x0csix "
-
 
 @dataclass(frozen=True)
 class ParquetLayout:
@@ -88,15 +74,18 @@ def write_token_files(
     written, in an order fixed by their texts.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if by_word and not _Encoder(definition, {}).drops_white_space():
+    if by_word and not TextEncoder(definition).drops_white_space():
         raise ValueError("by_word needs a tokenizer that splits at white space and drops it")
-    # Each worker keeps its copy of a broadcast value from task to task, and so its known words.
-    shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
+    # A worker keeps its copy of a broadcast value from task to task, and with it its encoder.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = _Encoder(*shared.value), 0
+        state, written = per_worker.value, 0
+        if "encoder" not in state:
+            state["encoder"] = TextEncoder(state["definition"])
+        encoded = state["encoder"].by_word if by_word else state["encoder"].by_text
         for batch in pieces(batches):
-            ids, offsets = (encoder.by_word if by_word else encoder.by_text)(batch["text"])
+            ids, offsets = encoded(batch["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             yield pa.record_batch(
                 {
@@ -172,46 +161,3 @@ def _with_starts(tokens: DataFrame, parts: DataFrame) -> DataFrame:
     return tokens.join(broadcast_if_few(parts, _MOST_PARTS_BROADCAST), "part").selectExpr(
         "doc_id", "part_start + offset AS start", "stop - offset AS n_tokens", "ids"
     )
-
-
-class _Encoder:
-    """Texts to their ids end to end, with the offset of each text."""
-
-    def __init__(self, definition: str, known_words: dict[str, bytes]):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known = known_words
-
-    def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [
-            np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID)
-            for text in texts.to_pylist()
-        ]
-        return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
-
-    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._known.get, spellings), object, len(spellings))
-        unseen = np.flatnonzero(np.equal(packed, None))
-        for first in range(0, len(unseen), _WORDS_PER_CALL):
-            some = unseen[first : first + _WORDS_PER_CALL]
-            packed[some] = self._learn(spellings[some].tolist())
-        data, word_offsets = unpack_bytes(pa.array(packed, pa.large_binary()).take(words.codes))
-        return data.view(_ID), word_offsets[words.offsets] // _ID.itemsize
-
-    def drops_white_space(self) -> bool:
-        probe = pa.array([_SPACING_PROBE])
-        return np.array_equal(self.by_word(probe)[0], self.by_text(probe)[0])
-
-    def _learn(self, words: list[str]) -> np.ndarray:
-        """The ids of each word, as bytes."""
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        packed = pack_bytes(np.array(encoding.ids, _ID), offsets * _ID.itemsize)
-        packed = packed.to_numpy(zero_copy_only=False)
-        if len(self._known) < _WORDS_REMEMBERED:
-            pairs = zip(words, packed)
-            self._known.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_REMEMBERED)
-        return packed
