@@ -1,11 +1,14 @@
 """DataFrame steps that several operators share. None of them runs Python on the executors."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tiltbook.llm.batches import PIECE_BYTES
 from tiltbook.operators.ranking import first_rows
+from tiltbook.session import with_settings
 from tiltbook.storage.scratch import cut_lineage
 
 DIGEST_BYTES = 16
@@ -46,6 +49,14 @@ def documents_for(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     return single.join(wanted.select("key"), "key").select("row.*")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs run in the block hand Python a few megabytes at a time.
+
+    Spark's own limit is 64 MB, of which a task holds several copies outside the heap.
+    """
+    return with_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(PIECE_BYTES)})
+
+
 def broadcast_if_few(rows: DataFrame, most: int) -> DataFrame:
     """Store ``rows`` and count them. Joins broadcast up to ``most``, and shuffle beyond that."""
     stored = cut_lineage(rows)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.llm.batches import pack_lists, pieces, unpack_lists
-from tiltbook.llm.frames import long_id, whole_text
+from tiltbook.llm.frames import long_id, small_batches, whole_text
 from tiltbook.llm.text_signals import SIGNALS, text_signals
 from tiltbook.skew import join_summary
 from tiltbook.storage.scratch import cut_lineage
@@ -63,7 +63,8 @@ def fit_quality_model(
     trusted ids do no harm. Fewer than ``FEWEST_TRUSTED`` trusted texts are no ground for rejecting
     anything, and the model then scores every text with words 0.5.
     """
-    texts = _distinct_texts(docs, trusted)
+    with small_batches(docs.sparkSession):
+        texts = _distinct_texts(docs, trusted)
     positives = _sample(texts.where("trusted"), sample_rows)
     if len(positives) < FEWEST_TRUSTED:
         return QualityModel((0.0,) * len(SIGNALS), 0.0, 0.5)

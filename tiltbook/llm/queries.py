@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tiltbook.llm import decontamination, minhash, mixing, quality, sharding, token_files
 from tiltbook.llm.batches import unpack_lists
 from tiltbook.llm.embedding_dedup import embedding_classes
-from tiltbook.llm.frames import digest, whole_text
+from tiltbook.llm.frames import digest, small_batches, whole_text
 from tiltbook.llm.identifiers import IDENTIFIERS
 from tiltbook.llm.language_model import score_texts, train_language_model
 from tiltbook.llm.sanitisation import TERM_KIND, find_personal_data
 from tiltbook.llm.tables import read_corpus_table
 from tiltbook.llm.token_counts import count_tokens, read_word_pieces
-from tiltbook.storage.scratch import new_folder
+from tiltbook.storage.scratch import cut_lineage, new_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 8
@@ -147,11 +147,13 @@ def stored_token_checksums(docs: DataFrame, tokenizer_dir: str | None = None) ->
         sums = [zlib.crc32(values[first:last].astype("<u4")) for first, last in pairwise(offsets)]
         return pa.array(sums, pa.int64())
 
-    return token_files.read_token_files(spark, folder).select(
+    listed = token_files.read_token_files(spark, folder).select(
         *("doc_id", "start", "n_tokens"),
         checksum("ids").alias("ids_crc32"),
         F.lit(folder).alias("folder"),
     )
+    with small_batches(spark):
+        return cut_lineage(listed)
 
 
 def _in_fold(fold: int) -> Column:

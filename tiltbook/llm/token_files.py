@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tiltbook.llm.batches import pack_lists, pieces
 from tiltbook.llm.encoding import TextEncoder
-from tiltbook.llm.frames import broadcast_if_few, long_id, whole_text
+from tiltbook.llm.frames import broadcast_if_few, long_id, small_batches, whole_text
 
 _TOKENS = "doc_id long, offset long, stop long, ids array<int>"
 _PARTS = "part int, part_start long, part_tokens long, part_documents long"
@@ -104,7 +104,8 @@ def write_token_files(
     ordered = texts.repartitionByRange("doc_id", "text_hash", "read_by")
     ordered = ordered.sortWithinPartitions("doc_id", "text_hash").select("doc_id", "text")
     tokens = ordered.mapInArrow(encode, _TOKENS).withColumn("part", F.spark_partition_id())
-    tokens.write.options(**layout.options()).parquet(f"{folder}/tokens")
+    with small_batches(docs.sparkSession):
+        tokens.write.options(**layout.options()).parquet(f"{folder}/tokens")
     _write_part_starts(docs.sparkSession, folder)
 
 
