@@ -73,7 +73,8 @@ def test_conflicts_can_be_allowed(spark):
 
 def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, verdicts, monkeypatch):
     monkeypatch.setattr(decontamination, "_MOST_WINDOWS_BROADCAST", 0)
-    plan = plan_of(find_leaks(documents(spark, ["text"]), benchmark(spark, ITEMS)))
+    monkeypatch.setattr(decontamination, "_MOST_KEYS_BROADCAST", 0)
+    plan = plan_of(flag_contaminated(documents(spark, [ITEMS[0][1]]), benchmark(spark, ITEMS)))
     assert not any(word in plan for word in ("Broadcast", "Python", "Arrow", "Cartesian"))
     assert verdicts_of(spark) == verdicts
 
@@ -96,6 +97,13 @@ def test_verbatim_leaks_equal_plain_window_matching(spark):
     assert 20 < len(expected) < 100
 
 
+def test_a_passage_of_many_items_and_many_documents_is_not_paired_out(spark):
+    passage = prose(9999, 20).lower()
+    items = benchmark(spark, [(at, f"{passage} item {prose(at, 30 + at)}") for at in range(300)])
+    docs = documents(spark, [f"{prose(at, 5)} zz {passage} zz" for at in range(5000)])
+    assert set(values(flag_contaminated(docs, items), "contaminated item_id")) == {(True, 0)}
+
+
 def test_odd_rows(spark, odd_docs):
     passage = " ".join(prose(8).split()[20:50])
     items = with_clashing_columns(benchmark(spark, [(7, passage), (7, passage), (9, passage)]))

@@ -4,6 +4,10 @@ Texts are read twice: as a template, in which those values are typed slots, and
 case. Windows of either reading are hashed and joined to the benchmark's windows. The matches of
 one alignment count only if its slots are filled consistently: what the item calls by one name or
 number throughout, the document must too. Only DataFrame operations are used.
+
+A passage may stand in a third of all documents and in thousands of items. Documents are therefore
+reduced to their *evidence*, the windows that they share with the benchmark, and each distinct piece
+of evidence is held against the items once.
 """
 
 from collections.abc import Sequence
@@ -14,11 +18,14 @@ from pyspark.sql import functions as F
 
 from tiltbook.llm.frames import (
     broadcast_if_few,
+    digest,
     document_key,
     long_id,
     whole_text,
     with_packed_row,
 )
+from tiltbook.skew import join_summary
+from tiltbook.storage.scratch import cut_lineage
 
 # Units of money, length, mass, volume, time and angle, in the singular unless it is irregular.
 UNITS = tuple(
@@ -45,8 +52,8 @@ SENTENCE_OPENERS = tuple(
 _NUMBER, _NAME, _UNIT = 1, 2, 3
 _SIGN_BIT = -(2**63)
 
-# Rows up to which a side is broadcast. Both kinds of row have a fixed width: some 250 and 40 bytes.
-_MOST_WINDOWS_BROADCAST = 1_000_000
+# Rows up to which a side is broadcast. These rows have fixed widths, of 8 and some 40 bytes.
+_MOST_WINDOWS_BROADCAST = 10_000_000
 _MOST_KEYS_BROADCAST = 1_000_000
 
 
@@ -78,8 +85,11 @@ def flag_contaminated(
     found equally well the smallest id is named. Null and empty texts are clean, null and empty
     items match nothing, and repeated rows get the same answer.
     """
+    suspects, verdicts = _examine(docs, benchmark, rule)
     closest_first = F.struct(-F.col("share"), "reparameterised", "item_id", "share")
-    best = find_leaks(docs, benchmark, rule).groupBy("key").agg(F.min(closest_first).alias("best"))
+    closest = verdicts.groupBy("evidence").agg(F.min(closest_first).alias("best"))
+    by_reading = join_summary(suspects, closest, ["evidence"])
+    best = by_reading.groupBy("key").agg(F.min("best").alias("best"))
     rows = docs.select(document_key(), long_id())
     return rows.join(broadcast_if_few(best, _MOST_KEYS_BROADCAST), "key", "left").selectExpr(
         "doc_id",
@@ -94,47 +104,74 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """The rows of ``docs`` that ``flag_contaminated`` calls clean."""
-    leaking = find_leaks(docs, benchmark, rule).select("key").distinct()
+    suspects, verdicts = _examine(docs, benchmark, rule)
+    damning = verdicts.select("evidence").distinct()
+    leaking = join_summary(suspects, damning, ["evidence"]).select("key").distinct()
     rows = with_packed_row(docs, document_key())
     return rows.join(broadcast_if_few(leaking, _MOST_KEYS_BROADCAST), "key", "anti").select("row.*")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """Every distinct document (``key``, ``doc_id``) with every ``item_id`` that it holds."""
-    items = _readings(benchmark.select(long_id("item_id"), whole_text()).distinct(), rule)
-    items = items.where(F.size("tokens") >= rule.shortest_item)
+    """Every distinct document's ``doc_id`` with every item that it holds, for auditing a benchmark.
+
+    Items with equal texts are one item, under their smallest ``item_id``.
+    """
+    suspects, verdicts = _examine(docs, benchmark, rule)
+    better_reading = F.min(F.struct(-F.col("share"), "reparameterised", "share")).alias("best")
+    by_reading = suspects.join(verdicts, "evidence")
+    leaks = by_reading.groupBy("key", "doc_id", "item_id").agg(better_reading)
+    return leaks.select("doc_id", "item_id", "best.share", "best.reparameterised")
+
+
+def _examine(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, DataFrame]:
+    """The ``evidence`` in each reading of each document, and the items that each evidence shows."""
+    items = benchmark.groupBy(whole_text()).agg(F.min(long_id("item_id")).alias("item_id"))
+    items = cut_lineage(_readings(items, rule)).where(F.size("tokens") >= rule.shortest_item)
     items = items.withColumn("width", F.least(F.size("tokens"), F.lit(rule.window)))
     widths = sorted(items.agg(F.collect_set("width")).first()[0]) or [rule.window]
     item_windows = _windows(items, widths).where("width = span")
-    item_windows = item_windows.selectExpr(
-        "window", "item_id", "size(tokens) AS length", "at AS item_at", "fillers AS item_fillers"
-    )
+    known = broadcast_if_few(item_windows.select("window").distinct(), _MOST_WINDOWS_BROADCAST)
 
     texts = _readings(docs.select(document_key(), long_id(), whole_text()), rule)
-    hits = _windows(texts, widths).join(
-        broadcast_if_few(item_windows, _MOST_WINDOWS_BROADCAST), "window"
+    from_first = "struct(hit.at - hits[0].at AS at, hit.window, hit.fillers)"
+    suspects = cut_lineage(
+        _windows(texts, widths)
+        .join(known, "window", "semi")
+        .groupBy("key", "doc_id", "reading")
+        .agg(F.expr("sort_array(collect_set(struct(at, window, fillers))) AS hits"))
+        .withColumn("hits", F.expr(f"transform(hits, hit -> {from_first})"))
+        .withColumn("evidence", digest(F.col("hits").cast("string")))
     )
-    match = ["key", "doc_id", "item_id", "reading", "length"]
-    pairs = F.zip_with("item_fillers", "fillers", lambda was, now: F.array(was, now))
-    alignments = hits.groupBy(*match, (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        _union_of(F.expr("sequence(item_at, item_at + span - 1)")).alias("covered"),
-        _union_of(pairs).alias("bindings"),
+    hits = suspects.dropDuplicates(["evidence"]).selectExpr("evidence", "inline(hits)")
+    return suspects.select("key", "doc_id", "evidence"), _verdicts(hits, item_windows, rule)
+
+
+def _verdicts(hits: DataFrame, item_windows: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each ``evidence`` with the items of which its consistent alignments cover enough."""
+    places = item_windows.selectExpr(
+        "window", "item_id", "span", "size(tokens) length", "at item_at", "fillers item_fillers"
     )
+    match = ["evidence", "item_id", "length"]
+    bindings = F.zip_with("item_fillers", "fillers", lambda was, now: F.xxhash64(was, now))
     # A word is bound to itself, so only slots can be bound twice or to something else.
-    conflicts = F.expr("size(bindings) - size(array_distinct(transform(bindings, b -> b[0])))")
-    found = (
-        alignments.where(conflicts <= rule.max_conflicts)
+    conflicts = F.size(_union_of(bindings)) - F.size(_union_of(F.col("item_fillers")))
+    return (
+        hits.join(places, "window")
+        .groupBy(*match, F.expr("at - item_at AS shift"))
+        .agg(
+            _union_of(F.expr("sequence(item_at, item_at + span - 1)")).alias("covered"),
+            conflicts.alias("conflicts"),
+            F.expr("any(item_fillers != fillers) AS reparameterised"),
+        )
+        .where(F.col("conflicts") <= rule.max_conflicts)
         .groupBy(match)
         .agg(
             F.size(_union_of(F.col("covered"))).alias("n_covered"),
-            F.expr("any(exists(bindings, b -> b[0] != b[1])) AS reparameterised"),
+            F.expr("any(reparameterised) AS reparameterised"),
         )
         .withColumn("share", F.col("n_covered") / F.col("length"))
         .where((F.col("n_covered") >= rule.min_tokens) | (F.col("share") >= rule.min_share))
     )
-    better_reading = F.min(F.struct(-F.col("share"), "reparameterised", "share")).alias("best")
-    leaks = found.groupBy("key", "doc_id", "item_id").agg(better_reading)
-    return leaks.select("key", "doc_id", "item_id", "best.share", "best.reparameterised")
 
 
 def _readings(texts: DataFrame, rule: LeakRule) -> DataFrame:
