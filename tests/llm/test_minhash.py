@@ -18,7 +18,7 @@ from tiltbook.llm.minhash import (
 )
 
 
-def brute_force_classes(texts: list[str], threshold: float = 0.8) -> list[int]:
+def brute_force_classes(texts: list[str], floor: float = 0.5) -> list[int]:
     def counts(text: str) -> Counter:
         words = words_of(text.lower())
         return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
@@ -26,14 +26,17 @@ def brute_force_classes(texts: list[str], threshold: float = 0.8) -> list[int]:
     distinct = {text: counts(text) for text in texts}
     holders = Counter(itertools.chain.from_iterable(distinct.values()))
     rarity = {key: 1 + math.log((1 + len(distinct)) / (1 + n)) for key, n in holders.items()}
-    vectors = [{key: n * rarity[key] for key, n in distinct[text].items()} for text in texts]
+    least = floor * (1 + math.log((1 + len(distinct)) / 2))
+    vectors = [
+        {key: n * max(rarity[key], least) for key, n in distinct[text].items()} for text in texts
+    ]
 
     def similarity(one: dict, other: dict) -> float:
         common = sum(min(one[key], other[key]) for key in one.keys() & other.keys())
         return common / (sum(one.values()) + sum(other.values()) - common)
 
     pairs = itertools.combinations(range(len(texts)), 2)
-    links = [(a, b) for a, b in pairs if similarity(vectors[a], vectors[b]) >= threshold]
+    links = [(a, b) for a, b in pairs if similarity(vectors[a], vectors[b]) >= 0.8]
     return smallest_reachable(len(texts), links)
 
 
@@ -85,6 +88,16 @@ def test_crowds_far_larger_than_a_tile_lose_no_link(spark):
     assert classes_of(spark, texts, MinHashRule(tile_texts=6)) == expected
 
 
+@pytest.mark.parametrize("floor, classes", [(0.5, 1), (0.0, 100)])
+def test_the_rarity_floor_keeps_a_crowd_from_hiding_itself(spark, floor, classes):
+    words = prose(1, 104).split()
+    texts = [" ".join([*words[:50], f"a{at} b{at} c{at}", *words[53:]]) for at in range(100)]
+    texts = [f"{text} {prose(2, 30)}" for text in texts] + [prose(seed) for seed in range(3, 50)]
+    found = classes_of(spark, texts, MinHashRule(rarity_floor=floor, block_bytes=2000))
+    assert found == brute_force_classes(texts, floor)
+    assert len(set(found[:100])) == classes
+
+
 def test_odd_rows(odd_docs):
     assert bag(near_duplicate_classes(odd_docs)) == Counter(
         [

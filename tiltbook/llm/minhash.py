@@ -10,6 +10,7 @@ vectors are compared in bounded tiles; rows that are connected already are not c
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tiltbook.analytics.components import connected_components, first_pass_rank
 from tiltbook.llm.batches import (
+    PIECE_BYTES,
     even_ranges,
     offsets_of,
     scramble,
@@ -25,8 +27,8 @@ from tiltbook.llm.batches import (
     spread_ranges,
     unpack_lists,
 )
-from tiltbook.llm.frames import digest, documents_for, long_id, whole_text
-from tiltbook.llm.tfidf import shared_shingle_vectors
+from tiltbook.llm.frames import digest, documents_for, long_id, small_batches, whole_text
+from tiltbook.llm.tfidf import inverse_frequency, shared_shingle_vectors
 from tiltbook.llm.tiles import Forest, probe_tiles
 from tiltbook.skew import join_summary
 from tiltbook.storage.scratch import cut_lineage, staged
@@ -42,7 +44,11 @@ class MinHashRule:
     """What counts as a near copy, and how candidates are sought.
 
     A pair of similarity ``s`` is missed with probability ``(1 - s ** rows) ** bands``, by default 7
-    in 100,000 at the threshold. ``tile_texts`` sizes the units of work and changes no result.
+    in 100,000 at the threshold. No shingle is discounted below ``rarity_floor`` of a unique one's
+    weight; 0 gives plain smoothed TF-IDF.
+
+    ``tile_texts`` and ``block_bytes`` only size the units of work. A Python worker needs some 30
+    times ``block_bytes``; on terabytes, blocks of 32 MB or more make the counting much cheaper.
     """
 
     shingle_words: int = 5
@@ -50,7 +56,9 @@ class MinHashRule:
     bands: int = 24
     rows: int = 5
     seed: int = 0
+    rarity_floor: float = 0.5
     tile_texts: int = 512
+    block_bytes: int = PIECE_BYTES
 
 
 def near_duplicate_classes(docs: DataFrame, rule: MinHashRule = MinHashRule()) -> DataFrame:
@@ -103,9 +111,11 @@ def _classified(docs: DataFrame, rule: MinHashRule) -> DataFrame:
     rows = cut_lineage(docs.select(long_id(), node, size))
     texts = cut_lineage(rows.groupBy("node", "bytes").agg(F.min("doc_id").alias("doc_id")))
     n_texts, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(bytes), 0)").first()
+    blocks = max(n_bytes // rule.block_bytes, docs.sparkSession.sparkContext.defaultParallelism)
+    rarity = partial(inverse_frequency, n_texts=n_texts, floor=rule.rarity_floor)
     # No similarity exceeds the part of a text's weight that it shares, so this loses no link.
-    vectors = shared_shingle_vectors(docs, n_texts, n_bytes, rule.shingle_words, rule.threshold)
-    with staged(vectors) as stored:
+    vectors = shared_shingle_vectors(docs, blocks, rule.shingle_words, rarity, rule.threshold)
+    with small_batches(docs.sparkSession), staged(vectors) as stored:
         components = _verified_components(stored, _neighbourhoods(stored, rule), rule)
 
     grouped = texts.join(components, "node", "left").selectExpr(

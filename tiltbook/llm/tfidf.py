@@ -7,7 +7,7 @@ was asked. However common a shingle is, it costs one entry per block.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.llm.batches import (
-    PIECE_BYTES,
     offsets_of,
+    owners,
     pack_bytes,
     pack_lists,
-    owners,
     segment_sums,
     shingles,
     split_words,
@@ -30,9 +29,11 @@ from tiltbook.llm.batches import (
 )
 from tiltbook.llm.frames import DIGEST_BYTES, whole_text
 
+Rarity = Callable[[np.ndarray], np.ndarray]
+
 _BLOCKS_PER_BUCKET = 2
-# A bucket holds a million or two shingles at any corpus size, so six bytes of the hash tell them
-# apart but for one in a hundred million.
+# A bucket holds some millions of shingles at any corpus size, so six bytes of the hash tell them
+# apart but for about one in a hundred million.
 _SENT_BYTES = 6
 
 
@@ -45,17 +46,26 @@ class _Postings(NamedTuple):
     offsets: np.ndarray
 
 
+def inverse_frequency(frequencies: np.ndarray, n_texts: int, floor: float) -> np.ndarray:
+    """``1 + ln((1 + n_texts) / (1 + frequency))``, but at least ``floor`` times its greatest value.
+
+    Without a floor, the more near copies a page has, the less all that they share would weigh
+    against their few edits, and the largest crowds would be the ones to escape.
+    """
+    rarity = 1 + np.log((1 + n_texts) / (1 + frequencies.astype(np.float64)))
+    return np.maximum(rarity, floor * (1 + np.log((1 + n_texts) / 2)))
+
+
 def shared_shingle_vectors(
-    docs: DataFrame, n_texts: int, n_bytes: int, width: int, min_shared: float
+    docs: DataFrame, blocks: int, width: int, rarity: Rarity, min_shared: float
 ) -> DataFrame:
     """The distinct texts that have ``min_shared`` of their weight in shingles that others have too.
 
-    ``n_texts`` and ``n_bytes`` measure the distinct texts. A shingle weighs its count in the text
-    times ``1 + ln((1 + n_texts) / (1 + texts that hold it))``. Each row has the text's digest as
-    ``node``, its shared ``shingles`` with their ``weights``, and the ``total`` weight of all its
-    shingles. A shingle of one text alone affects a similarity only through that total.
+    A shingle of ``width`` words weighs its count in the text times the ``rarity`` of the number of
+    distinct texts that hold it. Each row has the text's digest as ``node``, its shared ``shingles``
+    with their ``weights`` and ``length``, and the ``total`` weight of all its shingles. A shingle
+    of one text alone affects a similarity only through that total.
     """
-    blocks = max(n_bytes // PIECE_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
     buckets = -(-blocks // _BLOCKS_PER_BUCKET)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +76,7 @@ def shared_shingle_vectors(
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
         frequencies, _ = unpack_lists(answers.sort_by("bucket")["frequencies"])
         texts = block["texts"][0].values
-        return _vectors(texts, _postings(texts, width), frequencies, n_texts, min_shared)
+        return _vectors(texts, _postings(texts, width), frequencies, rarity, min_shared)
 
     # Copies collapse before this shuffle, which both passes over the texts then read.
     block = F.pmod(F.xxhash64(whole_text()), F.lit(blocks)).alias("block")
@@ -119,10 +129,9 @@ def _answers(questions: pa.Table) -> pa.Table:
 
 
 def _vectors(
-    texts: pa.Array, postings: _Postings, frequencies: np.ndarray, n_texts: int, min_shared: float
+    texts: pa.Array, postings: _Postings, frequencies: np.ndarray, rarity: Rarity, min_shared: float
 ) -> pa.Table:
-    rarity = 1 + np.log((1 + n_texts) / (1 + frequencies.astype(np.float64)))
-    weights = (postings.counts * rarity[postings.codes]).astype(np.float32)
+    weights = (postings.counts * rarity(frequencies)[postings.codes]).astype(np.float32)
     shared = (frequencies > 1)[postings.codes]
     totals = segment_sums(weights, postings.offsets)
     wanted = segment_sums(weights * shared, postings.offsets) >= min_shared * totals
