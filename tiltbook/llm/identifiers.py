@@ -49,8 +49,8 @@ def _phone_number(found: str) -> str | None:
     return digits if 9 <= len(digits) <= 15 else None
 
 
-# The optional domain and the look-behind change no result. They keep a long run of letters or digits
-# from being tried again at each of its positions, which would take quadratic time.
+# The optional domain and the look-behind change no result. They keep a long run of letters or
+# digits from being tried again at each of its positions, which would take quadratic time.
 IDENTIFIERS = (
     Detector("email", "@", r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?", _email),
     Detector("ip", r"\.[0-9]++\.[0-9]", r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}", _ip_address),

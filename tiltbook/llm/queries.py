@@ -25,7 +25,7 @@ WORD_PIECE_FILE = "piece_bpe_32k.model"
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 QUALITY_THRESHOLD = 0.3
-# Documents fall into five folds by their id; each model is tested on one that it does not learn from.
+# Documents fall into folds by their id. Each model is tested on one that it does not learn from.
 FOLDS, QUALITY_TEST_FOLD, LANGUAGE_TEST_FOLD = 5, 0, 1
 
 
@@ -134,10 +134,12 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS))
 
 
-def stored_token_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files to a new shared ``folder``, and describe each document from the files."""
+def stored_token_checksums(
+    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token files to a new ``folder``, by default a shared one, and describe them as read."""
     spark = docs.sparkSession
-    folder = new_folder(spark, "tokens")
+    folder = folder or new_folder(spark, "tokens")
     tokenizer_file = _tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
     token_files.write_token_files(docs, folder, tokenizer_file, END_ID, by_word=True)
 
