@@ -5,10 +5,15 @@ works on all that the stage before it kept. All but the last return the columns
 whatever those are. A stage treats odd rows as its operator does, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+from functools import partial
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiltbook.llm import decontamination, minhash, mixing, quality, queries
 from tiltbook.llm.tables import read_corpus_table
+from tiltbook.session import build_session
 from tiltbook.storage.editions import current_edition, edition_numbers, publish_table
 from tiltbook.storage.scratch import new_folder
 
@@ -34,9 +39,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mixed_documents(docs, queries.standard_mix(docs))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write every row's token ids, and list each one's place, checksum and ``folder``."""
-    return queries.stored_token_checksums(docs)
+    return queries.stored_token_checksums(docs, folder)
 
 
 STAGES = [
@@ -51,14 +58,30 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply ``STAGES`` to the documents, each written as Parquet and read back for the next.
 
-    Stages are kept in a new shared folder, or in ``work_dir``. A run that stopped goes on from its
-    last finished stage when it is given the same ``work_dir`` again.
+    Stages and token files are kept in a new shared folder, or in ``work_dir``. A run that stopped
+    goes on from its last finished stage when it is given the same ``work_dir`` again.
     """
     work_dir = work_dir or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         folder = f"{work_dir}/{name}"
+        if stage is write_tokens:
+            stage = partial(stage, folder=f"{work_dir}/token_files-{uuid4().hex}")
         if not edition_numbers(spark, folder):
             publish_table(stage(spark, docs, sf_dir), folder)
         docs = spark.read.parquet(current_edition(spark, folder))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print the folder of the token files."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("work_dir", help="the folder for the stages and the token files")
+    options = parser.parse_args()
+    listed = run(build_session("corpus-pipeline"), options.tables, options.work_dir).first()
+    print(listed.folder if listed else "No document was left to encode.")
+
+
+if __name__ == "__main__":
+    main()
