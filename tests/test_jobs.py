@@ -382,7 +382,8 @@ def test_an_eighth_component_and_further_columns_reach_the_dashboard(run, tmp_pa
     (tmp_path / "in put" / export_path(report)).write_text(text)
 
     edition = run("dashboard", *DATES, "--histories", str(tmp_path / "histories"))
-    found = records(edition / "discovered_components", "component is_closing month_start contribution")
+    columns = "component is_closing month_start contribution"
+    found = records(edition / "discovered_components", columns)
     assert len({row[0] for row in found}) == 8
     assert [row[1:] for row in found if row[0] == "Timing"] == [
         ("false", "2024-02-01", "0.02"),
@@ -466,7 +467,7 @@ def test_a_refresh_leaves_what_a_full_run_would(run, tmp_path, monkeypatch):
     ]
 
     def contents(edition: Path) -> dict[str, list]:
-        tables = [table for table in edition.iterdir() if table.name not in ("loaded", "change_log")]
+        tables = [t for t in edition.iterdir() if t.name not in ("loaded", "change_log")]
         return {t.name: sorted(line for file in csv_files(t) for line in file[1:]) for t in tables}
 
     assert contents(refreshed) == contents(run(*dashboard)) != contents(first)

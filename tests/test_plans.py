@@ -77,6 +77,6 @@ def test_matching_never_reads_file_contents(plan_of, name):
 @pytest.mark.parametrize("name", ["report_scan", "subtable_slice"])
 def test_only_the_text_of_long_files_is_shuffled_twice_and_none_is_sorted(plan_of, name):
     plan = plan_of(name)
-    step = r"\(\d+\) (Exchange|Sort)\nInput.*(file_text|lines)#|octet_length\(file_text#\d+\) (<=|>)"
+    step = r"\(\d+\) (Exchange|Sort)\nInput.*(file_text|lines)#|length\(file_text#\d+\) (<=|>)"
     steps = [" ".join(filter(None, parts)) for parts in re.findall(step, plan)]
     assert steps == ["<=", "Exchange file_text", ">", "Exchange file_text", "Exchange lines"]

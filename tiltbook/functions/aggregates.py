@@ -1,10 +1,10 @@
 """Exact arithmetic on fractions, and the reports' rule for repeated labels.
 
 A fraction read from an export has at most ten decimal places, so it is a whole number of
-ten-billionths. Sums are taken in those units as integers and scaled back once, so they are exact and
-the same in any order. A portfolio's figures are added in 64 bits, which hold ninety billion percent;
-beyond that Spark's ANSI mode, its default, raises an error. Sums over all portfolios grow with the
-firm, and are added in 38 digits.
+ten-billionths. Sums are taken in those units as integers and scaled back once, so they are exact
+and the same in any order. A portfolio's figures are added in 64 bits, which hold ninety billion
+percent; beyond that Spark's ANSI mode, its default, raises an error. Sums over all portfolios grow
+with the firm, and are added in 38 digits.
 """
 
 from pyspark.sql import Column

@@ -52,8 +52,8 @@ def _with_components(blocks: DataFrame) -> DataFrame:
         f"array_distinct(flatten(transform(short, name -> {stem})))",
         f"filter(short, (name, i) -> {is_forecast})",
     )
-    component = f"""struct(
-        name AS component, {position(_MONTHLY)} AS monthly_at, {position(_CLOSING)} AS closing_at)"""
+    component = f"""struct(name AS component,
+        {position(_MONTHLY)} AS monthly_at, {position(_CLOSING)} AS closing_at)"""
     return blocks.selectExpr("*", f"transform(header, raw -> {short}) AS short").selectExpr(
         "*",
         f"{header_position(' ')} AS day_at",

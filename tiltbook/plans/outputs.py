@@ -58,20 +58,25 @@ class Loaded:
         self.daily_rows = of_managed("daily_rows")
         self.factor_rows = of_managed("factor_rows")
         asset_rows = of_managed("asset_rows")
+
+        def month_ends(report: str, decompose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            days = self.daily_rows.where(f"report = '{report}'").drop("file_path")
+            return cut_lineage(decompose(stage(days)))
+
         (
-            self.holdings,
-            self.contributions,
             self.returns,
             self.risks,
+            self.holdings,
+            self.contributions,
             self.style_rows,
             self.positioning,
             self.headline_rows,
         ) = run_together(
             inputs.spark,
+            lambda: month_ends(*_RETURNS, daily.return_decomposition),
+            lambda: month_ends(*_RISKS, daily.risk_decomposition),
             lambda: stage(holdings.clean_holdings(asset_rows)),
             lambda: cut_lineage(contributors.asset_contributions(asset_rows)),
-            lambda: cut_lineage(daily.return_decomposition(self.daily_rows)),
-            lambda: cut_lineage(daily.risk_decomposition(self.daily_rows)),
             lambda: stage(of_all("style_rows").drop("file_path")),
             lambda: cut_lineage(sectors.sector_positioning(of_all("sector_rows"))),
             lambda: cut_lineage(of_all("summary_rows").where(f"report IN ({literals(_CARDS)})")),

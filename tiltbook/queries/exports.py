@@ -217,7 +217,8 @@ def discovered_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DISCOVERED_COMPONENTS_SQL = file_sql.on_both_trees(f"""
 WITH named AS (
-    SELECT *, report = 'factors_risk' AND starts_with(raw_header, 'Net Period Forecast ') AS is_risk,
+    SELECT *,
+           report = 'factors_risk' AND starts_with(raw_header, 'Net Period Forecast ') AS is_risk,
            report = 'factors_return_decomp_by_factor' AS is_return,
            is_risk OR is_return AND ends_with(clean_header, ' Period') AS is_monthly,
            is_risk OR is_return AND ends_with(clean_header, ' Period Cumulative') AS is_final

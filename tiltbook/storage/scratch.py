@@ -3,6 +3,8 @@
 Whatever is kept here outlives any executor, so a lost executor costs only its running tasks.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -26,13 +28,17 @@ _STAGING_OPTIONS = {
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder. Only a single-machine session may fall back on a temporary one."""
+    """The shared folder.
+
+    Only a single-machine session may fall back on a temporary one, which goes when Python ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="tiltbook-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
