@@ -57,6 +57,10 @@ def test_junk_at_the_end_of_a_long_text_counts(spark, model):
     assert "Exchange" not in plan_of(scored)
 
 
+def test_prose_far_longer_than_any_trusted_text_passes(spark, model):
+    assert score_quality(documents(spark, [prose(1, 200_000)]), model).first().score > 0.9
+
+
 def test_signals_by_hand_whatever_the_neighbours():
     text = "ab ab 12!\nAB |\nAB |"
     alone = text_signals(pa.array([text]))[0]

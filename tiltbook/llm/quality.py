@@ -34,7 +34,7 @@ _RiskSlopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model over ``SIGNALS``, and the class ``prior`` that it was fitted with."""
+    """A logistic model over ``SIGNALS``, and the estimated share of good text as ``prior``."""
 
     weights: tuple[float, ...]
     bias: float
@@ -72,7 +72,10 @@ def fit_quality_model(
     # A ranking flatters the texts that it was fitted on, so the prior is measured with the others.
     ranking, _ = _minimise(_separation_slopes, positives[::2], unlabelled)
     prior = _class_prior(texts, ranking, positives[1::2])
-    weights, bias = _minimise(_non_negative_slopes(prior), positives, unlabelled)
+    # Too high a prior lets that much bad text pass at no cost, whereas one slightly too low leaves
+    # the best boundary where it is. So the risk takes it less about one standard error.
+    cautious = prior * (1 - 1 / np.sqrt(len(positives)))
+    weights, bias = _minimise(_non_negative_slopes(cautious), positives, unlabelled)
     return QualityModel(tuple(weights.tolist()), bias, prior)
 
 
@@ -113,11 +116,7 @@ def _sample(texts: DataFrame, most: int) -> np.ndarray:
 
 
 def _class_prior(texts: DataFrame, ranking: np.ndarray, positives: np.ndarray) -> float:
-    """A top bin free of bad text holds the prior times as much of the corpus as of trusted text.
-
-    The estimate is lowered by its standard error: too high a prior lets that much bad text pass at
-    no cost, whereas one slightly too low leaves the best boundary where it is.
-    """
+    """A top bin free of bad text holds ``prior`` times as much of all texts as of the trusted."""
     margins = positives @ ranking
     edges = np.quantile(margins, _BIN_EDGES, method="lower") - 1e-9
     margin = sum(F.col("signals")[at] * float(weight) for at, weight in enumerate(ranking))
@@ -127,7 +126,7 @@ def _class_prior(texts: DataFrame, ranking: np.ndarray, positives: np.ndarray) -
     of_corpus, of_trusted = np.array(counts) / total, (margins[:, None] >= edges).mean(axis=0)
     error = 0.5 * np.sqrt(1 / len(positives) + 1 / total)
     best = np.argmin((of_corpus + 3 * error) / of_trusted)
-    return float(np.clip((of_corpus[best] - error) / of_trusted[best], 0.01, 0.99))
+    return float(np.clip(of_corpus[best] / of_trusted[best], 0.01, 0.99))
 
 
 def _separation_slopes(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

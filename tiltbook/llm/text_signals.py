@@ -17,7 +17,9 @@ _BYTE_CLASSES = {
     "symbols": "".join(sorted(set(string.punctuation) - set(_PUNCTUATION + "!?"))),
     "line_ends": "\n",
 }
-_REPEAT_WIDTHS = (1, 2, 5)
+# Words and word pairs recur ever more as any text goes on, so their repeats are counted within
+# stretches. A book then measures like a chapter, though no book is among the trusted texts.
+_STRETCH_WORDS = 1000
 
 # All but the last are square roots of shares, which spreads out the small ones.
 SIGNALS = (
@@ -26,7 +28,9 @@ SIGNALS = (
     "long_words",
     "words_without_letters",
     "doubled_words",
-    *(f"repeated_{width}_grams" for width in _REPEAT_WIDTHS),
+    "repeated_1_grams",
+    "repeated_2_grams",
+    "repeated_5_grams",
     "repeated_lines",
     "log_words",
 )
@@ -46,10 +50,13 @@ def text_signals(texts: pa.Array) -> np.ndarray:
         *_byte_shares(texts),
         *(_share(kind[words.codes], offsets) for kind in (lengths <= 3, lengths >= 20, letterless)),
         _share(doubled, offsets),
-        *(_repeated_share(*shingles(hashes, offsets, width)) for width in _REPEAT_WIDTHS),
+        _repeated_share(hashes, offsets, _STRETCH_WORDS),
+        _repeated_share(*shingles(hashes, offsets, 2), _STRETCH_WORDS),
+        _repeated_share(*shingles(hashes, offsets, 5)),
         _repeated_share(lines.hashes(), lines.offsets),
     ]
-    return np.column_stack([*np.sqrt(shares), np.log1p(np.diff(offsets))]).astype(np.float32)
+    log_words = np.log1p(np.minimum(np.diff(offsets), _STRETCH_WORDS))
+    return np.column_stack([*np.sqrt(shares), log_words]).astype(np.float32)
 
 
 def _byte_shares(texts: pa.Array) -> np.ndarray:
@@ -58,7 +65,8 @@ def _byte_shares(texts: pa.Array) -> np.ndarray:
     for number, members in enumerate(_BYTE_CLASSES.values(), 1):
         classes[list(members.encode())] = number
     marked = np.flatnonzero(classes[data])
-    cells = (classes[data[marked]] - np.int64(1)) * len(texts) + owners(marked.searchsorted(offsets))
+    text_numbers = owners(marked.searchsorted(offsets))
+    cells = (classes[data[marked]].astype(np.int64) - 1) * len(texts) + text_numbers
     counts = np.bincount(cells, minlength=len(_BYTE_CLASSES) * len(texts))
     return counts.reshape(len(_BYTE_CLASSES), -1) / np.maximum(np.diff(offsets), 1)
 
@@ -67,10 +75,12 @@ def _share(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return segment_sums(flags, offsets) / np.maximum(np.diff(offsets), 1)
 
 
-def _repeated_share(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The share of each text's items that equal an earlier one."""
-    owner_bits = len(offsets).bit_length()
-    keys = np.sort(owners(offsets).astype(np.uint64) << (64 - owner_bits) | hashes >> owner_bits)
+def _repeated_share(hashes: np.ndarray, offsets: np.ndarray, stretch: int = 2**62) -> np.ndarray:
+    """The share of each text's items that equal an earlier one in the same ``stretch`` of items."""
+    places = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
+    stretch_numbers = np.cumsum(places % stretch == 0, dtype=np.uint64)
+    bits = int(stretch_numbers.max(initial=1)).bit_length()
+    keys = np.sort(stretch_numbers << (64 - bits) | hashes >> bits)
     repeats = np.zeros(len(keys), bool)
     repeats[1:] = keys[1:] == keys[:-1]
     return _share(repeats, offsets)
