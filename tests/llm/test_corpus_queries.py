@@ -107,6 +107,25 @@ def test_language_model_scores(spark, medium_dir, texts):
     assert np.mean([row.score > row.base_score for row in rows if row.held_out]) > 0.9
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.near_duplicates,
+        queries.token_counts,
+        queries.personal_data,
+        queries.token_id_files,
+        queries.language_model_scores,
+    ],
+)
+def test_bytes_that_are_not_utf8_read_as_replacement_characters(spark, tmp_path, query):
+    # The first text is corrupted on purpose.
+    raw = [(1, b"caf\xe9 a@example.org"), (2, "caf\ufffd a@example.org".encode())]
+    docs = frame(spark, raw, "doc_id long, text binary").selectExpr("doc_id", "string(text) text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = query(spark, str(tmp_path)).drop("doc_id", "kept", "start", "held_out").collect()
+    assert rows == [rows[0]] * 2
+
+
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory) -> str:
     """Ids under 300 are good, 300s junk, 400s copies of the first ten, and 500 holds an item."""

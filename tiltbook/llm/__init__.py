@@ -2,7 +2,7 @@
 
 They take DataFrames of documents with an integer ``doc_id`` and a ``text``, and share these rules:
 
-- A null text is the empty text, and a text is always processed whole.
+- A null text is the empty text, bytes that are not UTF-8 are U+FFFD, and no text is cut short.
 - Ids may be null or repeated. A report has one row for each input row.
 - Reports read only the columns they need and return their own, so other columns may have any name.
   Filters return the input's columns unchanged.

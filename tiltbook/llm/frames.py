@@ -14,9 +14,9 @@ from tiltbook.storage.scratch import cut_lineage
 DIGEST_BYTES = 16
 
 
-def whole_text() -> Column:
-    """The ``text`` column, with null read as the empty text."""
-    return F.coalesce(F.col("text"), F.lit("")).alias("text")
+def whole_text(text: Column | str = "text") -> Column:
+    """The ``text``, with null read as the empty text and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit("")).alias("text")
 
 
 def long_id(name: str = "doc_id") -> Column:

@@ -45,12 +45,12 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def scores(texts: pa.Array) -> pa.Array:
-            parts = pieces([pa.record_batch({"text": texts.fill_null("")})])
+            parts = pieces([pa.record_batch({"text": texts})])
             signals = np.concatenate([text_signals(part["text"]) for part in parts])
             has_words = signals[:, SIGNALS.index("log_words")] > 0
             return pa.array(_sigmoid((signals * self.weights).sum(axis=1) + self.bias) * has_words)
 
-        return scores(text)
+        return scores(whole_text(text))
 
 
 def fit_quality_model(

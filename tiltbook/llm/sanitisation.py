@@ -76,7 +76,7 @@ def sanitise(
 
     spans = _spans_by_text(docs, rule, taxonomy)
     rows = with_packed_row(docs, _text_key()).join(spans, "key", "left")
-    affected = F.when(F.col("spans").isNotNull(), F.col("row.text"))
+    affected = F.when(F.col("spans").isNotNull(), whole_text("row.text"))
     text = F.coalesce(replaced(affected, "spans"), "row.text")
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -128,7 +128,7 @@ def _protected_texts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFram
             )
 
     clues = "|".join(detector.clue for detector in detectors)
-    suspects = docs.where(F.col("text").rlike(clues)).select(_text_key(), "text")
+    suspects = docs.where(F.col("text").rlike(clues)).select(_text_key(), whole_text())
     schema = f"key binary, text string, spans {_SPANS}, entities array<binary>"
     found = suspects.mapInArrow(detect, schema).where("size(spans) > 0")
     return found.groupBy(found.columns).agg(F.count("*").alias("copies"))
