@@ -1,6 +1,7 @@
 """Editions, upserts and CSV round trips."""
 
 from random import Random
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from tests.support import csv_files, local_path, values
+from tiltbook.plans.parallel import run_together
 from tiltbook.storage.csv_files import write_csv
 from tiltbook.storage.editions import current_edition, new_edition, publish_table
 from tiltbook.storage.keyed_table import KeyedTable
@@ -97,3 +99,14 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_actions_that_run_together_keep_their_own_job_properties(spark):
+    context, both_have_set = spark.sparkContext, Barrier(2, timeout=30)
+
+    def own_label(label: str) -> str:
+        context.setLocalProperty("label", label)
+        both_have_set.wait()
+        return context.getLocalProperty("label")
+
+    assert run_together(spark, lambda: own_label("a"), lambda: own_label("b")) == ["a", "b"]

@@ -2,17 +2,30 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_ACTIONS_AT_ONCE = 8
+MAX_ACTIONS_AT_ONCE = 24
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run all actions and give their results in order. A failure is raised once all have ended."""
-    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE) as pool:
-        running = [pool.submit(in_session(action)) for action in actions]
+        # Each action needs a wrapper of its own, or all would share one set of job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def once(action: Callable[[], Any]) -> Callable[[], Any]:
+    """Run ``action`` for the first thread that asks; the others wait for its result."""
+    remembered, lock = cache(action), Lock()
+
+    def result() -> Any:
+        with lock:
+            return remembered()
+
+    return result
