@@ -34,7 +34,12 @@ def whole_number(cell: str) -> Column:
 
 def day(cell: str) -> Column:
     """A valid date written exactly as yyyy-MM-dd."""
-    return F.expr(f"if({cell} RLIKE r'{_DAY_PATTERN}', try_cast({cell} AS DATE), NULL)")
+    return F.expr(day_sql(cell))
+
+
+def day_sql(cell: str) -> str:
+    """``day`` as SQL, which can stand inside ``transform``."""
+    return f"if({cell} RLIKE r'{_DAY_PATTERN}', try_cast({cell} AS DATE), NULL)"
 
 
 def with_fractions(rows: DataFrame, columns: Iterable[str]) -> DataFrame:

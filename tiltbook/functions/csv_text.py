@@ -41,10 +41,9 @@ def cell_count(line: str) -> str:
     return f"""if(contains({line}, '"'), {with_quotes}, {plain})"""
 
 
-def line_values(line: str, null_tokens: Sequence[str] = NULL_TOKENS) -> str:
-    """The cells of a data line, with null for those that stand for a missing value."""
-    value = f"if(cell IN ({literals(null_tokens)}), NULL, cell)"
-    return f"transform({line_cells(line)}, cell -> {value})"
+def cell_value(cell: str, null_tokens: Sequence[str] = NULL_TOKENS) -> str:
+    """The text of a data cell, or null if it stands for a missing value."""
+    return f"if({cell} IN ({literals(null_tokens)}), NULL, {cell})"
 
 
 def csv_line(cells: str) -> str:

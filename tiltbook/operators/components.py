@@ -1,12 +1,12 @@
 """Return and risk components as an export's headers name them, declared or not."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tiltbook.functions.cells import day, with_fractions
+from tiltbook.functions.cells import day, day_sql, with_fractions
 from tiltbook.functions.headers import HEADER_RULES
-from tiltbook.operators.daily import month_end_sample
-from tiltbook.sources.sheets import block_rows, header_position
-from tiltbook.storage.scratch import cut_lineage
+from tiltbook.operators.daily import STATISTICS, month_end_sample
+from tiltbook.sources.sheets import block_rows, cells_in_range, header_position
 from tiltbook.terms import DAILY_CONTRIBUTION_REPORT, DAILY_RISK_REPORT, EXPORT
 
 COMPONENT_REPORTS = (DAILY_CONTRIBUTION_REPORT, DAILY_RISK_REPORT)
@@ -16,13 +16,37 @@ _MONTHLY, _CLOSING = " Period", " Period Cumulative"
 _FORECAST = "Net Period Forecast "
 
 
+def month_end_blocks(blocks: DataFrame) -> DataFrame:
+    """Blank the lines of daily reports that a later day of their month follows in their block.
+
+    That is nineteen lines in twenty, and none of them can be a month end. The leading lines are
+    left alone and displace no other, since only some readers skip them.
+    """
+    plain = "get(split(line, ',', start_col + day_at + 2), start_col + day_at)"
+    label = f"""if(contains(line, '"'), get({cells_in_range("line")}, day_at), {plain})"""
+    labels = f"transform(lines, line -> if(day_at < 0, NULL, {label}))"
+    leads = f"start_row + i < {len(STATISTICS)}"
+    steps = {
+        "days": f"transform({labels}, (label, i) -> if({leads}, NULL, {day_sql('label')}))",
+        "in_order": "sort_array(days)",
+        "ends": "filter(in_order, (d, i) -> NOT last_day(d) <=> last_day(get(in_order, i + 1)))",
+    }
+    thinned = blocks.selectExpr("*", f"{header_position(' ')} AS day_at")
+    for name, value in steps.items():
+        # A generator keeps Spark from moving the step into the lambda of the next.
+        thinned = thinned.selectExpr("*", f"explode(array({value})) AS {name}")
+    kept = f"if({leads} OR array_contains(ends, days[i]), line, NULL)"
+    lines = F.expr(f"transform(lines, (line, i) -> {kept})")
+    return thinned.withColumn("lines", lines).select(blocks.columns)
+
+
 def named_components(blocks: DataFrame) -> DataFrame:
     """Each component's ``contribution`` at every month end, and once more as the closing figure.
 
-    ``blocks`` are the detail blocks of the two decompositions, fitting or not. Of equal short
-    headers the first counts. A component that lacks one of its columns has nulls there.
+    ``blocks`` are the detail blocks of the two decompositions, fitting or not, and are read twice.
+    Of equal short headers the first counts. A component that lacks a column has nulls there.
     """
-    days = cut_lineage(
+    days = (
         block_rows(_with_components(blocks), [*EXPORT, "components", "day_at"])
         .withColumn("obs_date", day("get(cells, day_at)"))
         .where("obs_date IS NOT NULL")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tiltbook.functions.literals import literal, literals
 from tiltbook.operators.comparison import comparison_sheets
-from tiltbook.operators.components import COMPONENT_REPORTS, named_components
+from tiltbook.operators.components import COMPONENT_REPORTS, month_end_blocks, named_components
 from tiltbook.operators.scorecard import beta_sheets
 from tiltbook.plans import wide_sheets
 from tiltbook.plans.check_copies import COPIED_SUB_TABLES, write_copies
@@ -27,7 +27,7 @@ from tiltbook.plans.loading import (
     source_files,
 )
 from tiltbook.plans.outputs import OUTPUTS, Loaded, due_outputs
-from tiltbook.plans.parallel import run_together
+from tiltbook.plans.parallel import once, run_together
 from tiltbook.plans.publishing import mark_run_date
 from tiltbook.plans.wide_sheets import SheetSizes
 from tiltbook.sources.binding import FITS, undeclared_cells
@@ -119,13 +119,15 @@ class EditionWriter:
         blocks = write_for_sharing(opened, f"{folder}/{BLOCKS_FOLDER}", partition_by=["report"])
         current = blocks.where(f"enabled AND as_of = {literal(settings.as_of)}")
         details = current.where(f"sub_table = '{DETAIL}'")
+        decompositions = details.where(f"report IN ({literals(COMPONENT_REPORTS)})")
+        month_ends = once(lambda: cut_lineage(month_end_blocks(decompositions)))
         roster = inputs.roster.drop("reports_json")
         tables, comparison, *_ = run_together(
             inputs.spark,
-            lambda: self._write_outputs(details),
+            lambda: self._write_outputs(details, month_ends),
             lambda: write_comparison(inputs, blocks, *settings.dates, folder),
             lambda: write_copies(current, f"{folder}/check", settings.folder_per_portfolio),
-            lambda: self._write_components(details),
+            lambda: self._write_components(month_ends()),
             lambda: self._write_further_columns(details),
             lambda: self._write_sources(blocks),
             lambda: write_csv(roster, f"{folder}/portfolios", ["portfolio_id"]),
@@ -148,12 +150,15 @@ class EditionWriter:
         """The rows of the output called ``name``: in a full run, just those computed."""
         return computed
 
-    def _write_outputs(self, details: DataFrame) -> dict[str, DataFrame]:
+    def _write_outputs(
+        self, details: DataFrame, month_ends: Callable[[], DataFrame]
+    ) -> dict[str, DataFrame]:
         with ExitStack() as staging:
             loaded = Loaded(
                 self.inputs,
-                self.blocks_to_compute(details),
                 self.histories,
+                self.blocks_to_compute(details),
+                lambda: self.blocks_to_compute(month_ends()),
                 stage=lambda rows: staging.enter_context(staged(rows)),
             )
             writes = (partial(self._write_output, loaded, name) for name in OUTPUTS)
@@ -168,8 +173,8 @@ class EditionWriter:
             return write_csv(rows.join(prefixes, "portfolio_id"), path, order, ["portfolio_prefix"])
         return (write_csv_in_place if output.line_by_line else write_csv)(rows, path, order)
 
-    def _write_components(self, details: DataFrame) -> None:
-        rows = named_components(details.where(f"report IN ({literals(COMPONENT_REPORTS)})"))
+    def _write_components(self, month_ends: DataFrame) -> None:
+        rows = named_components(month_ends)
         order = ["portfolio_id", "report", "is_closing", "row_no", "component"]
         write_csv_in_place(rows, f"{self.folder}/discovered_components", order)
 

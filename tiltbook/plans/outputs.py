@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +19,7 @@ from tiltbook.operators import (
 )
 from tiltbook.plans.histories import Histories
 from tiltbook.plans.loading import RunInputs, fitting_rows
-from tiltbook.plans.parallel import run_together
+from tiltbook.plans.parallel import once
 from tiltbook.storage.scratch import cut_lineage
 
 # Who gets a table, as SQL on the roster. An aggregate portfolio has only a few reports.
@@ -37,61 +36,54 @@ _RETURNS, _RISKS = (terms.DAILY_CONTRIBUTION_REPORT,), (terms.DAILY_RISK_REPORT,
 class Loaded:
     """The rows of a run's date, already narrowed to the portfolios that get tables from them.
 
-    Whatever feeds more than one table is parsed once and stored: large tables by ``stage``, as
-    Parquet whose readers take only their own columns, and small ones as checkpoints.
+    Each kind of rows is a function that works them out when first called, so a table waits only
+    for its own. Whatever feeds several tables is parsed once and stored: large tables by ``stage``,
+    as Parquet whose readers take only their own columns, and small ones as checkpoints.
     """
 
     def __init__(
         self,
         inputs: RunInputs,
-        blocks: DataFrame,
         histories: Histories,
+        blocks: DataFrame,
+        month_ends: Callable[[], DataFrame],
         stage: Callable[[DataFrame], DataFrame],
     ):
         self.portfolios = inputs.portfolios
         self.members = inputs.benchmark_members
         self.histories = histories
 
-        of_all = partial(fitting_rows, blocks.where(_ALL))
-        of_managed = partial(fitting_rows, blocks.where(_MANAGED))
-        self.summary_rows = of_managed("summary_rows")
-        self.daily_rows = of_managed("daily_rows")
-        self.factor_rows = of_managed("factor_rows")
-        asset_rows = of_managed("asset_rows")
-
-        def month_ends(report: str, decompose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-            days = self.daily_rows.where(f"report = '{report}'").drop("file_path")
-            return cut_lineage(decompose(stage(days)))
-
-        (
-            self.returns,
-            self.risks,
-            self.holdings,
-            self.contributions,
-            self.style_rows,
-            self.positioning,
-            self.headline_rows,
-        ) = run_together(
-            inputs.spark,
-            lambda: month_ends(*_RETURNS, daily.return_decomposition),
-            lambda: month_ends(*_RISKS, daily.risk_decomposition),
-            lambda: stage(holdings.clean_holdings(asset_rows)),
-            lambda: cut_lineage(contributors.asset_contributions(asset_rows)),
-            lambda: stage(of_all("style_rows").drop("file_path")),
-            lambda: cut_lineage(sectors.sector_positioning(of_all("sector_rows"))),
-            lambda: cut_lineage(of_all("summary_rows").where(f"report IN ({literals(_CARDS)})")),
-        )
+        def rows(table: str, due: str) -> Callable[[], DataFrame]:
+            return once(lambda: fitting_rows(blocks.where(due), table).drop("file_path"))
+
+        def stored(build: Callable, source: Callable, store: Callable = cut_lineage) -> Callable:
+            return once(lambda: store(build(source())))
+
+        self.summary_rows = rows("summary_rows", _MANAGED)
+        self.daily_rows = rows("daily_rows", _MANAGED)
+        self.factor_rows = rows("factor_rows", _MANAGED)
+        self.style_rows = once(lambda: stage(rows("style_rows", _ALL)()))
+        self.headline_rows = stored(_of_scorecards, rows("summary_rows", _ALL))
+        self.positioning = stored(sectors.sector_positioning, rows("sector_rows", _ALL))
+
+        asset_rows = rows("asset_rows", _MANAGED)
+        self.holdings = stored(holdings.clean_holdings, asset_rows, stage)
+        self.contributions = stored(contributors.asset_contributions, asset_rows)
+
+        days = once(lambda: fitting_rows(month_ends().where(_MANAGED), "daily_rows"))
+        self.returns = stored(daily.return_decomposition, days)
+        self.risks = stored(daily.risk_decomposition, days)
 
     def upsert_style_history(self) -> DataFrame:
         """Merge the run's style exposures into the stored history, and read all its dates."""
         stored = self.histories.styles
-        stored.upsert(history.style_entries(styles.style_snapshot(self.style_rows)))
+        stored.upsert(history.style_entries(styles.style_snapshot(self.style_rows())))
         return stored.read().join(self.portfolios.where(_ALL), "portfolio_id", "left_semi")
 
     def upsert_sector_history(self) -> DataFrame:
         """Merge the run's sector exposures into the stored history, and read all its dates."""
         stored, keepers = self.histories.sectors, self.portfolios.where(_WITH_SECTOR_HISTORY)
-        stored.upsert(history.sector_entries(self.positioning, keepers))
+        stored.upsert(history.sector_entries(self.positioning(), keepers))
         return stored.read().join(keepers, "portfolio_id", "left_semi")
 
 
@@ -111,6 +103,10 @@ class Output:
     line_by_line: bool = False
 
 
+def _of_scorecards(summary_rows: DataFrame) -> DataFrame:
+    return summary_rows.where(f"report IN ({literals(_CARDS)})")
+
+
 def _lines(build: Callable[[Loaded], DataFrame], due: str, *reports: str) -> Output:
     order = ["report", "row_no"] if len(reports) > 1 else ["row_no"]
     return Output(build, due, reports, order, line_by_line=True)
@@ -131,71 +127,71 @@ OUTPUTS = {
         ["as_of", "sector"],
     ),
     "asset_exposures": _lines(
-        lambda run: styles.asset_exposures(run.style_rows),
+        lambda run: styles.asset_exposures(run.style_rows()),
         _ALL,
         terms.STYLE_REPORT,
         terms.ACTIVE_STYLE_REPORT,
     ),
-    "sector_positioning": _lines(lambda run: run.positioning, _ALL, terms.SECTOR_REPORT),
+    "sector_positioning": _lines(lambda run: run.positioning(), _ALL, terms.SECTOR_REPORT),
     "port_sum": _lines(
-        lambda run: scorecard.headline_lines(run.headline_rows), _ALL, terms.HEADLINE_REPORT
+        lambda run: scorecard.headline_lines(run.headline_rows()), _ALL, terms.HEADLINE_REPORT
     ),
     "portfolio_scorecard": Output(
-        lambda run: scorecard.scorecards(run.headline_rows, run.portfolios), _ALL, _CARDS
+        lambda run: scorecard.scorecards(run.headline_rows(), run.portfolios), _ALL, _CARDS
     ),
     "return_decomposition": Output(
-        lambda run: run.returns, _MANAGED, _RETURNS, ["is_total", "row_no"]
+        lambda run: run.returns(), _MANAGED, _RETURNS, ["is_total", "row_no"]
     ),
     "return_contribution": Output(
-        lambda run: daily.return_contribution(run.returns), _MANAGED, _RETURNS, ["component"]
+        lambda run: daily.return_contribution(run.returns()), _MANAGED, _RETURNS, ["component"]
     ),
-    "risk_decomposition": Output(lambda run: run.risks, _MANAGED, _RISKS, ["row_no"]),
+    "risk_decomposition": Output(lambda run: run.risks(), _MANAGED, _RISKS, ["row_no"]),
     "latest_risk_contribution": Output(
-        lambda run: daily.latest_risk_contribution(run.risks), _MANAGED, _RISKS, ["component"]
+        lambda run: daily.latest_risk_contribution(run.risks()), _MANAGED, _RISKS, ["component"]
     ),
     "risk_summary": _lines(
-        lambda run: scorecard.risk_summary(run.summary_rows), _MANAGED, terms.RISK_TABLE_REPORT
+        lambda run: scorecard.risk_summary(run.summary_rows()), _MANAGED, terms.RISK_TABLE_REPORT
     ),
     "industry_attribution": _factors(
-        lambda run: factors.industry_attribution(run.factor_rows), _MANAGED, factors.INDUSTRY
+        lambda run: factors.industry_attribution(run.factor_rows()), _MANAGED, factors.INDUSTRY
     ),
     "style_attribution": _factors(
-        lambda run: factors.style_attribution(run.factor_rows), _MANAGED, factors.STYLE
+        lambda run: factors.style_attribution(run.factor_rows()), _MANAGED, factors.STYLE
     ),
     "country_attribution": _factors(
-        lambda run: factors.country_attribution(run.factor_rows, run.members),
+        lambda run: factors.country_attribution(run.factor_rows(), run.members),
         _BENCHMARKED,
         factors.COUNTRY,
     ),
-    "holdings_clean": _lines(lambda run: run.holdings, _MANAGED, *_HOLDINGS),
+    "holdings_clean": _lines(lambda run: run.holdings(), _MANAGED, *_HOLDINGS),
     "stock_selection": Output(
-        lambda run: holdings.stock_selection(run.holdings).drop("line_count"),
+        lambda run: holdings.stock_selection(run.holdings()).drop("line_count"),
         _MANAGED,
         _HOLDINGS,
         ["sector"],
     ),
     "attribution_matrix": Output(
-        lambda run: holdings.attribution_matrix(run.holdings, run.portfolios),
+        lambda run: holdings.attribution_matrix(run.holdings(), run.portfolios),
         _MANAGED,
         _HOLDINGS,
         ["sector"],
     ),
     "top_contributors": Output(
-        lambda run: contributors.top_contributors(run.contributions), _MANAGED, _LOTS, ["rank_no"]
+        lambda run: contributors.top_contributors(run.contributions()), _MANAGED, _LOTS, ["rank_no"]
     ),
     "bottom_contributors": Output(
-        lambda run: contributors.bottom_contributors(run.contributions),
+        lambda run: contributors.bottom_contributors(run.contributions()),
         _MANAGED,
         _LOTS,
         ["rank_no"],
     ),
     "beta_summary": Output(
-        lambda run: scorecard.mean_betas(run.daily_rows, run.portfolios),
+        lambda run: scorecard.mean_betas(run.daily_rows(), run.portfolios),
         _MANAGED,
         [terms.BETA_REPORT],
     ),
     "return_attribution_series": _lines(
-        lambda run: daily.return_series(run.daily_rows), _MANAGED, terms.DAILY_RETURN_REPORT
+        lambda run: daily.return_series(run.daily_rows()), _MANAGED, terms.DAILY_RETURN_REPORT
     ),
 }
 

@@ -6,15 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tiltbook.functions.headers import clean_header
-from tiltbook.operators.components import COMPONENT_REPORTS, named_components
+from tiltbook.operators.components import COMPONENT_REPORTS, month_end_blocks, named_components
 from tiltbook.plans.holdings_load import load_holdings
-from tiltbook.plans.loading import (
-    RunInputs,
-    current_exports,
-    expected_exports,
-    staged_blocks,
-    wanted_reports,
-)
+from tiltbook.plans.loading import RunInputs, current_exports, expected_exports, wanted_reports
 from tiltbook.queries import file_sql
 from tiltbook.queries.sql_parts import finite, iso_day, pct, pcts
 from tiltbook.sources import discovery, sheets
@@ -211,8 +205,9 @@ def discovered_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end and closing figures of every return and risk component that headers name."""
     inputs = RunInputs.from_tables(spark, data_dir, BOTH_EXPORT_TABLES)
     reports = wanted_reports(inputs.portfolios, COMPONENT_REPORTS)
-    with staged_blocks(reports, inputs.export_files) as blocks:
-        return cut_lineage(named_components(blocks))
+    exports = current_exports(reports, discovery.likely_files(inputs.export_files, reports))
+    blocks = sheets.spread_blocks(exports, sheets.open_sub_tables)
+    return named_components(cut_lineage(month_end_blocks(blocks)))
 
 
 DISCOVERED_COMPONENTS_SQL = file_sql.on_both_trees(f"""

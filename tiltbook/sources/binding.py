@@ -11,14 +11,14 @@ from tiltbook.functions.headers import clean_header
 from tiltbook.functions.literals import literal, literals
 from tiltbook.skew import join_summary
 from tiltbook.sources.layouts import LAYOUTS, Layout
-from tiltbook.sources.sheets import block_rows, header_position
+from tiltbook.sources.sheets import block_rows, header_position, value_at
 from tiltbook.sources.tables import COLUMNS
 from tiltbook.storage.scratch import cut_lineage
 from tiltbook.terms import EXPORT
 
 FITS = "ok"
 
-_CELL_READERS = {"string": F.expr, "bigint": whole_number, "double": number}
+_CELL_READERS = {"bigint": whole_number, "double": number}
 
 
 def with_fit(sheets: DataFrame) -> DataFrame:
@@ -54,10 +54,12 @@ def row_table(blocks: DataFrame, table: str) -> DataFrame:
         "modified_at AS exported_at",
         *(f"{_by_report(found, default='-1')} AS {name}" for name, found in positions.items()),
     )
-    rows = block_rows(located, [*EXPORT, "exported_at", "file_path", *positions])
+    kept = [*EXPORT, "exported_at", "file_path"]
+    rows = block_rows(located, [*kept, *positions])
     types = COLUMNS[table]
-    cells = {name: _CELL_READERS[types[name]](f"get(cells, {name})") for name in positions}
-    return rows.withColumns(cells).selectExpr(*COLUMNS[table], "file_path")
+    texts = rows.selectExpr(*kept, "row_no", *(f"{value_at(name)} AS {name}" for name in positions))
+    numbers = {name: read(name) for name in positions if (read := _CELL_READERS.get(types[name]))}
+    return texts.withColumns(numbers).selectExpr(*COLUMNS[table], "file_path")
 
 
 def undeclared_cells(blocks: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def undeclared_cells(blocks: DataFrame) -> DataFrame:
             *(*EXPORT, "status", "row_no"),
             "start_col + pos AS col_no",
             "header[pos] AS header",
-            "get(cells, pos) AS cell",
+            f"{value_at('pos')} AS cell",
         )
         .where("cell IS NOT NULL")
     )

@@ -6,7 +6,7 @@ from tiltbook.functions.cells import day, number
 from tiltbook.functions.literals import literal, literals
 from tiltbook.sources.archives import files_under
 from tiltbook.sources.discovery import with_contents
-from tiltbook.sources.sheets import block_rows, header_position, open_whole, spread_blocks
+from tiltbook.sources.sheets import block_rows, header_position, open_whole, spread_blocks, value_at
 
 KEPT_FOLDER = "kept"
 
@@ -54,7 +54,7 @@ def kept_cells(lines: DataFrame) -> DataFrame:
         lines.where("as_of IS NOT NULL")
         .selectExpr("*", "posexplode(header) AS (col_no, item_name)")
         .where("col_no != date_at AND item_name != ''")
-        .selectExpr(*SHEET, "as_of", "row_no", "item_name", "get(cells, col_no) AS cell")
+        .selectExpr(*SHEET, "as_of", "row_no", "item_name", f"{value_at('col_no')} AS cell")
     )
     return cells.where("cell IS NOT NULL").withColumn("exposure", number("cell"))
 

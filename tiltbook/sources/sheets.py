@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tiltbook.functions.csv_text import cell_count, line_cells, line_values, text_lines
+from tiltbook.functions.csv_text import cell_count, cell_value, line_cells, text_lines
 from tiltbook.functions.literals import literal, literals
 from tiltbook.terms import EXPORT
 
@@ -76,15 +76,24 @@ def spread_blocks(files: DataFrame, opener: Callable[[DataFrame], DataFrame]) ->
 
 
 def block_rows(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per line: the ``keep`` columns, ``row_no``, and ``cells`` with null for a gap.
+    """One row per line: the ``keep`` columns, ``row_no``, and ``cells`` to read with ``value_at``.
 
     ``row_no`` is that before any range is applied. ``cells`` stand under the block's ``header``.
     """
-    ranges = ["start_row AS first_row", "start_col AS first_cell", "width AS cell_count"]
-    lines = blocks.selectExpr(*keep, *ranges, "posexplode(lines) AS (pos, line)")
-    # Cells come out of a generator so that no later filter is pushed down to split the line again.
-    cells = f"explode(array(slice({line_values('line')}, first_cell + 1, cell_count))) AS cells"
-    return lines.selectExpr(*keep, "bigint(first_row + pos) AS row_no", cells)
+    # Cells come out of the generator, so no later filter is pushed down to split a line again.
+    split = f"transform(lines, line -> {cells_in_range('line')})"
+    lines = blocks.selectExpr(*keep, "start_row", f"posexplode({split}) AS (pos, cells)")
+    return lines.selectExpr(*keep, "bigint(start_row + pos) AS row_no", "cells")
+
+
+def cells_in_range(line: str) -> str:
+    """SQL for the cells of one of a block's lines, cut to the block's columns."""
+    return f"slice({line_cells(line)}, start_col + 1, width)"
+
+
+def value_at(position: str) -> str:
+    """SQL for one of a row's ``cells``, or null for a gap. Only the cells used are ever tested."""
+    return cell_value(f"get(cells, {position})")
 
 
 def block_cells(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -92,7 +101,7 @@ def block_cells(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     rows = block_rows(blocks, [*keep, "header", "start_col"])
     columns = rows.selectExpr("* EXCEPT (header)", "posexplode(header) AS (pos, header)")
     return columns.selectExpr(
-        *keep, "row_no", "start_col + pos AS col_no", "header", "get(cells, pos) AS cell"
+        *keep, "row_no", "start_col + pos AS col_no", "header", f"{value_at('pos')} AS cell"
     )
 
 

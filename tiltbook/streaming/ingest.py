@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tiltbook.functions.csv_text import cell_value
 from tiltbook.plans.parallel import run_together
 from tiltbook.sources.catalog import catalog_reports
 from tiltbook.sources.discovery import discover_exports, unmatched_files, with_contents
@@ -68,7 +69,7 @@ def _superseding_rows(batch: DataFrame, reports: DataFrame, stored: DataFrame) -
         *(*EXPORT, "file_path"),
         "if(cells IS NULL, NULL, row_no) AS row_no",
         "if(cells IS NULL, header, NULL) AS header",
-        "cells",
+        f"transform(cells, cell -> {cell_value('cell')}) AS cells",
     )
 
 
