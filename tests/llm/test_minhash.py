@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.corpus import bag, documents, edited, prose, smallest_reachable, words_of
 from tests.support import values
+from tiltbook.llm import minhash
 from tiltbook.llm.batches import scramble
 from tiltbook.llm.minhash import (
     MinHashRule,
@@ -16,6 +17,7 @@ from tiltbook.llm.minhash import (
     near_duplicate_classes,
     weighted_samples,
 )
+from tiltbook.llm.tiles import probe_tiles
 
 
 def brute_force_classes(texts: list[str], floor: float = 0.5) -> list[int]:
@@ -88,6 +90,20 @@ def test_crowds_far_larger_than_a_tile_lose_no_link(spark):
     assert classes_of(spark, texts, MinHashRule(tile_texts=6)) == expected
 
 
+def test_texts_that_only_share_a_passage_are_not_all_compared(spark, monkeypatch):
+    def counting(members, group, probe, load):
+        probes.append(members.where(probe).count())
+        return probe_tiles(members, group, probe, load)
+
+    probes = []
+    monkeypatch.setattr(minhash, "probe_tiles", counting)
+    pages = [f"{prose(1, 150)} {prose(seed, 50)}" for seed in range(2, 122)]
+    texts = [*pages, *(f"{page} again" for page in pages)]
+    assert classes_of(spark, texts, MinHashRule(tile_texts=8)) == [*range(120)] * 2
+    # Only the few texts that have not yet met their own copy are left to compare.
+    assert probes[0] < len(texts) / 10
+
+
 @pytest.mark.parametrize("floor, classes", [(0.5, 1), (0.0, 100)])
 def test_the_rarity_floor_keeps_a_crowd_from_hiding_itself(spark, floor, classes):
     words = prose(1, 104).split()

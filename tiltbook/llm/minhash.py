@@ -158,7 +158,8 @@ def _verified_components(vectors: DataFrame, members: DataFrame, rule: MinHashRu
 
     A small neighbourhood is one tile. In a large one each member first joins two random tiles,
     which connects a crowd of near copies in linear time. Then whoever is left outside the largest
-    component is compared with everyone, so that no link that would join two classes is missed.
+    component, and shares enough with other components to be like any of their texts, is compared
+    with everyone. No link that would join two classes is missed.
     """
 
     def links_in(tiles: DataFrame) -> DataFrame:
@@ -180,15 +181,40 @@ def _verified_components(vectors: DataFrame, members: DataFrame, rule: MinHashRu
     crowded = members.where("lanes > 1")
     if crowded.isEmpty():
         return components
-    crowded = cut_lineage(crowded.join(components, "node", "left"))
-    largest = crowded.groupBy("hub", "component").agg(F.count("component").alias("size"))
-    largest = largest.groupBy("hub").agg(F.max_by("component", "size").alias("largest"))
-    outside = F.expr("(component = largest) IS NOT TRUE")
-    tiles = probe_tiles(join_summary(crowded, largest, ["hub"]), "hub", outside, F.col("load"))
+    placed = crowded.join(components, "node", "left")
+    unsettled = _unsettled(vectors, placed, rule.threshold)
+    tiles = probe_tiles(unsettled, "hub", F.col("is_outside"), F.col("load"))
     known = components.withColumnRenamed("component", "other")
     return cut_lineage(connected_components(known.unionByName(links_in(tiles)), []))
 
 
+def _unsettled(vectors: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """The members that may have further links, and if each ``is_outside`` its hub's main component.
+
+    Texts that merely have a passage in common crowd into buckets too. They leave here, because that
+    passage is all the weight that they share with texts outside their own component.
+    """
+    members = cut_lineage(members.withColumn("component", F.coalesce("component", "node")))
+    sizes = members.groupBy("hub", "component").count()
+    largest = sizes.groupBy("hub").agg(F.expr("max(struct(count, component)).component AS largest"))
+    marked = cut_lineage(
+        join_summary(members, largest, ["hub"]).selectExpr("*", "component != largest is_outside")
+    )
+
+    def entries(rows: DataFrame) -> DataFrame:
+        texts = rows.select("node", F.xxhash64("component").alias("side")).distinct()
+        each = "inline(arrays_zip(shingles, weights)) AS (shingle, weight)"
+        return texts.join(vectors, "node").selectExpr("node", "side", "total", each)
+
+    sides = entries(marked).groupBy("shingle").agg(F.expr("min(side) < max(side) AS on_several"))
+    promising = (
+        join_summary(entries(marked.where("is_outside")), sides.where("on_several"), ["shingle"])
+        .groupBy("node")
+        .agg((F.sum("weight") >= threshold * F.max("total")).alias("may_link"))
+    )
+    return cut_lineage(marked.join(promising, "node", "left").where("may_link OR NOT is_outside"))
+
+
 def _link(tile: pa.Table, threshold: float) -> pa.Table:
     """Compare each probing row with the later rows that it is not yet connected to."""
     tile = tile.sort_by([("probing", "descending")])
