@@ -30,7 +30,7 @@ from tiltbook.llm.batches import (
     spread_ranges,
 )
 from tiltbook.llm.bilinear import Network
-from tiltbook.llm.frames import long_id, whole_text
+from tiltbook.llm.frames import long_id, small_batches, whole_text
 from tiltbook.storage.scratch import cut_lineage, staged
 
 # No word is empty, so the empty string stands for the end of a text. Its symbol also pads contexts.
@@ -108,7 +108,8 @@ def train_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> L
     """
     texts = docs.select(whole_text())
     counted = texts.mapInArrow(_count_words, "word string, count long")
-    counts = cut_lineage(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    with small_batches(docs.sparkSession):
+        counts = cut_lineage(counted.groupBy("word").agg(F.sum("count").alias("count")))
     ending = (F.crc32(F.right("word", F.lit(_ENDING_LETTERS))) % shape.endings).alias("ending")
     by_ending = counts.groupBy(ending).agg(F.sum("count").alias("n"), F.count("*").alias("v"))
     by_ending = by_ending.toArrow()
@@ -157,7 +158,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         log_common double, log_symbols double, log_masses double"""
     scored = docs.select(long_id(), whole_text()).mapInArrow(score, schema)
     log_total = math.log10(model.train_tokens + SMOOTHING * (model.distinct_tokens + 1))
-    with staged(scored.withColumn("row_no", F.monotonically_increasing_id())) as rows:
+    numbered = scored.withColumn("row_no", F.monotonically_increasing_id())
+    with small_batches(docs.sparkSession), staged(numbered) as rows:
         looked_up = (
             rows.select("row_no", F.explode("rare").alias("word"))
             .join(model.counts, "word")
@@ -230,7 +232,9 @@ def _train_round(
             yield pa.record_batch({"cell": cells, "weight": weights, "seen": shares})
 
     copies = texts.mapInArrow(train, "cell long, weight float, seen double")
-    mean = copies.groupBy("cell").agg(F.expr("sum(weight * seen) / sum(seen) AS weight")).toArrow()
+    averaged = copies.groupBy("cell").agg(F.expr("sum(weight * seen) / sum(seen) AS weight"))
+    with small_batches(texts.sparkSession):
+        mean = averaged.toArrow()
     return start.with_weights(mean.sort_by("cell")["weight"].to_numpy()) if len(mean) else start
 
 
