@@ -82,7 +82,7 @@ def test_word_order_is_learned_across_tasks(spark):
 @pytest.mark.parametrize("common_words", [2**18, 40, 0])
 def test_counts_are_exact_however_many_words_go_through_the_join(spark, common_words):
     texts = [*map(prose, range(60)), "É é E e", "É unseen"]
-    shape = ModelShape(symbols=24, endings=8, rounds=1, common_words=common_words)
+    shape = ModelShape(symbols=24, endings=8, phases=1, common_words=common_words)
     model = train_language_model(documents(spark, texts[20:-1]), shape)
     scored = score_texts(documents(spark, texts), model)
     rows = np.array(values(scored, "doc_id n_tokens n_known base_score"))

@@ -5,7 +5,7 @@ commonest words are symbols of their own, and the rest share symbols by their en
 gives the first factor. The second comes from exact counts of every word, which stay in a table of
 any size: tasks get a bounded list of common words, and the other words are joined to the table.
 
-Every task trains on all the text that it reads, and Spark averages the weights after each round.
+Every task trains on all the text that it reads, and Spark averages the weights after each phase.
 """
 
 import math
@@ -37,14 +37,14 @@ from tiltbook.storage.scratch import cut_lineage, staged
 END = ""
 SMOOTHING = 0.5
 _ENDING_LETTERS = 2
-_LEAST_TOKENS_PER_ROUND = 1_000_000
+_LEAST_TOKENS_PER_PHASE = 1_000_000
 
 
 @dataclass(frozen=True)
 class ModelShape:
     """Sizes and training settings. None of them limits the text or the vocabulary that is used.
 
-    Of the ``symbols``, ``endings`` are shared. Each round trains on its share of the documents, or
+    Of the ``symbols``, ``endings`` are shared. Each phase trains on its share of the documents, or
     on more where that would be under a million tokens. ``common_words`` changes no result as long
     as it exceeds ``symbols`` well.
     """
@@ -53,7 +53,7 @@ class ModelShape:
     endings: int = 256
     context: int = 2
     dimension: int = 15
-    rounds: int = 4
+    phases: int = 4
     learning_rate: float = 1.0
     common_words: int = 2**18
     seed: int = 0
@@ -118,10 +118,10 @@ def train_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> L
     alphabet = _alphabet(common, by_ending, counts.where(F.col("word") == END).toArrow(), shape)
 
     network = Network.untrained(len(alphabet.mass), shape.context, shape.dimension, shape.seed)
-    shares = min(shape.rounds, max(tokens // _LEAST_TOKENS_PER_ROUND, 1))
-    for round_no in range(shape.rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == round_no % shares)
-        network = _train_round(share, network, alphabet, shape, round_no)
+    shares = min(shape.phases, max(tokens // _LEAST_TOKENS_PER_PHASE, 1))
+    for phase in range(shape.phases):
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == phase % shares)
+        network = _train_phase(share, network, alphabet, shape, phase)
     return LanguageModel(counts, common, tokens, distinct, alphabet, network, shape.context)
 
 
@@ -213,15 +213,15 @@ def _alphabet(common: pa.Table, by_ending: pa.Table, end: pa.Table, shape: Model
     return Alphabet(own, np.concatenate([own_mass, np.maximum(of_all - of_own, 0) + SMOOTHING]))
 
 
-def _train_round(
-    texts: DataFrame, start: Network, alphabet: Alphabet, shape: ModelShape, round_no: int
+def _train_phase(
+    texts: DataFrame, start: Network, alphabet: Alphabet, shape: ModelShape, phase: int
 ) -> Network:
     """Train a copy of ``start`` in each task, and average the copies by the tokens they saw."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = start.with_weights(start.flat()), 0
-        random = np.random.default_rng([shape.seed, round_no, TaskContext.get().partitionId()])
-        rate = shape.learning_rate * (1 - round_no / shape.rounds)
+        random = np.random.default_rng([shape.seed, phase, TaskContext.get().partitionId()])
+        rate = shape.learning_rate * (1 - phase / shape.phases)
         for batch in pieces(batches):
             contexts, targets = alphabet.examples(_tokens(batch["text"]), shape.context)
             network.learn(contexts, targets, alphabet.unigram, rate, random)
