@@ -27,11 +27,18 @@ def text_lines(text: str) -> str:
 
 def line_cells(line: str) -> str:
     """The cells of a line, unquoted but not trimmed. An unclosed quote runs to the line's end."""
-    unquoted = f"""replace(regexp_replace(raw, '{_QUOTED_START}', '$1'), '""', '"')"""
-    with_quotes = f"""transform(
-        regexp_extract_all(concat(',', {line}), '{_COMMA_AND_CELL}', 1),
-        raw -> if(startswith(raw, '"'), {unquoted}, raw))"""
-    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
+    return f"""if(contains({line}, '"'), {_quoted_cells(line)}, split({line}, ','))"""
+
+
+def without_quotes(line: str) -> str:
+    """A line for ``plain_cells``. If it has quotes, each cell is led by a line feed instead."""
+    rejoined = rf"concat('\n', array_join({_quoted_cells(line)}, '\n'))"
+    return f"""if(contains({line}, '"'), {rejoined}, {line})"""
+
+
+def plain_cells(line: str) -> str:
+    """The cells of a line that is ``without_quotes``. With no lambda, Spark can compile this."""
+    return rf"if(startswith({line}, '\n'), split(substring({line}, 2), '\n'), split({line}, ','))"
 
 
 def cell_count(line: str) -> str:
@@ -41,6 +48,11 @@ def cell_count(line: str) -> str:
     return f"""if(contains({line}, '"'), {with_quotes}, {plain})"""
 
 
+def has_at_most(line: str, cells: str) -> str:
+    """Whether a line has no more than so many cells. Most lines do not even have the commas."""
+    return f"(substring_index({line}, ',', {cells}) = {line} OR {cell_count(line)} <= {cells})"
+
+
 def cell_value(cell: str, null_tokens: Sequence[str] = NULL_TOKENS) -> str:
     """The text of a data cell, or null if it stands for a missing value."""
     return f"if({cell} IN ({literals(null_tokens)}), NULL, {cell})"
@@ -53,3 +65,10 @@ def csv_line(cells: str) -> str:
     return f"""array_join(
         if(array_join({cells}, '') RLIKE {special}, transform({cells}, cell -> {quoted}), {cells}),
         ',', '')"""
+
+
+def _quoted_cells(line: str) -> str:
+    unquoted = f"""replace(regexp_replace(raw, '{_QUOTED_START}', '$1'), '""', '"')"""
+    return f"""transform(
+        regexp_extract_all(concat(',', {line}), '{_COMMA_AND_CELL}', 1),
+        raw -> if(startswith(raw, '"'), {unquoted}, raw))"""

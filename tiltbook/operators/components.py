@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.functions.cells import day, day_sql, with_fractions
+from tiltbook.functions.csv_text import line_cells
 from tiltbook.functions.headers import HEADER_RULES
 from tiltbook.operators.daily import STATISTICS, month_end_sample
-from tiltbook.sources.sheets import block_rows, cells_in_range, header_position
+from tiltbook.sources.sheets import block_rows, header_position
 from tiltbook.terms import DAILY_CONTRIBUTION_REPORT, DAILY_RISK_REPORT, EXPORT
 
 COMPONENT_REPORTS = (DAILY_CONTRIBUTION_REPORT, DAILY_RISK_REPORT)
@@ -22,9 +23,9 @@ def month_end_blocks(blocks: DataFrame) -> DataFrame:
     That is nineteen lines in twenty, and none of them can be a month end. The leading lines are
     left alone and displace no other, since only some readers skip them.
     """
-    plain = "get(split(line, ',', start_col + day_at + 2), start_col + day_at)"
-    label = f"""if(contains(line, '"'), get({cells_in_range("line")}, day_at), {plain})"""
-    labels = f"transform(lines, line -> if(day_at < 0, NULL, {label}))"
+    first_few = "split(line, ',', start_col + day_at + 2)"
+    cells = f"""if(contains(line, '"'), {line_cells("line")}, {first_few})"""
+    labels = f"transform(lines, line -> if(day_at < 0, NULL, get({cells}, start_col + day_at)))"
     leads = f"start_row + i < {len(STATISTICS)}"
     steps = {
         "days": f"transform({labels}, (label, i) -> if({leads}, NULL, {day_sql('label')}))",

@@ -12,7 +12,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tiltbook.functions.csv_text import cell_count, cell_value, line_cells, text_lines
+from tiltbook.functions.csv_text import (
+    cell_count,
+    cell_value,
+    has_at_most,
+    line_cells,
+    plain_cells,
+    text_lines,
+    without_quotes,
+)
 from tiltbook.functions.literals import literal, literals
 from tiltbook.terms import EXPORT
 
@@ -80,15 +88,17 @@ def block_rows(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     ``row_no`` is that before any range is applied. ``cells`` stand under the block's ``header``.
     """
-    # Cells come out of the generator, so no later filter is pushed down to split a line again.
-    split = f"transform(lines, line -> {cells_in_range('line')})"
-    lines = blocks.selectExpr(*keep, "start_row", f"posexplode({split}) AS (pos, cells)")
-    return lines.selectExpr(*keep, "bigint(start_row + pos) AS row_no", "cells")
-
-
-def cells_in_range(line: str) -> str:
-    """SQL for the cells of one of a block's lines, cut to the block's columns."""
-    return f"slice({line_cells(line)}, start_col + 1, width)"
+    unquoted = f"transform(lines, line -> {without_quotes('line')}) AS lines"
+    ranges = ["start_row", "start_col AS first_cell", "width AS cell_count"]
+    # An inner generator would have Spark work out the lines once more, to see if there are any.
+    lines = (
+        blocks.selectExpr(*keep, *ranges, unquoted)
+        .selectExpr("*", "posexplode_outer(lines) AS (pos, line)")
+        .where("pos IS NOT NULL")
+    )
+    # Cells come out of a generator so that no later filter is pushed down to split the line again.
+    cells = f"explode(array(slice({plain_cells('line')}, first_cell + 1, cell_count))) AS cells"
+    return lines.selectExpr(*keep, "bigint(start_row + pos) AS row_no", cells)
 
 
 def value_at(position: str) -> str:
@@ -143,7 +153,7 @@ def _split_file(files: DataFrame, skiprows: str) -> DataFrame:
     lines = files.selectExpr("* EXCEPT (file_text)", f"{text_lines('file_text')} AS lines")
     body = lines.selectExpr("* EXCEPT (lines)", f"explode(array({_body(skiprows)})) AS body")
     headed = body.selectExpr("*", f"coalesce({line_cells('get(body, 0)')}, array()) AS header")
-    is_data = f"i > 0 AND {cell_count('line')} <= size(header)"
+    is_data = f"i > 0 AND {has_at_most('line', 'size(header)')}"
     return headed.selectExpr("* EXCEPT (body)", f"filter(body, (line, i) -> {is_data}) AS lines")
 
 
