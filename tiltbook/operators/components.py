@@ -53,7 +53,7 @@ def named_components(blocks: DataFrame) -> DataFrame:
         .where("obs_date IS NOT NULL")
     )
     roles = "explode(if(is_last, array(false, true), array(false))) AS is_closing"
-    rows = month_end_sample(days, EXPORT).selectExpr("*", roles)
+    rows = month_end_sample(days, keys=EXPORT).selectExpr("*", roles)
     figures = rows.selectExpr("*", "inline(components)").selectExpr(
         *(*EXPORT, "component", "row_no", "is_closing", "month_start"),
         "get(cells, if(is_closing, closing_at, monthly_at)) AS contribution",

@@ -32,7 +32,7 @@ def dated_lines(daily_rows: DataFrame, *reports: str) -> DataFrame:
 
 
 def month_end_sample(
-    days: DataFrame, keys: Sequence[str] = PORTFOLIO_DATE, stretch: int = 10_000
+    days: DataFrame, stretch: int = 10_000, keys: Sequence[str] = PORTFOLIO_DATE
 ) -> DataFrame:
     """The rows on the latest ``obs_date`` of each export's months, labelled by ``month_start``.
 
