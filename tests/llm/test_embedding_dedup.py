@@ -3,12 +3,17 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, frame, smallest_reachable, with_clashing_columns
 from tests.support import values
 from tiltbook.llm.embedding_dedup import ProjectionRule, embedding_classes
+from tiltbook.llm.tiles import probe_tiles
+from tiltbook.session import with_settings
 
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 SCHEMA = "vec_id long, embedding array<float>"
 
 
@@ -61,6 +66,19 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert found[:, 0].sum() >= 0.98 * 800
 
 
+def test_tiles_pair_each_probe_with_each_member_once_and_in_many_tasks(spark):
+    def describe(tile: pa.Table) -> pa.Table:
+        probes = sum(tile["probing"].to_pylist())
+        return pa.table({"pairs": [probes * (len(tile) - probes)], "rows": [len(tile)]})
+
+    members = spark.range(1000).selectExpr("id AS node", "id DIV 1000 AS crowd")
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", COALESCING: "false"}):
+        tiles = probe_tiles(members, "crowd", F.expr("node < 300"), F.lit(0.01))
+        described = tiles.groupBy("crowd", "tile").applyInArrow(describe, "pairs long, rows long")
+        pairs, rows, tasks = zip(*described.select("*", F.spark_partition_id()).collect())
+    assert sum(pairs) == 300 * 1000 and max(rows) < 300 and len(set(tasks)) > 4
+
+
 def test_passes_grow_with_the_table_to_hold_the_recall():
     passes = [ProjectionRule().passes_for(count) for count in (0, 10**4, 10**6, 10**9)]
     assert passes == sorted(set(passes)) and passes[0] >= 1

@@ -79,8 +79,7 @@ def embedding_classes(vectors: DataFrame, rule: ProjectionRule = ProjectionRule(
     )
     components = connected_components(_window_links(points, rule), [])
     members = cut_lineage(points.join(components, "node"))
-    leaders = members.groupBy("component").agg(F.min("first_id").alias("leader"))
-    linked = join_summary(_reach(members, rule), leaders, ["component"])
+    linked = _reach(members, rule)
 
     answers = points.join(linked, "node", "left").selectExpr(
         "fingerprint", "coalesce(reach, copies) AS reach", "coalesce(leader, first_id) AS leader"
@@ -135,7 +134,7 @@ def _window_links(points: DataFrame, rule: ProjectionRule) -> DataFrame:
 
 
 def _reach(members: DataFrame, rule: ProjectionRule) -> DataFrame:
-    """How many rows of its ``component``, its own included, each ``node`` is near enough to.
+    """Each ``node`` with its component's ``leader``, and how many rows it reaches, its own too.
 
     Vectors within half the threshold angle of the component's mean direction, its core, are all
     linked to each other. Only the rest need comparing, so a tight crowd costs linear time.
@@ -150,18 +149,20 @@ def _reach(members: DataFrame, rule: ProjectionRule) -> DataFrame:
         reach = np.zeros(tile.num_rows, np.int64)
         reach[probing] = near @ copies[~probing]
         reach[~probing] = (copies[probing] @ near) * in_core[~probing]
-        return tile.select(["component", "node"]).append_column("reach", pa.array(reach))
+        return pa.table({"node": nodes, "reach": reach})
 
     marked = cut_lineage(_with_core(members, rule.threshold))
-    core = marked.where("in_core")
-    core_sizes = core.groupBy("component").agg(F.sum("copies").alias("reach"))
-    assured = join_summary(core.select("component", "node"), core_sizes, ["component"])
     tiles = probe_tiles(marked, "component", ~F.col("in_core"), F.lit(1 / (4 * rule.window)))
-    compared = tiles.groupBy("component", "tile").applyInArrow(
-        count, "component long, node long, reach long"
+    compared = tiles.groupBy("component", "tile").applyInArrow(count, "node long, reach long")
+    counted = compared.groupBy("node").agg(F.sum("reach").alias("counted"))
+    wholes = marked.groupBy("component").agg(
+        F.min("first_id").alias("leader"), F.expr("sum(copies) FILTER (WHERE in_core) AS core")
+    )
+    return (
+        join_summary(marked, wholes, ["component"])
+        .join(counted, "node", "left")
+        .selectExpr("node", "leader", "if(in_core, core, 0) + coalesce(counted, 0) AS reach")
     )
-    counted = assured.unionByName(compared).groupBy("component", "node")
-    return counted.agg(F.sum("reach").alias("reach"))
 
 
 def _with_core(members: DataFrame, threshold: float) -> DataFrame:
@@ -181,7 +182,7 @@ def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     lengths = f"sqrt({dot('scaled', 'scaled')} * {dot('centre', 'centre')})"
     in_core = F.expr(dot("scaled", "centre")) > half_angle * F.expr(lengths)
     return join_summary(scaled, centres, ["component"]).select(
-        "component", "node", "embedding", "copies", in_core.alias("in_core")
+        "component", "node", "embedding", "copies", "first_id", in_core.alias("in_core")
     )
 
 

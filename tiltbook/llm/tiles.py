@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiltbook.skew import join_summary
+from tiltbook.skew import join_summary, unpartitioned
 
 
 def probe_tiles(members: DataFrame, group: str, probe: Column, load: Column) -> DataFrame:
@@ -28,7 +28,8 @@ def probe_tiles(members: DataFrame, group: str, probe: Column, load: Column) ->
     crossed = roles.selectExpr("*", "explode(sequence(0, if(probing, width, height) - 1)) AS other")
     row, column = "pmod(xxhash64(node), height)", "pmod(xxhash64(node), width)"
     tile = f"if(probing, {row} * width + other, other * width + {column}) AS tile"
-    return crossed.selectExpr(*members.columns, "probing", tile)
+    # Rows that lie together by group would else count as grouped by tile, and stay in one task.
+    return unpartitioned(crossed.selectExpr(*members.columns, "probing", tile))
 
 
 class Forest:
