@@ -18,6 +18,7 @@ from tests.llm.test_token_files import encoder
 from tests.support import values
 from tiltbook.llm import queries
 from tiltbook.llm.tables import SCHEMAS
+from tiltbook.llm.token_files import read_token_files
 from tiltbook.storage.editions import current_edition
 
 
@@ -128,7 +129,7 @@ def test_bytes_that_are_not_utf8_read_as_replacement_characters(spark, tmp_path,
 
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory) -> str:
-    """Ids under 300 are good, 300s junk, 400s copies of the first ten, and 500 holds an item."""
+    """Ids under 300 are good, 300s junk, 400s copies of good ones, and 500 holds an item."""
     item = prose(9000, 30)
     rows = [
         *((at, good(at), "ab"[at % 2]) for at in range(300)),
@@ -171,6 +172,8 @@ def test_each_stage_takes_effect_and_a_stopped_run_goes_on(
         words[row.source] += len(row.text.split())
     assert words["b"] / words["a"] == pytest.approx(2, abs=0.05)
     assert values(tokens, "doc_id") == sorted((row.doc_id,) for row in after("mixing"))
+    files = read_token_files(spark, current_edition(spark, str(tmp_path / "token_files")))
+    assert values(files, "doc_id start n_tokens") == values(tokens, "doc_id start n_tokens")
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))

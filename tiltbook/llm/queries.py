@@ -96,7 +96,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and list each one's place and checksum as read back."""
-    return stored_token_checksums(read_corpus_table(spark, data_dir, "documents"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return stored_token_checksums(docs, new_folder(spark, "tokens"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,11 +136,10 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
 
 
 def stored_token_checksums(
-    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+    docs: DataFrame, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write token files to a new ``folder``, by default a shared one, and describe them as read."""
+    """Write token files to a new ``folder``, and describe each document as read back from them."""
     spark = docs.sparkSession
-    folder = folder or new_folder(spark, "tokens")
     tokenizer_file = _tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
     token_files.write_token_files(docs, folder, tokenizer_file, END_ID, by_word=True)
 
@@ -149,11 +149,8 @@ def stored_token_checksums(
         sums = [zlib.crc32(values[first:last].astype("<u4")) for first, last in pairwise(offsets)]
         return pa.array(sums, pa.int64())
 
-    listed = token_files.read_token_files(spark, folder).select(
-        *("doc_id", "start", "n_tokens"),
-        checksum("ids").alias("ids_crc32"),
-        F.lit(folder).alias("folder"),
-    )
+    stored = token_files.read_token_files(spark, folder)
+    listed = stored.select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
     with small_batches(spark):
         return cut_lineage(listed)
 
