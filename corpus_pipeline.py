@@ -7,16 +7,17 @@ whatever those are. A stage treats odd rows as its operator does, and no rows gi
 
 from argparse import ArgumentParser
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiltbook.llm import decontamination, minhash, mixing, quality, queries
 from tiltbook.llm.tables import read_corpus_table
 from tiltbook.session import build_session
-from tiltbook.storage.editions import current_edition, edition_numbers, publish_table
+from tiltbook.storage.editions import current_edition, edition_numbers, new_edition, publish_table
 from tiltbook.storage.scratch import new_folder
 
+TOKEN_FOLDER = "token_files"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and empty texts."""
@@ -40,10 +41,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(
-    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
 ) -> DataFrame:
-    """Write every row's token ids, and list each one's place, checksum and ``folder``."""
-    return queries.stored_token_checksums(docs, folder)
+    """Publish every row's token ids, and list each one's place and checksum as read back."""
+    with new_edition(spark, token_dir or new_folder(spark, "tokens")) as folder:
+        return queries.stored_token_checksums(docs, folder)
 
 
 STAGES = [
@@ -66,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     for name, stage in STAGES:
         folder = f"{work_dir}/{name}"
         if stage is write_tokens:
-            stage = partial(stage, folder=f"{work_dir}/token_files-{uuid4().hex}")
+            stage = partial(stage, token_dir=f"{work_dir}/{TOKEN_FOLDER}")
         if not edition_numbers(spark, folder):
             publish_table(stage(spark, docs, sf_dir), folder)
         docs = spark.read.parquet(current_edition(spark, folder))
@@ -79,8 +81,9 @@ def main() -> None:
     parser.add_argument("tables", help="the folder of the documents, labels and benchmark tables")
     parser.add_argument("work_dir", help="the folder for the stages and the token files")
     options = parser.parse_args()
-    listed = run(build_session("corpus-pipeline"), options.tables, options.work_dir).first()
-    print(listed.folder if listed else "No document was left to encode.")
+    spark = build_session("corpus-pipeline")
+    run(spark, options.tables, options.work_dir)
+    print(current_edition(spark, f"{options.work_dir}/{TOKEN_FOLDER}"))
 
 
 if __name__ == "__main__":
