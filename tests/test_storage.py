@@ -41,7 +41,7 @@ def test_an_unfinished_edition_is_never_current(spark, tmp_path):
 def test_upserts_behave_like_a_dictionary_across_compactions(spark, stored):
     random, model = Random(0), {}
     assert stored.read().collect() == []
-    for _ in range(7):
+    for _ in range(14):
         batch = {
             key: random.choices(["a", None], k=random.randint(0, 3))
             for key in random.sample(range(6), 3)
@@ -54,6 +54,14 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, stored):
         assert sorted(values(stored.read(), "key value"), key=repr) == sorted(expected, key=repr)
 
 
+def test_merging_upserts_rewrites_only_the_keys_that_they_touched(spark, stored, tmp_path):
+    stored.upsert(spark.range(100).selectExpr("int(id) AS key", "'first' AS value"))
+    for key in (1, 2, 1):
+        stored.upsert(spark.createDataFrame([(key, "later")], SCHEMA))
+    assert spark.read.parquet(current_edition(spark, str(tmp_path))).count() == 2
+    assert stored.read().count() == 100
+
+
 def test_a_failed_upsert_loses_nothing(spark, stored):
     stored.upsert(spark.createDataFrame([(1, "kept")], SCHEMA))
     failing = spark.range(8).selectExpr(

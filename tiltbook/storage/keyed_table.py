@@ -13,6 +13,7 @@ from tiltbook.storage.editions import current_edition, edition_folder, edition_n
 from tiltbook.storage.folders import is_file, read_note, write_note
 
 _WHOLE_TABLE_MARKER = "_WHOLE"
+_MERGED_MARKER = "_MERGED"
 _DESCRIPTION = "_TABLE"
 
 
@@ -22,8 +23,10 @@ class KeyedTable:
 
     An upsert writes only the incoming rows, as one more edition, so its cost does not grow with
     the table and it cannot damage what is stored. Reading takes each key from the newest edition
-    that has it. A key may have any number of rows, and is never null. Once more than
-    ``compact_after`` editions are in force they are merged, which does rewrite the table.
+    that has it. A key may have any number of rows, and is never null.
+
+    Every ``compact_after`` upserts are merged into one edition, which rewrites only the keys that
+    they touched. The whole table is rewritten only after as many such merges.
     """
 
     spark: SparkSession
@@ -48,16 +51,13 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. A table that was never written is empty."""
-        editions = self._editions_in_force()
-        if not editions:
+        settled, recent = self._editions_in_force()
+        if not settled:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        first, *later = editions
+        first, *later = settled + recent
         rows = self._scan([first])
         if later:
-            changes = self._scan(later)
-            newest = changes.groupBy(*self.keys).agg(F.expr("max(edition) AS edition"))
-            if len(later) > 1:
-                changes = changes.join(newest, [*self.keys, "edition"], "left_semi")
+            changes, newest = self._changes(later)
             rows = join_summary(rows, newest, self.keys, "left_anti").unionByName(changes)
         return self._visible(rows)
 
@@ -79,33 +79,51 @@ class KeyedTable:
             stored = stored.unionByName(emptied, allowMissingColumns=True)
         with new_edition(self.spark, self.root) as folder:
             self._write(stored, folder)
-        editions = self._editions_in_force()
-        if len(editions) > self.compact_after:
-            self.compact()
-        return self._visible(self._scan(editions[-1:]))
+        settled, recent = self._editions_in_force()
+        if len(recent) >= self.compact_after:
+            if len(settled) >= self.compact_after:
+                self.compact()
+            else:
+                self._write_merged(self._changes(recent)[0], _MERGED_MARKER)
+        return self._visible(self._scan((settled + recent)[-1:]))
 
     def compact(self) -> None:
-        """Write the current rows as one edition, after which no earlier edition is read.
+        """Write the current rows as one edition, after which no earlier edition is read."""
+        self._write_merged(self.read().selectExpr("*", "false AS _emptied"), _WHOLE_TABLE_MARKER)
 
-        Rows are laid out by date first, so that a filter on dates skips most files.
-        """
+    def _write_merged(self, rows: DataFrame, marker: str) -> None:
+        """Rows are laid out by date first, so that a filter on dates skips most files."""
         order = sorted(self.keys, key=lambda key: self.schema[key].dataType != DateType())
-        laid_out = self.read().repartitionByRange(*order).sortWithinPartitions(*order)
-        rows = laid_out.selectExpr("*", "false AS _emptied")
+        stored = rows.select(*self.schema.names, "_emptied")
         with new_edition(self.spark, self.root) as folder:
-            self._write(rows, folder)
-            write_note(self.spark, f"{folder}/{_WHOLE_TABLE_MARKER}")
+            self._write(stored.repartitionByRange(*order).sortWithinPartitions(*order), folder)
+            write_note(self.spark, f"{folder}/{marker}")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
         description = {"schema": self.schema.jsonValue(), "keys": list(self.keys)}
         write_note(self.spark, f"{folder}/{_DESCRIPTION}", json.dumps(description))
 
-    def _editions_in_force(self) -> list[int]:
+    def _editions_in_force(self) -> tuple[list[int], list[int]]:
+        """The first edition with the merges made since, and the upserts that follow them."""
         published = edition_numbers(self.spark, self.root)
-        whole = edition_numbers(self.spark, self.root, _WHOLE_TABLE_MARKER)
-        start = max(set(whole).intersection(published), default=0)
-        return [number for number in published if number >= start]
+        if not published:
+            return [], []
+        whole, merged = (
+            sorted(set(edition_numbers(self.spark, self.root, marker)).intersection(published))
+            for marker in (_WHOLE_TABLE_MARKER, _MERGED_MARKER)
+        )
+        first = max(whole, default=published[0])
+        settled = [first, *(number for number in merged if number > first)]
+        return settled, [number for number in published if number > settled[-1]]
+
+    def _changes(self, numbers: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+        """The newest rows of each key that these editions have, and those keys."""
+        changes = self._scan(numbers)
+        newest = changes.groupBy(*self.keys).agg(F.expr("max(edition) AS edition"))
+        if len(numbers) > 1:
+            changes = changes.join(newest, [*self.keys, "edition"], "left_semi")
+        return changes, newest
 
     def _scan(self, numbers: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_emptied", "boolean").add("edition", "integer")
