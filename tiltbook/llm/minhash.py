@@ -30,6 +30,7 @@ from tiltbook.llm.batches import (
 from tiltbook.llm.frames import digest, documents_for, long_id, small_batches, whole_text
 from tiltbook.llm.tfidf import inverse_frequency, shared_shingle_vectors
 from tiltbook.llm.tiles import Forest, probe_tiles
+from tiltbook.session import with_settings
 from tiltbook.skew import join_summary
 from tiltbook.storage.scratch import cut_lineage, staged
 
@@ -37,6 +38,8 @@ from tiltbook.storage.scratch import cut_lineage, staged
 _SHINGLES_AT_A_TIME = 2**14
 # A text counts once more towards the size of a tile for each so many shingles.
 _SHINGLES_PER_SEAT = 1024
+# Counting shuffles more than the corpus holds, which would else stay until a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -107,15 +110,16 @@ def weighted_samples(
 
 
 def _classified(docs: DataFrame, rule: MinHashRule) -> DataFrame:
+    spark = docs.sparkSession
     node, size = digest(whole_text()).alias("node"), F.octet_length(whole_text()).alias("bytes")
     rows = cut_lineage(docs.select(long_id(), node, size))
     texts = cut_lineage(rows.groupBy("node", "bytes").agg(F.min("doc_id").alias("doc_id")))
     n_texts, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(bytes), 0)").first()
-    blocks = max(n_bytes // rule.block_bytes, docs.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(n_bytes // rule.block_bytes, spark.sparkContext.defaultParallelism)
     rarity = partial(inverse_frequency, n_texts=n_texts, floor=rule.rarity_floor)
     # No similarity exceeds the part of a text's weight that it shares, so this loses no link.
     vectors = shared_shingle_vectors(docs, blocks, rule.shingle_words, rarity, rule.threshold)
-    with small_batches(docs.sparkSession), staged(vectors) as stored:
+    with small_batches(spark), with_settings(spark, _FREE_SHUFFLE_FILES), staged(vectors) as stored:
         components = _verified_components(stored, _neighbourhoods(stored, rule), rule)
 
     grouped = texts.join(components, "node", "left").selectExpr(
