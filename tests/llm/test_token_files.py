@@ -2,14 +2,19 @@
 
 import itertools
 from collections import Counter
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, with_clashing_columns
 from tests.support import values
+from tiltbook.llm.encoding import TextEncoder
 from tiltbook.llm.token_files import (
     ParquetLayout,
     read_token_files,
@@ -30,6 +35,20 @@ def encoder(file: str):
     return lambda text: (*tokenizer.encode(text or "", add_special_tokens=False).ids, END)
 
 
+def test_encoding_by_word_equals_encoding_whole_texts(word_file):
+    coder = TextEncoder(Path(word_file).read_text(encoding="utf-8"))
+    odd_letters = "aZéÉßµªİΣ1'\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE}"
+    fragments = st.sampled_from([*odd_letters, *" \n.,", "'s", "the", "<|endoftext|>"])
+
+    @settings(max_examples=500, deadline=None, database=None)
+    @given(st.lists(st.lists(fragments | st.text(max_size=2)).map("".join), min_size=1))
+    def check(texts):
+        for by_word, whole in zip(coder.by_word(pa.array(texts)), coder.by_text(pa.array(texts))):
+            assert by_word.tolist() == whole.tolist()
+
+    check()
+
+
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_odd_rows_round_trip(spark, tokenizer_dir, tmp_path, name, by_word):
     tricky = "a<|endoftext|>b \N{COMBINING ACUTE ACCENT}x ΟΔΟΣ 's \N{EM SPACE} \x1c \x00 \x85 12"

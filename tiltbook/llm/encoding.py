@@ -1,7 +1,6 @@
 """Encode a batch of texts with the tokenizers library."""
 
-import re
-import string
+from itertools import cycle, product
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,11 @@ _BYTES_REMEMBERED = 48 * 2**20
 _MOST_CHUNKS = 256
 _WORDS_PER_CALL = 512
 _SPACING_PROBE = " One  two,\tthree\r\n4 5.\x0b\x0csix "
-_PLAIN_WORD = "^[a-z]+$"
+
+# A plain word has only letters of Latin-1, and perhaps one closing mark.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]?$"
 
 
 class TextEncoder:
@@ -25,10 +28,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        # Normalising and splitting take most of the time, and seldom change a plain word.
-        self._for_plain_words = (
-            Tokenizer(self._tokenizer.model) if self._leaves_plain_words() else self._tokenizer
-        )
+        self._spellings = str.maketrans({letter: self._prepared(letter) for letter in _LETTERS})
+        self._tokenize = self._tokenizer.model.tokenize
+        self._marks = {mark: self._tokenize(self._prepared(mark)) for mark in _MARKS}
+        self._for_plain_words = self._by_model if self._model_suffices() else self._by_tokenizer
         self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +65,8 @@ class TextEncoder:
         is_plain = pc.match_substring_regex(words["word"], _PLAIN_WORD)
         plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
         packed = [
-            _packed_ids(tokenizer, batch["word"].to_numpy(zero_copy_only=False).tolist())
-            for tokenizer, some in ((self._for_plain_words, plain), (self._tokenizer, others))
+            encode(batch["word"].to_numpy(zero_copy_only=False).tolist())
+            for encode, some in ((self._for_plain_words, plain), (self._by_tokenizer, others))
             for batch in some.to_batches(_WORDS_PER_CALL)
         ]
         ids = pa.chunked_array(packed, pa.binary())
@@ -74,18 +77,35 @@ class TextEncoder:
         if self._known["word"].num_chunks > _MOST_CHUNKS:
             self._known = self._known.combine_chunks()
 
-    def _leaves_plain_words(self) -> bool:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        probe = "".join(a + b for a in string.ascii_lowercase for b in string.ascii_lowercase)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        return (
-            (normalizer is None or normalizer.normalize_str(probe) == probe)
-            and (splitter is None or splitter.pre_tokenize_str(probe) == [(probe, (0, len(probe)))])
-            and not any(re.match(_PLAIN_WORD, token.content.lower()) for token in added)
-        )
+    def _by_tokenizer(self, words: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return pack_bytes(np.array(encoding.ids, _ID), offsets * _ID.itemsize)
 
+    def _by_model(self, words: list[str]) -> pa.Array:
+        """For plain words, a table stands in for normalising and splitting, the slower steps."""
+        tokenize, spellings, marks = self._tokenize, self._spellings, self._marks
+        tokens = [
+            tokenize(word.rstrip(_MARKS).translate(spellings)) + marks.get(word[-1], [])
+            for word in words
+        ]
+        ids = np.array([token.id for own in tokens for token in own], _ID)
+        return pack_bytes(ids, offsets_of(list(map(len, tokens))) * _ID.itemsize)
 
-def _packed_ids(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-    return pack_bytes(np.array(encoding.ids, _ID), offsets * _ID.itemsize)
+    def _model_suffices(self) -> bool:
+        """Whether that gives the same ids for all letter pairs, and no added token is plain."""
+        probes = zip(product(_LETTERS, repeat=2), cycle(["", *_MARKS, "ing"]))
+        words = [first + second + ending for (first, second), ending in probes]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(set(token.content) <= {*_LETTERS, *_MARKS} for token in added):
+            return False
+        return self._by_model(words).equals(self._by_tokenizer(words))
+
+    def _prepared(self, text: str) -> str:
+        """``text`` as the tokenizer would hand it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is not None:
+            text = "".join(part for part, _ in splitter.pre_tokenize_str(text))
+        return text
