@@ -115,8 +115,10 @@ def scorecard_columns(figures: DataFrame) -> DataFrame:
 
 def mean_betas(daily_rows: DataFrame, portfolios: DataFrame) -> DataFrame:
     """The mean predicted beta that each beta export states. Daily values are never averaged."""
+    # Blanking the daily values first spares Spark from parsing them.
     stated = (
         daily_rows.where(f"report = '{BETA_REPORT}'")
+        .withColumn("beta", F.expr("if(row_label = 'Mean', beta, NULL)"))
         .groupBy(*PORTFOLIO_DATE)
         .agg(first_labelled("beta", BETA_REPORT, "Mean", "mean_beta"))
     )

@@ -6,6 +6,7 @@ led by the portfolio, the report, the sub-table, the copy's name and its row num
 A copy too long for one task goes on in the files with the next names, each time under its header.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,15 +44,21 @@ def write_copies(blocks: DataFrame, folder: str, file_per_copy: bool = False) ->
 
     ``blocks`` is read more than once, and should be stored.
     """
-    lines = _copy_lines(_in_order(blocks.where("has_header")))
+    suffix = f"if(sub_table = '{DETAIL}', '', concat('_', sub_table))"
+    copy_name = f"concat(portfolio_prefix, '_', report, {suffix}, '.csv') AS copy_name"
+    named = _in_order(blocks.where("has_header")).selectExpr("*", copy_name)
     if file_per_copy:
         copy = ["portfolio_id", "copy_name"]
-        ordered = lines.select(*copy, "line_no", "line").sortWithinPartitions(*copy, "line_no")
-        ordered.drop("line_no").write.partitionBy(copy).text(folder)
+        texts = named.selectExpr(*copy, "block_no", _block_text(lambda _, line: line))
+        ordered = texts.sortWithinPartitions(*copy, "block_no").drop("block_no")
+        ordered.write.partitionBy(copy).text(folder)
         return
-    row_no = "coalesce(string(line_no), 'header')"
-    led = f"concat_ws(',', leading, {row_no}, if(width > 0, line, NULL))"
-    lines.selectExpr(led).write.text(folder)
+
+    def led(row_no: str, line: str) -> str:
+        return f"concat_ws(',', leading, {row_no}, if(width > 0, {line}, NULL))"
+
+    leading = csv_line("array(string(portfolio_id), report, sub_table, copy_name)")
+    named.selectExpr("*", f"{leading} AS leading").selectExpr(_block_text(led)).write.text(folder)
 
 
 def count_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,25 +95,12 @@ def _in_order(blocks: DataFrame) -> DataFrame:
     return blocks.where("is_whole").selectExpr("*", "true AS needs_header").unionByName(long)
 
 
-def _copy_lines(blocks: DataFrame) -> DataFrame:
-    """Each copy's lines, padded and cut to its columns. A header has a null ``line_no``."""
-    suffix = f"if(sub_table = '{DETAIL}', '', concat('_', sub_table))"
-    copy_name = f"concat(portfolio_prefix, '_', report, {suffix}, '.csv')"
-    leading = csv_line("array(string(portfolio_id), report, sub_table, copy_name)")
-    named = blocks.selectExpr("*", f"{copy_name} AS copy_name").selectExpr(
-        "*", f"{leading} AS leading"
-    )
-    header = f"if(needs_header, {csv_line('header')}, NULL)"
-    lines = named.selectExpr("*", f"posexplode(array({header}) || lines) AS (pos, raw)")
-    measured = lines.where("raw IS NOT NULL").selectExpr("*", f"{cell_count('raw')} AS found")
-
-    # Most lines only need padding, which is far cheaper than taking them apart.
-    is_plain = """start_col = 0 AND found <= width AND NOT contains(raw, '"')"""
-    filled_up = f"{line_cells('raw')} || array_repeat('', start_col + width)"
-    return measured.selectExpr(
-        "*",
-        "if(pos > 0, start_row + pos - 1, NULL) AS line_no",
-        f"""CASE WHEN pos = 0 THEN raw
-                 WHEN {is_plain} THEN concat(raw, repeat(',', width - found))
-                 ELSE {csv_line(f"slice({filled_up}, start_col + 1, width)")} END AS line""",
-    )
+def _block_text(shown: Callable[[str, str], str]) -> str:
+    """SQL for a block's lines as one text, each padded, cut and ``shown`` with its row number."""
+    # Most lines are right as they stand, which is far cheaper to see than taking them apart.
+    is_right = f"""start_col = 0 AND NOT contains(line, '"') AND {cell_count("line")} = width"""
+    filled_up = f"{line_cells('line')} || array_repeat('', start_col + width)"
+    line = f"if({is_right}, line, {csv_line(f'slice({filled_up}, start_col + 1, width)')})"
+    header = f"""if(needs_header, {shown("'header'", csv_line("header"))}, NULL)"""
+    body = f"transform(lines, (line, i) -> {shown('string(start_row + i)', line)})"
+    return rf"concat_ws('\n', {header}, {body}) AS text"

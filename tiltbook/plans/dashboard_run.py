@@ -132,15 +132,10 @@ class EditionWriter:
             lambda: self._write_sources(blocks),
             lambda: write_csv(roster, f"{folder}/portfolios", ["portfolio_id"]),
         )
-        manifest = _manifest(due_outputs(roster), tables)
-        written, *_ = run_together(
-            inputs.spark,
-            lambda: write_csv(manifest, f"{folder}/manifest", ["portfolio_id", "output_name"]),
-            *self._sheet_writes(tables["beta_summary"], comparison),
-        )
+        run_together(inputs.spark, *self._sheet_writes(tables["beta_summary"], comparison))
         noted = json.dumps(asdict(settings), default=str)
         write_note(inputs.spark, f"{folder}/{_SETTINGS_FILE}", noted)
-        return written
+        return tables["manifest"]
 
     def blocks_to_compute(self, details: DataFrame) -> DataFrame:
         """The blocks that the listed outputs are computed from: in a full run, all."""
@@ -153,6 +148,7 @@ class EditionWriter:
     def _write_outputs(
         self, details: DataFrame, month_ends: Callable[[], DataFrame]
     ) -> dict[str, DataFrame]:
+        """Write the listed outputs and their manifest, and give them by name as read back."""
         with ExitStack() as staging:
             loaded = Loaded(
                 self.inputs,
@@ -162,7 +158,10 @@ class EditionWriter:
                 stage=lambda rows: staging.enter_context(staged(rows)),
             )
             writes = (partial(self._write_output, loaded, name) for name in OUTPUTS)
-            return dict(zip(OUTPUTS, run_together(self.inputs.spark, *writes)))
+            tables = dict(zip(OUTPUTS, run_together(self.inputs.spark, *writes)))
+        manifest = _manifest(due_outputs(self.inputs.roster), tables)
+        order = ["portfolio_id", "output_name"]
+        return tables | {"manifest": write_csv(manifest, f"{self.folder}/manifest", order)}
 
     def _write_output(self, loaded: Loaded, name: str) -> DataFrame:
         output = OUTPUTS[name]

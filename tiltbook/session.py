@@ -19,6 +19,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Report tables are some ten times larger in memory than on disk; size broadcasts by that.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # A reporting run compiles some hundreds of classes, and its tables have many in common.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # An edition has one marker of its own, so its tables need none each.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # Let Spark clear away its checkpoints once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
