@@ -66,6 +66,24 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert found[:, 0].sum() >= 0.98 * 800
 
 
+def test_recall_holds_in_a_crowd_of_unlinked_vectors_far_wider_than_the_window(spark):
+    random = np.random.default_rng(2)
+    centre = random.normal(size=128)
+    crowd = [turned(random, centre, np.sqrt(0.82)) for _ in range(2500)]
+    planted = [turned(random, vector, 0.901) for vector in crowd[:150]]
+    # These partners lie as close to the centre as the crowd does, so nothing sets them apart.
+    axis = centre / np.linalg.norm(centre)
+    for vector in crowd[150:450]:
+        along = (vector @ axis) * axis
+        aside = turned(random, vector - along, (0.901 - 0.82) / 0.18)
+        aside -= (aside @ axis) * axis
+        planted.append(along + np.sqrt(0.18) * aside / np.linalg.norm(aside))
+    found, true = found_and_true(spark, [*crowd, *planted], ProjectionRule(window=32))
+    assert (found[:, 0] <= true[:, 0]).all()
+    assert true[:, 0].sum() == 900
+    assert found[:, 0].sum() >= 0.98 * 900
+
+
 def test_tiles_pair_each_probe_with_each_member_once_and_in_many_tasks(spark):
     def describe(tile: pa.Table) -> pa.Table:
         probes = sum(tile["probing"].to_pylist())

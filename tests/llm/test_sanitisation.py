@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, documents, frame, odd_rows, prose, with_clashing_columns
 from tests.support import values
+from tiltbook.llm import queries, sanitisation
 from tiltbook.llm.identifiers import IDENTIFIERS, find_mentions, phrase_detector
 from tiltbook.llm.sanitisation import DisclosureRule, disclosing_terms, find_personal_data, sanitise
 
@@ -76,7 +77,7 @@ def letters(spark):
 def test_terms_that_give_an_entity_away_go_and_common_ones_stay(letters):
     texts = dict(values(sanitise(letters), "doc_id text"))
     assert texts[0] == "😀 [REMOVED] of [REMOVED], dear friend a: [EMAIL]"
-    assert texts[4] == "Quillon wrote again"
+    assert texts[4] == "[REMOVED] wrote again"
     assert texts[5] == "Only here does Yarrow stand with [IP]"
     assert texts[10] == "Call [PHONE] or [EMAIL], dear friend"
     assert texts[11] == f"dear friend of {prose(0, 20)}"
@@ -89,6 +90,25 @@ def test_spans_count_code_points_and_kinds_may_overlap(letters):
     assert spans[10] == [(5, 22, "phone"), (26, 46, "email"), (26, 34, "ip")]
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_terms_are_marked_in_texts_that_omit_the_entity(spark, tmp_path, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(sanitisation, "_MOST_BROADCAST_TERMS", 0)
+    signed = [f"quillon@example.org is Quillon {at}" for at in "abcdefgh"]
+    unsigned = ["😀 QUILLON, not Quillons: é quillon"] * 2
+    docs = documents(spark, [*signed, *unsigned, *(f"it is {at}" for at in range(200))])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = values(queries.personal_data(spark, str(tmp_path)), "doc_id spans")
+    expected = ["email:0:19,term:23:30"] * 8 + ["term:2:9,term:27:34"] * 2 + [""] * 200
+    assert [spans for _, spans in found] == expected
+
+
+def test_hiding_can_be_kept_to_texts_with_entities(letters):
+    texts = dict(values(sanitise(letters, DisclosureRule(everywhere=False)), "doc_id text"))
+    assert texts[0] == "😀 [REMOVED] of [REMOVED], dear friend a: [EMAIL]"
+    assert texts[4] == "Quillon wrote again"
+
+
 def test_generalising_skips_broader_terms_that_disclose_too(spark, letters):
     broader = [("Quillon", ["Varnhold", "someone"]), ("varnhold", None)]
     taxonomy = frame(spark, broader, "term string, broader array<string>")

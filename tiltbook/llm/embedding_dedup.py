@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by sorted projection passes (after Charikar, STOC 2002).
 
 Each pass sorts the vectors by a string of random-hyperplane signs and compares each vector with a
-window of those that follow. The pairs that reach the cosine threshold in any pass are united into
+window of those that follow. Where more keys share a prefix than a window holds, the comparison
+widens to that whole run. The pairs that reach the cosine threshold in any pass are united into
 components. Links are then counted exactly within each component, so a crowd of near copies that is
 wider than the window still gets its full count.
 """
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiltbook.analytics.components import connected_components, first_pass_rank
@@ -39,8 +40,8 @@ class ProjectionRule:
     """What counts as a near copy, and how hard it is sought.
 
     Unless ``passes`` is given, there are enough of them that a pair right at the ``threshold`` is
-    found with probability ``recall``, however many vectors there are. That assumes evenly spread
-    vectors; give more passes for vectors that crowd into a narrow cone.
+    found with probability ``recall`` at least, however many vectors there are and however they lie.
+    Vectors that crowd into a narrow cone without being linked cost time that is quadratic.
     """
 
     threshold: float = 0.9
@@ -49,10 +50,13 @@ class ProjectionRule:
     passes: int | None = None
     seed: int = 0
 
+    def prefix_bits(self, count: int) -> int:
+        """The length of a prefix that at most half a window of evenly spread keys share."""
+        return 1 + math.ceil(math.log2(max(count / self.window, 1)))
+
     def passes_for(self, count: int) -> int:
-        """A pair meets in a pass if it shares a prefix that no more than a window of keys have."""
-        prefix_bits = 1 + math.log2(max(count / self.window, 1))
-        missed = 1 - (1 - math.acos(self.threshold) / math.pi) ** prefix_bits
+        """A pair meets in every pass in which its keys share their prefix."""
+        missed = 1 - (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(count)
         return self.passes or math.ceil(math.log(1 - self.recall) / math.log(max(missed, 1e-9)))
 
 
@@ -77,8 +81,7 @@ def embedding_classes(vectors: DataFrame, rule: ProjectionRule = ProjectionRule(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = connected_components(_window_links(points, rule), [])
-    members = cut_lineage(points.join(components, "node"))
+    members = cut_lineage(points.join(_components(points, rule), "node"))
     linked = _reach(members, rule)
 
     answers = points.join(linked, "node", "left").selectExpr(
@@ -91,9 +94,23 @@ def embedding_classes(vectors: DataFrame, rule: ProjectionRule = ProjectionRule(
     )
 
 
-def _window_links(points: DataFrame, rule: ProjectionRule) -> DataFrame:
-    """A spanning forest of the links within every window of every pass."""
-    passes, window = rule.passes_for(points.count()), rule.window
+def _components(points: DataFrame, rule: ProjectionRule) -> DataFrame:
+    """The ``component`` of each ``node`` that is linked to another."""
+    count = points.count()
+    keyed = cut_lineage(_keys(points, rule.passes_for(count), rule.seed))
+    components = cut_lineage(connected_components(_window_links(points, keyed, rule), []))
+    crowded = cut_lineage(_crowded_runs(keyed, rule.prefix_bits(count), rule.window))
+    if crowded.isEmpty():
+        return components
+    further = cut_lineage(_run_links(points, crowded, components, rule))
+    if further.isEmpty():
+        return components
+    known = components.selectExpr("node", "component AS other")
+    return connected_components(known.unionByName(further), [])
+
+
+def _keys(points: DataFrame, passes: int, seed: int) -> DataFrame:
+    """Each ``node`` with its sort ``key`` in each pass."""
 
     def sort_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,13 +118,22 @@ def _window_links(points: DataFrame, rule: ProjectionRule) -> DataFrame:
             for dimension in np.unique(dimensions):
                 alike = batch.filter(dimensions == dimension)
                 units, named = _unit_rows(alike["embedding"]), alike.drop_columns("embedding")
-                random = np.random.default_rng(rule.seed)
+                random = np.random.default_rng(seed)
                 for pass_no in range(passes):
                     signs = units @ random.standard_normal((dimension, _KEY_BITS)) > 0
                     keys = pa.array(signs @ (1 << np.arange(_KEY_BITS)))
                     numbers = pa.array(np.full(len(keys), pass_no))
                     yield named.append_column("pass_no", numbers).append_column("key", keys)
 
+    return points.selectExpr(
+        "node", "fingerprint.half0 AS tie", "size(embedding) AS dimension", "embedding"
+    ).mapInArrow(sort_keys, "node long, tie long, dimension int, pass_no long, key long")
+
+
+def _window_links(points: DataFrame, keyed: DataFrame, rule: ProjectionRule) -> DataFrame:
+    """A spanning forest of the links within every window of every pass."""
+    window = rule.window
+
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("position")
         units, forest = _unit_rows(tile["embedding"]), Forest(tile.num_rows)
@@ -118,21 +144,66 @@ def _window_links(points: DataFrame, rule: ProjectionRule) -> DataFrame:
             forest.unite(first + left[near], first + right[near])
         return forest.links(tile)
 
-    keyed = points.selectExpr(
-        "node", "fingerprint.half0 AS tie", "size(embedding) AS dimension", "embedding"
-    ).mapInArrow(sort_keys, "node long, tie long, dimension int, pass_no long, key long")
     # Only keys are sorted. A tile is a stretch of one order, plus the first window of the next.
-    placed = with_positions(cut_lineage(keyed), ["dimension", "pass_no"], ["key", "tie"])
+    placed = with_positions(keyed, ["dimension", "pass_no"], ["key", "tie"])
     length = window * _WINDOWS_PER_TILE
     tiles = f"sequence(greatest(position - {window}, 0) DIV {length}, position DIV {length})"
     return (
         placed.selectExpr("node", "dimension", "pass_no", "position", f"explode({tiles}) AS tile")
-        .join(points.select("node", "embedding", first_pass_rank("node").alias("rank")), "node")
+        .join(_ranked(points), "node")
         .groupBy("dimension", "pass_no", "tile")
         .applyInArrow(link, "node long, other long")
     )
 
 
+def _crowded_runs(keyed: DataFrame, prefix_bits: int, window: int) -> DataFrame:
+    """Each ``node`` of each ``run`` of keys with one prefix that is too long for a window."""
+    prefix = f"shiftright(key, {_KEY_BITS - prefix_bits}) AS prefix"
+    runs = keyed.selectExpr("node", f"struct(dimension, pass_no, {prefix}) AS run")
+    too_long = runs.groupBy("run").count().where(F.col("count") > window + 1)
+    return join_summary(runs, too_long.select("run"), ["run"])
+
+
+def _run_links(
+    points: DataFrame, crowded: DataFrame, components: DataFrame, rule: ProjectionRule
+) -> DataFrame:
+    """Links that join ``components`` within the crowded runs, however far apart their ends lie.
+
+    Of two vectors in different components, at least one is outside the run's largest component.
+    Only those are compared with the whole run, so a crowd that is connected costs linear time.
+    """
+
+    def link(tile: pa.Table) -> pa.Table:
+        probing, labels = tile["probing"].to_numpy(), tile["component"].to_numpy()
+        probes, probed = np.flatnonzero(probing), np.flatnonzero(~probing)
+        units, forest = _unit_rows(tile["embedding"]), Forest(tile.num_rows)
+        near = units[probes] @ units[probed].T >= rule.threshold
+        left, right = np.nonzero(near & (labels[probes, None] != labels[probed]))
+        forest.unite(probes[left], probed[right])
+        return forest.links(tile)
+
+    labelled = crowded.join(components, "node", "left").selectExpr(
+        "run", "node", "coalesce(component, node) AS component"
+    )
+    sizes = labelled.groupBy("run", "component").count()
+    largest = sizes.groupBy("run").agg(F.expr("max(struct(count, component)).component AS largest"))
+    members = cut_lineage(join_summary(labelled, largest, ["run"]))
+    tiles = probe_tiles(members, "run", F.expr("component != largest"), _tile_load(rule))
+    return (
+        tiles.join(_ranked(points), "node")
+        .groupBy("run", "tile")
+        .applyInArrow(link, "node long, other long")
+    )
+
+
+def _ranked(points: DataFrame) -> DataFrame:
+    return points.select("node", "embedding", first_pass_rank("node").alias("rank"))
+
+
+def _tile_load(rule: ProjectionRule) -> Column:
+    return F.lit(1 / (4 * rule.window))
+
+
 def _reach(members: DataFrame, rule: ProjectionRule) -> DataFrame:
     """Each ``node`` with its component's ``leader``, and how many rows it reaches, its own too.
 
@@ -152,7 +223,7 @@ def _reach(members: DataFrame, rule: ProjectionRule) -> DataFrame:
         return pa.table({"node": nodes, "reach": reach})
 
     marked = cut_lineage(_with_core(members, rule.threshold))
-    tiles = probe_tiles(marked, "component", ~F.col("in_core"), F.lit(1 / (4 * rule.window)))
+    tiles = probe_tiles(marked, "component", ~F.col("in_core"), _tile_load(rule))
     compared = tiles.groupBy("component", "tile").applyInArrow(count, "node long, reach long")
     counted = compared.groupBy("node").agg(F.sum("reach").alias("counted"))
     wholes = marked.groupBy("component").agg(

@@ -9,14 +9,23 @@ removed (Sánchez and Batet, "C-sanitized", JASIST 2016).
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tiltbook.llm.batches import pieces
-from tiltbook.llm.frames import digest, long_id, whole_text, with_packed_row
+from tiltbook.llm.batches import offsets_of, owners, pieces
+from tiltbook.llm.frames import (
+    broadcast_if_few,
+    digest,
+    long_id,
+    small_batches,
+    whole_text,
+    with_packed_row,
+)
 from tiltbook.llm.identifiers import IDENTIFIERS, Detector, find_mentions
 from tiltbook.skew import join_summary
 from tiltbook.storage.scratch import cut_lineage, staged
@@ -24,6 +33,7 @@ from tiltbook.storage.scratch import cut_lineage, staged
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 
+_MOST_BROADCAST_TERMS = 500_000
 _TERM = r"[\p{L}\p{M}\p{N}]++"
 _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 _ARROW_SPANS = pa.list_(
@@ -37,13 +47,14 @@ class DisclosureRule:
 
     A term discloses an entity if it gives back ``threshold`` of its information, and stands with it
     in ``min_texts`` different texts; less is no evidence, since any word of one text points to that
-    text. Such terms are hidden in the texts that hold a protected entity, or ``everywhere``.
+    text. Such terms are hidden ``everywhere``, since they give the entity away in a text that omits
+    it too. Turn that off to hide them only in the texts that hold a protected entity.
     """
 
     detectors: Sequence[Detector] = IDENTIFIERS
     threshold: float = 0.9
     min_texts: int = 3
-    everywhere: bool = False
+    everywhere: bool = True
 
 
 def find_personal_data(
@@ -89,19 +100,29 @@ def disclosing_terms(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -
 
 def _spans_by_text(docs: DataFrame, rule: DisclosureRule, taxonomy: DataFrame | None) -> DataFrame:
     with staged(_protected_texts(docs, rule.detectors)) as protected:
-        terms = _with_replacements(cut_lineage(_disclosures(docs, protected, rule)), taxonomy)
-        texts = protected.select("key", "text", "spans")
+        disclosing = cut_lineage(_disclosures(docs, protected, rule))
+        terms = broadcast_if_few(_with_replacements(disclosing, taxonomy), _MOST_BROADCAST_TERMS)
+        hidden = _term_spans(protected.select("key", "text"), terms)
         if rule.everywhere:
-            others = docs.select(_text_key(), whole_text()).join(protected, "key", "anti")
-            texts = texts.unionByName(others.distinct(), allowMissingColumns=True)
-        spellings = texts.select("key", F.explode(_spellings()).alias("spelling"))
-        to_hide = (
-            spellings.join(terms, F.lower("spelling") == F.col("term"))
-            .groupBy("key")
-            .agg(F.expr("map_from_entries(collect_list((spelling, replacement))) AS hidden"))
-        )
-        affected = texts.join(to_hide, "key", "left").where("spans IS NOT NULL OR size(hidden) > 0")
-        return cut_lineage(affected.mapInArrow(_add_term_spans, f"key binary, spans {_SPANS}"))
+            # Texts with entities were searched above, where no part of an entity counts as a term.
+            in_all = _term_spans(docs.select(_text_key(), whole_text()), terms).distinct()
+            hidden = hidden.unionByName(in_all.join(protected.select("key"), "key", "anti"))
+        by_text = hidden.groupBy("key").agg(F.collect_list("span").alias("hidden"))
+        affected = protected.select("key", "spans").join(by_text, "key", "full")
+        # The sort is stable, so entities that start together stay in the order of their detectors.
+        both = "flatten(array_compact(array(spans, hidden)))"
+        in_order = f"array_sort({both}, (one, other) -> one.start - other.start) AS spans"
+        with small_batches(docs.sparkSession):
+            return cut_lineage(affected.selectExpr("key", in_order))
+
+
+def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """The text's ``key`` and a ``span`` for each use of one of ``terms``. No text is shuffled."""
+    uses = texts.mapInArrow(_term_uses, "key binary, start int, spelling string")
+    end = "start + length(spelling) AS end"
+    return uses.join(terms, F.lower("spelling") == F.col("term")).selectExpr(
+        "key", f"struct(start, {end}, '{TERM_KIND}' AS kind, replacement) AS span"
+    )
 
 
 def _protected_texts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
@@ -194,18 +215,22 @@ def _spellings() -> Column:
     return F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0))
 
 
-def _add_term_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    split = regex.compile(f"({_TERM})").split
     for batch in pieces(batches):
-        merged = []
-        for row in batch.to_pylist():
-            spans, hidden = row["spans"] or [], dict(row["hidden"] or ())
-            spans += [
-                dict(start=use.start(), end=use.end(), kind=TERM_KIND, replacement=hidden[use[0]])
-                for use in regex.finditer(_TERM, row["text"] if hidden else "")
-                if use[0] in hidden
-            ]
-            merged.append(sorted(spans, key=lambda span: span["start"]))
-        yield pa.record_batch({"key": batch["key"], "spans": pa.array(merged, _ARROW_SPANS)})
+        # The parts of a text are gaps and terms in turn, and the first is a gap.
+        lists = pa.array(map(split, batch["text"].to_pylist()), pa.list_(pa.string()))
+        parts, offsets = lists.flatten(), offsets_of(lists.value_lengths().to_numpy())
+        starts, texts = offsets_of(pc.utf8_length(parts).to_numpy()), owners(offsets)
+        firsts = offsets[texts]
+        uses = np.flatnonzero((np.arange(len(parts)) - firsts) % 2)
+        yield pa.record_batch(
+            {
+                "key": batch["key"].take(texts[uses]),
+                "start": pa.array(starts[uses] - starts[firsts[uses]], pa.int32()),
+                "spelling": parts.take(uses),
+            }
+        )
 
 
 def _blank(text: str, spans: Iterable[tuple[int, int]]) -> str:
