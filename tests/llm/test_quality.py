@@ -49,6 +49,21 @@ def test_prior_and_held_out_accuracy(spark, n_junk, sample_rows):
     assert n_junk == 0 or passed[200:].mean() <= 0.02
 
 
+def test_a_rare_kind_of_junk_outside_the_sample_is_learned(spark):
+    def shouted(seeds):
+        return [good(seed).upper() for seed in seeds]
+
+    common = [*map(good, range(800)), *map(junk, range(0, 800, 4))]
+    corpus = documents(spark, [*common, *shouted(range(80))])
+    # Samples take the lowest hashes, so none holds a text of the rare kind.
+    corpus = corpus.where("doc_id < 1000 OR xxhash64(text) > 0")
+    model = fit_quality_model(corpus, ids(spark, range(0, 800, 2)), sample_rows=250)
+    unseen = documents(spark, [*map(good, range(2000, 2200)), *shouted(range(3000, 3200))])
+    passed = np.array(values(score_quality(unseen, model), "doc_id score"))[:, 1] >= 0.3
+    assert passed[:200].mean() >= 0.99
+    assert passed[200:].mean() <= 0.02
+
+
 def test_junk_at_the_end_of_a_long_text_counts(spark, model):
     start = prose(1, 3000)
     docs = documents(spark, [start, f"{start} {' | '.join(prose(2, 9000).split())}"])

@@ -23,13 +23,26 @@ from tiltbook.storage.scratch import cut_lineage
 FEWEST_TRUSTED = 20
 
 _STEPS = 400
+_STEPS_PER_SWEEP = 20
 _LEARNING_RATE = 0.05
 _WEIGHT_DECAY = 1e-4
 # The top bins tried for the prior leave out these shares of the trusted documents.
 _BIN_EDGES = (0, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9)
+# Sums of whole multiples of this are exact, and so do not depend on the order of the rows.
+_SUM_UNIT = 2.0**-24
+_SIGNAL_COLUMNS = tuple(f"double(signals[{at}])" for at in range(len(SIGNALS)))
 
-# Takes the scores of trusted and of unlabelled texts; gives the risk's slope at each one's margin.
-_RiskSlopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+@dataclass(frozen=True)
+class _Risk:
+    """A risk, by its slopes at the texts' margins.
+
+    ``at_mixed`` takes unlabelled scores. ``at_good`` takes the trusted scores and the mean
+    unlabelled one, and also says whether the unlabelled term counts.
+    """
+
+    at_good: Callable[[np.ndarray, float], tuple[np.ndarray, bool]]
+    at_mixed: Callable[[np.ndarray | Column], np.ndarray | Column]
 
 
 @dataclass(frozen=True)
@@ -58,8 +71,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn what sets the documents whose ``doc_id`` is in ``trusted`` apart from bad ones.
 
-    Weights are fitted on at most ``sample_rows`` trusted texts and as many unlabelled ones, drawn
-    by their hash. The prior is measured on all texts. Equal texts count once, and null or repeated
+    Weights are fitted on at most ``sample_rows`` trusted texts, drawn by their hash, against all
+    texts. The prior is measured on all texts too. Equal texts count once, and null or repeated
     trusted ids do no harm. Fewer than ``FEWEST_TRUSTED`` trusted texts are no ground for rejecting
     anything, and the model then scores every text with words 0.5.
     """
@@ -68,14 +81,14 @@ def fit_quality_model(
     positives = _sample(texts.where("trusted"), sample_rows)
     if len(positives) < FEWEST_TRUSTED:
         return QualityModel((0.0,) * len(SIGNALS), 0.0, 0.5)
-    unlabelled = _sample(texts, sample_rows)
+    guide = _sample(texts, sample_rows)
     # A ranking flatters the texts that it was fitted on, so the prior is measured with the others.
-    ranking, _ = _minimise(_separation_slopes, positives[::2], unlabelled)
+    ranking, _ = _minimise(_separation_risk(), positives[::2], texts, guide)
     prior = _class_prior(texts, ranking, positives[1::2])
     # Too high a prior lets that much bad text pass at no cost, whereas one slightly too low leaves
     # the best boundary where it is. So the risk takes it less about one standard error.
     cautious = prior * (1 - 1 / np.sqrt(len(positives)))
-    weights, bias = _minimise(_non_negative_slopes(cautious), positives, unlabelled)
+    weights, bias = _minimise(_non_negative_risk(cautious), positives, texts, guide)
     return QualityModel(tuple(weights.tolist()), bias, prior)
 
 
@@ -129,43 +142,71 @@ def _class_prior(texts: DataFrame, ranking: np.ndarray, positives: np.ndarray) -
     return float(np.clip(of_corpus[best] / of_trusted[best], 0.01, 0.99))
 
 
-def _separation_slopes(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _separation_risk() -> _Risk:
     """Logistic loss for telling trusted text from the corpus, which ranks bad text lowest."""
-    return (good - 1) / len(good), mixed / len(mixed)
+    return _Risk(lambda good, _: (good - 1, True), lambda mixed: mixed)
 
 
-def _non_negative_slopes(prior: float) -> _RiskSlopes:
+def _non_negative_risk(prior: float) -> _Risk:
     """The risk is ``prior * mean(1 - good) + max(0, mean(mixed) - prior * mean(good))``."""
 
-    def slopes(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bad_text_counts = mixed.mean() > prior * good.mean()
-        return (
-            -prior * (1 + bad_text_counts) * good * (1 - good) / len(good),
-            bad_text_counts * mixed * (1 - mixed) / len(mixed),
-        )
+    def at_good(good: np.ndarray, mean_mixed: float) -> tuple[np.ndarray, bool]:
+        bad_text_counts = mean_mixed > prior * good.mean()
+        return -prior * (1 + bad_text_counts) * good * (1 - good), bad_text_counts
 
-    return slopes
+    return _Risk(at_good, lambda mixed: mixed * (1 - mixed))
 
 
 def _minimise(
-    slopes: _RiskSlopes, positives: np.ndarray, unlabelled: np.ndarray
+    risk: _Risk, positives: np.ndarray, texts: DataFrame, guide: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Full-batch Adam on standardised signals. The weights and bias returned take raw signals."""
-    centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.05
+    """Adam on standardised signals. The weights and bias returned take raw signals.
+
+    Each sweep sums the unlabelled term over all ``texts``. The ``guide`` sample only tracks how
+    that sum changes until the next sweep (Johnson and Zhang, NeurIPS 2013), so the risk that is
+    minimised is that of the whole corpus.
+    """
+    squares = [f"{signal} * {signal}" for signal in _SIGNAL_COLUMNS]
+    centre, mean_squares = np.split(_means(texts, [*_SIGNAL_COLUMNS, *squares]), 2)
+    spread = np.sqrt(np.maximum(mean_squares - centre**2, 0)) + 0.05
+    # Takes standardised weights to raw ones, each with the bias last.
+    to_raw = np.diag(np.append(1 / spread, 1))
+    to_raw[-1, :-1] = -centre / spread
     good, mixed = (
-        np.column_stack([(signals - centre) / spread, np.ones(len(signals))])
-        for signals in (positives, unlabelled)
+        np.column_stack([signals, np.ones(len(signals))]) @ to_raw for signals in (positives, guide)
     )
     weights, mean, square = np.zeros((3, good.shape[1]))
     for step in range(1, _STEPS + 1):
-        at_good, at_mixed = slopes(_sigmoid(good @ weights), _sigmoid(mixed @ weights))
-        gradient = at_good @ good + at_mixed @ mixed + _WEIGHT_DECAY * weights
+        scores = _sigmoid(mixed @ weights)
+        score, slope = scores.mean(), risk.at_mixed(scores) @ mixed / len(mixed)
+        if (step - 1) % _STEPS_PER_SWEEP == 0:
+            whole_score, whole_slope = _sweep(texts, risk, to_raw @ weights)
+            score_gap, slope_gap = whole_score - score, whole_slope @ to_raw - slope
+        at_good, mixed_counts = risk.at_good(_sigmoid(good @ weights), score + score_gap)
+        gradient = at_good @ good / len(good) + mixed_counts * (slope + slope_gap)
+        gradient += _WEIGHT_DECAY * weights
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient**2 - square)
         scale = np.sqrt(square / (1 - 0.999**step)) + 1e-8
         weights -= _LEARNING_RATE * mean / (1 - 0.9**step) / scale
-    raw = weights[:-1] / spread
-    return raw, float(weights[-1] - raw @ centre)
+    raw = to_raw @ weights
+    return raw[:-1], float(raw[-1])
+
+
+def _sweep(texts: DataFrame, risk: _Risk, raw: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean score of all texts, and their term's gradient at the ``raw`` weights and bias."""
+    *weights, bias = (f"{value!r}D" for value in raw.tolist())
+    products = f"zip_with(signals, array({', '.join(weights)}), (x, weight) -> x * weight)"
+    margin = f"aggregate({products}, {bias}, (sum, x) -> sum + x)"
+    scored = texts.selectExpr("signals", f"0.5D + 0.5D * tanh({margin} / 2) AS score")
+    sloped = scored.withColumn("slope", risk.at_mixed(F.col("score")))
+    means = _means(sloped, ["score", *(f"slope * {signal}" for signal in _SIGNAL_COLUMNS), "slope"])
+    return means[0], means[1:]
+
+
+def _means(rows: DataFrame, amounts: list[str]) -> np.ndarray:
+    in_units = ", ".join(f"avg(rint({amount} / {_SUM_UNIT!r}D))" for amount in amounts)
+    return np.array(rows.selectExpr(f"array({in_units})").first()[0]) * _SUM_UNIT
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
