@@ -11,6 +11,7 @@ import pytest
 
 from tests.llm.corpus import VOCABULARY, documents, odd_rows, prose, words_of
 from tests.support import values
+from tiltbook.llm import language_model
 from tiltbook.llm.bilinear import Network
 from tiltbook.llm.language_model import ModelShape, score_texts, train_language_model
 
@@ -79,6 +80,19 @@ def test_word_order_is_learned_across_tasks(spark):
     assert 2 < 10 ** (-score / 401) < 4
 
 
+@pytest.mark.parametrize("words", [10, 50_000])
+def test_every_phase_trains_on_every_text_at_any_size(spark, monkeypatch, words):
+    seen = []
+
+    def count_texts(texts, start, *_):
+        seen.append(texts.count())
+        return start
+
+    monkeypatch.setattr(language_model, "_train_phase", count_texts)
+    train_language_model(spark.range(100).selectExpr(f"repeat(concat(id, ' '), {words}) AS text"))
+    assert seen == [100] * ModelShape().phases
+
+
 @pytest.mark.parametrize("common_words", [2**18, 40, 0])
 def test_counts_are_exact_however_many_words_go_through_the_join(spark, common_words):
     texts = [*map(prose, range(60)), "É é E e", "É unseen"]

@@ -37,16 +37,15 @@ from tiltbook.storage.scratch import cut_lineage, staged
 END = ""
 SMOOTHING = 0.5
 _ENDING_LETTERS = 2
-_LEAST_TOKENS_PER_PHASE = 1_000_000
 
 
 @dataclass(frozen=True)
 class ModelShape:
     """Sizes and training settings. None of them limits the text or the vocabulary that is used.
 
-    Of the ``symbols``, ``endings`` are shared. Each phase trains on its share of the documents, or
-    on more where that would be under a million tokens. ``common_words`` changes no result as long
-    as it exceeds ``symbols`` well.
+    Of the ``symbols``, ``endings`` are shared. Each of the ``phases`` is one epoch over all
+    documents, whatever their number. ``common_words`` changes no result as long as it exceeds
+    ``symbols`` well.
     """
 
     symbols: int = 1024
@@ -118,10 +117,8 @@ def train_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> L
     alphabet = _alphabet(common, by_ending, counts.where(F.col("word") == END).toArrow(), shape)
 
     network = Network.untrained(len(alphabet.mass), shape.context, shape.dimension, shape.seed)
-    shares = min(shape.phases, max(tokens // _LEAST_TOKENS_PER_PHASE, 1))
     for phase in range(shape.phases):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == phase % shares)
-        network = _train_phase(share, network, alphabet, shape, phase)
+        network = _train_phase(texts, network, alphabet, shape, phase)
     return LanguageModel(counts, common, tokens, distinct, alphabet, network, shape.context)
 
 
