@@ -37,8 +37,9 @@ def brute_force_classes(texts: list[str], floor: float = 0.5) -> list[int]:
         common = sum(min(one[key], other[key]) for key in one.keys() & other.keys())
         return common / (sum(one.values()) + sum(other.values()) - common)
 
+    weightings = [vectors, [distinct[text] for text in texts]] if floor else [vectors]
     pairs = itertools.combinations(range(len(texts)), 2)
-    links = [(a, b) for a, b in pairs if similarity(vectors[a], vectors[b]) >= 0.8]
+    links = [(a, b) for a, b in pairs if any(similarity(by[a], by[b]) >= 0.8 for by in weightings)]
     return smallest_reachable(len(texts), links)
 
 
@@ -114,6 +115,27 @@ def test_the_rarity_floor_keeps_a_crowd_from_hiding_itself(spark, floor, classes
     assert len(set(found[:100])) == classes
 
 
+@pytest.mark.parametrize("tile_texts", [512, 6])
+def test_a_near_copy_is_found_however_many_others_there_are(spark, tile_texts):
+    # Each copy differs from the page in 20 of 180 shingles, a similarity of exactly 0.8.
+    page = prose(1, 184).split()
+    copies = [
+        " ".join(f"edit{copy}" if at in range(9 + copy % 30, 160, 40) else word
+                 for at, word in enumerate(page))
+        for copy in range(60)
+    ]
+    just_too_far = copies[0].replace("edit0", "other words")
+    texts = [" ".join(page), *copies, just_too_far]
+    assert classes_of(spark, texts, MinHashRule(tile_texts=tile_texts)) == [0] * 61 + [61]
+
+
+def test_a_common_footer_counts_for_less_than_a_passage_of_its_own(spark):
+    page, footer = prose(1, 104), prose(2, 35)
+    others = [f"{prose(seed)} {footer}" for seed in range(10, 50)]
+    texts = [page, f"{page} {footer}", f"{page} {prose(3, 35)}", *others]
+    assert classes_of(spark, texts) == [0, 0, *range(2, 43)]
+
+
 def test_odd_rows(odd_docs):
     assert bag(near_duplicate_classes(odd_docs)) == Counter(
         [

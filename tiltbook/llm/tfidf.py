@@ -35,6 +35,8 @@ _BLOCKS_PER_BUCKET = 2
 # A bucket holds some millions of shingles at any corpus size, so six bytes of the hash tell them
 # apart but for about one in a hundred million.
 _SENT_BYTES = 6
+_VECTOR_SCHEMA = """node binary, shingles array<long>, length long,
+    weights array<float>, total double, counts array<float>, total_count double"""
 
 
 class _Postings(NamedTuple):
@@ -65,6 +67,8 @@ def shared_shingle_vectors(
     distinct texts that hold it. Each row has the text's digest as ``node``, its shared ``shingles``
     with their ``weights`` and ``length``, and the ``total`` weight of all its shingles. A shingle
     of one text alone affects a similarity only through that total.
+
+    ``counts`` and ``total_count`` say the same without rarity, and a text may qualify by either.
     """
     buckets = -(-blocks // _BLOCKS_PER_BUCKET)
 
@@ -86,8 +90,8 @@ def shared_shingle_vectors(
         .groupBy("bucket")
         .applyInArrow(_answers, "block long, bucket long, frequencies array<float>")
     )
-    schema = "node binary, shingles array<long>, weights array<float>, length long, total double"
-    return in_blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(weigh, schema)
+    answered = in_blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(weigh, _VECTOR_SCHEMA)
 
 
 def _postings(texts: pa.Array, width: int) -> _Postings:
@@ -134,7 +138,9 @@ def _vectors(
     weights = (postings.counts * rarity(frequencies)[postings.codes]).astype(np.float32)
     shared = (frequencies > 1)[postings.codes]
     totals = segment_sums(weights, postings.offsets)
+    total_counts = segment_sums(postings.counts, postings.offsets)
     wanted = segment_sums(weights * shared, postings.offsets) >= min_shared * totals
+    wanted |= segment_sums(postings.counts * shared, postings.offsets) >= min_shared * total_counts
     kept = shared & wanted[owners(postings.offsets)]
     lengths = segment_sums(kept, postings.offsets)[wanted]
     raw = texts.filter(wanted).cast(pa.large_binary()).to_pylist()
@@ -144,8 +150,10 @@ def _vectors(
         {
             "node": pa.array(digests, pa.binary()),
             "shingles": pack_lists(keys, offsets_of(lengths)),
-            "weights": pack_lists(weights[kept], offsets_of(lengths)),
             "length": lengths,
+            "weights": pack_lists(weights[kept], offsets_of(lengths)),
             "total": totals[wanted],
+            "counts": pack_lists(postings.counts[kept].astype(np.float32), offsets_of(lengths)),
+            "total_count": total_counts[wanted].astype(np.float64),
         }
     )
