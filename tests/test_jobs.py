@@ -476,6 +476,54 @@ def test_a_refresh_leaves_what_a_full_run_would(run, tmp_path, monkeypatch):
         run("refresh", *histories)
 
 
+@pytest.mark.parametrize("keys_are_few", [True, False])
+def test_a_refresh_does_not_work_out_unchanged_exports_again(
+    run, tmp_path, monkeypatch, keys_are_few
+):
+    def deliver(code: str, ending: str, figure: str) -> None:
+        header = f"{header_of('factors_risk')},Net Period Forecast Carbon Active Risk Contribution"
+        days = [f"2024-03-{day}" + f",{figure}" * header.count(",") for day in range(10, 20)]
+        path = tmp_path / "in put" / export_path("factors_risk", ending=ending).replace("P 1", code)
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("\n".join([header, *days]))
+
+    def watch(patched, step: str) -> None:
+        def noting(blocks, original=getattr(dashboard_run, step)):
+            worked_on.extend(values(blocks, "portfolio_prefix report"))
+            return original(blocks)
+
+        patched.setattr(dashboard_run, step, noting)
+
+    def contents(edition: Path) -> dict[str, list]:
+        return {
+            table.name: sorted((file[0], line) for file in csv_files(table) for line in file[1:])
+            for table in edition.iterdir()
+            if table.name not in ("loaded", "change_log", "check")
+        }
+
+    tables = {**CATALOG["one"]["tables"], "factors_risk": entry("factors_risk")}
+    codes = {"one": "P 1", "2": "P 2"}
+    catalog = {name: {"portfolio_code": code, "tables": tables} for name, code in codes.items()}
+    (tmp_path / "in put/catalog.json").write_text(json.dumps(catalog))
+    deliver("P 1", "1.csv", "0.001%")
+    deliver("P 2", "1.csv", "2%")
+    histories, worked_on = ["--histories", str(tmp_path / "histories")], []
+    run("dashboard", *DATES, *histories)
+
+    deliver("P 2", "2.csv", "3%")
+    with monkeypatch.context() as patched:
+        watch(patched, "month_end_blocks")
+        watch(patched, "undeclared_cells")
+        if not keys_are_few:
+            patched.setattr(refresh, "_MOST_TO_BROADCAST", 0)
+        refreshed = run("refresh", *histories)
+    assert worked_on == [("2", "factors_risk")] * 2
+    figures = {("1.0E-5",), ("0.03",)}
+    assert set(records(refreshed / "discovered_components", "contribution")) == figures
+    assert set(records(refreshed / "further_columns", "figure")) == figures
+    assert contents(refreshed) == contents(run("dashboard", *DATES, *histories))
+
+
 def test_importing_sheets_reports_what_it_leaves_out(spark, run, tmp_path):
     styles = f"Size,Date,\n0.2,{AS_OF} 00:00:00,7\n5%,{PRIOR},\n0.4,soon,\n1,{PRIOR},2,3\n"
     sheets = {"one_facs_final.csv": styles, "2_facs_final.csv": "Day,Size\n", "one.bak": "x"}

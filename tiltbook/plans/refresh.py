@@ -1,9 +1,11 @@
 """Bring a published dashboard up to date after late or corrected exports have arrived."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tiltbook.functions.literals import literal
 from tiltbook.plans.check_copies import COPIED_SUB_TABLES
@@ -16,16 +18,19 @@ from tiltbook.plans.loading import (
     current_files,
     expected_exports,
 )
-from tiltbook.plans.outputs import due_outputs, used_reports
+from tiltbook.plans.outputs import OUTPUTS, due_outputs, used_reports
 from tiltbook.plans.publishing import mark_run_date
-from tiltbook.skew import join_summary
+from tiltbook.skew import unpartitioned
 from tiltbook.sources.discovery import exports_on, with_contents
-from tiltbook.storage.csv_files import read_csv, write_csv
+from tiltbook.storage.csv_files import read_csv, write_csv, write_csv_in_place
 from tiltbook.storage.editions import current_edition, new_edition
 from tiltbook.storage.scratch import cut_lineage
 from tiltbook.terms import EXPORT
 
 _OUTPUT = ["portfolio_id", "output_name"]
+_REPORT = ["portfolio_id", "report"]
+# The keys of up to so many changed exports are broadcast, so that what is kept need not move.
+_MOST_TO_BROADCAST = 500_000
 
 
 class CatalogChangedError(RuntimeError):
@@ -37,7 +42,8 @@ def refresh_dashboard(inputs: RunInputs, report_dir: str, history_dir: str) -> D
 
     A report has changed if its current file has another path than the one that the edition used,
     has newly come, or has gone. Only such files are opened. A portfolio's outputs that are made
-    from them are computed anew, and all other rows of these tables are carried over as published.
+    from them are computed anew, and so are their components and further columns. All other rows
+    of these tables, and their figures in the manifest, are carried over as published.
     Check copies, comparisons and sheets are laid out again from the kept exports.
 
     The result equals that of a full run. Without a change nothing is written and the log is empty.
@@ -52,46 +58,91 @@ def refresh_dashboard(inputs: RunInputs, report_dir: str, history_dir: str) -> D
     changed = cut_lineage(
         found.join(used.selectExpr(*EXPORT, "file_path AS used_path"), list(EXPORT), "full")
         .where("NOT file_path <=> used_path")
-        .select(*EXPORT)
+        .select(*EXPORT, F.xxhash64("file_path").alias("path_hash"))
     )
+    changed_reports = changed.where(f"as_of = {literal(settings.as_of)}").select(_REPORT)
     stale = cut_lineage(
         used_reports(due_outputs(inputs.roster))
-        .join(changed.where(f"as_of = {literal(settings.as_of)}"), ["portfolio_id", "report"])
+        .join(changed_reports, _REPORT)
         .groupBy(_OUTPUT)
         .agg(F.expr("int(count(*)) AS changed_reports"))
     )
     before = read_csv(spark, f"{earlier}/manifest", MANIFEST_SCHEMA)
-    if changed.isEmpty():
+    changes = changed.count()
+    if not changes:
         return _change_log(stale, before, before)
 
-    arrived = with_contents(found.join(changed, list(EXPORT), "left_semi"), files)
+    as_keys = F.broadcast if changes <= _MOST_TO_BROADCAST else unpartitioned
+    exports, paths = as_keys(changed.select(*EXPORT)), as_keys(changed.select("path_hash"))
+    likely = files.join(paths, F.xxhash64("file_path") == F.col("path_hash"), "left_semi")
+    arrived = with_contents(found.join(exports, list(EXPORT), "left_semi"), likely)
     opened = checked_blocks(arrived, COPIED_SUB_TABLES)
     kept = spark.read.schema(opened.schema).parquet(f"{earlier}/{BLOCKS_FOLDER}")
-    blocks = kept.join(changed, list(EXPORT), "left_anti").unionByName(opened)
+    blocks = kept.join(exports, list(EXPORT), "left_anti").unionByName(opened)
+    reread = used_reports(stale).select(_REPORT).union(changed_reports)
+    redone = _Redone(stale, cut_lineage(reread.distinct()), as_keys)
     with new_edition(spark, report_dir) as folder:
         histories = Histories.at(spark, history_dir)
-        after = _RefreshWriter(inputs, settings, histories, folder, earlier, stale).write(blocks)
+        after = _RefreshWriter(inputs, settings, histories, folder, earlier, redone).write(blocks)
         log = write_csv(_change_log(stale, before, after), f"{folder}/change_log", _OUTPUT)
         mark_run_date(spark, folder, settings.as_of)
     return log
 
 
+@dataclass(frozen=True)
+class _Redone:
+    """The stale ``outputs``, and the ``reports`` that have changed or go into one of them."""
+
+    outputs: DataFrame
+    reports: DataFrame
+    as_keys: Callable[[DataFrame], DataFrame]
+
+    def output_keys(self) -> DataFrame:
+        return self.as_keys(self.outputs.select(_OUTPUT))
+
+    def report_keys(self) -> DataFrame:
+        return self.as_keys(self.reports)
+
+    def portfolio_keys(self, name: str) -> DataFrame:
+        return self.as_keys(self.outputs.where(f"output_name = '{name}'").select("portfolio_id"))
+
+
 @dataclass(frozen=True)
 class _RefreshWriter(EditionWriter):
-    """Computes only the ``stale`` outputs, and takes all other rows from the ``earlier`` folder."""
+    """Computes only what is ``redone``, and takes all other rows from the ``earlier`` folder."""
 
     earlier: str
-    stale: DataFrame
+    redone: _Redone
 
     def blocks_to_compute(self, details: DataFrame) -> DataFrame:
-        return details.join(used_reports(self.stale), ["portfolio_id", "report"], "left_semi")
+        return _sifted(details, self.redone.report_keys(), "left_semi")
 
     def rows_to_publish(self, name: str, computed: DataFrame) -> DataFrame:
-        redone = self.stale.where(f"output_name = '{name}'")
-        published = read_csv(self.inputs.spark, f"{self.earlier}/{name}", computed.schema)
-        return join_summary(computed, redone, ["portfolio_id"], "left_semi").unionByName(
-            join_summary(published, redone, ["portfolio_id"], "left_anti")
-        )
+        return _sifted(computed, self.redone.portfolio_keys(name), "left_semi")
+
+    def manifest_to_publish(self, counted: DataFrame) -> DataFrame:
+        stale = self.redone.output_keys()
+        before = read_csv(self.inputs.spark, f"{self.earlier}/manifest", MANIFEST_SCHEMA)
+        return _sifted(counted, stale, "left_semi").unionByName(_sifted(before, stale, "left_anti"))
+
+    def complete(
+        self, name: str, written: DataFrame, order: Sequence[str], folders: Sequence[str] = ()
+    ) -> DataFrame:
+        keys = self.redone.portfolio_keys(name) if name in OUTPUTS else self.redone.report_keys()
+        # Cells that only pass through stay text, which saves parsing and printing every figure.
+        fields = [
+            field if field.name in order else StructField(field.name, StringType())
+            for field in written.schema
+        ]
+        published = read_csv(self.inputs.spark, f"{self.earlier}/{name}", StructType(fields))
+        kept = _sifted(published, keys, "left_anti")
+        write_csv_in_place(kept, f"{self.folder}/{name}", order, folders, mode="append")
+        return read_csv(self.inputs.spark, f"{self.folder}/{name}", written.schema)
+
+
+def _sifted(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys`` that leaves the columns in their order."""
+    return rows.join(keys, keys.columns, how).selectExpr(*rows.columns)
 
 
 def _refuse_other_roster(inputs: RunInputs, earlier: str) -> None:
